@@ -13,6 +13,7 @@ from plantilla.operators.clean import (
     filter_range_if_present,
     filter_ranges,
 )
+from plantilla.operators.joins import union_all
 from plantilla.rules import DEFAULT_RULES, Rules
 from plantilla.schemas import EDITS, EMPLOYEE_COLUMNS, INTEGER_COLUMNS, JOINS, KEY, LEAVES, LOAD_ORDER, RATINGS
 
@@ -78,14 +79,27 @@ def usable_changes(changes: DataFrame) -> DataFrame:
     return changes.where(known & F.col("vigente_desde").isNotNull() & is_filled(KEY))
 
 
+def has_left() -> Column:
+    """Whether a record is a leaver's; false for rows of the export, which have no operation."""
+    return F.col("operacion").eqNullSafe(LEAVES)
+
+
 def last_changes(changes: DataFrame) -> DataFrame:
     """The change that decides each email: the last to take effect, whenever and however often it arrived."""
     return dedup_by_key(usable_changes(changes), [KEY], [F.desc(name) for name in CHANGE_ORDER])
 
 
-def current_employees(employees: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def employee_events(employees: DataFrame, changes: DataFrame, period: Column) -> DataFrame:
+    """The export and the changes as one table, with the deciding raw record of each email and ``period``.
+
+    A later change beats an earlier one, any change beats the export, and within the export the first row wins.
+    Rows of the export have no ``vigente_desde``.
+    """
+    records = union_all([drop_blank_keys(employees, KEY), usable_changes(changes)]).withColumn("_period", period)
+    order = [*[F.desc_nulls_last(name) for name in CHANGE_ORDER], LOAD_ORDER]
+    return dedup_by_key(records, [KEY, "_period"], order).drop("_period")
+
+
+def current_employees(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """One raw record per email: its last change, or else its first row in the export. Leavers are gone."""
-    deciding = last_changes(changes)
-    unchanged = first_rows(employees, rules).join(deciding, KEY, "left_anti")
-    changed = deciding.where(F.col("operacion") != LEAVES)
-    return unchanged.select(*EMPLOYEE_COLUMNS).unionByName(changed.select(*EMPLOYEE_COLUMNS))
+    return employee_events(employees, changes, F.lit("all time")).where(~has_left()).select(*EMPLOYEE_COLUMNS)

@@ -31,7 +31,7 @@ CSV_HEADERS = {"antiguedad": "antigüedad"}
 # The four ratings and the verdicts that open a feedback text, both from worst to best.
 RATINGS = ("Bajo", "Medio", "Alto", "Muy Alto")
 VERDICTS = ("Necesita mejorar", "Cumple expectativas", "Supera expectativas", "Excelente")
-LOW_RATING, TOP_RATING = RATINGS[0], RATINGS[-1]
+LOW_RATING, HIGH_RATINGS, TOP_RATING = RATINGS[0], RATINGS[2:], RATINGS[-1]
 
 # The operations of the change feed.
 JOINS, EDITS, LEAVES = "alta", "cambio", "baja"

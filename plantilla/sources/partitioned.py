@@ -1,16 +1,19 @@
 """A catalogued Parquet table with one folder per value of a column."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from plantilla.operators.columns import no_rows
 from plantilla.operators.joins import join_null_safe
 from plantilla.sources import catalog, storage
 from plantilla.sources.files import scan_partitioned_parquet, write_parquet, write_partitioned_parquet
 
+Partition = str | int | None
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -48,13 +51,19 @@ class PartitionedTable:
         write_partitioned_parquet(rows.select(*self.schema.names), self.path, [self.by])
         self.register()
 
-    def replace_partitions(self, partitions: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``partitions``, a table of ``by`` values. Other folders are untouched.
+    def within(self, partitions: Sequence[Partition]) -> Column:
+        """A filter for the rows of these partitions, which Spark applies to folders and not to files."""
+        named = F.col(self.by).isin([value for value in partitions if value is not None])
+        return named | F.col(self.by).isNull() if None in partitions else named
+
+    def replace_partitions(self, partitions: Sequence[Partition], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``partitions``. Other folders are untouched and emptied ones vanish.
 
         ``rows`` may be computed from this table. Swapping folders is not atomic, so the new content is first
         written beside them; if the swap is stopped, :meth:`recover` finishes it.
         """
-        write_parquet(partitions.select(self.by), f"{self._pending}/partitions")
+        values = F.explode(F.lit(list(partitions)).cast(ArrayType(self.schema[self.by].dataType)))
+        write_parquet(self.spark.range(1, numPartitions=1).select(values.alias(self.by)), f"{self._pending}/partitions")
         write_parquet(rows.select(*self.schema.names).hint("rebalance", self.by), f"{self._pending}/rows")
         storage.mark_complete(self.spark, self._pending)
         self.recover()
@@ -76,7 +85,7 @@ class PartitionedTable:
     def _pending(self) -> str:
         return f"{self.path}/_pending/swap"
 
-    def _empty_partition(self, value: str | int | None) -> None:
+    def _empty_partition(self, value: Partition) -> None:
         """Overwrite a partition with no rows, which leaves no folder, and take it out of the catalog."""
         partition, arguments = f"PARTITION ({catalog.quote(self.by)} = :value)", {"value": value}
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition}", arguments)
