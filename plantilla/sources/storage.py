@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = resolve(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is fully written. Spark's own ``_SUCCESS`` file can be switched off; this cannot."""
     filesystem, marker = resolve(spark, f"{folder}/{_MARKER}")
