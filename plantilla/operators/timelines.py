@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from plantilla.functions.times import epoch_seconds
 from plantilla.operators.joins import union_all
 from plantilla.operators.skew import SALT, HotKeys
 
@@ -59,7 +60,7 @@ class Timeline:
         """``inside`` runs within an hour, ``summary`` sums the hour up, and ``across`` runs over the summaries."""
         if not self.hot:
             return events.withColumn(name, inside.over(Window.partitionBy(self.key).orderBy(self.time)))
-        hour = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(self.time))
+        hour = F.floor(epoch_seconds(self.time) / 3600)
         cut = F.when(self.hot.ways([self.key]) > 1, F.coalesce(hour, F.lit(_BEFORE_ALL_HOURS)))
         events, piece = events.withColumn("_hour", cut), [self.key, "_hour"]
         summaries = events.where(F.col("_hour").isNotNull()).groupBy(*piece).agg(summary.alias(_SUMMARY))

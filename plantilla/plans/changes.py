@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from plantilla.functions.text import empty_as_null
+from plantilla.functions.times import epoch_seconds, moment
 from plantilla.operators.joins import join_sources, union_all
 from plantilla.operators.skew import lookup_join
 from plantilla.plans.cleansed import (
@@ -67,7 +68,7 @@ class EmployeeTable:
 
 def in_order_of_arrival(changes: DataFrame, batches: int) -> list[DataFrame]:
     """Cut the feed into ``batches`` equally long periods of arrival."""
-    arrival = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("recibido"))
+    arrival = epoch_seconds("recibido")
     first, last = changes.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return []
@@ -84,7 +85,7 @@ def refresh_departments(
     are replaced. Refreshing again rewrites nothing.
     """
     table.recover()
-    deciding = materialize(last_changes(changes).where(F.col("recibido") >= _moment(since)), "deciding")
+    deciding = materialize(last_changes(changes).where(F.col("recibido") >= moment(since)), "deciding")
     touched = deciding.select(KEY)
     others = [lookup_join(source, touched, [KEY], [LOAD_ORDER], "left_semi") for source in (assignments, reviews)]
     rebuilt = build_mart(deciding.where(~has_left()), *others)
@@ -117,11 +118,6 @@ def preview_mart_changes(
     return join_sources(compared, partners, KEY).select(KEY, difference.alias("difference"), *values)
 
 
-def _moment(time: datetime) -> Column:
-    """The feed's timestamps have no zone, so the session's must not shift this one."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
-
-
 def upsert_employee_changes(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -142,7 +138,7 @@ def refresh_mart_departments(
 ) -> DataFrame:
     """Publish the mart as it was known before ``since``, then refresh the departments that later changes affect."""
     tables, table = Tables(spark, data_dir), mart_table(spark, output, database)
-    known = current_employees(tables.employees, tables.changes.where(F.col("recibido") < _moment(since)))
+    known = current_employees(tables.employees, tables.changes.where(F.col("recibido") < moment(since)))
     table.overwrite(build_mart(known, tables.assignments, tables.reviews))
     refresh_departments(table, tables.assignments, tables.reviews, tables.changes, since)
     return table.read()

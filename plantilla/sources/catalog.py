@@ -78,13 +78,13 @@ def register_parquet(spark: SparkSession, path: str, database: str, table: str)
     return name
 
 
-def register_csv(spark: SparkSession, path: str, database: str, table: str, infer_types: bool = True) -> str:
+def register_csv(spark: SparkSession, path: str, database: str, table: str, **options: str) -> str:
     """Register a folder of CSV files that share a header, and return the name.
 
-    Names come from the header. Types come from a pass over all rows; without ``infer_types`` all are text.
+    Names come from the header and types from a pass over all rows. ``options`` go to Spark's CSV reader; with
+    ``inferSchema="false"`` every column is text.
     """
-    options = {**CSV_DIALECT, "inferSchema": str(infer_types).lower(), "path": path}
-    return register_source(spark, database, table, "csv", options)
+    return register_source(spark, database, table, "csv", {**CSV_DIALECT, "inferSchema": "true", **options, "path": path})
 
 
 def register_source(spark: SparkSession, database: str, table: str, source: str, options: Mapping[str, str]) -> str:

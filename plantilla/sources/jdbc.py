@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantilla.sources.catalog import register_source
 from plantilla.workspace import new_folder, runs_in_one_process, unique_name
 
 URL_SETTING = "spark.plantilla.jdbc.url"
@@ -57,19 +58,26 @@ def scan_jdbc(
     An ``indexed`` column is cut into ranges, so each reader fetches only its own part. Any other is split by
     remainder, which stays even when the values bunch up. Either way each row, nulls too, has exactly one reader.
     """
-    properties = {"fetchsize": _ROWS_PER_TRIP, **database.properties}
-    if split_by is None:
-        return spark.read.jdbc(database.url, table, properties=properties)
-    readers = database.connections
+    if split_by is None or indexed:
+        return spark.read.format("jdbc").options(**_read_options(spark, database, table, split_by)).load()
     with _connect(spark, database) as session:
         column = session.quote(split_by)
-        low, high = session.integer_bounds(table, column) if indexed else (0, 0)
-    if indexed:
-        return spark.read.jdbc(database.url, table, split_by, low, high, readers, properties=properties)
-    shares = [f"ABS(MOD({column}, {readers})) = {share}" for share in range(readers)]
+    shares = [f"ABS(MOD({column}, {database.connections})) = {share}" for share in range(database.connections)]
+    properties = _read_options(spark, database, table, None)
     return spark.read.jdbc(database.url, table, predicates=[*shares, f"{column} IS NULL"], properties=properties)
 
 
+def register_jdbc(
+    spark: SparkSession, database: Database, table: str, catalog_database: str, split_by: str | None = None, **options: str
+) -> str:
+    """Give a relational table the same name in the Spark catalog, read in ranges of ``split_by``; return that name.
+
+    The catalog stores the connection's properties, so leave passwords to the database's own client settings.
+    """
+    options = {**_read_options(spark, database, table, split_by), **options}
+    return register_source(spark, catalog_database, table, "jdbc", options)
+
+
 def write_jdbc(rows: DataFrame, database: Database, table: str, mode: str = "errorifexists") -> None:
     """Insert ``rows`` in parallel, one transaction per task. Use :func:`load_once` if a retry must not repeat rows."""
     limits = {"batchsize": _ROWS_PER_TRIP, "numPartitions": str(database.connections)}
@@ -114,6 +122,17 @@ def load_once(
             session.transaction(f"DROP TABLE {staging}")
 
 
+def _read_options(spark: SparkSession, database: Database, table: str, split_by: str | None) -> dict[str, str]:
+    """The bounds only place the cuts: the outer ranges are open, so rows added later are read too."""
+    options = {"url": database.url, "dbtable": table, "fetchsize": _ROWS_PER_TRIP, **database.properties}
+    if split_by is None:
+        return options
+    with _connect(spark, database) as session:
+        low, high = session.integer_bounds(table, session.quote(split_by))
+    ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": database.connections}
+    return options | {key: str(value) for key, value in ranges.items()}
+
+
 class _SqlSession:
     """The few statements that Spark's reader and writer cannot issue. No table data passes through here."""
 

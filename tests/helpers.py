@@ -1,11 +1,12 @@
 """Comparing results with each other and with the SQL specifications."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from plantilla.sources.tables import COLUMNS
 
@@ -55,6 +56,21 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
     assert_same_rows(result.collect(), rows)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def files_under(folder: str | Path) -> dict[str, int]:
     """The data files below ``folder`` with their modification times."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
