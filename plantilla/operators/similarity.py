@@ -1,5 +1,7 @@
 """Exact similarity joins that never compare everything with everything."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from plantilla.operators.ranking import top_per_group
 from plantilla.operators.skew import lookup_join
 from plantilla.workspace import materialize
 
+_SEGMENTS = 4
 _SETS_PER_TILE = 256
 _MAX_TILES = 1_024
 
@@ -18,15 +21,15 @@ def nearest_within_one_edit(wanted: DataFrame, known: DataFrame) -> DataFrame:
     start and end around a hole of at most one character. The known texts are reduced to one label per such
     pattern, so a crowd of similar texts gives no more join rows than a single one. Both inputs are read twice.
     """
-    text, length = F.col("text"), F.length("text")
-    # One edit leaves one half of a known text intact. Most known texts share no half with any wanted one, and
-    # need not be expanded into patterns.
-    own_halves = known.select("text", "label", F.inline(F.array(*_halves(text, length))))
-    possible = [half for change in (-1, 0, 1) for half in _halves(text, length + change)]
-    wanted_halves = wanted.select(F.inline(F.array(*possible))).distinct()
-    close = lookup_join(own_halves, wanted_halves, ["length", "side", "half"], ["text"], "left_semi")
-    labels = _patterns(close.select("text", "label")).groupBy("hole", "rest").agg(F.min("label").alias("label"))
-    matches = _patterns(wanted.select("text")).join(labels, ["hole", "rest"])
+    length = F.length("text")
+    # An edit falls in one segment of a known text and leaves the others intact. Hardly any segment has its
+    # surroundings in common with a wanted text, and only those that do are expanded into patterns.
+    segments = known.select("text", "label", F.inline(F.array(*_segments(length))))
+    possible = [segment["around"] for change in (-1, 0, 1) for segment in _segments(length + change)]
+    surroundings = wanted.select(F.explode(F.array(*possible)).alias("around")).distinct()
+    close = lookup_join(segments, surroundings, ["around"], ["text"], "left_semi")
+    labels = _patterns(close, F.col("start"), F.col("end")).groupBy("hole", "rest").agg(F.min("label").alias("label"))
+    matches = _patterns(wanted.select("text"), F.lit(0), length).join(labels, ["hole", "rest"])
     return matches.groupBy("text").agg(F.min("label").alias("label"))
 
 
@@ -76,18 +79,22 @@ def _proposed_pairs(proposers: DataFrame) -> DataFrame:
     return pairs.groupBy("set_a", "set_b").agg(F.count("*").alias("n_proposers"), *per_set)
 
 
-def _halves(text: Column, length: Column) -> list[Column]:
-    """The start and the end that ``text`` would share with a text of ``length`` characters, cut in its middle."""
-    middle = F.floor(length / 2).cast("int")
-    parts = {"start": F.left(text, middle), "end": F.right(text, length - middle)}
+def _segments(length: Column) -> list[Column]:
+    """The segments of a text of ``length`` characters, each with a hash of what ``text`` has before and after it."""
+    cuts = [F.floor(length * part / _SEGMENTS).cast("int") for part in range(_SEGMENTS + 1)]
     return [
-        F.struct(length.alias("length"), F.lit(side).alias("side"), part.alias("half")) for side, part in parts.items()
+        F.struct(
+            start.alias("start"),
+            end.alias("end"),
+            F.xxhash64(length, start, F.left("text", start), F.right("text", length - end)).alias("around"),
+        )
+        for start, end in pairwise(cuts)
     ]
 
 
-def _patterns(texts: DataFrame) -> DataFrame:
-    """Each text once per place of the hole: around each character, and between characters and at both ends."""
-    text, length = F.col("text"), F.length("text")
-    holes = texts.select("*", F.explode(F.sequence(F.lit(0), length)).alias("hole"))
-    without_one = F.concat(F.left(text, F.col("hole")), F.right(text, length - F.col("hole") - 1))
+def _patterns(texts: DataFrame, first: Column, last: Column) -> DataFrame:
+    """For each ``hole`` from ``first`` to ``last``, the ``rest`` of the text if the hole is empty or takes a character."""
+    text, hole = F.col("text"), F.col("hole")
+    holes = texts.select("*", F.explode(F.sequence(first, last)).alias("hole"))
+    without_one = F.concat(F.left(text, hole), F.right(text, F.length(text) - hole - 1))
     return holes.select("*", F.explode(F.array(text, without_one)).alias("rest"))

@@ -20,13 +20,16 @@ _TRACKED_KEYS = 10_000
 
 def estimate_headcounts(booked: DataFrame) -> DataFrame:
     """Bookings and estimated distinct people per project, per role and overall; ``dimension`` says which."""
-    dimension = F.when(F.grouping("proyecto") == 0, "proyecto").when(F.grouping("rol") == 0, "rol").otherwise("total")
-    groups = booked.groupingSets([["proyecto"], ["rol"], []], "proyecto", "rol").agg(
-        dimension.alias("dimension"),
-        F.count("*").alias("n_bookings"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(KEY, _LOG_ENTRIES)).alias("approx_people"),
+    measures = F.count("*").alias("n_bookings"), F.theta_sketch_agg(F.xxhash64(KEY), _LOG_ENTRIES).alias("people")
+    projects = booked.groupBy(F.col("proyecto").alias("label")).agg(F.lit("proyecto").alias("dimension"), *measures)
+    # The overall sketch is the union of the few role sketches, not a third pass over the rows.
+    roles = booked.groupBy(F.col("rol").alias("label")).agg(*measures).rollup("label").agg(
+        F.when(F.grouping("label") == 0, "rol").otherwise("total").alias("dimension"),
+        F.sum("n_bookings").alias("n_bookings"),
+        F.theta_union_agg("people", _LOG_ENTRIES).alias("people"),
     )
-    return groups.select("dimension", F.coalesce("proyecto", "rol").alias("label"), "n_bookings", "approx_people")
+    estimate = F.theta_sketch_estimate("people").alias("approx_people")
+    return projects.unionByName(roles).select("dimension", "label", "n_bookings", estimate)
 
 
 def estimate_salary_percentiles(people: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 99)) -> DataFrame:

@@ -82,9 +82,10 @@ def score_influence(booked: DataFrame, iterations: int = 20, damping: float = 0.
 def find_teams(booked: DataFrame, min_share: float = 0.06) -> DataFrame:
     """Each person's team, its size, and the share of the person's hours that go to the team's projects.
 
-    Hours tie a person to a project less the more people it has and the more projects they have, so company-wide
-    projects and pool accounts do not glue everyone together. Projects are grouped by the people they share, each
-    person joins the group they are tied to most, and a team is named after its lowest email.
+    Hours tie a person to a project less the more people it has, the more scattered their main projects are, and the
+    more projects the person has. So company-wide projects and pool accounts do not glue everyone together. Projects
+    are grouped by the people they share, each person joins the group they are tied to most, and a team is named
+    after its lowest email.
     """
     hours = materialize(hours_by_person_and_project(booked.where("horas_trabajadas > 0")).drop("n_bookings"), "hours")
     hot_people, hot_projects = HotKeys.measure(hours, [KEY]), HotKeys.measure(hours, ["proyecto"])
@@ -95,8 +96,11 @@ def find_teams(booked: DataFrame, min_share: float = 0.06) -> DataFrame:
         F.max(F.struct("pull", "proyecto"))["proyecto"].alias("home"), F.count("*").alias("n_projects")
     )
     weight = F.ceil(F.col("pull") / F.sqrt("n_projects") * _STRENGTH_UNITS)
-    edges = lookup_join(ties, people, [KEY], ["proyecto"], hot=hot_people).select(
-        F.col("home").alias("src"), F.col("proyecto").alias("dst"), weight.alias("weight")
+    links = lookup_join(ties, people, [KEY], ["proyecto"], hot=hot_people).groupBy("home", "proyecto")
+    links = materialize(links.agg(F.sum(weight).alias("weight")), "links")
+    focus = links.groupBy("proyecto").agg((F.max("weight") / F.sum("weight")).alias("focus"))
+    edges = lookup_join(links, focus, ["proyecto"], ["home"], hot=hot_projects).select(
+        F.col("home").alias("src"), F.col("proyecto").alias("dst"), F.ceil(F.expr("weight * focus")).alias("weight")
     )
     grouped = _with_group(ties, "proyecto", close_knit_groups(edges, min_share), KEY, hot_projects)
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from plantilla.functions.text import row_digest
 from plantilla.operators.joins import union_all
-from plantilla.operators.skew import HotKeys, lookup_join
+from plantilla.operators.skew import SALT, HotKeys, lookup_join
 from plantilla.plans.cleansed import dated_reviews, has_left, staff, usable_changes
 from plantilla.schemas import KEY, LOAD_ORDER, LOW_RATING, REVIEW_COLUMNS, TOP_RATING
 from plantilla.sources.batches import BatchLog, KeyedTable, RunningTotals
@@ -110,9 +110,12 @@ class ExitsAfterLowRating(StreamJob):
         return self.pairs.read()
 
     def _match(self, reviews: DataFrame, exits: DataFrame, hot: HotKeys) -> DataFrame:
-        reviews = reviews.select(KEY, LOAD_ORDER, F.col("day").alias("review_date"))
-        exits = exits.select(KEY, "cambio_id", F.col("day").alias("exit_date"))
-        pairs = lookup_join(reviews, exits, [KEY], [LOAD_ORDER], hot=hot)
+        """Time is cut into periods so long that an exit can only follow a review of its own or the one before."""
+        period = F.floor(F.unix_date("day") / (self._days + 1))
+        reviews = reviews.select(KEY, LOAD_ORDER, F.col("day").alias("review_date"), period.alias("period"))
+        periods = F.explode(F.array(period, period - 1)).alias("period")
+        exits = exits.select(KEY, "cambio_id", F.col("day").alias("exit_date"), periods)
+        pairs = hot.scatter(reviews, [KEY], [LOAD_ORDER]).join(hot.replicate(exits, [KEY]), [KEY, "period", SALT])
         pairs = pairs.withColumn("days_between", F.datediff("exit_date", "review_date"))
         return pairs.where(F.col("days_between").between(0, self._days))
 
