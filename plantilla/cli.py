@@ -1,4 +1,4 @@
-"""The command line: ``python -m plantilla publish | run | list``."""
+"""The command line: ``python -m plantilla COMMAND``."""
 
 import argparse
 import importlib
@@ -13,9 +13,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plantilla import models, plans, streaming
-from plantilla.plans.publish import MartJob, run_mart_job
+from plantilla.plans.ingest import publish_uploads
+from plantilla.plans.publish import MART_TABLE, MartJob, query_mart, register_location, run_mart_job
+from plantilla.plans.synthetic import DEFAULT_SEED, write_sample_sources
 from plantilla.rules import Rules
 from plantilla.session import build_session
+from plantilla.sources.landing import scan_landing_folder
 
 Job = Callable[..., DataFrame]
 
@@ -34,50 +37,55 @@ def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, models):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_job = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-                if is_job and not name.startswith("_"):
-                    jobs[name] = function
+            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+            jobs |= {name: function for name, function in functions if _is_job(function)}
     return dict(sorted(jobs.items()))
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plantilla", description="Workforce data jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs that `run` can start")
 
-    publish = commands.add_parser("publish", help="build the mart from its three source systems")
+    def add_command(name: str, handler: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        return command
+
+    publish = add_command("publish", _publish)
     for field in fields(MartJob):
         publish.add_argument(_flag(field.name), required=True)
-    publish.add_argument("--register-in", metavar="DATABASE", help="also register the output as empleados_final there")
+    for source in ("employees", "assignments"):
+        publish.add_argument(f"--{source}-from", metavar="LOCATION", help="first register this CSV folder or JDBC URL")
+    publish.add_argument("--split-by", metavar="COLUMN", help="read JDBC tables in ranges of this integer column")
+    publish.add_argument("--register-in", metavar="DATABASE", help=f"also register the output as {MART_TABLE} there")
     publish.add_argument("--drop-rating", action="store_true", help="keep only nivel_rendimiento")
+    publish.add_argument("--min-share", type=float, default=0.0, help="fail below this share of the earlier rows")
+
+    files = add_command("publish-files", _publish_files)
+    for folder in ("employees", "assignments", "reviews", "output"):
+        files.add_argument(f"--{folder}", required=True, metavar="FOLDER")
+    files.add_argument("--register-in", metavar="DATABASE", help=f"the database for the table {MART_TABLE}")
+
+    sql = add_command("sql", _sql)
+    sql.add_argument("mart", help="the folder of the published mart")
+    sql.add_argument("statement", help=f"Spark SQL that reads the table {MART_TABLE}")
+    _add_save_option(sql)
+
+    generate = add_command("generate", _generate)
+    generate.add_argument("output", help="the folder that receives the three sources")
+    generate.add_argument("--employees", type=int, required=True, metavar="N")
+    generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    jobs = commands.add_parser("run", help="run one job on a folder of Parquet tables").add_subparsers(
-        dest="job_name", required=True, metavar="JOB"
-    )
+    jobs = add_command("run", _run).add_subparsers(dest="job_name", required=True, metavar="JOB")
     for name, job in find_jobs().items():
         command = jobs.add_parser(name, description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder that holds empleados.parquet and the other tables")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
+        _add_save_option(command)
         for option, (reader, default) in _options(job).items():
             command.add_argument(_flag(option), type=reader, default=default)
-    return parser
-
 
-def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    given = vars(arguments)
-    if arguments.command == "publish":
-        job = MartJob(**{field.name: given[field.name] for field in fields(MartJob)})
-        mart = run_mart_job(spark, job, Rules(drop_rating=arguments.drop_rating), arguments.register_in)
-        print(f"{mart.count()} employees published to {job.output_path}")
-        return
-    job = find_jobs()[arguments.job_name]
-    result = job(spark, arguments.data_dir, **{option: given[option] for option in _options(job)})
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(truncate=60)
+    commands.add_parser("list", help="List the jobs that `run` can start.")
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -88,7 +96,63 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("plantilla").setLevel(logging.INFO)
-    execute(build_session(arguments.job_name), arguments)
+    arguments.handler(build_session(vars(arguments).get("job_name", arguments.command)), arguments)
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Build the mart from its three source systems and replace the output."""
+    job = MartJob(**{field.name: vars(arguments)[field.name] for field in fields(MartJob)})
+    for location, database, table in (
+        (arguments.employees_from, job.employees_database, job.employees_table),
+        (arguments.assignments_from, job.assignments_database, job.assignments_table),
+    ):
+        if location:
+            register_location(spark, location, database, table, arguments.split_by)
+    rules = Rules(drop_rating=arguments.drop_rating)
+    mart = run_mart_job(spark, job, rules, arguments.register_in, arguments.min_share)
+    print(f"{mart.count()} employees published to {job.output_path}")
+
+
+def _publish_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Build the mart from folders of uploaded CSV files and JSON arrays, setting bad lines aside."""
+    folders = arguments.employees, arguments.assignments, arguments.reviews
+    uploads = [scan_landing_folder(spark, folder) for folder in folders]
+    table = publish_uploads(*uploads, arguments.output, arguments.register_in)
+    print(f"{table.read().count()} employees published to {table.path}")
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Query a published mart."""
+    _deliver(query_mart(spark, arguments.mart, arguments.statement), arguments.save)
+
+
+def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write invented sources of any size for a trial or a load test."""
+    write_sample_sources(spark, arguments.employees, arguments.output, arguments.seed)
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run one job on a folder of Parquet tables."""
+    job = find_jobs()[arguments.job_name]
+    options = {option: vars(arguments)[option] for option in _options(job)}
+    _deliver(job(spark, arguments.data_dir, **options), arguments.save)
+
+
+def _add_save_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder and do not show it")
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show(truncate=60)
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_folder and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
 
 
 def _options(job: Job) -> dict[str, tuple[Callable[[str], object], object]]:

@@ -8,6 +8,8 @@ from plantilla.functions import ColumnOrName, as_column
 _WITH_WHOLE_PART = r"\A\s*[+-]?\d+(\.\d*)?\s*\z"
 _FRACTION_ONLY = r"\A\s*[+-]?\.\d+\s*\z"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_YEAR_FIRST = r"\A(?!0000)(\d{4}-\d\d?-\d\d?)(?:[T ]\d\d:\d\d.*)?\z"
+_DAY_FIRST = r"\A(\d\d?)/(\d\d?)/(\d{4})\z"
 
 
 def parse_int(text: ColumnOrName) -> Column:
@@ -24,3 +26,12 @@ def parse_day(text: ColumnOrName) -> Column:
     """A real date written exactly ``yyyy-MM-dd``; ``2024-3-7`` and ``2025-02-30`` give null."""
     text = as_column(text)
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+
+
+def guess_day(text: ColumnOrName) -> Column:
+    """Like :func:`parse_day`, but also for ``' 2024-3-7'``, ``'2024-03-07T09:30:00Z'`` and ``'07/03/2024'``.
+
+    A date with slashes has its day first. A time of day is ignored, and so is its zone.
+    """
+    year_first = F.regexp_replace(F.trim(as_column(text)), _DAY_FIRST, "$3-$2-$1")
+    return F.regexp_extract(year_first, _YEAR_FIRST, 1).try_cast("date")

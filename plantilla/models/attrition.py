@@ -20,7 +20,8 @@ def label_mart(employees: DataFrame, assignments: DataFrame, reviews: DataFrame,
     """The mart with ``has_left``, true for anyone with an exit in the feed, and ``held_out``."""
     split = first_rows(employees).select(KEY, is_held_out().alias("held_out"))
     exits = changes.where(has_left()).select(KEY, F.lit(True).alias("has_left")).distinct()
-    return join_sources(build_mart(employees, assignments, reviews), [split, exits], KEY, "left").fillna(False, "has_left")
+    mart = build_mart(employees, assignments, reviews)
+    return join_sources(mart, [split, exits], KEY, "left").fillna(False, "has_left")
 
 
 def score_attrition(labelled: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def recommend(pairs: DataFrame, n: int = 5) -> DataFrame:
     sizes = pairs.groupBy("proyecto").agg(F.count("*").alias("size"))
     projects = number_rows(sizes, [F.desc("size"), "proyecto"], "project")
     people = pairs.groupBy(KEY).agg(F.count("*").alias("n_own"))
-    own = lookup_join(lookup_join(pairs, people, [KEY], ["proyecto"]), projects, ["proyecto"], [KEY], hot=HotKeys.measure(pairs, ["proyecto"]))
+    own = lookup_join(pairs, people, [KEY], ["proyecto"])
+    own = lookup_join(own, projects, ["proyecto"], [KEY], hot=HotKeys.measure(pairs, ["proyecto"]))
     own = materialize(own.select(KEY, "project", "size", "n_own"), "own")
 
     ruled = lookup_join(own.select(KEY, "project"), _association_rules(own), ["project"], [KEY])

@@ -7,16 +7,17 @@ start is fixed and the sums are whole numbers, which gives the same segments on
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plantilla.plans.mart import employee_mart
 from plantilla.schemas import INTEGER_COLUMNS, KEY
-from plantilla.sources.tables import Tables
 from plantilla.workspace import materialize
 
 Point = tuple[float, ...]
 
+_GRID_CELLS = 10_000
 _MAX_ITERATIONS = 100
 _SETTLED_SHARE = 0.01
 
@@ -45,34 +46,59 @@ class Segments:
 def fit_segments(rows: DataFrame, columns: Sequence[str], k: int) -> Segments:
     """Lloyd's algorithm on standardised integer ``columns``, with one aggregation of ``rows`` per iteration.
 
-    It starts from ``k`` equally large groups along the first column and stops once almost no row moves. All ``k``
-    segments are used if there are that many distinct points.
+    It starts from the centres of a coarse summary, which usually leaves two iterations until almost no row moves.
+    All ``k`` segments are used if there are that many distinct points.
     """
     exact = [F.col(name).cast("decimal(19,0)") for name in columns]
-    cuts = F.percentile(columns[0], [share / k for share in range(1, k)])
-    n, cuts, sums, squares = rows.agg(
-        F.count("*"), cuts, F.array(*map(F.sum, exact)), F.array(*[F.sum(value * value) for value in exact])
+    n, sums, squares, ranges, cuts = rows.agg(
+        F.count("*"),
+        F.array(*map(F.sum, exact)),
+        F.array(*[F.sum(value * value) for value in exact]),
+        F.array(*[F.array(F.min(name), F.max(name)) for name in columns]),
+        F.percentile(columns[0], [share / k for share in range(1, k)]),
     ).first()
     if not n:
         return Segments(columns, [0.0] * len(columns), [(0.0,) * len(columns)])
     spreads = [n * int(square) - int(total) ** 2 for total, square in zip(sums, squares)]
-    segments = Segments(columns, [n * n / spread if spread else 0.0 for spread in spreads])
+    weights = [n * n / spread if spread else 0.0 for spread in spreads]
+    start = _starting_centres(_grid_cells(rows, columns, ranges, cuts), weights)
 
-    assigned = sum((F.col(columns[0]) > cut).cast("int") for cut in cuts)
-    earlier, before = None, assigned
+    earlier, segments = None, _fill_up(rows, Segments(columns, weights, start), k)
     for _ in range(_MAX_ITERATIONS):
-        groups = rows.groupBy(assigned.alias("segment")).agg(
-            F.count("*").alias("n"), F.count_if(assigned != before).alias("moved"), F.array(*map(F.sum, columns)).alias("sums")
-        )
+        assigned = segments.nearest()["segment"]
+        moved = assigned != earlier.nearest()["segment"] if earlier else F.lit(True)
+        groups = rows.groupBy(assigned.alias("segment")).agg(*_totals(columns), F.count_if(moved).alias("moved"))
         groups = sorted(groups.collect())
-        kept_all = earlier and len(groups) == len(earlier.centres) == len(segments.centres)
-        if kept_all and sum(group.moved for group in groups) <= _SETTLED_SHARE * n:
-            break
+        all_used = len(groups) == len(segments.centres)
+        if all_used and sum(group.moved for group in groups) <= _SETTLED_SHARE * n:
+            return earlier
         means = [tuple(total / group.n for total in group.sums) for group in groups]
-        earlier = segments if len(groups) == len(segments.centres) else None
-        segments = _fill_up(rows, replace(segments, centres=means), k)
-        before, assigned = assigned, segments.nearest()["segment"]
-    return earlier or segments
+        earlier, segments = segments if all_used else None, _fill_up(rows, replace(segments, centres=means), k)
+    return segments
+
+
+def _totals(columns: Sequence[str]) -> list[Column]:
+    return [F.count("*").alias("n"), F.array(*map(F.sum, columns)).alias("sums")]
+
+
+def _grid_cells(rows: DataFrame, columns: Sequence[str], ranges: list[list[int]], cuts: list[float]) -> list[Row]:
+    """Totals for about ``_GRID_CELLS`` cells, each within one ``group`` between the ``cuts`` of the first column."""
+    steps = F.lit(int(_GRID_CELLS ** (1 / len(columns))))
+    cell = [F.width_bucket(name, F.lit(low), F.lit(high + 1), steps) for name, (low, high) in zip(columns, ranges)]
+    group = sum(((F.col(columns[0]) > cut).cast("int") for cut in cuts or ()), F.lit(0))
+    return sorted(rows.groupBy(group.alias("group"), *cell).agg(*_totals(columns)).collect())
+
+
+def _starting_centres(cells: list[Row], weights: Sequence[float]) -> list[Point]:
+    """Lloyd's algorithm on whole cells. It begins with their groups and can only improve on them."""
+    groups, sizes, sums = (np.array([cell[name] for cell in cells]) for name in ("group", "n", "sums"))
+    points = sums / sizes[:, None]
+    for _ in range(_MAX_ITERATIONS):
+        centres = np.array([sums[groups == own].sum(axis=0) / sizes[groups == own].sum() for own in np.unique(groups)])
+        before, groups = groups, ((points[:, None] - centres) ** 2 * weights).sum(axis=2).argmin(axis=1)
+        if np.array_equal(before, groups):
+            break
+    return [tuple(centre) for centre in centres.tolist()]
 
 
 def _fill_up(rows: DataFrame, segments: Segments, k: int) -> Segments:

@@ -32,7 +32,8 @@ _MAX_RATING_SHIFT = 0.15
 def discover_themes(reviews: DataFrame, language: str = "spanish") -> list[list[str]]:
     """The themes, most mentioned first, each as its words from the commonest down. A resent review counts once."""
     texts = reviews.select(KEY, _TEXT, F.when(is_rated(), F.col("rendimiento")).alias("rating")).distinct()
-    halves = materialize(texts.select("rating", _alternate_sentences(0).alias("a"), _alternate_sentences(1).alias("b")), "halves")
+    halves = texts.select("rating", _alternate_sentences(0).alias("a"), _alternate_sentences(1).alias("b"))
+    halves = materialize(halves, "halves")
     vocabulary = _subject_words(halves, StopWordsRemover.loadDefaultStopWords(language))
     if not vocabulary:
         return []
@@ -47,8 +48,9 @@ def weigh_themes(reviews: DataFrame, people: DataFrame, themes: Sequence[Sequenc
     touches = [F.when(F.arrays_overlap("words", F.lit(list(theme))), number) for number, theme in enumerate(themes, 1)]
     topics = F.array_compact(F.array(*touches)).cast("array<int>")
     mentions = reviews.select(KEY, words(_TEXT).alias("words")).select(KEY, topics.alias("topics"))
-    mentions = mentions.select(KEY, F.explode_outer("topics").alias("topic"), F.try_divide(F.lit(1), F.size("topics")).alias("part"))
-    per_person = mentions.dropna().groupBy(KEY, "topic").agg(F.count("*").alias("n_reviews"), F.sum("part").alias("part"))
+    part = F.try_divide(F.lit(1), F.size("topics"))
+    mentions = mentions.select(KEY, F.explode_outer("topics").alias("topic"), part.alias("part")).dropna()
+    per_person = mentions.groupBy(KEY, "topic").agg(F.count("*").alias("n_reviews"), F.sum("part").alias("part"))
     totals = (
         per_person.join(people.select(KEY, "departamento"), KEY)
         .groupBy("departamento", "topic")
@@ -56,7 +58,8 @@ def weigh_themes(reviews: DataFrame, people: DataFrame, themes: Sequence[Sequenc
     )
     labels = F.lit([", ".join(theme[:LABEL_WORDS]) for theme in themes]).cast("array<string>")
     weight = F.col("part") / F.sum("part").over(Window.partitionBy("departamento"))
-    return totals.select("departamento", "topic", F.get(labels, F.col("topic") - 1).alias("top_words"), "n_reviews", weight.alias("weight"))
+    top_words = F.get(labels, F.col("topic") - 1)
+    return totals.select("departamento", "topic", top_words.alias("top_words"), "n_reviews", weight.alias("weight"))
 
 
 def _alternate_sentences(parity: int) -> Column:
@@ -69,9 +72,8 @@ def _alternate_sentences(parity: int) -> Column:
 def _subject_words(halves: DataFrame, stop_words: Sequence[str]) -> list[str]:
     """The commonest words, less those that say how well someone did and so go with particular ratings."""
     mentions = halves.select("rating", F.explode(F.array_union("a", "b")).alias("word"))
-    counts = mentions.groupBy("word").agg(
-        F.count("*").alias("n"), F.array(*[F.count_if(F.col("rating") == label) for label in RATINGS]).alias("by_rating")
-    )
+    per_rating = [F.count_if(F.col("rating") == label) for label in RATINGS]
+    counts = mentions.groupBy("word").agg(F.count("*").alias("n"), F.array(*per_rating).alias("by_rating"))
     usable = (F.length("word") > 2) & ~F.col("word").isin(*stop_words) & (F.col("n") >= _MIN_REVIEWS)
     common = counts.where(usable).orderBy(F.desc("n"), "word").take(VOCABULARY_SIZE)
     if not common:

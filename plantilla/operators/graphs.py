@@ -5,11 +5,11 @@ are salted.
 """
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantilla.operators.columns import no_rows
 from plantilla.operators.skew import SALT, HotKeys, lookup_join, rows_per_split
 from plantilla.workspace import Scratch, materialize
 
@@ -20,18 +20,16 @@ _POINTER_JUMPS = 2
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node with an edge to another. A component is named after one of its nodes.
 
-    In each iteration every node moves to the member of its neighbourhood with the lowest hash, and the edges are
-    rewritten between the groups so formed. Fresh hashes shrink the graph by a constant factor each time, so even a
-    long chain needs only logarithmically many iterations.
+    As in Borůvka's algorithm, every node joins one neighbour in each iteration, the one with the lowest hash, and
+    the edges are rewritten between the groups so formed. That collapses a star at once and at least halves a chain.
     """
 
     def tidy(links: DataFrame) -> DataFrame:
         return _undirected(links.where(F.col("src") != F.col("dst"))).distinct()
 
-    def lowest_neighbours(links: DataFrame, iteration: int, _: Scratch) -> DataFrame:
-        lower = F.when(F.xxhash64(F.lit(iteration), "src") < F.xxhash64(F.lit(iteration), "dst"), F.col("src"))
-        ends = links.select(F.explode(F.array("src", "dst")).alias("node"), F.nvl(lower, "dst").alias("lower"))
-        return ends.groupBy("node").agg(F.min_by("lower", F.xxhash64(F.lit(iteration), "lower")).alias("parent"))
+    def lowest_neighbours(links: DataFrame, iteration: int) -> DataFrame:
+        lowest = F.min_by("dst", F.xxhash64(F.lit(iteration), "dst"))
+        return _both_ways(links).groupBy(F.col("src").alias("node")).agg(lowest.alias("parent"))
 
     return _contract(edges.select("src", "dst"), tidy, lowest_neighbours).withColumnRenamed("parent", "component")
 
@@ -47,11 +45,11 @@ def close_knit_groups(edges: DataFrame, min_share: float) -> DataFrame:
     def tidy(links: DataFrame) -> DataFrame:
         return _undirected(links).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
-    def strongest_neighbours(links: DataFrame, _: int, scratch: Scratch) -> DataFrame:
+    def strongest_neighbours(links: DataFrame, _: int) -> DataFrame:
         tie = F.when(F.col("src") != F.col("dst"), F.struct("weight", "dst"))
         strongest = _both_ways(links).groupBy("src").agg(F.max(tie).alias("tie"), F.sum("weight").alias("volume"))
         moving = strongest.where(F.col("tie.weight") >= F.col("volume") * min_share)
-        return _roots(scratch.keep(moving.select(F.col("src").alias("node"), F.col("tie.dst").alias("parent"))))
+        return moving.select(F.col("src").alias("node"), F.col("tie.dst").alias("parent"))
 
     return _contract(edges, tidy, strongest_neighbours).withColumnRenamed("parent", "community")
 
@@ -72,7 +70,8 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         hubs = HotKeys.measure(arcs, ["src"])
         senders = nodes.select(F.col("node").alias("src"), F.col("id").alias("sender"), "strength")
         receivers = nodes.select(F.col("node").alias("dst"), F.col("id").alias("receiver"))
-        numbered = lookup_join(lookup_join(arcs, senders, ["src"], ["dst"], hot=hubs), receivers, ["dst"], ["src"], hot=hubs)
+        numbered = lookup_join(arcs, senders, ["src"], ["dst"], hot=hubs)
+        numbered = lookup_join(numbered, receivers, ["dst"], ["src"], hot=hubs)
         share = (F.col("weight") / F.col("strength")).alias("share")
         flows = scratch.keep(numbered.select(F.col("sender").alias("id"), "receiver", share))
 
@@ -93,37 +92,39 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
 
 def _contract(
-    edges: DataFrame,
-    tidy: Callable[[DataFrame], DataFrame],
-    choose_parents: Callable[[DataFrame, int, Scratch], DataFrame],
+    edges: DataFrame, tidy: Callable[[DataFrame], DataFrame], choose_parents: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame:
     """Replace nodes by their chosen parents until none has one, and return each ``node`` with its last ``parent``."""
     with Scratch(edges.sparkSession, "graph") as scratch:
         links, levels = scratch.keep(tidy(edges)), []
-        for iteration in count():
-            if links.isEmpty():
+        while n_links := links.count():
+            pointers = scratch.keep(choose_parents(links, len(levels)))
+            if pointers.isEmpty():
                 break
-            parents = scratch.keep(choose_parents(links, iteration, scratch))
-            if parents.isEmpty():
-                break
-            levels.append(parents)
-            hot = _hot_keys(_both_ways(links), "src")
+            # Late iterations are too small to hold a hot key.
+            is_large = 2 * n_links > rows_per_split(edges.sparkSession)
+            parents = scratch.keep(_roots(pointers, is_large))
+            levels.append((parents, is_large))
+            hot = _hot_keys(_both_ways(links), "src", is_large)
             links = scratch.keep(tidy(_rename(_rename(links, "src", "dst", parents, hot), "dst", "src", parents, hot)))
 
-        final = links.select(F.col("src").alias("node"), F.col("src").alias("parent")).limit(0)
-        for parents in reversed(levels):
-            moved = _rename(parents, "parent", "node", final, _hot_keys(parents, "parent"))
+        if not levels:
+            return no_rows(edges.sparkSession, links.select("src", "dst").toDF("node", "parent").schema)
+        final, _ = levels.pop()
+        for parents, is_large in reversed(levels):
+            moved = _rename(parents, "parent", "node", final, _hot_keys(parents, "parent", is_large))
             final = scratch.keep(moved.unionByName(final.join(parents, "node", "left_anti")))
         return materialize(final, "groups")
 
 
-def _roots(pointers: DataFrame) -> DataFrame:
+def _roots(pointers: DataFrame, is_large: bool) -> DataFrame:
     """Follow ``node -> parent`` pointers a few steps up. Of two nodes that point at each other, the lower stays."""
-    hot = _hot_keys(pointers, "parent")
+    hot = _hot_keys(pointers, "parent", is_large)
     grandparents = _rename(pointers.withColumn("next", F.col("parent")), "next", "node", pointers, hot)
-    pointers = grandparents.where((F.col("next") != F.col("node")) | (F.col("parent") < F.col("node"))).drop("next")
+    lower_of_pair = F.when(F.col("next") == F.col("node"), F.least("node", "parent"))
+    pointers = grandparents.select("node", F.coalesce(lower_of_pair, "parent").alias("parent"))
     for _ in range(_POINTER_JUMPS):
-        pointers = _rename(pointers, "parent", "node", pointers, _hot_keys(pointers, "parent") if hot else hot)
+        pointers = _rename(pointers, "parent", "node", pointers, _hot_keys(pointers, "parent", bool(hot)))
     return pointers
 
 
@@ -134,9 +135,8 @@ def _rename(rows: DataFrame, column: str, spread_by: str, parents: DataFrame, ho
     return joined.withColumn(column, F.coalesce("_renamed", column)).select(*rows.columns)
 
 
-def _hot_keys(stored: DataFrame, column: str) -> HotKeys:
-    """Late iterations are too small to hold a hot key, and counting a stored table is cheaper than measuring it."""
-    return HotKeys.measure(stored, [column]) if stored.count() > rows_per_split(stored.sparkSession) else HotKeys()
+def _hot_keys(rows: DataFrame, column: str, possible: bool) -> HotKeys:
+    return HotKeys.measure(rows, [column]) if possible else HotKeys()
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

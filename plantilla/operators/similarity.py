@@ -93,7 +93,7 @@ def _segments(length: Column) -> list[Column]:
 
 
 def _patterns(texts: DataFrame, first: Column, last: Column) -> DataFrame:
-    """For each ``hole`` from ``first`` to ``last``, the ``rest`` of the text if the hole is empty or takes a character."""
+    """For each ``hole`` from ``first`` to ``last``, the ``rest`` of the text around none or one character."""
     text, hole = F.col("text"), F.col("hole")
     holes = texts.select("*", F.explode(F.sequence(first, last)).alias("hole"))
     without_one = F.concat(F.left(text, hole), F.right(text, F.length(text) - hole - 1))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from plantilla.functions.text import empty_as_null
 from plantilla.functions.times import epoch_seconds, moment
@@ -22,11 +22,11 @@ from plantilla.plans.cleansed import (
 )
 from plantilla.plans.mart import build_mart
 from plantilla.plans.publish import mart_table
-from plantilla.schemas import EMPLOYEE_COLUMNS, KEY, LOAD_ORDER, MART_PARTITION, text_schema
+from plantilla.schemas import EMPLOYEE_COLUMNS, KEY, LOAD_ORDER, MART_PARTITION, TRACKED_COLUMNS, text_schema
 from plantilla.sources.batches import KeyedTable
 from plantilla.sources.partitioned import Partition, PartitionedTable
 from plantilla.sources.tables import Tables
-from plantilla.workspace import materialize, new_folder
+from plantilla.workspace import Scratch, new_folder
 
 PUBLISHED_UNTIL = datetime(2026, 1, 1)
 
@@ -39,8 +39,8 @@ class EmployeeTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._schema = text_schema(EMPLOYEE_COLUMNS)
-        self._schema.add("cambio_id", LongType()).add("vigente_desde", TimestampNTZType()).add("operacion", StringType())
+        deciding = StructType.fromDDL("cambio_id long, vigente_desde timestamp_ntz, operacion string")
+        self._schema = StructType([*text_schema(EMPLOYEE_COLUMNS), *deciding])
         self._table = KeyedTable(spark, path, self._schema, [KEY])
 
     def initialize(self, employees: DataFrame) -> None:
@@ -48,17 +48,18 @@ class EmployeeTable:
         no_change = {name: F.lit(None) for name in self._schema.names if name not in EMPLOYEE_COLUMNS}
         self._table.initialize(first_rows(employees).withColumns(no_change))
 
-    def merge(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
+    def merge(self, changes: DataFrame, scratch: Scratch, batch: int | None = None) -> DataFrame:
         """Apply the changes that are newer than what is stored; return them, each with the ``previous`` record.
 
-        The stored table is only scanned for the batch's emails, and only the rows that change are written.
+        The stored table is only scanned for the batch's emails, and only the rows that change are written. The
+        result can be read for as long as ``scratch`` lasts.
         """
         batch = self._table.next_batch() if batch is None else batch
-        incoming = materialize(last_changes(changes).select(*self._schema.names), "incoming")
+        incoming = scratch.keep(last_changes(changes).select(*self._schema.names))
         stored = self._table.read(before=batch).join(incoming, KEY, "left_semi")
         paired = incoming.join(stored.select(KEY, F.struct("*").alias("previous")), KEY, "left")
         earlier = F.struct(*[F.col("previous")[name].alias(name) for name in CHANGE_ORDER])
-        applied = materialize(paired.where(F.struct(*CHANGE_ORDER) > earlier), "applied")
+        applied = scratch.keep(paired.where(F.struct(*CHANGE_ORDER) > earlier))
         self._table.upsert(applied, batch)
         return applied
 
@@ -85,19 +86,20 @@ def refresh_departments(
     are replaced. Refreshing again rewrites nothing.
     """
     table.recover()
-    deciding = materialize(last_changes(changes).where(F.col("recibido") >= moment(since)), "deciding")
-    touched = deciding.select(KEY)
-    others = [lookup_join(source, touched, [KEY], [LOAD_ORDER], "left_semi") for source in (assignments, reviews)]
-    rebuilt = build_mart(deciding.where(~has_left()), *others)
-    fresh = materialize(rebuilt.withColumn(MART_PARTITION, empty_as_null(MART_PARTITION)), "fresh")
-    stale = table.scan().join(touched, KEY, "left_semi")
-
-    # Both tables hold an email at most once, so a row that is not in both has changed.
-    differing = union_all([stale, fresh]).groupBy(*fresh.columns).count().where(F.col("count") == 1)
-    departments = [department for (department,) in differing.select(MART_PARTITION).distinct().collect()]
-    if departments:
-        rows = union_all([table.scan().join(touched, KEY, "left_anti"), fresh])
-        table.replace_partitions(departments, rows.where(table.within(departments)))
+    with Scratch(table.spark, "refresh") as scratch:
+        deciding = scratch.keep(last_changes(changes).where(F.col("recibido") >= moment(since)))
+        touched = deciding.select(KEY)
+        others = [lookup_join(source, touched, [KEY], [LOAD_ORDER], "left_semi") for source in (assignments, reviews)]
+        rebuilt = build_mart(deciding.where(~has_left()), *others)
+        fresh = scratch.keep(rebuilt.withColumn(MART_PARTITION, empty_as_null(MART_PARTITION)))
+        stale = table.scan().join(touched, KEY, "left_semi")
+
+        # Both tables hold an email at most once, so a row that is not in both has changed.
+        differing = union_all([stale, fresh]).groupBy(*fresh.columns).count().where(F.col("count") == 1)
+        departments = [department for (department,) in differing.select(MART_PARTITION).distinct().collect()]
+        if departments:
+            rows = union_all([table.scan().join(touched, KEY, "left_anti"), fresh])
+            table.replace_partitions(departments, rows.where(table.within(departments)))
     return departments
 
 
@@ -112,9 +114,7 @@ def preview_mart_changes(
     compared = join_sources(deciding.select(KEY), [old, new], KEY, "left").where(~F.col("old").eqNullSafe(F.col("new")))
     partners = [valid_assignments(first_rows(assignments)).select(KEY), reviews.select(KEY).distinct()]
     difference = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    values = [
-        F.col(side)[name].alias(f"{side}_{name}") for name in ("departamento", "puesto", "sueldo") for side in ("old", "new")
-    ]
+    values = [F.col(side)[name].alias(f"{side}_{name}") for name in TRACKED_COLUMNS for side in ("old", "new")]
     return join_sources(compared, partners, KEY).select(KEY, difference.alias("difference"), *values)
 
 
@@ -125,7 +125,8 @@ def upsert_employee_changes(
     tables, table = Tables(spark, data_dir), EmployeeTable(spark, output or new_folder(spark, "employee_table"))
     table.initialize(tables.employees)
     for changes in in_order_of_arrival(tables.changes, batches):
-        table.merge(changes)
+        with Scratch(spark, "merge") as scratch:
+            table.merge(changes, scratch)
     return table.read()
 
 

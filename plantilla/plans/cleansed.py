@@ -43,7 +43,8 @@ def valid_assignments(assignments: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 def staff(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per employee. The first row is chosen before it is checked, so a bad first row loses the person."""
-    return valid_employees(first_rows(employees, rules), rules)
+    # Typed below the window, a number is parsed once. Above it, the parse would be copied into each check.
+    return valid_employees(first_rows(typed(employees), rules), rules)
 
 
 def bookings(assignments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,19 +1,24 @@
-"""What the change feed says about the past: dated versions, the record in force on a day, and turnover."""
+"""What the change feed says about the past: dated versions, the record in force on a day, and staff flows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantilla.functions.parsing import parse_int
-from plantilla.operators.clean import distinct_rows
-from plantilla.operators.skew import HotKeys
+from plantilla.operators.clean import distinct_rows, within_ranges
+from plantilla.operators.joins import union_all
+from plantilla.operators.skew import HotKeys, lookup_join
 from plantilla.operators.timelines import Timeline, as_of_join
-from plantilla.plans.cleansed import dated_reviews, employee_events, has_left, usable_changes
-from plantilla.schemas import JOINS, KEY, LEAVES, LOAD_ORDER
+from plantilla.plans.cleansed import CHANGE_ORDER, dated_reviews, employee_events, has_left, typed, usable_changes
+from plantilla.plans.reviews import REPORT_DAY
+from plantilla.rules import DEFAULT_RULES
+from plantilla.schemas import JOINS, KEY, LEAVES, LOAD_ORDER, TRACKED_COLUMNS
 from plantilla.sources.files import write_parquet
 from plantilla.sources.tables import Tables
 from plantilla.workspace import materialize, new_folder
 
-TRACKED = ("departamento", "puesto", "sueldo")
+_TOTALS = ("n_employees", "total_sueldo")
 
 
 def build_versions(employees: DataFrame, changes: DataFrame) -> DataFrame:
@@ -22,15 +27,12 @@ def build_versions(employees: DataFrame, changes: DataFrame) -> DataFrame:
     The export opens a version with no start. A change that alters none of the three opens none, and leaving closes
     the open one. Of the changes that take effect at the same instant, only the last counts.
     """
-    timeline = Timeline(KEY, "vigente_desde", HotKeys.measure(usable_changes(changes), [KEY]))
-    state = F.when(~has_left(), F.struct(*TRACKED))
-    events = employee_events(employees, changes, F.col("vigente_desde")).select(KEY, "vigente_desde", state.alias("state"))
-    turns = timeline.with_previous(events, "state", "before").where(~F.col("state").eqNullSafe(F.col("before")))
+    timeline, turns = _turns(employees, changes)
     if timeline.hot:
         turns = materialize(turns.drop("before"), "turns")
     opens = F.col("state").isNotNull()
-    versions = timeline.with_running_count(timeline.with_next_time(turns, "valid_to"), opens, "version_no").where(opens)
-    return versions.select(
+    versions = timeline.with_running_count(timeline.with_next_time(turns, "valid_to"), opens, "version_no")
+    return versions.where(opens).select(
         KEY, F.col("version_no").cast("int"), "state.*", F.col("vigente_desde").alias("valid_from"), "valid_to"
     )
 
@@ -38,22 +40,21 @@ def build_versions(employees: DataFrame, changes: DataFrame) -> DataFrame:
 def attach_record_in_force(reviews: DataFrame, employees: DataFrame, changes: DataFrame) -> DataFrame:
     """Every dated review with the person's ``status`` at the end of its day and, if active, their record then."""
     day = F.to_date("vigente_desde")
-    records = employee_events(employees, changes, day).select(
-        KEY, day.alias("review_date"), has_left().alias("left"), "departamento", "puesto", parse_int("sueldo").alias("sueldo")
+    records = typed(employee_events(employees, changes, day)).select(
+        KEY, day.alias("review_date"), has_left().alias("left"), *TRACKED_COLUMNS
     )
     probes = dated_reviews(reviews).select(LOAD_ORDER, KEY, "review_date", "rendimiento")
     record = F.col("record")
     status = F.when(record.isNull(), "unknown").when(record["left"], "left").otherwise("active")
-    return as_of_join(probes, records, KEY, "review_date", spread_by=[LOAD_ORDER]).select(
-        *probes.columns, status.alias("status"), *[F.when(~record["left"], record[name]).alias(name) for name in TRACKED]
-    )
+    in_force = [F.when(~record["left"], record[name]).alias(name) for name in TRACKED_COLUMNS]
+    joined = as_of_join(probes, records, KEY, "review_date", spread_by=[LOAD_ORDER])
+    return joined.select(*probes.columns, status.alias("status"), *in_force)
 
 
 def count_turnover(changes: DataFrame) -> DataFrame:
     """Joiners and leavers per department and the month they took effect, with the net change up to that month."""
     operation = F.col("operacion")
-    moves = usable_changes(changes).where(operation.isin(JOINS, LEAVES))
-    moves = moves.withColumn("month_start", F.trunc(F.to_date("vigente_desde"), "month"))
+    moves = usable_changes(changes).where(operation.isin(JOINS, LEAVES)).withColumn("month_start", _effective_month())
     months = (
         distinct_rows(moves, ["cambio_id", "operacion", "departamento", "month_start"])
         .groupBy("departamento", "month_start")
@@ -63,6 +64,96 @@ def count_turnover(changes: DataFrame) -> DataFrame:
     return months.withColumn("net_to_date", F.sum(F.col("n_joined") - F.col("n_left")).over(so_far))
 
 
+def count_transfers(employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """Moves between each two departments, how many came with a new title, and the mean raise where both are valid.
+
+    Leaving and later rejoining elsewhere is not a move.
+    """
+    _, turns = _turns(employees, changes)
+    old, new = F.col("before"), F.col("state")
+    moves = turns.where(old.isNotNull() & new.isNotNull() & ~old["departamento"].eqNullSafe(new["departamento"]))
+    salaries = [parse_int(record["sueldo"]) for record in (old, new)]
+    was, now = (F.when(salary.between(*DEFAULT_RULES.salary), salary) for salary in salaries)
+    route = old["departamento"].alias("from_departamento"), new["departamento"].alias("to_departamento")
+    return moves.groupBy(*route).agg(
+        F.count("*").alias("n_transfers"),
+        F.count_if(~old["puesto"].eqNullSafe(new["puesto"])).alias("n_new_titles"),
+        F.avg(now - was).alias("mean_raise"),
+    )
+
+
+def count_staff_by_month(employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """Headcount and payroll per department in the export, with no month, and at the end of each month with changes.
+
+    No month is recounted. A person's last record of a month takes their previous one out of the totals and puts
+    itself in, so the work grows with the changes and not with people times months.
+    """
+    records = typed(employee_events(employees, changes, _effective_month()))
+    counted = ~has_left() & within_ranges(DEFAULT_RULES.employee_ranges)
+    records = records.select(
+        KEY, _effective_month().alias("month_start"), F.when(counted, F.struct("departamento", "sueldo")).alias("now")
+    )
+    steps = records.withColumn("before", F.lag("now").over(Window.partitionBy(KEY).orderBy("month_start")))
+    signed = steps.select("month_start", F.inline(F.array(_signed("now", 1), _signed("before", -1))))
+    moves = signed.groupBy("departamento", "month_start").agg(*[F.sum(name).alias(name) for name in _TOTALS])
+    moves = materialize(moves, "moves")
+
+    # The calendar bounds the months, so they can be listed for each department.
+    months = [month for (month,) in moves.select("month_start").distinct().collect()]
+    calendar = F.explode(F.lit(months).cast("array<date>")).alias("month_start")
+    grid = union_all([moves, moves.select("departamento").distinct().select("departamento", calendar)])
+    so_far = Window.partitionBy("departamento").orderBy("month_start")
+    totals = grid.groupBy("departamento", "month_start").agg(*[F.sum(name).alias(name) for name in _TOTALS])
+    return totals.withColumns({name: F.sum(name).over(so_far) for name in _TOTALS}).where("n_employees > 0")
+
+
+def estimate_retention(changes: DataFrame, as_of: date, period_days: int = 30) -> DataFrame:
+    """Per department, the Kaplan-Meier share of joiners who are still there after each period of their first stay.
+
+    Someone who has not left by ``as_of`` counts as at risk up to that day and no further, so recent joiners do not
+    flatter the curve. Periods in which no stay ends are left out.
+    """
+    past = usable_changes(changes).where(F.to_date("vigente_desde") <= F.lit(as_of))
+    first = F.min(F.struct(*CHANGE_ORDER, "departamento"))
+    joiners = past.where(F.col("operacion") == JOINS).groupBy(KEY).agg(first.alias("joined"))
+    joined = F.struct(*[F.col("joined")[name].alias(name) for name in CHANGE_ORDER])
+    exits = lookup_join(past.where(has_left()).select(KEY, *CHANGE_ORDER), joiners, [KEY], ["cambio_id"])
+    left = exits.where(F.struct(*CHANGE_ORDER) > joined).groupBy(KEY).agg(F.min("vigente_desde").alias("left"))
+
+    days = F.datediff(F.coalesce(F.to_date("left"), F.lit(as_of)), F.to_date("joined.vigente_desde"))
+    periods = (
+        joiners.join(left, KEY, "left")
+        .groupBy(F.col("joined.departamento").alias("departamento"), (days / period_days).cast("int").alias("period"))
+        .agg(F.count("*").alias("n_ending"), F.count("left").alias("n_left"))
+    )
+    department = Window.partitionBy("departamento")
+    periods = periods.withColumn("n_at_risk", F.sum("n_ending").over(department.orderBy(F.desc("period"))))
+    retained = F.product(1 - F.col("n_left") / F.col("n_at_risk")).over(department.orderBy("period"))
+    return periods.select("departamento", "period", "n_at_risk", "n_left", retained.alias("retained"))
+
+
+def _turns(employees: DataFrame, changes: DataFrame) -> tuple[Timeline, DataFrame]:
+    """The moments at which a person's tracked ``state`` differs from the one ``before``; null is not employed."""
+    timeline = Timeline(KEY, "vigente_desde", HotKeys.measure(usable_changes(changes), [KEY]))
+    state = F.when(~has_left(), F.struct(*TRACKED_COLUMNS)).alias("state")
+    events = employee_events(employees, changes, F.col("vigente_desde")).select(KEY, "vigente_desde", state)
+    turns = timeline.with_previous(events, "state", "before").where(~F.col("state").eqNullSafe(F.col("before")))
+    return timeline, turns
+
+
+def _effective_month() -> Column:
+    return F.trunc(F.to_date("vigente_desde"), "month")
+
+
+def _signed(record: str, sign: int) -> Column:
+    """What adding or removing ``record`` does to its department's totals. A null record does nothing."""
+    return F.struct(
+        F.col(record)["departamento"].alias("departamento"),
+        F.when(F.col(record).isNotNull(), sign).alias("n_employees"),
+        (F.col(record)["sueldo"] * sign).alias("total_sueldo"),
+    )
+
+
 def employee_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the history of each employee's department, title and salary as dated versions."""
     tables = Tables(spark, data_dir)
@@ -78,3 +169,20 @@ def salary_at_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report joiners, leavers and the running net change of each department by month."""
     return count_turnover(Tables(spark, data_dir).changes)
+
+
+def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the moves between departments and the raise that comes with them."""
+    tables = Tables(spark, data_dir)
+    return count_transfers(tables.employees, tables.changes)
+
+
+def monthly_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each department's headcount and payroll at the end of every month."""
+    tables = Tables(spark, data_dir)
+    return count_staff_by_month(tables.employees, tables.changes)
+
+
+def joiner_retention(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """Show how long each department keeps the people who join it."""
+    return estimate_retention(Tables(spark, data_dir).changes, as_of)

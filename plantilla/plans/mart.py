@@ -95,7 +95,7 @@ def _kept_rows(employees: DataFrame, assignments: DataFrame, reviews: DataFrame,
     )
     return [
         staff(employees, rules).select(*EMPLOYEE_COLUMNS),
-        valid_assignments(first_rows(assignments, rules), rules).select(*ASSIGNMENT_COLUMNS),
+        valid_assignments(first_rows(typed(assignments), rules), rules).select(*ASSIGNMENT_COLUMNS),
         first_rows(reviews, rules).select(*REVIEW_COLUMNS),
     ]
 

@@ -27,10 +27,11 @@ def cluster_identities(employees: DataFrame) -> DataFrame:
     Addresses and names compare without case and outer spaces. A cluster is named after its lowest load order.
     """
     address, name = (F.lower(F.trim(column)) for column in (KEY, "nombre"))
+    is_named = (name != "") & F.col("departamento").isNotNull()
     rows = employees.select(
         LOAD_ORDER,
         F.when(address.contains("@"), address).alias("address"),
-        F.when((name != "") & F.col("departamento").isNotNull(), F.struct(name.alias("name"), "departamento")).alias("person"),
+        F.when(is_named, F.struct(name.alias("name"), "departamento")).alias("person"),
     )
     first_of = {
         key: rows.dropna(subset=key).groupBy(key).agg(F.min(LOAD_ORDER).alias(f"first_by_{key}"))
@@ -45,7 +46,9 @@ def cluster_identities(employees: DataFrame) -> DataFrame:
     components = connected_components(linked.select(F.col("node").alias("src"), F.col("first_by_person").alias("dst")))
     members = _with_group(linked, "node", components, LOAD_ORDER).select(LOAD_ORDER, "component")
     members = materialize(members, "members")
-    clusters = members.groupBy("component").agg(F.min(LOAD_ORDER).alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = members.groupBy("component").agg(
+        F.min(LOAD_ORDER).alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     return lookup_join(members, clusters, ["component"], [LOAD_ORDER]).drop("component")
 
 

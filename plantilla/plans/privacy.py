@@ -28,6 +28,9 @@ ANALYST_COLUMNS = (
     "categoria_sueldo",
 )
 
+# What a colleague is likely to know about someone, and could look for in the analysts' copy.
+KNOWN_TO_COLLEAGUES = ("departamento", "puesto", "antiguedad", "rol")
+
 # For demonstration only: whoever knows the secret can work out the key of any address.
 DEMO_SECRET = "demo-secret"
 
@@ -45,6 +48,25 @@ def pseudonymize(mart: DataFrame, secret: str) -> DataFrame:
     return mart.select(keyed_digest(secret).alias("person_key"), *ANALYST_COLUMNS)
 
 
+def count_recognisable(copy: DataFrame, k: int = 5) -> DataFrame:
+    """Per department, the people whom what colleagues know singles out, or narrows down to fewer than ``k``.
+
+    A rating is exposed if everyone in the group has the same one, however large the group is.
+    """
+    ratings = copy.groupBy(*KNOWN_TO_COLLEAGUES, "nivel_rendimiento").count()
+    groups = ratings.groupBy(*KNOWN_TO_COLLEAGUES).agg(F.sum("count").alias("size"), F.count("*").alias("n_ratings"))
+
+    def people(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("size")).otherwise(0))
+
+    return groups.groupBy("departamento").agg(
+        F.sum("size").alias("n_people"),
+        people(F.col("size") == 1).alias("n_unique"),
+        people(F.col("size") < k).alias("n_in_small_groups"),
+        people(F.col("n_ratings") == 1).alias("n_rating_exposed"),
+    )
+
+
 def draw_audit_sample(mart: DataFrame, one_in: int = 20, draw: str = "audit") -> DataFrame:
     """One in ``one_in`` of each department, rounded up. The same ``draw`` always picks the same people."""
     people = materialize(mart.select(KEY, "departamento", "sueldo", "rendimiento"), "auditable")
@@ -86,7 +108,13 @@ def pseudonymous_mart(
     spark: SparkSession, data_dir: str, output: str | None = None, secret: str = DEMO_SECRET
 ) -> DataFrame:
     """Publish a copy of the mart that analysts may read."""
-    return write_parquet(pseudonymize(employee_mart(spark, data_dir), secret), output or new_folder(spark, "pseudonymous"))
+    copy = pseudonymize(employee_mart(spark, data_dir), secret)
+    return write_parquet(copy, output or new_folder(spark, "pseudonymous"))
+
+
+def reidentification_risk(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Count, before the analysts' copy is shared, the people who could still be recognised in it."""
+    return count_recognisable(employee_mart(spark, data_dir), k)
 
 
 def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 20) -> DataFrame:
@@ -106,4 +134,6 @@ def erase_leavers(
         gone = scratch.keep(leavers(tables.changes))
         for copy in copies.values():
             erase(copy, gone)
-    return union_all(copy.scan().select(F.lit(name).alias("source_table"), LOAD_ORDER, KEY) for name, copy in copies.items())
+    return union_all(
+        copy.scan().select(F.lit(name).alias("source_table"), LOAD_ORDER, KEY) for name, copy in copies.items()
+    )

@@ -14,7 +14,9 @@ from plantilla.workspace import materialize
 
 
 def hours_by_person_and_project(booked: DataFrame) -> DataFrame:
-    return booked.groupBy(KEY, "proyecto").agg(F.sum("horas_trabajadas").alias("horas"), F.count("*").alias("n_bookings"))
+    return booked.groupBy(KEY, "proyecto").agg(
+        F.sum("horas_trabajadas").alias("horas"), F.count("*").alias("n_bookings")
+    )
 
 
 def summarize_projects(booked: DataFrame) -> DataFrame:

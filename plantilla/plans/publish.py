@@ -21,12 +21,12 @@ from plantilla.schemas import (
     text_schema,
     typed_schema,
 )
-from plantilla.sources import catalog
+from plantilla.sources import catalog, jdbc, storage
 from plantilla.sources.documents import Collection, scan_documents
 from plantilla.sources.files import scan_partitioned_parquet, write_partitioned_parquet
 from plantilla.sources.partitioned import PartitionedTable
 from plantilla.sources.tables import ASSIGNMENTS, EMPLOYEES, REVIEWS, Tables
-from plantilla.workspace import new_folder
+from plantilla.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,10 @@ MART_TABLE = "empleados_final"
 MART_PROPERTIES = {"has_encrypted_data": "false"}
 
 
+class ShrunkenMartError(RuntimeError):
+    """The new mart is so much smaller than the published one that a source is probably broken."""
+
+
 @dataclass(frozen=True)
 class MartJob:
     """The settings of one run, all required: its name, where the three sources are, and where the mart goes.
@@ -57,14 +61,23 @@ class MartJob:
             raise ValueError(f"The job needs a value for {', '.join(empty)}")
 
 
+def register_location(
+    spark: SparkSession, location: str, database: str, table: str, split_by: str | None = None
+) -> None:
+    """Catalog a source for the job: a folder of CSV files, read as text, or the same-named table at a JDBC URL."""
+    if location.startswith("jdbc:"):
+        jdbc.register_jdbc(spark, jdbc.Database(location), table, database, split_by)
+    else:
+        catalog.register_csv(spark, location, database, table, inferSchema="false")
+
+
 def read_sources(spark: SparkSession, job: MartJob) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The job's employees, assignments and reviews. Review fields that the mart does not use are never read."""
-    employees = catalog.scan_catalog_table(spark, job.employees_database, job.employees_table)
-    spellings = {header: name for name, header in CSV_HEADERS.items() if header in employees.columns}
+    employees = _with_usual_columns(catalog.scan_catalog_table(spark, job.employees_database, job.employees_table))
     assignments = catalog.scan_catalog_table(spark, job.assignments_database, job.assignments_table)
     collection = Collection(job.reviews_connection, job.reviews_database, job.reviews_collection)
     reviews = scan_documents(spark, collection, text_schema(REVIEW_COLUMNS).add(LOAD_ORDER, "long"))
-    return rename_columns(employees, spellings), assignments, reviews
+    return employees, _with_usual_columns(assignments), reviews
 
 
 def mart_table(
@@ -82,17 +95,30 @@ def write_mart(mart: DataFrame, path: str) -> DataFrame:
     return scan_partitioned_parquet(mart.sparkSession, path, mart.schema)
 
 
+def refuse_shrinkage(mart: DataFrame, path: str, min_share: float) -> DataFrame:
+    """Return ``mart``, computed once, unless it has less than ``min_share`` of the rows now published at ``path``."""
+    if not min_share or not storage.exists(mart.sparkSession, path):
+        return mart
+    mart = materialize(mart, "candidate")
+    new, published = mart.count(), scan_partitioned_parquet(mart.sparkSession, path, mart.schema).count()
+    if new < min_share * published:
+        raise ShrunkenMartError(f"The new mart has {new} rows, and the one at {path} has {published}")
+    return mart
+
+
 def run_mart_job(
-    spark: SparkSession, job: MartJob, rules: Rules = DEFAULT_RULES, database: str | None = None
+    spark: SparkSession, job: MartJob, rules: Rules = DEFAULT_RULES, database: str | None = None, min_share: float = 0.0
 ) -> DataFrame:
     """Read the sources, build the mart and replace the output; with a ``database``, also register it there.
 
-    Missing columns are reported before the earlier output is touched. Where a source has no load order, its
-    values choose between the rows of an email, so that every rerun writes the same table.
+    Missing columns, and a mart below ``min_share`` of the earlier one, are reported before the earlier output is
+    touched. Where a source has no load order, its values choose between the rows of an email, so that every rerun
+    writes the same table.
     """
     log.info("%s: publishing the mart to %s", job.job_name, job.output_path)
     repeatable = replace(rules, load_order=(*rules.load_order, *[name for name in MART_COLUMNS if name != KEY]))
-    stored = write_mart(build_mart(*read_sources(spark, job), repeatable), job.output_path)
+    mart = refuse_shrinkage(build_mart(*read_sources(spark, job), repeatable), job.output_path, min_share)
+    stored = write_mart(mart, job.output_path)
     if database:
         mart_table(spark, job.output_path, database, rules).register()
     return stored
@@ -108,6 +134,12 @@ def published_mart(
     return table
 
 
+def query_mart(spark: SparkSession, path: str, statement: str) -> DataFrame:
+    """Run SQL in which ``empleados_final`` is the mart at ``path``, without registering it in a database."""
+    scan_partitioned_parquet(spark, path, typed_schema(MART_COLUMNS)).createOrReplaceTempView(MART_TABLE)
+    return spark.sql(statement)
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """One row per column of a catalog table: its type, whether it partitions the table, and its non-null count."""
     columns = spark.catalog.listColumns(name)
@@ -123,6 +155,12 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).agg(F.array(*facts).alias("columns")).select(F.inline("columns"))
 
 
+def _with_usual_columns(source: DataFrame) -> DataFrame:
+    """Undo what CSV does to a source: headers get their column names, and the load order sorts as a number."""
+    source = rename_columns(source, {header: name for name, header in CSV_HEADERS.items() if header in source.columns})
+    return source.withColumn(LOAD_ORDER, F.col(LOAD_ORDER).try_cast("long")) if LOAD_ORDER in source.columns else source
+
+
 def publish_mart(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Data quality: what the mart job drops, why it does, and what could be repaired."""
+"""Data quality: what the sources hold, what the mart job drops, and why it does."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -7,22 +7,20 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.functions.text import is_blank, is_filled, normal_email
+from plantilla.functions.text import is_blank, is_filled
 from plantilla.operators.clean import Ranges, drop_blank_keys, within_ranges
 from plantilla.operators.joins import union_all
-from plantilla.operators.similarity import nearest_within_one_edit
 from plantilla.operators.skew import lookup_join
 from plantilla.plans.cleansed import staff, typed
 from plantilla.rules import DEFAULT_RULES, Rules
 from plantilla.schemas import EMPLOYEE_COLUMNS, KEY, LOAD_ORDER
 from plantilla.sources.files import write_parquet
 from plantilla.sources.tables import ASSIGNMENTS, EMPLOYEES, REVIEWS, TITLES, Tables
-from plantilla.workspace import materialize, new_folder
+from plantilla.workspace import new_folder
 
 Sources = Mapping[str, DataFrame]
 
-_COUNT_NAMES = {EMPLOYEES: "n_empleados", ASSIGNMENTS: "n_proyectos", REVIEWS: "n_evaluaciones"}
-_EMAIL_PADDING = " \t\N{NO-BREAK SPACE}"
+COUNT_NAMES = {EMPLOYEES: "n_empleados", ASSIGNMENTS: "n_proyectos", REVIEWS: "n_evaluaciones"}
 _CATALOG_BROADCAST_ROWS = 100_000
 
 
@@ -73,7 +71,7 @@ def find_rejected_rows(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFr
 def count_emails(sources: Sources) -> DataFrame:
     """One row per email that is not blank, with its number of rows in each source."""
     tagged = union_all(source.select(KEY, F.lit(name).alias("source_table")) for name, source in sources.items())
-    counts = [F.count_if(F.col("source_table") == name).alias(_COUNT_NAMES[name]) for name in sources]
+    counts = [F.count_if(F.col("source_table") == name).alias(COUNT_NAMES[name]) for name in sources]
     return drop_blank_keys(tagged, KEY).groupBy(KEY).agg(*counts)
 
 
@@ -107,30 +105,6 @@ def find_lost_to_duplicates(sources: Sources, rules: Rules = DEFAULT_RULES) -> D
     return per_email.where(F.col("first_valid_seq") > F.col("kept_seq"))
 
 
-def suggest_email_repairs(sources: Sources) -> DataFrame:
-    """For each address that no employee has, the nearest one that an employee does, if it is at most one edit away.
-
-    Addresses are compared without case and padding, so ``distance`` 0 means that only those differ. Ties go to the
-    lowest address.
-    """
-    emails = count_emails(sources).where(F.col(KEY).contains("@"))
-    known = F.col(_COUNT_NAMES[EMPLOYEES]) > 0
-    n_rows = F.col(_COUNT_NAMES[ASSIGNMENTS]) + F.col(_COUNT_NAMES[REVIEWS])
-    normal = normal_email(KEY, _EMAIL_PADDING).alias("text")
-    emails = materialize(emails.select(KEY, normal, known.alias("known"), n_rows.alias("n_rows")), "emails")
-
-    # One row per normal form, with the lowest known address that has it, and whether any unknown address has it.
-    forms = emails.groupBy("text").agg(
-        F.min(F.when(F.col("known"), F.col(KEY))).alias("label"), F.bool_or(~F.col("known")).alias("wanted")
-    )
-    forms = materialize(forms, "forms")
-    labelled = forms.where(F.col("label").isNotNull())
-    exact = labelled.where("wanted").select("text", "label", F.lit(0).alias("distance"))
-    close = nearest_within_one_edit(forms.where(F.col("label").isNull()), labelled).withColumn("distance", F.lit(1))
-    repairs = lookup_join(emails.where(~F.col("known")), exact.unionByName(close), ["text"], [KEY])
-    return repairs.select(KEY, F.col("label").alias("suggested_email"), "distance", "n_rows")
-
-
 def profile_columns(sources: Sources) -> DataFrame:
     """One row per source column but the load order: gaps, exact variety, longest and commonest value, as text."""
     cells = []
@@ -169,15 +143,16 @@ def check_titles(people: DataFrame, titles: DataFrame) -> DataFrame:
         .otherwise("wrong_department")
     )
     listed = F.col("listed_under").isNotNull() & F.col("listed_under").eqNullSafe(F.col("departamento"))
-    expected = F.when(problem == "wrong_department", F.col("listed_under"))
-    return joined.where(~listed).select(*people.columns, problem.alias("problem"), expected.alias("expected_departamento"))
+    expected = F.when(problem == "wrong_department", F.col("listed_under")).alias("expected_departamento")
+    return joined.where(~listed).select(*people.columns, problem.alias("problem"), expected)
 
 
 def _checked_rows(sources: Sources, rules: Rules) -> DataFrame:
     """The table, load order, email and :func:`number_fault` of every source row."""
     ranges = {EMPLOYEES: rules.employee_ranges, ASSIGNMENTS: rules.assignment_ranges, REVIEWS: {}}
+    faults = {name: number_fault(ranges[name]).alias("fault") for name in sources}
     return union_all(
-        typed(source).select(F.lit(name).alias("source_table"), LOAD_ORDER, KEY, number_fault(ranges[name]).alias("fault"))
+        typed(source).select(F.lit(name).alias("source_table"), LOAD_ORDER, KEY, faults[name])
         for name, source in sources.items()
     )
 
@@ -189,7 +164,8 @@ def _emails_by_source(sources: Sources, rules: Rules) -> DataFrame:
         order = F.when(F.col("source_table") == name, F.col(LOAD_ORDER))
         first = F.min(order)
         faults = [
-            F.when(first == F.min(F.when(F.col("fault") == fault, order)), fault) for fault in ("bad_number", "out_of_range")
+            F.when(first == F.min(F.when(F.col("fault") == fault, order)), fault)
+            for fault in ("bad_number", "out_of_range")
         ]
         summary = F.struct(first.alias(LOAD_ORDER), F.coalesce(*faults).alias("fault"), F.count(order).alias("n_rows"))
         summaries.append(F.when(first.isNotNull(), summary).alias(name))
@@ -212,12 +188,13 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the rows that the mart job drops to a quarantine table, and list them with their reasons."""
     rejected = find_rejected_rows(Tables(spark, data_dir).sources)
-    return write_parquet(rejected, output or new_folder(spark, "rejected")).select("source_table", LOAD_ORDER, KEY, "reason")
+    stored = write_parquet(rejected, output or new_folder(spark, "rejected"))
+    return stored.select("source_table", LOAD_ORDER, KEY, "reason")
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the emails that one or two of the three sources lack."""
-    return count_emails(Tables(spark, data_dir).sources).where(F.least(*_COUNT_NAMES.values()) == 0)
+    return count_emails(Tables(spark, data_dir).sources).where(F.least(*COUNT_NAMES.values()) == 0)
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,11 +207,6 @@ def employees_lost_to_duplicates(spark: SparkSession, data_dir: str) -> DataFram
     return find_lost_to_duplicates(Tables(spark, data_dir).read(EMPLOYEES, ASSIGNMENTS))
 
 
-def unmatched_email_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the intended employee for emails that miss the join by case, padding or one typo."""
-    return suggest_email_repairs(Tables(spark, data_dir).sources)
-
-
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the three sources before a run."""
     return profile_columns(Tables(spark, data_dir).sources)

@@ -66,7 +66,9 @@ def find_low_streaks(history: DataFrame, min_length: int = 2) -> DataFrame:
     later = Window.partitionBy(KEY).orderBy(F.desc("review_date"))
     runs = history.withColumn("better_since", F.count_if(~low).over(later)).where(low)
     streaks = runs.groupBy(KEY, "better_since").agg(
-        F.min("review_date").alias("first_date"), F.max("review_date").alias("last_date"), F.count("*").alias("n_reviews")
+        F.min("review_date").alias("first_date"),
+        F.max("review_date").alias("last_date"),
+        F.count("*").alias("n_reviews"),
     )
     streaks = streaks.withColumn("is_ongoing", F.col("better_since") == 0).drop("better_since")
     return streaks.where(F.col("n_reviews") >= min_length)

@@ -2,7 +2,8 @@
 WITH events AS (
     SELECT email, NULL::TIMESTAMP AS moment, [departamento, puesto, sueldo] AS state FROM first_employees
     UNION ALL
-    SELECT email, vigente_desde, CASE WHEN operacion <> 'baja' THEN [departamento, puesto, sueldo] END FROM usable_changes
+    SELECT email, vigente_desde, CASE WHEN operacion <> 'baja' THEN [departamento, puesto, sueldo] END
+    FROM usable_changes
     QUALIFY row_number() OVER (PARTITION BY email, vigente_desde ORDER BY cambio_id DESC) = 1
 ), turns AS (
     SELECT * FROM events QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY email ORDER BY moment NULLS FIRST)

@@ -6,6 +6,7 @@ WITH mentions AS (
     FROM mentions GROUP BY rendimiento, word
 )
 SELECT rendimiento, word,
-       (row_number() OVER (PARTITION BY rendimiento ORDER BY n_reviews / n_all DESC, n_reviews DESC, word))::INTEGER AS word_rank,
+       (row_number() OVER (PARTITION BY rendimiento
+                           ORDER BY n_reviews / n_all DESC, n_reviews DESC, word))::INTEGER AS word_rank,
        n_reviews, n_all
 FROM counts WHERE n_reviews >= 5 QUALIFY word_rank <= 20

@@ -7,5 +7,6 @@ WITH months AS (
 SELECT m.departamento, m.month_start, m.n AS n_reviews, m.n_high / m.n AS share_high,
        sum(q.n_high) / sum(q.n) AS share_high_3m
 FROM months m JOIN months q
-  ON m.departamento IS NOT DISTINCT FROM q.departamento AND date_diff('month', q.month_start, m.month_start) BETWEEN 0 AND 2
+  ON m.departamento IS NOT DISTINCT FROM q.departamento
+ AND date_diff('month', q.month_start, m.month_start) BETWEEN 0 AND 2
 GROUP BY m.departamento, m.month_start, m.n, m.n_high

@@ -15,7 +15,8 @@ WITH addresses AS (
 )
 SELECT email, suggested_email, (a <> b)::INTEGER AS distance, n_rows FROM candidates
 WHERE list_bool_or([
-    left(a, i) = left(b, i) AND (substr(a, i + 2) IN (substr(b, i + 1), substr(b, i + 2)) OR substr(a, i + 1) = substr(b, i + 2))
+    left(a, i) = left(b, i)
+    AND (substr(a, i + 2) IN (substr(b, i + 1), substr(b, i + 2)) OR substr(a, i + 1) = substr(b, i + 2))
     FOR i IN range(length(a) + 1)
 ])
 QUALIFY row_number() OVER (PARTITION BY email ORDER BY distance, suggested_email) = 1

@@ -1,13 +1,5 @@
--- The objects of every upload that is one JSON array of objects. DuckDB lets a trailing comma pass; JSON does not.
-WITH arrays AS (
-    SELECT archivo_id, json_extract(CASE WHEN json_valid(contenido) THEN contenido END, '$[*]') AS items
-    FROM evaluaciones_json
-    WHERE NOT regexp_matches(regexp_replace(contenido, '"(?:[^"\\]|\\.)*"', '""', 'g'), ',\s*[\]}]')
-), objects AS (
-    SELECT archivo_id, unnest(items) AS item, generate_subscripts(items, 1) AS position FROM arrays
-    WHERE len([i FOR i IN items IF json_type(i) IS DISTINCT FROM 'OBJECT']) = 0
-)
+-- uses: landed_arrays
 SELECT archivo_id, position, item ->> 'email' AS email, item ->> 'rendimiento' AS rendimiento,
        item ->> 'feedback_ultimo_mes' AS feedback_ultimo_mes,
        item ->> 'fecha_ultima_evaluacion' AS fecha_ultima_evaluacion
-FROM objects
+FROM (SELECT archivo_id, unnest(items) AS item, generate_subscripts(items, 1) AS position FROM landed_arrays)

@@ -9,7 +9,7 @@ from plantilla.functions.draws import Draws
 from plantilla.operators.shape import rename_columns
 from plantilla.schemas import CSV_HEADERS, EMPLOYEE_COLUMNS, KEY, RATINGS, VERDICTS, typed_schema
 from plantilla.sources.files import scan_csv, scan_json, write_csv, write_json
-from plantilla.sources.tables import Tables
+from plantilla.sources.tables import ASSIGNMENTS, EMPLOYEES, REVIEWS, Tables
 from plantilla.workspace import new_folder
 
 DEFAULT_SEED = 42
@@ -102,6 +102,21 @@ def append_dirty_rows(employees: DataFrame) -> DataFrame:
     return employees.unionByName(dirty_employees(employees.sparkSession))
 
 
+def write_sample_employees(spark: SparkSession, n: int, path: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Replace ``path`` with CSV for ``n`` employees, append the two dirty rows, and return it as read back."""
+    employees = rename_columns(generate_employees(spark, n, seed), CSV_HEADERS)
+    write_csv(employees, path)
+    write_csv(rename_columns(dirty_employees(spark), CSV_HEADERS), path, "append")
+    return scan_csv(spark, path, employees.schema).toDF(*EMPLOYEE_COLUMNS)
+
+
+def write_sample_sources(spark: SparkSession, n: int, folder: str, seed: int = DEFAULT_SEED) -> None:
+    """Write all three sources under ``folder``: two CSV folders and the collection ``rrhh/evaluaciones``."""
+    write_sample_employees(spark, n, f"{folder}/{EMPLOYEES}", seed)
+    write_csv(generate_assignments(spark, n, seed), f"{folder}/{ASSIGNMENTS}")
+    write_json(generate_reviews(spark, n, seed), f"{folder}/rrhh/{REVIEWS}")
+
+
 def _numbers(spark: SparkSession, n: int) -> DataFrame:
     tasks = max(spark.sparkContext.defaultParallelism, n // _ROWS_PER_TASK)
     return spark.range(1, n + 1, numPartitions=tasks)
@@ -120,10 +135,7 @@ def synth_employees(
 ) -> DataFrame:
     """Write an employee CSV source as large as the real export, and append the two dirty rows to it."""
     output = output or new_folder(spark, "synthetic_employees")
-    employees = rename_columns(generate_employees(spark, _workforce_size(spark, data_dir), seed), CSV_HEADERS)
-    write_csv(employees, output)
-    write_csv(rename_columns(dirty_employees(spark), CSV_HEADERS), output, "append")
-    return scan_csv(spark, output, employees.schema).toDF(*EMPLOYEE_COLUMNS)
+    return write_sample_employees(spark, _workforce_size(spark, data_dir), output, seed)
 
 
 def synth_assignments(

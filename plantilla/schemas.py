@@ -11,6 +11,7 @@ REVIEW_COLUMNS = ("email", "rendimiento", "feedback_ultimo_mes", "fecha_ultima_e
 CHANGE_COLUMNS = ("cambio_id", "operacion", "vigente_desde", "recibido", *EMPLOYEE_COLUMNS)
 LANDED_FILE_COLUMNS = ("archivo_id", "ruta", "recibido", "contenido")
 INTEGER_COLUMNS = ("sueldo", "antiguedad", "horas_trabajadas")
+TRACKED_COLUMNS = ("departamento", "puesto", "sueldo")
 
 MART_COLUMNS = (
     *EMPLOYEE_COLUMNS,

@@ -84,7 +84,8 @@ def register_csv(spark: SparkSession, path: str, database: str, table: str, **op
     Names come from the header and types from a pass over all rows. ``options`` go to Spark's CSV reader; with
     ``inferSchema="false"`` every column is text.
     """
-    return register_source(spark, database, table, "csv", {**CSV_DIALECT, "inferSchema": "true", **options, "path": path})
+    options = {**CSV_DIALECT, "inferSchema": "true", **options, "path": path}
+    return register_source(spark, database, table, "csv", options)
 
 
 def register_source(spark: SparkSession, database: str, table: str, source: str, options: Mapping[str, str]) -> str:

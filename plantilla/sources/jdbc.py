@@ -68,7 +68,12 @@ def scan_jdbc(
 
 
 def register_jdbc(
-    spark: SparkSession, database: Database, table: str, catalog_database: str, split_by: str | None = None, **options: str
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    catalog_database: str,
+    split_by: str | None = None,
+    **options: str,
 ) -> str:
     """Give a relational table the same name in the Spark catalog, read in ranges of ``split_by``; return that name.
 
@@ -113,9 +118,12 @@ def load_once(
         fresh = records.join(scan_jdbc(spark, database, ledger, origin[0]), origin[0], "left_anti")
         write_jdbc(fresh.select(*origin, *[column.name for column in columns]), database, staging, "append")
         with _connect(spark, database) as session:
+            # Making the database sort out copies is slow, and needed only if it holds more rows than were sent.
+            has_copies = session.count(staging) != fresh.count()
+            staged = f"(SELECT DISTINCT * FROM {staging}) staged" if has_copies else staging
             session.transaction(
                 f"INSERT INTO {ledger} SELECT DISTINCT {file} FROM {staging}",
-                f"INSERT INTO {table} ({names}) SELECT {names} FROM (SELECT DISTINCT * FROM {staging}) staged",
+                f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged}",
             )
     finally:
         with _connect(spark, database) as session:
@@ -144,10 +152,12 @@ class _SqlSession:
         mark = self._connection.getMetaData().getIdentifierQuoteString()
         return mark + identifier.replace(mark, mark * 2) + mark
 
+    def count(self, table: str) -> int:
+        return self._only_row(f"SELECT COUNT(*) FROM {table}").getLong(1)
+
     def integer_bounds(self, table: str, column: str) -> tuple[int, int]:
-        result = self._statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {table}")
-        result.next()
-        return result.getLong(1), result.getLong(2)
+        bounds = self._only_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+        return bounds.getLong(1), bounds.getLong(2)
 
     def create_if_absent(self, table: str, definition: str) -> None:
         try:
@@ -161,6 +171,11 @@ class _SqlSession:
             self._statement.executeUpdate(statement)
         self._connection.commit()
 
+    def _only_row(self, query: str) -> JavaObject:
+        result = self._statement.executeQuery(query)
+        result.next()
+        return result
+
 
 @contextmanager
 def _connect(spark: SparkSession, database: Database) -> Iterator[_SqlSession]:

@@ -90,5 +90,5 @@ class PartitionedTable:
         partition, arguments = f"PARTITION ({catalog.quote(self.by)} = :value)", {"value": value}
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition}", arguments)
         nothing = no_rows(self.spark, self.schema).drop(self.by)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{nothing}}", arguments, nothing=nothing)
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{rows}}", arguments, rows=nothing)
         catalog.repair_partitions(self.spark, self.name)

@@ -28,7 +28,7 @@ from plantilla.sources.batches import DELETED, BatchLog, KeyedTable, RunningTota
 from plantilla.sources.tables import ASSIGNMENTS, CHANGES, EMPLOYEE_FILES, EMPLOYEES, REVIEWS, Tables
 from plantilla.streaming.inputs import DEFAULT_BATCHES, replay
 from plantilla.streaming.job import StreamJob, first_arrivals
-from plantilla.workspace import new_folder
+from plantilla.workspace import Scratch, new_folder
 
 LATE_AFTER = "168 HOURS"
 
@@ -108,9 +108,10 @@ class LiveHeadcount(StreamJob):
         return changes
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        applied = self.employees.merge(rows, batch)
-        new, old = (records.where(~has_left()) for records in (applied, applied.select("previous.*")))
-        self.totals.add(union_all([self._contributions(new, 1), self._contributions(old, -1)]), batch)
+        with Scratch(self.spark, "merge") as scratch:
+            applied = self.employees.merge(rows, scratch, batch)
+            new, old = (records.where(~has_left()) for records in (applied, applied.select("previous.*")))
+            self.totals.add(union_all([self._contributions(new, 1), self._contributions(old, -1)]), batch)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -133,7 +134,8 @@ class DailyChanges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         stamps = "cambio_id long, operacion string, vigente_desde timestamp_ntz, recibido timestamp_ntz"
-        self.late = BatchLog(spark, f"{folder}/late", StructType([*StructType.fromDDL(stamps), *text_schema(EMPLOYEE_COLUMNS)]))
+        change = StructType([*StructType.fromDDL(stamps), *text_schema(EMPLOYEE_COLUMNS)])
+        self.late = BatchLog(spark, f"{folder}/late", change)
         schema = StructType.fromDDL("change_day date, operacion string, n_on_time long, n_late long")
         self.totals = RunningTotals(spark, f"{folder}/totals", schema, ["change_day", "operacion"])
 
@@ -149,10 +151,11 @@ class DailyChanges(StreamJob):
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         is_late = F.col("late").isNotNull()
+        counts = {"n_on_time": (~is_late).cast("long"), "n_late": is_late.cast("long")}
         rows.persist()
         try:
             self.late.write(rows.where(is_late).select("late.*"), batch)
-            self.totals.add(rows.withColumns({"n_on_time": (~is_late).cast("long"), "n_late": is_late.cast("long")}), batch)
+            self.totals.add(rows.withColumns(counts), batch)
         finally:
             rows.unpersist()
 

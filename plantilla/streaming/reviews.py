@@ -13,7 +13,7 @@ from plantilla.sources.batches import BatchLog, KeyedTable, RunningTotals
 from plantilla.sources.tables import CHANGES, REVIEWS, Tables
 from plantilla.streaming.inputs import DEFAULT_BATCHES, replay
 from plantilla.streaming.job import StreamJob, first_arrivals
-from plantilla.workspace import materialize, new_folder
+from plantilla.workspace import Scratch, materialize, new_folder
 
 
 class LatestReviews(StreamJob):
@@ -59,9 +59,12 @@ class WeeklyRatings(StreamJob):
         return first_arrivals(facts, facts.columns)
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        weeks = rows.groupBy(KEY, "week_start").agg(F.count("*").alias("n_reviews"), F.count_if("is_top").alias("n_muy_alto"))
-        # Stored first, so that the state is committed in full even where the join would not read every row.
-        self.totals.add(self._departments.join(materialize(weeks, "weeks"), KEY), batch)
+        weeks = rows.groupBy(KEY, "week_start").agg(
+            F.count("*").alias("n_reviews"), F.count_if("is_top").alias("n_muy_alto")
+        )
+        with Scratch(self.spark, "weeks") as scratch:
+            # Stored first, so that the state is committed in full even where the join would not read every row.
+            self.totals.add(self._departments.join(scratch.keep(weeks), KEY), batch)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -77,7 +80,8 @@ class ExitsAfterLowRating(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = 90):
         super().__init__(spark, folder)
         self._days = days
-        self.events = BatchLog(spark, f"{folder}/events", StructType.fromDDL("email string, day date, seq long, cambio_id long"))
+        events = "email string, day date, seq long, cambio_id long"
+        self.events = BatchLog(spark, f"{folder}/events", StructType.fromDDL(events))
         pairs = "seq long, cambio_id long, email string, review_date date, exit_date date, days_between int"
         self.pairs = BatchLog(spark, f"{folder}/pairs", StructType.fromDDL(pairs))
 
@@ -94,8 +98,8 @@ class ExitsAfterLowRating(StreamJob):
     def commit(self, rows: DataFrame, batch: int) -> None:
         arrived = self.events.write(rows.distinct(), batch)
         hot = HotKeys.measure(self.events.read(before=batch + 1), [KEY])
-        identity = [LOAD_ORDER, "cambio_id"]
-        earlier = lookup_join(self.events.read(before=batch), arrived.select(KEY).distinct(), [KEY], identity, "left_semi", hot=hot)
+        identity, emails = [LOAD_ORDER, "cambio_id"], arrived.select(KEY).distinct()
+        earlier = lookup_join(self.events.read(before=batch), emails, [KEY], identity, "left_semi", hot=hot)
         events = union_all([earlier.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
         # An exit that was delivered before is not new.
         events = events.groupBy(KEY, "day", *identity).agg(F.bool_and("is_new").alias("is_new"))

@@ -1,2 +1,3 @@
 -- uses: current_staff
-SELECT departamento, count(*) AS n_employees, sum(sueldo)::BIGINT AS total_sueldo FROM current_staff GROUP BY departamento
+SELECT departamento, count(*) AS n_employees, sum(sueldo)::BIGINT AS total_sueldo
+FROM current_staff GROUP BY departamento

@@ -26,13 +26,16 @@ _TYPES = {
 }
 
 _TITLES = [("Analista", "Sistemas"), ("Mozo", "Compras"), ("Químico", "I+D/Calidad"), (" ", "Sistemas")]
-_DEPARTMENTS = ["Sistemas"] * 6 + ["Compras", "I+D/Calidad", "007", "sistemas", "Obra=Norte 50%", "Área ", " ", "", None]
-_ODD_NUMBERS = [None, "", " ", "n/d", "3e4", "1,000", ".", "-", "-.5", "+7.", "1.2.3", "٣", "3000000000", "\t12\n", "1\xa0"]
+_DEPARTMENTS = ["Sistemas"] * 6 + ["Compras", "I+D/Calidad"]
+_DEPARTMENTS += ["007", "sistemas", "Obra=Norte 50%", "Área ", " ", "", None]
+_ODD_NUMBERS = [None, "", " ", "n/d", "3e4", "1,000"]
+_ODD_NUMBERS += [".", "-", "-.5", "+7.", "1.2.3", "٣", "3000000000", "\t12\n", "1\xa0"]
 _SALARIES = ["14999", "15000", "29999.99", "30000", " 45000 ", "45001", "120000.5", "120001", "0", "-20000", "0030000"]
 _ODD_EMAILS = [None, "", "   ", "\t", "sin-correo", "@", "a@", "ñ@x", "ÑU@x", "😀@x", "😀😀@x"]
 _ODD_TEXTS = [None, "", " ", "  padded ", 'say "hi", \\ ok', '"', "back\\", "#hash", "😀", "e\u0301", "null", "ＡＢ"]
 _LINE_BREAKS = ["one\ntwo", "one\r\ntwo", "one\rtwo", "\r", "\n", "end\r\n", "wide\u2028break"]
-_ODD_DAYS = [None, "", "2025-02-30", "2024-3-7", "0000-01-01", "07/03/2025", "2025-03-07 ", "2025-03-07\n", "2026-01-01"]
+_ODD_DAYS = [None, "", "2025-02-30", "2024-3-7", "0000-01-01", "07/03/2025"]
+_ODD_DAYS += ["2025-03-07 ", "2025-03-07\n", "2026-01-01"]
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -58,8 +61,12 @@ def review(seq: int = 1, email: str | None = ANA, **values) -> dict:
     return {"seq": seq, "email": email, **usual, **values}
 
 
-def change(cambio_id: int, operacion: str, effective: str, email: str = ANA, received: str | None = None, **values) -> dict:
-    stamps = {"vigente_desde": datetime.fromisoformat(effective), "recibido": datetime.fromisoformat(received or effective)}
+def change(
+    cambio_id: int, operacion: str, effective: str, email: str = ANA, received: str | None = None, **values
+) -> dict:
+    stamps = {
+        "vigente_desde": datetime.fromisoformat(effective), "recibido": datetime.fromisoformat(received or effective)
+    }
     return {**employee(email=email), "cambio_id": cambio_id, "operacion": operacion, **stamps, **values}
 
 
@@ -132,12 +139,16 @@ class _AwkwardRows:
         return {
             "email": self.email(),
             "proyecto": self.either(project, _ODD_TEXTS + ["😀" * 100, "x" * 101, "a:b"], 0.1),
-            "horas_trabajadas": self.either(self.draw.choice([0, 50, 100, 250]), [None, -1, 251, 2**31 - 1, -(2**31)], 0.1),
+            "horas_trabajadas": self.either(
+                self.draw.choice([0, 50, 100, 250]), [None, -1, 251, 2**31 - 1, -(2**31)], 0.1
+            ),
             "rol": self.either(self.draw.choice(["Apoyo", "Diseño"]), _ODD_TEXTS, 0.1),
         }
 
     def review(self) -> dict:
-        text = f"{self.draw.choice(VERDICTS)}. " + " ".join(self.draw.choices(["BIEN", "mal", "Ñu", "e\u0301", "3x"], k=2))
+        text = f"{self.draw.choice(VERDICTS)}. " + " ".join(
+            self.draw.choices(["BIEN", "mal", "Ñu", "e\u0301", "3x"], k=2)
+        )
         day = datetime(2025, 1, 1) + timedelta(days=self.draw.randrange(73) * 5)
         return {
             "email": self.email(),
@@ -147,13 +158,17 @@ class _AwkwardRows:
         }
 
     def change(self, number: int) -> dict:
-        effective = datetime(2025, 1, 1) + timedelta(days=self.draw.randrange(37) * 10, minutes=self.draw.choice([0, 20, 1439]))
+        effective = datetime(2025, 1, 1) + timedelta(
+            days=self.draw.randrange(37) * 10, minutes=self.draw.choice([0, 20, 1439])
+        )
         delay = timedelta(hours=self.draw.choice([-3, 0, 168, 2000]), microseconds=self.draw.randrange(2))
         record = self.either(self.employee(), [employee(email=self.email())], 0.4)
         return {
             **record,
             "cambio_id": number * 3,
-            "operacion": self.either(self.draw.choice(["alta", "cambio", "cambio", "baja"]), [None, "BAJA", "prueba"], 0.08),
+            "operacion": self.either(
+                self.draw.choice(["alta", "cambio", "cambio", "baja"]), [None, "BAJA", "prueba"], 0.08
+            ),
             "vigente_desde": self.either(effective, [None], 0.04),
             "recibido": effective + delay,
         }
@@ -167,7 +182,9 @@ class _AwkwardRows:
             writer = csv.writer(text, quoting=quoting, lineterminator="\r\n" if number % 2 else "\n")
             writer.writerow([CSV_HEADERS.get(name, name) for name in names])
             for _ in range(20):
-                row = {**make(), "Extra": self.draw.choice([" 12", "-3", None]), "extra": self.draw.choice(["1.5", "2"])}
+                row = {
+                    **make(), "Extra": self.draw.choice([" 12", "-3", None]), "extra": self.draw.choice(["1.5", "2"])
+                }
                 fields = [str(row[name] or "").replace("\n", "") for name in names]
                 writer.writerow(self.either(fields, [fields[1:], fields + [""], [], [" "]], 0.1))
             content = "\N{BYTE ORDER MARK}" * (number % 4 == 1) + text.getvalue()
@@ -176,13 +193,16 @@ class _AwkwardRows:
 
     def json_files(self) -> list[str]:
         one = json.dumps({"email": ANA})
-        files = ["", " ", "[]", " [\n] ", "[{}]", "[", "null", "503 no disponible", one, f"[{one}", f"[{one}] x", f"[{one}][]"]
-        files += [f"[{one},]", f"[{one},1]", f"[{one},null]", f"[[{one}]]", f'[{one},"x"]', "[{'email': 'a'}]", f"[{one}],[]"]
+        files = ["", " ", "[]", " [\n] ", "[{}]", "[", "null", "503 no disponible", one]
+        files += [f"[{one}", f"[{one}] x", f"[{one}][]", f"[{one},]", f"[{one},1]", f"[{one},null]", f"[[{one}]]"]
+        files += [f'[{one},"x"]', "[{'email': 'a'}]", f"[{one}],[]"]
         for number in range(10):
             documents = []
             for _ in range(20):
                 row = self.review()
                 document = {name: row[name] for name in self.draw.sample(REVIEW_COLUMNS, self.either(4, [3]))}
-                documents.append(document | self.either({}, [{"rendimiento": 3}, {"origen": {"email": [1]}}, {"EMAIL": "x"}]))
+                documents.append(
+                    document | self.either({}, [{"rendimiento": 3}, {"origen": {"email": [1]}}, {"EMAIL": "x"}])
+                )
             files.append(json.dumps(documents, ensure_ascii=number % 2 == 0, indent=number % 3 or None))
         return files + [files[-1], files[-1][:-40]]

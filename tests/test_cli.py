@@ -1,9 +1,31 @@
+import json
+import shlex
 from types import SimpleNamespace
 
 import pytest
 
 from plantilla import cli, workspace
+from plantilla.plans.publish import ShrunkenMartError
 from plantilla.sources import jdbc
+from tests.helpers import files_under, rows_of
+
+
+@pytest.fixture
+def run(spark):
+    def run_command(line: str) -> None:
+        arguments = cli.build_parser().parse_args(shlex.split(line))
+        arguments.handler(spark, arguments)
+
+    return run_command
+
+
+def publish_command(sample, output, assignments_from=None) -> str:
+    database = workspace.unique_name("test")
+    return f"""publish --job-name trial --output-path {output}
+        --employees-database {database} --employees-table empleados --employees-from {sample}/empleados
+        --assignments-database {database} --assignments-table proyectos
+        --assignments-from '{assignments_from or f"{sample}/proyectos_empleados"}'
+        --reviews-connection {sample} --reviews-database rrhh --reviews-collection evaluaciones"""
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -13,13 +35,56 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_a_job_takes_its_parameters_from_the_command_line(spark, small_dir, tmp_path):
-    command = ["run", "overdue_reviews", small_dir, "--as-of", "2025-06-30", "--max-days", "200", "--save", str(tmp_path / "out")]
-    cli.execute(spark, cli.build_parser().parse_args(command))
+def test_a_job_takes_its_parameters_from_the_command_line(spark, run, small_dir, tmp_path):
+    run(f"run overdue_reviews {small_dir} --as-of 2025-06-30 --max-days 200 --save {tmp_path}/out")
     reviewed = spark.read.parquet(str(tmp_path / "out")).dropna().collect()
     assert reviewed and all(row.days_since > 200 and str(row.last_review) < "2025" for row in reviewed)
 
 
+def test_generated_sources_are_published_and_queried(spark, run, tmp_path, capsys):
+    run(f"generate {tmp_path}/sample --employees 80")
+    run(publish_command(tmp_path / "sample", tmp_path / "mart"))
+    assert "80 employees published" in capsys.readouterr().out
+    headcount = "SELECT departamento, count(*) AS n FROM empleados_final GROUP BY departamento"
+    run(f"sql {tmp_path}/mart '{headcount}' --save {tmp_path}/counts")
+    counts = dict(spark.read.parquet(f"{tmp_path}/counts").collect())
+    assert len(counts) == 6 and sum(counts.values()) == 80
+
+
+def test_assignments_can_come_from_a_database(spark, run, tmp_path, capsys):
+    run(f"generate {tmp_path}/sample --employees 20")
+    database = jdbc.default_database(spark)
+    assignments = spark.read.csv(f"{tmp_path}/sample/proyectos_empleados", header=True, inferSchema=True)
+    jdbc.write_jdbc(assignments.limit(15), database, "proyectos")
+    run(publish_command(tmp_path / "sample", tmp_path / "mart", database.url) + " --split-by horas_trabajadas")
+    assert "15 employees published" in capsys.readouterr().out
+
+
+def test_a_shrunken_mart_does_not_replace_the_published_one(run, tmp_path):
+    for size in (40, 10):
+        run(f"generate {tmp_path}/{size} --employees {size}")
+    run(publish_command(tmp_path / "40", tmp_path / "mart") + " --min-share 0.5")
+    published = files_under(tmp_path / "mart")
+    with pytest.raises(ShrunkenMartError, match="10 rows.* 40"):
+        run(publish_command(tmp_path / "10", tmp_path / "mart") + " --min-share 0.5")
+    assert files_under(tmp_path / "mart") == published
+
+
+def test_uploaded_files_are_published_with_the_first_line_of_each_email(spark, run, tmp_path):
+    # Made-up uploads: a conflicting second line for the same address, and a line that is cut short.
+    uploads = {
+        "employees": "nombre,email,departamento,puesto,sueldo,antigüedad\nZ,a@x,IT,P,45000,1\nA,a@x,IT,P,20000,1\nB,b",
+        "assignments": "email,proyecto,horas_trabajadas,rol\na@x,Faro,90,Apoyo\n",
+        "reviews": json.dumps([{"email": "a@x", "rendimiento": "Alto"}], indent=2),
+    }
+    for name, content in uploads.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "upload").write_text(content, "utf-8")
+    run(f"publish-files --output {tmp_path}/out " + " ".join(f"--{name} {tmp_path}/{name}" for name in uploads))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/mart").select("nombre", "categoria_sueldo")) == [("Z", "Medio")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine").select("line")) == [("B,b",)]
+
+
 def test_publish_names_the_settings_it_lacks(capsys):
     with pytest.raises(SystemExit):
         cli.main(["publish", "--job-name", "nightly"])

@@ -27,7 +27,8 @@ def close(estimate: int, truth: int, scale: int) -> bool:
 def test_headcounts(spark, data_dir):
     labels = {"proyecto": "proyecto", "rol": "rol", "total": "NULL::VARCHAR"}
     sql = " UNION ALL ".join(
-        f"SELECT '{name}', {label}, count(*), count(DISTINCT email) FROM bookings GROUP BY 2" for name, label in labels.items()
+        f"SELECT '{name}', {label}, count(*), count(DISTINCT email) FROM bookings GROUP BY 2"
+        for name, label in labels.items()
     )
     truth = {row[:3]: row[3] for row in exact(data_dir, "bookings", sql)}
     result = {row[:3]: row[3] for row in rows_of(estimates.approx_project_headcount(spark, data_dir))}
@@ -37,7 +38,9 @@ def test_headcounts(spark, data_dir):
 
 def test_repeats_and_partitioning_do_not_move_an_estimate(spark, large_dir):
     booked = bookings(Tables(spark, large_dir).assignments)
-    once, twice = (estimates.estimate_headcounts(rows) for rows in (booked.coalesce(1), booked.union(booked).repartition(7)))
+    once, twice = (
+        estimates.estimate_headcounts(rows) for rows in (booked.coalesce(1), booked.union(booked).repartition(7))
+    )
     assert rows_of(once.drop("n_bookings")) == rows_of(twice.drop("n_bookings"))
 
 
@@ -65,7 +68,8 @@ def test_source_overlap(spark, data_dir):
 
 
 def test_frequent_keys(spark, data_dir):
-    sql = "SELECT source_table, email, count(*), sum(count(*)) OVER (PARTITION BY source_table) FROM judged_rows GROUP BY 1, 2"
+    sql = """SELECT source_table, email, count(*), sum(count(*)) OVER (PARTITION BY source_table)
+        FROM judged_rows GROUP BY 1, 2"""
     truth = {(table, email): (n, total) for table, email, n, total in exact(data_dir, "judged_rows", sql)}
     result = estimates.approx_frequent_keys(spark, data_dir).collect()
     assert {key for key, (n, total) in truth.items() if n >= 0.005 * total} <= {row[:2] for row in result}

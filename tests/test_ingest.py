@@ -18,7 +18,8 @@ from tests.datasets import landed, write_tables
 from tests.helpers import assert_same_rows, files_under, rows_of, settings
 
 HEADER = "email,proyecto,horas_trabajadas,rol\n"
-HARD_TEXTS = [" padded ", 'a "b", c', "back\\", '\\"', "#1", "ñ😀", "\t", "a\nb", "a\r\nb", "a\rb", "\r", "\n", "text", "\0"]
+HARD_TEXTS = [" padded ", 'a "b", c', "back\\", '\\"', "#1", "ñ😀", "\t"]
+HARD_TEXTS += ["a\nb", "a\r\nb", "a\rb", "\r", "\n", "text", "\0"]
 
 
 def reasons(spark, folder) -> list[tuple]:
@@ -81,8 +82,12 @@ def test_the_crawl_registers_tables_with_the_types_it_found(spark, tmp_path):
     database = catalog.new_database(spark)
     ingest.crawl_csv_schemas(spark, write_tables(tmp_path, proyectos_csv=uploads), database=database)
     table = spark.table(f"{database}.proyectos_csv")
-    assert table.dtypes == [("N", "string"), ("n#2", "bigint"), ("texto", "string"), ("vacío", "string"), ("x.y", "double")]
-    assert_same_rows(table.collect(), [(None, 1, "a", None, 1.5), (None, 2, "3", None, 2.0), ("b", -3, None, None, None)])
+    assert table.dtypes == [
+        ("N", "string"), ("n#2", "bigint"), ("texto", "string"), ("vacío", "string"), ("x.y", "double")
+    ]
+    assert_same_rows(
+        table.collect(), [(None, 1, "a", None, 1.5), (None, 2, "3", None, 2.0), ("b", -3, None, None, None)]
+    )
 
 
 def test_records_that_break_the_table_constraints_are_reported(spark, tmp_path):
@@ -115,12 +120,15 @@ def test_a_load_inserts_nothing_twice_after_a_stop_a_retried_task_or_a_rerun(spa
 
 @pytest.mark.parametrize("readers", [1, 5])
 def test_an_extract_has_every_row_once_with_any_number_of_readers(spark, awkward_dir, tmp_path, readers):
-    source, database = Tables(spark, awkward_dir).assignments, jdbc.Database(jdbc.default_database(spark).url, connections=readers)
+    source = Tables(spark, awkward_dir).assignments
+    database = jdbc.Database(jdbc.default_database(spark).url, connections=readers)
     jdbc.write_jdbc(source, database, "horas")
     assert jdbc.scan_jdbc(spark, database, "horas", "seq").rdd.getNumPartitions() == readers
     assert_same_rows(exports.extract_table(spark, database, "horas", str(tmp_path / "out")).collect(), source.collect())
     for indexed in (True, False):
-        assert_same_rows(jdbc.scan_jdbc(spark, database, "horas", "horas_trabajadas", indexed).collect(), source.collect())
+        assert_same_rows(
+            jdbc.scan_jdbc(spark, database, "horas", "horas_trabajadas", indexed).collect(), source.collect()
+        )
 
 
 def test_the_database_can_be_named_in_the_session(spark):
@@ -134,7 +142,8 @@ def test_a_restarted_import_adds_only_the_missing_documents(spark, tmp_path):
     uploads, collection = uploads.table("evaluaciones_json"), Collection(str(tmp_path), "rrhh", "notas")
     assert ingest.import_reviews(uploads.where("archivo_id = 1"), str(tmp_path), collection).count() == 2
     for _ in range(2):
-        assert rows_of(ingest.import_reviews(uploads, str(tmp_path), collection).select("archivo_id")) == [(1,), (1,), (4,), (4,)]
+        imported = ingest.import_reviews(uploads, str(tmp_path), collection)
+        assert rows_of(imported.select("archivo_id")) == [(1,), (1,), (4,), (4,)]
     assert reasons(spark, tmp_path) == [(2, None, "not_a_json_array")]
     assert Path(collection.options["path"]).is_dir()
 
@@ -142,4 +151,6 @@ def test_a_restarted_import_adds_only_the_missing_documents(spark, tmp_path):
 def test_a_server_connection_selects_the_connector():
     collection = Collection("mongodb+srv://db.example", "rrhh", "notas")
     assert collection.format == "mongodb"
-    assert collection.options == {"connection.uri": "mongodb+srv://db.example", "database": "rrhh", "collection": "notas"}
+    assert collection.options == {
+        "connection.uri": "mongodb+srv://db.example", "database": "rrhh", "collection": "notas"
+    }

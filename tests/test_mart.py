@@ -14,7 +14,9 @@ from tests.helpers import physical_plan, rows_of
 CASES = {
     "first row wins": ([{"puesto": "Uno"}, {"puesto": "Dos"}], [{}], [{}], {"puesto": "Uno"}),
     "invalid first row loses the person": ([{"sueldo": "0"}, {}], [{}], [{}], None),
-    "hours are not summed": ([{}], [{"horas_trabajadas": 100}, {"horas_trabajadas": 50}], [{}], {"horas_trabajadas": 100}),
+    "hours are not summed": (
+        [{}], [{"horas_trabajadas": 100}, {"horas_trabajadas": 50}], [{}], {"horas_trabajadas": 100}
+    ),
     "missing name and title stay": ([{"nombre": None, "puesto": ""}], [{}], [{}], {"nombre": None, "puesto": ""}),
     "fraction is cut": ([{"sueldo": " 30000.9 "}], [{}], [{}], {"sueldo": 30_000, "categoria_sueldo": "Medio"}),
     "exponent is no number": ([{"sueldo": "3e4"}], [{}], [{}], None),
@@ -27,7 +29,9 @@ CASES = {
     "too many hours": ([{}], [{"horas_trabajadas": 251}], [{}], None),
     "no assignment": ([{}], [], [{}], None),
     "no review": ([{}], [{}], [], None),
-    "bad date stays text": ([{}], [{}], [{"fecha_ultima_evaluacion": "2025-02-30"}], {"fecha_ultima_evaluacion": "2025-02-30"}),
+    "bad date stays text": (
+        [{}], [{}], [{"fecha_ultima_evaluacion": "2025-02-30"}], {"fecha_ultima_evaluacion": "2025-02-30"}
+    ),
     "level copies rating": ([{}], [{}], [{"rendimiento": "bajo "}], {"nivel_rendimiento": "bajo "}),
 }
 
@@ -35,7 +39,8 @@ CASES = {
 @pytest.fixture(scope="module")
 def mart_by_case(spark, tmp_path_factory):
     tables = {}
-    for place, (name, make) in enumerate({"empleados": employee, "proyectos_empleados": assignment, "evaluaciones": review}.items()):
+    makers = {"empleados": employee, "proyectos_empleados": assignment, "evaluaciones": review}
+    for place, (name, make) in enumerate(makers.items()):
         rows = [{"email": case, **values} for case, sources in CASES.items() for values in sources[place]]
         tables[name] = [make(seq, **values) for seq, values in enumerate(rows)][::-1]
     folder = write_tables(tmp_path_factory.mktemp("cases"), **tables)

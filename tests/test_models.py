@@ -41,7 +41,9 @@ def test_ratings_beat_a_guess_from_the_first_word(spark, medium_dir):
 def test_held_out_ratings_and_partitioning_do_not_reach_the_predictions(spark, awkward_dir):
     reviews = Tables(spark, awkward_dir).reviews
     altered = reviews.withColumn("rendimiento", F.when(F.col("seq") % 5 == 0, "Bajo").otherwise(F.col("rendimiento")))
-    first, second = (rows_of(suggest_ratings(rows).select("seq", "predicted")) for rows in (reviews, altered.repartition(5)))
+    first, second = (
+        rows_of(suggest_ratings(rows).select("seq", "predicted")) for rows in (reviews, altered.repartition(5))
+    )
     assert first == second and {predicted for _, predicted in first} <= set(RATINGS)
 
 
@@ -68,7 +70,8 @@ def test_attrition_ranks_better_than_tenure_and_is_calibrated(spark, large_dir):
 
 def test_risk_is_a_probability_on_odd_rows_and_without_any_exit(spark, as_on_a_cluster, awkward_dir, tmp_path):
     assert all(0 < row.risk < 1 for row in attrition_risk(spark, awkward_dir).collect())
-    assert rows_of(attrition_risk(spark, write_tables(tmp_path, **people(a="X", b="X"))).select("risk")) == [(0.0,), (0.0,)]
+    nobody_left = write_tables(tmp_path, **people(a="X", b="X"))
+    assert rows_of(attrition_risk(spark, nobody_left).select("risk")) == [(0.0,), (0.0,)]
 
 
 def assert_good_segments(rows):
@@ -106,7 +109,8 @@ def test_segments_of_degenerate_points(spark, points):
 
 def check_recommendations(spark, data_dir) -> tuple[int, int]:
     """Check that everyone gets five new projects, or all there are; return our hits and those of popularity."""
-    sql = "-- uses: bookings\nSELECT email, list(proyecto ORDER BY seq) FROM bookings WHERE FILLED(proyecto) GROUP BY email"
+    sql = """-- uses: bookings
+        SELECT email, list(proyecto ORDER BY seq) FROM bookings WHERE FILLED(proyecto) GROUP BY email"""
     known = {email: list(dict.fromkeys(projects)) for email, projects in query(data_dir, expand(sql))[1]}
     hidden = {email: own.pop() for email, own in known.items() if len(own) > 1}
     sizes = Counter(project for own in known.values() for project in own)
@@ -141,9 +145,16 @@ def test_planted_themes_are_found_and_weighed(spark, tmp_path):
     for seq in range(900):
         department, theme = ("Ventas", 2) if seq % 3 == 2 else ("Oficina", seq % 3)
         rating, verb = draw.choice([("Bajo", "Descuida"), ("Muy Alto", "Domina")])
-        sentences = [f"{verb} los {word}{draw.choice(['', ' cuando llueve fuerte'])}." for word in draw.sample(sorted(themes[theme]), 2)]
+        sentences = [
+            f"{verb} los {word}{draw.choice(['', ' cuando llueve fuerte'])}."
+            for word in draw.sample(sorted(themes[theme]), 2)
+        ]
         staff.append(employee(seq, f"{seq}@test.example", departamento=department))
-        reviews.append(review(seq, f"{seq}@test.example", rendimiento=rating, feedback_ultimo_mes="Excelente. " + " ".join(sentences)))
+        reviews.append(
+            review(
+                seq, f"{seq}@test.example", rendimiento=rating, feedback_ultimo_mes="Excelente. " + " ".join(sentences)
+            )
+        )
     folder = write_tables(tmp_path, empleados=staff, evaluaciones=reviews)
     result = feedback_topics(spark, folder).collect()
     found = {(row.departamento, frozenset(row.top_words.split(", "))): row.weight for row in result}

@@ -35,7 +35,8 @@ def groups_of(edges) -> list[set]:
 
 
 def hours(data_dir) -> list[tuple]:
-    sql = "-- uses: bookings\nSELECT email, proyecto, sum(horas_trabajadas) FROM bookings WHERE FILLED(proyecto) GROUP BY ALL"
+    sql = """-- uses: bookings
+        SELECT email, proyecto, sum(horas_trabajadas) FROM bookings WHERE FILLED(proyecto) GROUP BY ALL"""
     return query(data_dir, expand(sql))[1]
 
 
@@ -52,7 +53,8 @@ def test_identity_clusters(spark, data_dir):
     edges = []
     for seq, name, email, department in query(data_dir, "SELECT seq, nombre, email, departamento FROM empleados")[1]:
         name, email = ((text or "").strip(" ").lower() for text in (name, email))
-        edges += [(seq, seq)] + [(seq, email)] * ("@" in email) + [(seq, (name, department))] * (bool(name) and department is not None)
+        edges += [(seq, seq)] + [(seq, email)] * ("@" in email)
+        edges += [(seq, (name, department))] * (bool(name) and department is not None)
     clusters = [[node for node in group if isinstance(node, int)] for group in groups_of(edges)]
     expected = [(seq, min(cluster), len(cluster)) for cluster in clusters for seq in cluster]
     assert_same_rows(network.employee_identity_clusters(spark, data_dir).collect(), expected)
@@ -74,11 +76,14 @@ def test_staffing_influence(spark, data_dir):
     strength = {node: sum(own.values()) for node, own in weights.items()}
     scores = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(20):
-        scores = {
-            node: 0.15 / len(weights) + 0.85 * sum(scores[other] * weight / strength[other] for other, weight in own.items())
+        received = {
+            node: sum(scores[other] * weight / strength[other] for other, weight in own.items())
             for node, own in weights.items()
         }
-    assert_same_rows(network.staffing_influence(spark, data_dir).collect(), [(*node, score) for node, score in scores.items()])
+        scores = {node: 0.15 / len(weights) + 0.85 * flow for node, flow in received.items()}
+    assert_same_rows(
+        network.staffing_influence(spark, data_dir).collect(), [(*node, score) for node, score in scores.items()]
+    )
 
 
 def test_teams_are_found_despite_a_pool_account_and_a_company_wide_project(spark, as_on_a_cluster, tmp_path):
@@ -90,7 +95,9 @@ def test_teams_are_found_despite_a_pool_account_and_a_company_wide_project(spark
             booked += [(email, project, 150) for project in draw.sample(projects, min(2, len(projects)))]
             booked += [(email, "General", 100)] * (person % 2) + [(email, f"P{(team + 1) % 8}-0", 40)] * (person == 0)
         booked += [(POOL, project, 200) for project in projects]
-    rows = [assignment(seq, email, proyecto=project, horas_trabajadas=n) for seq, (email, project, n) in enumerate(booked)]
+    rows = [
+        assignment(seq, email, proyecto=project, horas_trabajadas=n) for seq, (email, project, n) in enumerate(booked)
+    ]
     result = network.team_communities(spark, write_tables(tmp_path, proyectos_empleados=rows)).collect()
 
     assert len(result) == 161 and all(0 < row.share_in_team <= 1 for row in result)

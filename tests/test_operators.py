@@ -84,7 +84,9 @@ def test_a_hot_key_is_cut_into_small_parts(as_on_a_cluster, skewed):
 def test_quantiles_and_gini_are_exact(spark):
     draw = random.Random(2)
     groups = {"one": [5], "same": [3] * 9, None: [draw.randrange(1, 20) for _ in range(202)]}
-    rows = spark.createDataFrame([(key, n) for key, values in groups.items() for n in [*values, None]], "key string, v int")
+    rows = spark.createDataFrame(
+        [(key, n) for key, values in groups.items() for n in [*values, None]], "key string, v int"
+    )
     result = histogram(rows, ["key"], "v").groupBy("key").agg(quantile("v", 0.1), quantile("v", 0.5), gini("v"))
     expected = [
         (key, *map(float, np.quantile(v, [0.1, 0.5])), sum(abs(a - b) for a in v for b in v) / (2 * len(v) * sum(v)))
@@ -101,7 +103,9 @@ def test_rows_are_numbered_across_partitions(spark, as_on_a_cluster):
 def test_a_timeline_cut_into_hours_equals_a_plain_window(spark, as_on_a_cluster):
     draw = random.Random(3)
     times = [None] + [datetime(1969, 12, 31, 20) + timedelta(minutes=m) for m in draw.sample(range(900), 80)]
-    events = [(key, time, draw.choice([None, 1, 2])) for key, own in (("hot", times), ("cold", times[:4])) for time in own]
+    events = [
+        (key, time, draw.choice([None, 1, 2])) for key, own in (("hot", times), ("cold", times[:4])) for time in own
+    ]
     events = spark.createDataFrame(events, "key string, time timestamp_ntz, value int")
 
     def annotate(timeline):
@@ -139,8 +143,11 @@ def test_overlaps_are_exact_with_members_who_are_nearly_everywhere(spark, as_on_
     draw = random.Random(5)
     sets = defaultdict(set)
     for name in range(300):
-        sets[name] |= set(draw.sample(range(60), draw.randrange(4))) | {-busy for busy in (1, 2, 3) if draw.random() < 0.9}
-    members = spark.createDataFrame([(name, member) for name, own in sets.items() for member in own], "set int, member int")
+        sets[name] |= set(draw.sample(range(60), draw.randrange(4)))
+        sets[name] |= {-busy for busy in (1, 2, 3) if draw.random() < 0.9}
+    members = spark.createDataFrame(
+        [(name, member) for name, own in sets.items() for member in own], "set int, member int"
+    )
     shared = Counter({(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2)})
     expected = [(a, b, len(sets[a]), len(sets[b]), n) for (a, b), n in shared.items() if n >= min_shared]
     assert_same_rows(overlapping_sets(members, min_shared).collect(), expected)

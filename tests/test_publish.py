@@ -46,16 +46,25 @@ def job(spark, tmp_path) -> publish.MartJob:
     database, relational = catalog.new_database(spark), jdbc.default_database(spark)
     catalog.register_csv(spark, str(tmp_path / "csv"), database, "empleados")
     rows = [("i@test.example", "Faro", 90, "Apoyo"), ("stub@test.example", "Faro", 10, "Apoyo")]
-    jdbc.write_jdbc(spark.createDataFrame(rows, "email string, proyecto string, horas_trabajadas int, rol string"), relational, "horas")
+    jdbc.write_jdbc(
+        spark.createDataFrame(rows, "email string, proyecto string, horas_trabajadas int, rol string"),
+        relational,
+        "horas",
+    )
     jdbc.register_jdbc(spark, relational, "horas", database, "horas_trabajadas")
     (tmp_path / "rrhh" / "notas").mkdir(parents=True)
-    documents = [{"email": "i@test.example", "rendimiento": rating, "origen": {"app": 1}} for rating in ("Medio", "Alto")]
+    documents = [
+        {"email": "i@test.example", "rendimiento": rating, "origen": {"app": 1}} for rating in ("Medio", "Alto")
+    ]
     (tmp_path / "rrhh" / "notas" / "0.json").write_text("\n".join(map(json.dumps, documents)))
-    return publish.MartJob("test", database, "empleados", database, "horas", str(tmp_path), "rrhh", "notas", str(tmp_path / "out"))
+    return publish.MartJob(
+        "test", database, "empleados", database, "horas", str(tmp_path), "rrhh", "notas", str(tmp_path / "out")
+    )
 
 
 def test_the_job_reads_csv_a_database_and_documents_and_can_be_rerun(spark, job):
-    expected = [("Núñez, Íñigo", "i@test.example", "007", "Mozo", 31000, 2, "Faro", 90, "Apoyo", "Alto", None, None, "Alto", "Medio")]
+    person = ("Núñez, Íñigo", "i@test.example", "007", "Mozo", 31000, 2)
+    expected = [(*person, "Faro", 90, "Apoyo", "Alto", None, None, "Alto", "Medio")]
     for _ in range(2):
         assert rows_of(publish.run_mart_job(spark, job, database=job.employees_database)) == expected
         counts = spark.sql(f"SELECT departamento, COUNT(*) FROM {job.employees_database}.empleados_final GROUP BY 1")
@@ -121,7 +130,8 @@ def test_dropped_and_personal_columns_are_not_in_the_files(spark, small_dir, tmp
     publish.mart_without_rating(spark, small_dir, str(tmp_path / "short"))
     assert "rendimiento" not in spark.read.parquet(str(tmp_path / "short")).columns
     pseudonymous_mart(spark, small_dir, str(tmp_path / "safe"), secret="made-up-secret")
-    assert not {"nombre", "email", "sueldo", "feedback_ultimo_mes"} & set(spark.read.parquet(str(tmp_path / "safe")).columns)
+    personal = {"nombre", "email", "sueldo", "feedback_ultimo_mes"}
+    assert not personal & set(spark.read.parquet(str(tmp_path / "safe")).columns)
     assert not any(b"made-up-secret" in file.read_bytes() for file in (tmp_path / "safe").iterdir())
 
 

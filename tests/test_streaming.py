@@ -13,6 +13,7 @@ from plantilla.sources.tables import Tables
 from plantilla.specifications import specification
 from plantilla.streaming.employees import DailyChanges, EmployeeFileLoader, LiveMart, stream_daily_changes
 from plantilla.streaming.inputs import replay, watch_landing_folder
+from plantilla.workspace import Scratch
 from tests.datasets import assignment, change, employee, review, write_tables
 from tests.helpers import assert_matches_sql, rows_of
 
@@ -84,7 +85,8 @@ def test_an_older_change_never_revives_a_leaver_and_a_replay_changes_nothing(spa
     table = EmployeeTable(spark, str(tmp_path / "table"))
     table.initialize(tables.employees)
     for cambio_id, applied, expected in [(1, 1, []), (2, 0, []), (3, 1, [(3,)]), (1, 0, [(3,)]), (3, 0, [(3,)])]:
-        assert table.merge(tables.changes.where(F.col("cambio_id") == cambio_id)).count() == applied
+        with Scratch(spark, "merge") as scratch:
+            assert table.merge(tables.changes.where(F.col("cambio_id") == cambio_id), scratch).count() == applied
         assert rows_of(table.read().select("cambio_id")) == expected
 
 

@@ -32,17 +32,23 @@ def test_employees_have_unique_emails_and_titles_of_their_department(spark):
 def test_assignment_values_are_uniform_and_independent(spark):
     rows = synthetic.generate_assignments(spark, N).collect()
     assert_uniform((row.horas_trabajadas for row in rows), range(80, 181))
-    assert_uniform(((row.proyecto, row.rol) for row in rows), [(p, r) for p in synthetic.PROJECTS for r in synthetic.ROLES])
+    assert_uniform(
+        ((row.proyecto, row.rol) for row in rows), [(p, r) for p in synthetic.PROJECTS for r in synthetic.ROLES]
+    )
 
 
 def test_reviews_are_recent_and_their_verdicts_are_independent_of_the_rating(spark):
     rows = synthetic.generate_reviews(spark, N).collect()
-    assert_uniform(((date(2026, 1, 1) - date.fromisoformat(row.fecha_ultima_evaluacion)).days for row in rows), range(5, 91))
+    assert_uniform(
+        ((date(2026, 1, 1) - date.fromisoformat(row.fecha_ultima_evaluacion)).days for row in rows), range(5, 91)
+    )
     pairs = ((row.rendimiento, row.feedback_ultimo_mes.split(". ")[0]) for row in rows)
     assert_uniform(pairs, [(rating, verdict) for rating in RATINGS for verdict in VERDICTS])
 
 
-@pytest.mark.parametrize("generate", [synthetic.generate_employees, synthetic.generate_assignments, synthetic.generate_reviews])
+@pytest.mark.parametrize(
+    "generate", [synthetic.generate_employees, synthetic.generate_assignments, synthetic.generate_reviews]
+)
 def test_rows_depend_on_the_seed_and_not_on_the_split(spark, monkeypatch, generate):
     first = rows_of(generate(spark, 200))
     monkeypatch.setattr(synthetic, "_ROWS_PER_TASK", 15)
@@ -55,4 +61,5 @@ def test_the_written_sources_join_into_a_full_mart(spark, small_dir, tmp_path):
         employees = synthetic.synth_employees(spark, small_dir, str(tmp_path / "employees"))
     assert_same_rows(employees.collect(), synthetic.append_dirty_rows(synthetic.generate_employees(spark, n)).collect())
     assert employees.count() == n + 2
-    assert build_mart(employees, synthetic.synth_assignments(spark, small_dir), synthetic.synth_reviews(spark, small_dir)).count() == n
+    assignments, reviews = synthetic.synth_assignments(spark, small_dir), synthetic.synth_reviews(spark, small_dir)
+    assert build_mart(employees, assignments, reviews).count() == n
