@@ -50,18 +50,17 @@ def fit_segments(rows: DataFrame, columns: Sequence[str], k: int) -> Segments:
     All ``k`` segments are used if there are that many distinct points.
     """
     exact = [F.col(name).cast("decimal(19,0)") for name in columns]
-    n, sums, squares, ranges, cuts = rows.agg(
+    n, sums, squares, ranges = rows.agg(
         F.count("*"),
         F.array(*map(F.sum, exact)),
         F.array(*[F.sum(value * value) for value in exact]),
         F.array(*[F.array(F.min(name), F.max(name)) for name in columns]),
-        F.percentile(columns[0], [share / k for share in range(1, k)]),
     ).first()
     if not n:
         return Segments(columns, [0.0] * len(columns), [(0.0,) * len(columns)])
     spreads = [n * int(square) - int(total) ** 2 for total, square in zip(sums, squares)]
     weights = [n * n / spread if spread else 0.0 for spread in spreads]
-    start = _starting_centres(_grid_cells(rows, columns, ranges, cuts), weights)
+    start = _starting_centres(_grid_cells(rows, columns, ranges, k), weights)
 
     earlier, segments = None, _fill_up(rows, Segments(columns, weights, start), k)
     for _ in range(_MAX_ITERATIONS):
@@ -81,8 +80,10 @@ def _totals(columns: Sequence[str]) -> list[Column]:
     return [F.count("*").alias("n"), F.array(*map(F.sum, columns)).alias("sums")]
 
 
-def _grid_cells(rows: DataFrame, columns: Sequence[str], ranges: list[list[int]], cuts: list[float]) -> list[Row]:
-    """Totals for about ``_GRID_CELLS`` cells, each within one ``group`` between the ``cuts`` of the first column."""
+def _grid_cells(rows: DataFrame, columns: Sequence[str], ranges: list[list[int]], k: int) -> list[Row]:
+    """Totals for about ``_GRID_CELLS`` cells, each inside one of ``k`` equally large groups along the first column."""
+    shares = [number / k for number in range(1, k)]
+    (cuts,) = rows.groupBy(columns[0]).count().agg(F.percentile(columns[0], shares, F.col("count"))).first()
     steps = F.lit(int(_GRID_CELLS ** (1 / len(columns))))
     cell = [F.width_bucket(name, F.lit(low), F.lit(high + 1), steps) for name, (low, high) in zip(columns, ranges)]
     group = sum(((F.col(columns[0]) > cut).cast("int") for cut in cuts or ()), F.lit(0))

@@ -16,8 +16,8 @@ from plantilla.operators.joins import join_null_safe
 SALT = "_salt"
 ROWS_PER_SPLIT_SETTING = "spark.plantilla.skew.rowsPerSplit"
 
-# Keys are counted in a fixed number of hash slots, so counting shuffles almost nothing at any scale. A split is
-# never smaller than 1/_MAX_SHARES of the rows, which bounds the copies made of the other side at about an eighth.
+# Keys are counted in a fixed number of hash slots, so counting shuffles almost nothing at any scale. The heavy slots
+# are cut into about _MAX_SHARES splits at most, which bounds the copies made of the other side at an eighth of it.
 _SLOTS = 65_536
 _MAX_SHARES = 4_096
 
@@ -35,13 +35,11 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count ``rows`` by key. This runs a job, which reads only the key columns."""
+        """Count ``rows`` by key. This runs a job, which reads only the keys and returns at most a row per slot."""
         floor = rows_per_split(rows.sparkSession)
-        slots = rows.groupBy(_slot(keys).alias("slot")).count()
-        heavy = F.collect_list(F.when(F.col("count") > floor, F.struct("slot", "count")))
-        total, loads = slots.agg(F.sum("count"), heavy).first()
-        size = max(floor, (total or 0) / _MAX_SHARES)
-        return cls({slot: math.ceil(load / size) for slot, load in sorted(loads) if load > size})
+        loads = sorted(rows.groupBy(_slot(keys)).count().where(F.col("count") > floor).collect())
+        size = max(floor, sum(load for _, load in loads) / _MAX_SHARES)
+        return cls({slot: math.ceil(load / size) for slot, load in loads if load > size})
 
     def __bool__(self) -> bool:
         return bool(self.splits)

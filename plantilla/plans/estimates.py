@@ -16,20 +16,23 @@ from plantilla.sources.tables import Tables
 _LOG_ENTRIES = 14
 _RANK_ACCURACY = 1_000
 _TRACKED_KEYS = 10_000
+_TASKS_PER_MERGE = 1_000
 
 
 def estimate_headcounts(booked: DataFrame) -> DataFrame:
     """Bookings and estimated distinct people per project, per role and overall; ``dimension`` says which."""
-    measures = F.count("*").alias("n_bookings"), F.theta_sketch_agg(F.xxhash64(KEY), _LOG_ENTRIES).alias("people")
-    projects = booked.groupBy(F.col("proyecto").alias("label")).agg(F.lit("proyecto").alias("dimension"), *measures)
+
+    def partial_sketches(column: str) -> DataFrame:
+        groups = booked.groupBy(F.col(column).alias("label"), _merge_group())
+        return groups.agg(F.count("*").alias("n"), F.theta_sketch_agg(F.xxhash64(KEY), _LOG_ENTRIES).alias("people"))
+
+    people = F.theta_sketch_estimate(F.theta_union_agg("people", _LOG_ENTRIES))
+    measures = F.sum("n").alias("n_bookings"), people.alias("approx_people")
+    projects = partial_sketches("proyecto").groupBy("label").agg(F.lit("proyecto").alias("dimension"), *measures)
     # The overall sketch is the union of the few role sketches, not a third pass over the rows.
-    roles = booked.groupBy(F.col("rol").alias("label")).agg(*measures).rollup("label").agg(
-        F.when(F.grouping("label") == 0, "rol").otherwise("total").alias("dimension"),
-        F.sum("n_bookings").alias("n_bookings"),
-        F.theta_union_agg("people", _LOG_ENTRIES).alias("people"),
-    )
-    estimate = F.theta_sketch_estimate("people").alias("approx_people")
-    return projects.unionByName(roles).select("dimension", "label", "n_bookings", estimate)
+    dimension = F.when(F.grouping("label") == 0, "rol").otherwise("total").alias("dimension")
+    roles = partial_sketches("rol").rollup("label").agg(dimension, *measures)
+    return projects.unionByName(roles).select("dimension", "label", "n_bookings", "approx_people")
 
 
 def estimate_salary_percentiles(people: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 99)) -> DataFrame:
@@ -42,7 +45,9 @@ def estimate_salary_percentiles(people: DataFrame, percents: tuple[int, ...] = (
 def estimate_overlaps(sources: Mapping[str, DataFrame]) -> DataFrame:
     """For each pair of sources, the estimated distinct emails of each, of both together, and that they share."""
     emails = union_all(drop_blank_keys(source, KEY).select(F.col(KEY).alias(name)) for name, source in sources.items())
-    sketches = emails.agg(*[F.theta_sketch_agg(name, _LOG_ENTRIES).alias(name) for name in sources])
+    groups = emails.groupBy(_merge_group())
+    partial = groups.agg(*[F.theta_sketch_agg(name, _LOG_ENTRIES).alias(name) for name in sources])
+    sketches = partial.agg(*[F.theta_union_agg(name, _LOG_ENTRIES).alias(name) for name in sources])
 
     def overlap(a: str, b: str) -> Column:
         size_a, size_b = F.theta_sketch_estimate(a), F.theta_sketch_estimate(b)
@@ -68,13 +73,21 @@ def estimate_frequent_keys(sources: Mapping[str, DataFrame], share: float = 0.00
     # The sketch takes neither null nor empty text, so every email is given a prefix and null is a mark of its own.
     tagged = F.coalesce(F.concat(F.lit("="), KEY), F.lit("null")).alias("tagged")
     rows = union_all(source.select(F.lit(name).alias("source_table"), tagged) for name, source in sources.items())
-    top = F.expr(f"approx_top_k(tagged, {int(2 / share)}, {_TRACKED_KEYS})")
-    sketched = rows.groupBy("source_table").agg(top.alias("top"), F.count("*").alias("source_rows"))
+    partial = rows.groupBy("source_table", _merge_group()).agg(
+        F.expr(f"approx_top_k_accumulate(tagged, {_TRACKED_KEYS})").alias("sketch"), F.count("*").alias("n")
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_KEYS}), {int(2 / share)})")
+    sketched = partial.groupBy("source_table").agg(top.alias("top"), F.sum("n").alias("source_rows"))
     frequent = sketched.select("*", F.inline("top")).where(F.col("count") >= F.col("source_rows") * cut)
     email = F.when(F.col("item").startswith("="), F.substr("item", F.lit(2)))
     return frequent.select("source_table", email.alias(KEY), F.col("count").alias("approx_rows"), "source_rows")
 
 
+def _merge_group() -> Column:
+    """Sketches are first merged in groups of tasks, so that no single task has to merge one from every other."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+
+
 def approx_project_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct people on each project, in each role and overall."""
     return estimate_headcounts(bookings(Tables(spark, data_dir).assignments))

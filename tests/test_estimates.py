@@ -16,6 +16,11 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True, params=[1_000, 1])
+def tasks_per_merge(request, monkeypatch) -> None:
+    monkeypatch.setattr(estimates, "_TASKS_PER_MERGE", request.param)
+
+
 def exact(data_dir: str, uses: str, sql: str) -> list[tuple]:
     return query(data_dir, expand(f"-- uses: {uses}\n{sql}"))[1]
 
@@ -76,3 +81,8 @@ def test_frequent_keys(spark, data_dir):
     for table, email, estimate, source_rows in result:
         n, total = truth[table, email]
         assert source_rows == total and n >= 0.0025 * total and abs(estimate - n) <= 0.0025 * total
+
+
+def test_empty_sources_have_no_headcounts_and_share_nothing(spark, empty_dir):
+    assert estimates.approx_project_headcount(spark, empty_dir).isEmpty()
+    assert [row[2:] for row in rows_of(estimates.approx_source_overlap(spark, empty_dir))] == [(0, 0, 0, 0)] * 3
