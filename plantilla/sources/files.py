@@ -1,10 +1,15 @@
-"""Parquet, CSV and JSON folders, with the options that make a round trip lossless."""
+"""Parquet, CSV and JSON folders, with the options that make a round trip lossless.
+
+A writer replaces only earlier output of its own kind, and refuses a folder that holds anything else.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from plantilla.sources.storage import require_replaceable
+
 # RFC 4180. Spark's defaults would escape quotes with a backslash and trim padding, which changes keys.
 CSV_DIALECT = {
     "header": "true",
@@ -20,15 +25,17 @@ _CSV_ROWS_PER_FILE = 1_000_000
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder's content with ``rows`` and return them as stored."""
+    require_replaceable(rows.sparkSession, path, "part-*.parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_partitioned_parquet(rows: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace everything at ``path`` with one folder per value of ``by``; an empty value is stored as null.
+    """Replace the table at ``path`` with one folder per value of ``by``; an empty value is stored as null.
 
     Rebalancing gives a small partition one file and spreads a large one over as many writers as it needs.
     """
+    require_replaceable(rows.sparkSession, path, f"{by[0]}=*")
     writer = rows.hint("rebalance", *by).write.partitionBy(*by)
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
 
@@ -40,6 +47,8 @@ def scan_partitioned_parquet(spark: SparkSession, path: str, schema: StructType)
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write UTF-8 CSV with a header in every file. Null and empty text both become an empty field."""
+    if mode == "overwrite":
+        require_replaceable(rows.sparkSession, path, "part-*.csv*")
     options = {**CSV_DIALECT, "emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": _CSV_ROWS_PER_FILE}
     rows.write.options(**options).mode(mode).csv(path)
 
@@ -56,6 +65,8 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bo
 
 def write_json(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write UTF-8 JSON Lines with accents unescaped. Unlike one array, lines are written and read in parallel."""
+    if mode == "overwrite":
+        require_replaceable(rows.sparkSession, path, "part-*.json*")
     rows.write.mode(mode).json(path, encoding="UTF-8")
 
 

@@ -79,7 +79,7 @@ class PartitionedTable:
         emptied = join_null_safe(partitions, rows.select(self.by).distinct(), [self.by], "left_anti")
         for (value,) in emptied.collect():
             self._empty_partition(value)
-        write_parquet(no_rows(self.spark, self.schema), self._pending)
+        no_rows(self.spark, self.schema).write.mode("overwrite").parquet(self._pending)
 
     @property
     def _pending(self) -> str:

@@ -1,10 +1,17 @@
-"""Marker files, on whichever file system a path names."""
+"""Marker files and folder checks, on whichever file system a path names."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _MARKER = "_COMPLETE"
 
+# What writers leave beside their data: markers, checksums and the work folders of a stopped run.
+_BOOKKEEPING = "_*,.*.crc,.*staging*"
+
+
+class OccupiedOutputError(RuntimeError):
+    """An output path holds something other than earlier output, which replacing it would destroy."""
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path`` and the path as that file system takes it."""
@@ -22,6 +29,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.getFileStatus(location).isDirectory()
 
 
+def require_replaceable(spark: SparkSession, folder: str, earlier_output: str) -> None:
+    """Fail if ``folder`` holds data whose name does not match the glob ``earlier_output``.
+
+    An overwrite clears the whole folder, so a mistyped path would otherwise cost whatever lies there, sources included.
+    """
+    filesystem, location = resolve(spark, folder)
+    if not filesystem.exists(location):
+        return
+    expected = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{{{earlier_output},{_BOOKKEEPING}}}")
+    entries = filesystem.listStatus(location)
+    # Comparing counts keeps the names of a large folder in the JVM.
+    if len(filesystem.listStatus(location, expected)) < len(entries):
+        other = next(entry.getPath().getName() for entry in entries if not expected.accept(entry.getPath()))
+        raise OccupiedOutputError(f"Not replacing {folder}: {other} is not earlier output of this kind")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is fully written. Spark's own ``_SUCCESS`` file can be switched off; this cannot."""
     filesystem, marker = resolve(spark, f"{folder}/{_MARKER}")

@@ -1,7 +1,9 @@
 """Publishing, the catalog, and replacing parts of a published table."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,8 +14,9 @@ from plantilla.plans import publish
 from plantilla.plans.changes import refresh_departments
 from plantilla.plans.mart import employee_mart
 from plantilla.plans.privacy import erase, erase_leavers, pseudonymous_mart, stored_copy
-from plantilla.sources import catalog, jdbc
+from plantilla.sources import catalog, files, jdbc
 from plantilla.sources.partitioned import PartitionedTable
+from plantilla.sources.storage import OccupiedOutputError
 from plantilla.sources.tables import Tables
 from tests.datasets import change, people, write_tables
 from tests.helpers import files_under, physical_plan, rows_of, settings
@@ -81,6 +84,36 @@ def test_a_missing_column_leaves_the_earlier_output_alone(spark, job, tmp_path):
     assert files_under(job.output_path) == before
 
 
+def test_the_job_does_not_publish_over_its_sources(spark, job, tmp_path):
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(OccupiedOutputError, match="csv|rrhh"):
+        publish.run_mart_job(spark, replace(job, output_path=str(tmp_path)))
+    assert set(tmp_path.rglob("*")) == before
+
+
+@pytest.mark.parametrize(
+    "write",
+    [files.write_parquet, files.write_csv, files.write_json, partial(files.write_partitioned_parquet, by=["grupo"])],
+    ids=["parquet", "csv", "json", "partitioned"],
+)
+def test_a_writer_replaces_its_own_output_and_nothing_else(spark, tmp_path, write):
+    rows, output = spark.range(3).withColumn("grupo", F.lit("a:b/c")), tmp_path / "out"
+    write(rows, str(output))
+    leftovers = [output / "_temporary", output / ".spark-staging-1"]
+    for folder in leftovers:
+        folder.mkdir()
+    write(rows, str(output))
+    assert not any(folder.exists() for folder in leftovers)
+
+    notes = output / "notas.txt"
+    notes.write_text("keep")
+    before = set(output.rglob("*"))
+    for path in (output, notes):
+        with pytest.raises(OccupiedOutputError, match="notas.txt"):
+            write(rows, str(path))
+    assert set(output.rglob("*")) == before and notes.read_text() == "keep"
+
+
 def test_every_job_setting_is_required():
     with pytest.raises(ValueError, match="reviews_database, output_path"):
         publish.MartJob("name", "a", "b", "c", "d", "e", "", "g", "")
