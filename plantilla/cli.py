@@ -18,7 +18,7 @@ from plantilla.plans.publish import MART_TABLE, MartJob, query_mart, register_lo
 from plantilla.plans.synthetic import DEFAULT_SEED, write_sample_sources
 from plantilla.rules import Rules
 from plantilla.session import build_session
-from plantilla.sources.landing import scan_landing_folder
+from plantilla.sources.landing import ARRIVAL_ORDER, scan_landing_folder
 
 Job = Callable[..., DataFrame]
 
@@ -117,7 +117,7 @@ def _publish_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build the mart from folders of uploaded CSV files and JSON arrays, setting bad lines aside."""
     folders = arguments.employees, arguments.assignments, arguments.reviews
     uploads = [scan_landing_folder(spark, folder) for folder in folders]
-    table = publish_uploads(*uploads, arguments.output, arguments.register_in)
+    table = publish_uploads(*uploads, arguments.output, arguments.register_in, ARRIVAL_ORDER)
     print(f"{table.read().count()} employees published to {table.path}")
 
 

@@ -1,4 +1,7 @@
-"""Registering stored data in the Spark catalog, so that SQL can reach it by name."""
+"""Registering stored data in the Spark catalog, so that SQL can reach it by name.
+
+Paths are made absolute first, because the catalog would look for a relative one inside the database's own folder.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plantilla.sources.files import CSV_DIALECT
+from plantilla.sources.storage import absolute
 from plantilla.workspace import new_folder, unique_name
 
 
@@ -20,7 +24,7 @@ def qualified(database: str, table: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists."""
-    where = f" LOCATION {_literal(location)}" if location else ""
+    where = f" LOCATION {_literal(absolute(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}{where}")
 
 
@@ -50,13 +54,29 @@ def create_external_table(
     clauses = [f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({columns}) USING parquet"]
     if by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quote, by))})")
-    clauses.append(f"LOCATION {_literal(path)}")
+    clauses.append(f"LOCATION {_literal(absolute(spark, path))}")
     if properties:
         clauses.append(f"TBLPROPERTIES ({_assignments(properties)})")
     spark.sql(" ".join(clauses))
     return name
 
 
+def point_table_at(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    schema: StructType,
+    path: str,
+    by: Sequence[str] = (),
+    properties: Mapping[str, str] | None = None,
+) -> str:
+    """Like :func:`create_external_table`, but a declaration with another folder or other columns is replaced."""
+    name = qualified(database, table)
+    if spark.catalog.tableExists(name) and not _declares(spark, name, schema, path):
+        _forget_external_table(spark, database, table)
+    return create_external_table(spark, database, table, schema, path, by, properties)
+
+
 def repair_partitions(spark: SparkSession, name: str) -> None:
     """Match the catalog to the folders: add new partitions, forget vanished ones and drop cached listings."""
     spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
@@ -81,10 +101,11 @@ def register_parquet(spark: SparkSession, path: str, database: str, table: str)
 def register_csv(spark: SparkSession, path: str, database: str, table: str, **options: str) -> str:
     """Register a folder of CSV files that share a header, and return the name.
 
-    Names come from the header and types from a pass over all rows. ``options`` go to Spark's CSV reader; with
+    Names come from the header and types from a pass over all rows. A file with another header fails the read, where
+    Spark's default would put its values in the wrong columns. ``options`` go to Spark's CSV reader; with
     ``inferSchema="false"`` every column is text.
     """
-    options = {**CSV_DIALECT, "inferSchema": "true", **options, "path": path}
+    options = {**CSV_DIALECT, "inferSchema": "true", "enforceSchema": "false", **options, "path": absolute(spark, path)}
     return register_source(spark, database, table, "csv", options)
 
 
@@ -109,12 +130,23 @@ def _forget_external_table(spark: SparkSession, database: str, table: str) -> No
     name = qualified(database, table)
     if not spark.catalog.tableExists(name):
         return
-    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    details = _details(spark, name)
     if details.get("Type") == "MANAGED" and details.get("Provider") != "jdbc":
         raise ValueError(f"{name} is a managed table; choose another name")
     spark.sql(f"DROP TABLE {name}")
 
 
+def _declares(spark: SparkSession, name: str, schema: StructType, path: str) -> bool:
+    location = _details(spark, name).get("Location")
+    if not location or absolute(spark, location) != absolute(spark, path):
+        return False
+    return dict(spark.table(name).dtypes) == {field.name: field.dataType.simpleString() for field in schema}
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -32,8 +32,8 @@ class PartitionedTable:
         return catalog.qualified(self.database, self.table)
 
     def register(self) -> None:
-        """Declare the table if it is absent and load its partitions. Repeating this changes nothing."""
-        catalog.create_external_table(
+        """Make the name stand for this folder and load its partitions. Repeating this changes nothing."""
+        catalog.point_table_at(
             self.spark, self.database, self.table, self.schema, self.path, [self.by], self.properties
         )
         catalog.repair_partitions(self.spark, self.name)

@@ -1,4 +1,5 @@
 import json
+import os
 import shlex
 from types import SimpleNamespace
 
@@ -85,6 +86,24 @@ def test_uploaded_files_are_published_with_the_first_line_of_each_email(spark, r
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine").select("line")) == [("B,b",)]
 
 
+def test_the_oldest_upload_wins_whatever_its_name(spark, run, tmp_path):
+    # Made-up uploads that all describe one person. Each holds its place in the order of arrival.
+    uploads = {
+        "employees": "nombre,email,departamento,puesto,sueldo,antigüedad\nPLACE,a@x,IT,P,45000,1",
+        "assignments": "email,proyecto,horas_trabajadas,rol\na@x,PLACE,90,Apoyo",
+        "reviews": json.dumps([{"email": "a@x", "rendimiento": "PLACE"}]),
+    }
+    for name, content in uploads.items():
+        (tmp_path / name).mkdir()
+        for place, letter in enumerate("dhagbfce"):
+            file = tmp_path / name / letter
+            file.write_text(content.replace("PLACE", str(place)), "utf-8")
+            os.utime(file, (1_700_000_000 + place,) * 2)
+    run(f"publish-files --output {tmp_path}/out " + " ".join(f"--{name} {tmp_path}/{name}" for name in uploads))
+    mart = spark.read.parquet(f"{tmp_path}/out/mart")
+    assert rows_of(mart.select("nombre", "proyecto", "rendimiento")) == [("0", "0", "0")]
+
+
 def test_publish_names_the_settings_it_lacks(capsys):
     with pytest.raises(SystemExit):
         cli.main(["publish", "--job-name", "nightly"])

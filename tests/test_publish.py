@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from os.path import relpath
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from plantilla.plans import publish
 from plantilla.plans.changes import refresh_departments
 from plantilla.plans.mart import employee_mart
 from plantilla.plans.privacy import erase, erase_leavers, pseudonymous_mart, stored_copy
+from plantilla.rules import Rules
 from plantilla.sources import catalog, files, jdbc
 from plantilla.sources.partitioned import PartitionedTable
 from plantilla.sources.storage import OccupiedOutputError
@@ -140,12 +142,52 @@ def test_registering_again_changes_nothing(spark, small_dir):
     assert rows_of(spark.sql(f"SHOW TBLPROPERTIES {table.name}")) == [("has_encrypted_data", "false")]
 
 
+def test_the_name_follows_the_mart_to_another_folder_and_other_columns(spark, tmp_path):
+    mart = employee_mart(spark, write_tables(tmp_path / "data", **people(a="Uno", b="Dos")))
+    database, first, second = catalog.new_database(spark), str(tmp_path / "first"), str(tmp_path / "año 100%")
+    publish.mart_table(spark, first, database).overwrite(mart)
+    before = files_under(first)
+
+    table = publish.mart_table(spark, second, database)
+    table.overwrite(mart.where("departamento = 'Dos'"))
+    assert departments(table) == {"b": "Dos"} and files_under(first) == before
+
+    # The note would be lost if an unchanged table were declared anew.
+    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ('note' = 'kept')")
+    table.overwrite(mart)
+    assert ("note", "kept") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {table.name}"))
+
+    publish.mart_table(spark, second, database, Rules(drop_rating=True)).overwrite(mart)
+    assert "rendimiento" not in spark.table(table.name).columns
+
+
+def test_relative_paths_mean_the_same_to_the_catalog_as_to_the_writers(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **people(a="Uno"))
+    database, mart, numbers = catalog.new_database(spark), relpath(tmp_path / "mart"), relpath(tmp_path / "csv")
+    assert publish.publish_mart(spark, relpath(data_dir)).count() == 1
+    assert publish.register_mart_table(spark, data_dir, mart, database).count() == 1
+    files.write_csv(spark.range(3), numbers)
+    assert spark.table(catalog.register_csv(spark, numbers, database, "numbers")).count() == 3
+
+
 def test_a_discovered_numeric_department_stays_text(spark, tmp_path):
     publish.publish_mart(spark, write_tables(tmp_path / "data", **people(a="007")), str(tmp_path / "mart"))
     name = catalog.register_parquet(spark, str(tmp_path / "mart"), catalog.new_database(spark), "found")
     assert rows_of(spark.table(name).select("departamento")) == [("007",)]
 
 
+def test_a_csv_file_with_its_columns_in_another_order_fails_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("email,sueldo,antigüedad\na@test.example,30000,2\n".encode())
+    (tmp_path / "b.csv").write_bytes('"email","sueldo","antigüedad"\r\nb@test.example,40000,3'.encode("utf-8-sig"))
+    database = catalog.new_database(spark)
+    table = spark.table(catalog.register_csv(spark, str(tmp_path), database, "empleados", inferSchema="false"))
+    assert table.count() == 2 and rows_of(table.select("sueldo")) == [("30000",), ("40000",)]
+
+    (tmp_path / "c.csv").write_bytes("email,antigüedad,sueldo\nc@test.example,4,50000\n".encode())
+    with pytest.raises(Exception, match="header does not conform"):
+        catalog.scan_catalog_table(spark, database, "empleados").collect()
+
+
 def test_registering_never_drops_a_managed_table(spark, small_dir):
     database = catalog.new_database(spark)
     spark.range(3).write.saveAsTable(f"{database}.taken")
