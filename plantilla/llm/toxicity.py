@@ -2,8 +2,8 @@
 
 A few words make a text toxic, while its nearest neighbours over all words are those on the same subject. As is usual
 for nearest-neighbour text classification (Yang and Pedersen, 1997), the TF-IDF space is therefore restricted to the
-terms that the labels show to matter. Terms are lower-case words and their first bytes, which cover inflections.
-Document frequencies come from the whole corpus, and the cosine neighbours in that space are exact.
+words that the labels show to matter, without case and punctuation. Document frequencies come from the whole corpus,
+and the cosine neighbours in that space are exact.
 """
 
 import math
@@ -23,7 +23,6 @@ from plantilla.llm.training import Calibration, labelled_sample
 from plantilla.llm.words import Words
 from plantilla.workspace import materialize
 
-_STEM_BYTES = (4, 6)
 _MIN_TERM_EXAMPLES = 3
 _SAMPLE_CHUNK_BYTES = 1 << 22
 # A neighbour at cosine distance d weighs (1 - d) / (d + _SOFTENING). So much weight always votes for "not toxic".
@@ -44,7 +43,7 @@ class NeighbourVote:
     max_bytes: int = 1 << 28
     max_terms: int = 20_000
     max_postings: int = 4_000_000
-    min_odds_ratio: float = 8.0
+    min_odds_ratio: float = 20.0
     block_size: int = 64
 
 
@@ -84,14 +83,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, method: NeighbourVote = N
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word and of the stems of longer ones, with the row that each is in."""
-    words = Words.terms(column)
-    whole = words.hashes()
-    hashes, owners = [whole.values], [whole.owners()]
-    for size in _STEM_BYTES:
-        hashes.append(words.hashes(size).values[words.sizes > size])
-        owners.append(owners[0][words.sizes > size])
-    return np.concatenate(hashes).view(np.int64), np.concatenate(owners)
+    """The hash of every word, and the row that it is in."""
+    words = Words.terms(column).hashes()
+    return words.values.view(np.int64), words.owners()
 
 
 def _telling_terms(sample: DataFrame, method: NeighbourVote) -> np.ndarray:

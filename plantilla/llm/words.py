@@ -52,10 +52,9 @@ class Words:
         """All words of all texts, in order."""
         return Ragged.of_lengths(self.data[self._in_word], self.sizes).to_bytes().view(pa.large_string())
 
-    def hashes(self, max_bytes: int | None = None) -> Ragged:
-        """A 64-bit hash of each word, or of its first ``max_bytes`` bytes."""
-        sizes = self.sizes if max_bytes is None else np.minimum(self.sizes, max_bytes)
-        padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
+    def hashes(self) -> Ragged:
+        """A 64-bit hash of each word. Short words are read eight bytes at a time, all at once."""
+        sizes, padded = self.sizes, np.concatenate((self.data, np.zeros(8, np.uint8)))
         eight_from = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         head = eight_from[self.starts] & _LOW_BYTES.take(sizes, mode="clip")
         hashes = scramble(head + sizes.astype(np.uint64) * _ODD)
