@@ -1,11 +1,12 @@
-"""Banded edit distance between word sequences, for many pairs at once."""
+"""Banded edit distance between word sequences, and a cheaper bound on it, for many pairs at once."""
 
 import numpy as np
 
 from plantilla.llm.ragged import Ragged
 
-_UNREACHED = -(1 << 40)
+_UNREACHED = -(1 << 30)
 _MAX_COMPARED_WORDS = 1 << 20
+_VALUES_PER_PRODUCT = 1 << 12
 
 
 def edit_distances(left: Ragged, right: Ragged, limits: np.ndarray) -> np.ndarray:
@@ -16,11 +17,11 @@ def edit_distances(left: Ragged, right: Ragged, limits: np.ndarray) -> np.ndarra
     """
     distances = np.full(left.n_rows, -1)
     pairs = np.flatnonzero(np.abs(left.lengths - right.lengths) <= limits)
-    reached = np.zeros((len(pairs), 1), np.int64)
-    edits = 0
+    left_lengths, right_lengths, limits = (values.astype(np.int32) for values in (left.lengths, right.lengths, limits))
+    reached, edits = np.zeros((len(pairs), 1), np.int32), 0
     while len(pairs):
-        n, m = left.lengths[pairs, None], right.lengths[pairs, None]
-        diagonals = np.arange(-edits, edits + 1)
+        n, m = left_lengths[pairs, None], right_lengths[pairs, None]
+        diagonals = np.arange(-edits, edits + 1, dtype=np.int32)
         last = np.minimum(n, m - diagonals)
         reached = np.minimum(reached, last)
         # From a diagonal further from the final one than there are edits left, the limit cannot be met.
@@ -44,6 +45,22 @@ def edit_distances(left: Ragged, right: Ragged, limits: np.ndarray) -> np.ndarra
     return distances
 
 
+def shared_counts(left: Ragged, right: Ragged) -> np.ndarray:
+    """How many values each row of ``left`` has in common with each of ``right``. No row may repeat a value."""
+    common = np.intersect1d(left.values, right.values)
+    sides = [side.where(np.isin(side.values, common)) for side in (left, right)]
+    cells = [(side.n_rows, side.owners(), np.searchsorted(common, side.values)) for side in sides]
+    counts = np.zeros((left.n_rows, right.n_rows), np.int64)
+    for first in range(0, len(common), _VALUES_PER_PRODUCT):
+        width, matrices = min(_VALUES_PER_PRODUCT, len(common) - first), []
+        for n_rows, rows, columns in cells:
+            inside = (columns >= first) & (columns < first + width)
+            matrices.append(np.zeros((n_rows, width), np.float32))
+            matrices[-1][rows[inside], columns[inside] - first] = 1
+        counts += (matrices[0] @ matrices[1].T).astype(np.int64)
+    return counts
+
+
 def _common_runs(a: np.ndarray, b: np.ndarray, from_a: np.ndarray, from_b: np.ndarray, room: np.ndarray) -> np.ndarray:
     """How many values agree from each pair of positions on, up to ``room``. Strides grow while they keep agreeing."""
     runs = (a[from_a] == b[from_b]).astype(np.int64)

@@ -8,11 +8,13 @@ and punctuation are ignored. A *class* is a connected group of links, named afte
    Shingles are labelled with their occurrence, so both repetition and reordering change a sketch.
 3. Every text is aligned with the shortest text of each bucket of equal sketches. That is linear in the size of a
    bucket, and joins a group of near copies whatever its size.
-4. Buckets that still hold several classes are searched for the remaining links, in tiles and with exact bounds.
+4. Buckets that still hold several classes are searched for the remaining links. That happens in tiles of bounded
+   size, behind an exact bound, and yields only links that merge two classes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +22,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantilla.llm.alignment import edit_distances
-from plantilla.llm.batches import Columns, map_chunks
+from plantilla.llm.alignment import edit_distances, shared_counts
+from plantilla.llm.batches import Columns, chunks, map_chunks, map_tasks, run_starts, whole_groups
+from plantilla.llm.components import lowest_connected, merged
 from plantilla.llm.corpus import stored_steps, texts
 from plantilla.llm.ragged import Ragged
 from plantilla.llm.words import Words, combine, occurrence_numbers, permutations, scramble, shingles
-from plantilla.operators.graphs import connected_components
-from plantilla.operators.skew import lookup_join
+from plantilla.operators.skew import HotKeys, lookup_join
 from plantilla.workspace import materialize
 
-_PARITY_LONGS = 16
 _MAX_RANKED_SHINGLES = 1 << 22
+_WORDS_PER_ALIGNMENT_BATCH = 1 << 18
+# What a text counts for in a tile on top of its words, which bounds the number of texts there too.
+_ROW_WORDS = 250
+_LINKS = "src long, dst long"
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -50,7 +55,7 @@ class OrderMinHash:
     sampled: int = 3
     sketches: int = 32
     sure_agreements: int = 6
-    tile_rows: int = 2_000
+    tile_words: int = 250_000
 
     def sketch(self, shingle_hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """For each factor, the ``sampled`` lowest occurrence-labelled shingles in text order."""
@@ -66,8 +71,11 @@ class OrderMinHash:
         lowest.sort(axis=1)
         return labelled[lowest]
 
-    def max_edits(self, n_words: Column, other_words: Column) -> Column:
-        return F.floor(F.greatest(n_words, other_words) * (1 - self.similarity) + 1e-9)
+    def max_edits(self, longer: np.ndarray) -> np.ndarray:
+        return (longer * (1 - self.similarity) + 1e-9).astype(np.int64)
+
+    def are_linked(self, left: Ragged, right: Ragged) -> np.ndarray:
+        return edit_distances(left, right, self.max_edits(np.maximum(left.lengths, right.lengths))) >= 0
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -85,16 +93,14 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
         originals = distinct.where("n_copies > 1").select("digest", F.col("doc_id").alias("dst"))
         copies = lookup_join(sketched.select("digest", F.col("doc_id").alias("src")), originals, ["digest"], ["src"])
 
-        members = keep(_members_of_shared_buckets(distinct, keep))
+        members, crowded = _members_of_shared_buckets(distinct, keep)
         sequences = keep(_sequences(named.join(members.select("doc_id").distinct(), "doc_id", "left_semi")))
-        length_gap = F.col("n_words") - F.col("pivot_words")
-        to_pivots = members.where(length_gap <= method.max_edits(F.col("n_words"), F.col("pivot_words")))
-        links = _aligned(keep(_pairs(to_pivots, "doc_id", "pivot")), sequences, method)
-        classes = keep(_classes(copies.select("src", "dst").unionByName(links)))
+        links = copies.select("src", "dst").unionByName(_links_to_pivots(members, sequences, method))
+        classes = lowest_connected(keep(links), keep)
 
-        remaining = keep(_remaining_pairs(members, classes, sequences, method, keep))
-        if not remaining.isEmpty() and not (links := keep(_aligned(remaining, sequences, method))).isEmpty():
-            classes = keep(_classes(classes.toDF("src", "dst").unionByName(links)))
+        links = keep(_remaining_links(_searched(members, classes, crowded, method, keep), sequences, method))
+        if not links.isEmpty():
+            classes = lowest_connected(links.unionByName(classes.toDF("src", "dst")), keep)
 
         everyone = _with_classes(sketched.select("doc_id").distinct(), classes)
         return materialize(everyone.withColumn("is_duplicate", F.col("class_id") != F.col("doc_id")), "classes")
@@ -130,7 +136,7 @@ def _sketches(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     return map_chunks(docs, sketch, "doc_id long, digest binary, n_words long, buckets array<long>")
 
 
-def _members_of_shared_buckets(distinct: DataFrame, keep: Keep) -> DataFrame:
+def _members_of_shared_buckets(distinct: DataFrame, keep: Keep) -> tuple[DataFrame, HotKeys]:
     """A row for each text and bucket of two or more, with the bucket's ``size`` and its shortest text as ``pivot``."""
     members = distinct.select("doc_id", "n_words", F.explode("buckets").alias("bucket"))
     shortest_first = F.shiftleft("n_words", 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
@@ -139,93 +145,119 @@ def _members_of_shared_buckets(distinct: DataFrame, keep: Keep) -> DataFrame:
         F.min_by("doc_id", shortest_first).alias("pivot"),
         F.min("n_words").alias("pivot_words"),
     )
-    return lookup_join(members, keep(buckets.where("size > 1")), ["bucket"], ["doc_id"])
+    crowded = HotKeys.measure(members, ["bucket"])
+    return keep(lookup_join(members, buckets.where("size > 1"), ["bucket"], ["doc_id"], hot=crowded)), crowded
 
 
 def _sequences(docs: DataFrame) -> DataFrame:
-    """``doc_id``, its ``words`` as 32-bit hashes, and the ``parity`` of the number of words that fall on each bit."""
-    n_bits = 64 * _PARITY_LONGS
+    """``doc_id`` and its ``words`` as 32-bit hashes."""
 
     def encode(chunk: pa.RecordBatch) -> Columns:
         hashes = Words.terms(chunk["text"]).hashes()
-        words = Ragged(hashes.values.astype(np.uint32), hashes.offsets)
-        odd = np.zeros(words.n_rows * n_bits, np.uint8)
-        np.bitwise_xor.at(odd, words.owners() * n_bits + words.values % n_bits, np.uint8(1))
-        parity = Ragged(np.packbits(odd).view(np.int64), np.arange(words.n_rows + 1) * _PARITY_LONGS)
-        return chunk["doc_id"], words.to_bytes(), words.lengths, parity.to_lists()
-
-    encoded = map_chunks(docs, encode, "doc_id long, words binary, n_words long, parity array<long>")
-    return encoded.dropDuplicates(["doc_id", "words"])
-
-
-def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.select(F.col(one).alias("src"), F.col(other).alias("dst")).where("src <> dst").distinct()
-
+        return chunk["doc_id"], Ragged(hashes.values.astype(np.uint32), hashes.offsets).to_bytes()
 
-def _aligned(pairs: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Those of the pairs ``src`` and ``dst`` that are linked. Only ``dst`` may be in very many of them."""
+    return map_chunks(docs.distinct(), encode, "doc_id long, words binary")
 
-    def side(name: str) -> DataFrame:
-        described = [F.col(column).alias(f"{name}_{column}") for column in ("words", "n_words")]
-        return sequences.select(F.col("doc_id").alias(name), *described)
 
+def _links_to_pivots(members: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
     def align(chunk: pa.RecordBatch) -> Columns:
-        left, right = (Ragged.from_bytes(chunk[name], np.uint32) for name in ("src_words", "dst_words"))
-        linked = pa.array(edit_distances(left, right, chunk["max_edits"].to_numpy()) >= 0)
+        linked = method.are_linked(*(Ragged.from_bytes(chunk[name], np.uint32) for name in ("src_words", "dst_words")))
         return chunk["src"].filter(linked), chunk["dst"].filter(linked)
 
-    both = lookup_join(pairs, side("dst"), ["dst"], ["src"]).join(side("src"), "src")
-    both = both.withColumn("max_edits", method.max_edits(F.col("src_n_words"), F.col("dst_n_words")))
-    return map_chunks(both, align, "src long, dst long", by="src_words")
-
-
-def _classes(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``class_id`` of the documents with a link."""
-    components = connected_components(links)
-    names = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    return lookup_join(components, names, ["component"], ["node"]).select(F.col("node").alias("doc_id"), "class_id")
+    similar_in_length = F.col("pivot_words") + 1 > F.col("n_words") * method.similarity
+    pairs = members.where(similar_in_length).selectExpr("doc_id AS src", "pivot AS dst").where("src <> dst")
+    hot = HotKeys.measure(pairs, ["dst"])
+    both = pairs.repartition("src").distinct().join(sequences.toDF("src", "src_words"), "src")
+    both = lookup_join(both, sequences.toDF("dst", "dst_words"), ["dst"], ["src"], hot=hot)
+    return map_chunks(both, align, _LINKS, by="src_words")
 
 
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _remaining_pairs(
-    members: DataFrame, classes: DataFrame, sequences: DataFrame, method: OrderMinHash, keep: Keep
-) -> DataFrame:
-    """The pairs of different classes that may agree in ``sure_agreements`` sketches and may be linked.
+def _searched(members: DataFrame, classes: DataFrame, crowded: HotKeys, method: OrderMinHash, keep: Keep) -> DataFrame:
+    """The members of buckets with several classes that still have to be searched, each with its ``smaller`` ones.
 
-    Such a pair still meets after each text has left its ``sure_agreements - 1`` largest buckets, which takes texts
-    out of the crowds that form around a shared passage. The largest class of a bucket is never paired with itself.
+    A pair that agrees in ``sure_agreements`` sketches still meets after each text has left its ``sure_agreements - 1``
+    largest buckets. That takes most texts out of the crowds which form around a shared passage.
     """
     placed = keep(_with_classes(members.where("size > 2 AND doc_id <> pivot"), classes))
+    weight = F.sum(F.col("n_words") + _ROW_WORDS).alias("weight")
     mixed = (
         placed.groupBy("bucket", "class_id")
-        .count()
+        .agg(weight)
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "class_id")).alias("top"), F.sum("count").alias("n"))
-        .where("n > top.count")
-        .select("bucket", F.col("top.class_id").alias("largest"), _tiles("n - top.count", method).alias("rows"))
+        .agg(F.max(F.struct("weight", "class_id")).alias("top"), F.sum("weight").alias("weight"))
+        .where("weight > top.weight")
+        .select(
+            "bucket",
+            F.col("top.class_id").alias("largest"),
+            F.ceil((F.col("weight") - F.col("top.weight")) / method.tile_words).alias("rows"),
+            F.ceil(F.col("weight") / method.tile_words).alias("columns"),
+        )
+    )
+    largest_first = Window.partitionBy("doc_id").orderBy(F.desc("size"), "bucket")
+    smaller = F.collect_set("bucket").over(largest_first.rowsBetween(1, Window.unboundedFollowing))
+    searched = lookup_join(placed, mixed, ["bucket"], ["doc_id"], hot=crowded)
+    searched = searched.withColumns({"place": F.dense_rank().over(largest_first), "smaller": smaller})
+    return searched.where(F.col("place") >= method.sure_agreements)
+
+
+def _remaining_links(searched: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Cut each bucket into tiles: texts outside its largest class as rows, and all its texts as columns."""
+
+    def tiles(own: str, every: str, is_row: bool) -> Column:
+        def tile(other: Column) -> Column:
+            place = F.pmod(F.xxhash64("doc_id"), own)
+            key = F.xxhash64("bucket", *((place, other) if is_row else (other, place)))
+            return F.struct(key.alias("tile"), F.lit(is_row).alias("is_row"))
+
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(every) - 1), tile)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in whole_groups(chunks(batches, "words"), "tile"):
+            for first, end in pairwise([*run_starts(chunk["tile"].to_numpy()), len(chunk)]):
+                yield from _search_tile(chunk.slice(first, end - first), method)
+
+    is_outsider, as_column = F.col("class_id") != F.col("largest"), tiles("columns", "rows", False)
+    roles = F.when(is_outsider, F.concat(tiles("rows", "columns", True), as_column)).otherwise(as_column)
+    dealt = searched.join(sequences, "doc_id").select(
+        F.inline(roles), "class_id", is_outsider.alias("is_outsider"), F.array_remove("smaller", F.col("bucket")), "words"
     )
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "bucket"))
-    searched = lookup_join(placed, mixed, ["bucket"], ["doc_id"]).withColumn("place", place)
-    searched = searched.where(F.col("place") >= method.sure_agreements).drop("n_words")
-    searched = keep(searched.join(sequences.drop("words"), "doc_id").withColumn("columns", _tiles("size", method)))
-
-    def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
-        rows = rows.withColumn(f"{own}_tile", F.pmod(F.xxhash64("doc_id"), own))
-        return rows.withColumn(f"{every}_tile", F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
-
-    outsiders = tiled(searched.where("class_id <> largest"), "rows", "columns").alias("a")
-    everyone = tiled(searched, "columns", "rows").alias("b")
-    same_tile = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("bucket", "rows_tile", "columns_tile")]
-    once = F.expr("a.class_id <> b.class_id AND (b.class_id = b.largest OR a.doc_id < b.doc_id)")
-    # A substitution flips two parity bits at most, and an insertion one bit and the length.
-    flipped = " + ".join(f"bit_count(a.parity[{index}] ^ b.parity[{index}])" for index in range(_PARITY_LONGS))
-    gap, allowed = F.expr("abs(a.n_words - b.n_words)"), method.max_edits(F.col("a.n_words"), F.col("b.n_words"))
-    close = (gap <= allowed) & (gap + F.expr(flipped) <= 2 * allowed)
-    return _pairs(outsiders.join(everyone, [*same_tile, once, close]), "b.doc_id", "a.doc_id")
-
-
-def _tiles(n_rows: str, method: OrderMinHash) -> Column:
-    return F.ceil(F.expr(n_rows) / method.tile_rows)
+    dealt = dealt.toDF("tile", "is_row", "class_id", "is_outsider", "smaller", "words")
+    return map_tasks(dealt.repartition("tile").sortWithinPartitions("tile"), search, _LINKS)
+
+
+def _search_tile(tile: pa.RecordBatch, method: OrderMinHash) -> Iterator[Columns]:
+    """The links between the classes of a tile.
+
+    Two texts are aligned only in the smallest bucket that they share, and only if they have enough words in common,
+    since every other word costs an edit. The likeliest pairs go first, and pairs that they connect are skipped.
+    """
+    is_row, is_outsider = (tile[name].to_numpy(zero_copy_only=False) for name in ("is_row", "is_outsider"))
+    rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
+    if not (len(rows) and len(columns)):
+        return
+    names, classes = np.unique(tile["class_id"].to_numpy(), return_inverse=True)
+    words, smaller = Ragged.from_bytes(tile["words"], np.uint32), Ragged.from_lists(tile["smaller"])
+    occurrences = np.concatenate([occurrence_numbers(row) for row in words.rows()])
+    labelled = Ragged(occurrences << np.uint64(32) | words.values, words.offsets)
+
+    longer = np.maximum.outer(words.lengths[rows], words.lengths[columns])
+    spare = method.max_edits(longer) - longer + shared_counts(labelled.take(rows), labelled.take(columns))
+    once = (classes[rows, None] < classes[columns]) | ~is_outsider[columns]
+    row, column = np.nonzero(once & (spare >= 0) & (shared_counts(smaller.take(rows), smaller.take(columns)) == 0))
+    # Each text's likeliest partner comes first, then each one's second, and so on.
+    order = np.argsort(-spare[row, column], kind="stable")
+    order = order[np.argsort(occurrence_numbers(row[order]), kind="stable")]
+    a, b, roots = rows[row[order]], columns[column[order]], np.arange(len(names))
+    batch = max(1, _WORDS_PER_ALIGNMENT_BATCH // words.lengths.max())
+    while len(a):
+        linked = np.flatnonzero(method.are_linked(words.take(a[:batch]), words.take(b[:batch])))
+        roots = merged(roots, classes[a[linked]], classes[b[linked]])
+        a, b = a[batch:], b[batch:]
+        apart = roots[classes[a]] != roots[classes[b]]
+        a, b = a[apart], b[apart]
+    moved = np.flatnonzero(roots != np.arange(len(names)))
+    yield names[moved], names[roots[moved]]

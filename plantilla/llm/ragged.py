@@ -57,6 +57,10 @@ class Ragged(NamedTuple):
     def rows(self) -> Iterator[np.ndarray]:
         return (self.values[first:end] for first, end in pairwise(self.offsets.tolist()))
 
+    def take(self, indexes: np.ndarray) -> "Ragged":
+        lengths = self.lengths[indexes]
+        return Ragged.of_lengths(self.values[ranges(self.offsets[indexes], lengths)], lengths)
+
     def where(self, mask: np.ndarray) -> "Ragged":
         """The same rows with only the values that ``mask`` selects."""
         chosen = np.flatnonzero(mask)
