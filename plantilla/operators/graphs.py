@@ -6,7 +6,7 @@ are salted.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantilla.operators.columns import no_rows
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def lowest_neighbours(links: DataFrame, iteration: int) -> DataFrame:
         lowest = F.min_by("dst", F.xxhash64(F.lit(iteration), "dst"))
-        return _both_ways(links).groupBy(F.col("src").alias("node")).agg(lowest.alias("parent"))
+        return _both_ways(links).groupBy(F.col("src").alias("node")).agg(lowest.alias("parent"), _degree())
 
     return _contract(edges.select("src", "dst"), tidy, lowest_neighbours).withColumnRenamed("parent", "component")
 
@@ -47,9 +47,10 @@ def close_knit_groups(edges: DataFrame, min_share: float) -> DataFrame:
 
     def strongest_neighbours(links: DataFrame, _: int) -> DataFrame:
         tie = F.when(F.col("src") != F.col("dst"), F.struct("weight", "dst"))
-        strongest = _both_ways(links).groupBy("src").agg(F.max(tie).alias("tie"), F.sum("weight").alias("volume"))
-        moving = strongest.where(F.col("tie.weight") >= F.col("volume") * min_share)
-        return moving.select(F.col("src").alias("node"), F.col("tie.dst").alias("parent"))
+        strongest = _both_ways(links).groupBy(F.col("src").alias("node"))
+        strongest = strongest.agg(F.max(tie).alias("tie"), F.sum("weight").alias("volume"), _degree())
+        parent = F.when(F.col("tie.weight") >= F.col("volume") * min_share, F.col("tie.dst"))
+        return strongest.select("node", parent.alias("parent"), "degree")
 
     return _contract(edges, tidy, strongest_neighbours).withColumnRenamed("parent", "community")
 
@@ -94,37 +95,42 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 def _contract(
     edges: DataFrame, tidy: Callable[[DataFrame], DataFrame], choose_parents: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame:
-    """Replace nodes by their chosen parents until none has one, and return each ``node`` with its last ``parent``."""
-    with Scratch(edges.sparkSession, "graph") as scratch:
+    """Replace nodes by their chosen parents until none has one, and return each ``node`` with its last ``parent``.
+
+    ``choose_parents`` also gives every node's ``degree``. The highest is known as soon as they are written, and only
+    an iteration with a hub spends jobs on measuring keys.
+    """
+    spark = edges.sparkSession
+    with Scratch(spark, "graph") as scratch:
         links, levels = scratch.keep(tidy(edges)), []
-        while n_links := links.count():
-            pointers = scratch.keep(choose_parents(links, len(levels)))
-            if pointers.isEmpty():
+        while True:
+            choices = choose_parents(links, len(levels))
+            choices, (n_moving, top_degree) = scratch.keep_and_measure(choices, F.count("parent"), F.max("degree"))
+            if not n_moving:
                 break
-            # Late iterations are too small to hold a hot key.
-            is_large = 2 * n_links > rows_per_split(edges.sparkSession)
-            parents = scratch.keep(_roots(pointers, is_large))
-            levels.append((parents, is_large))
-            hot = _hot_keys(_both_ways(links), "src", is_large)
+            has_hub = top_degree > rows_per_split(spark)
+            parents = scratch.keep(_roots(choices.select("node", "parent").dropna(), has_hub))
+            levels.append((parents, has_hub))
+            hot = HotKeys.measure(_both_ways(links), ["src"]) if has_hub else HotKeys()
             links = scratch.keep(tidy(_rename(_rename(links, "src", "dst", parents, hot), "dst", "src", parents, hot)))
 
         if not levels:
-            return no_rows(edges.sparkSession, links.select("src", "dst").toDF("node", "parent").schema)
+            return no_rows(spark, links.select("src", "dst").toDF("node", "parent").schema)
         final, _ = levels.pop()
-        for parents, is_large in reversed(levels):
-            moved = _rename(parents, "parent", "node", final, _hot_keys(parents, "parent", is_large))
+        for parents, has_hub in reversed(levels):
+            moved = _rename(parents, "parent", "node", final, _hot_parents(parents, has_hub))
             final = scratch.keep(moved.unionByName(final.join(parents, "node", "left_anti")))
         return materialize(final, "groups")
 
 
-def _roots(pointers: DataFrame, is_large: bool) -> DataFrame:
+def _roots(pointers: DataFrame, has_hub: bool) -> DataFrame:
     """Follow ``node -> parent`` pointers a few steps up. Of two nodes that point at each other, the lower stays."""
-    hot = _hot_keys(pointers, "parent", is_large)
+    hot = _hot_parents(pointers, has_hub)
     grandparents = _rename(pointers.withColumn("next", F.col("parent")), "next", "node", pointers, hot)
     lower_of_pair = F.when(F.col("next") == F.col("node"), F.least("node", "parent"))
     pointers = grandparents.select("node", F.coalesce(lower_of_pair, "parent").alias("parent"))
     for _ in range(_POINTER_JUMPS):
-        pointers = _rename(pointers, "parent", "node", pointers, _hot_keys(pointers, "parent", bool(hot)))
+        pointers = _rename(pointers, "parent", "node", pointers, _hot_parents(pointers, bool(hot)))
     return pointers
 
 
@@ -135,8 +141,12 @@ def _rename(rows: DataFrame, column: str, spread_by: str, parents: DataFrame, ho
     return joined.withColumn(column, F.coalesce("_renamed", column)).select(*rows.columns)
 
 
-def _hot_keys(rows: DataFrame, column: str, possible: bool) -> HotKeys:
-    return HotKeys.measure(rows, [column]) if possible else HotKeys()
+def _hot_parents(pointers: DataFrame, possible: bool) -> HotKeys:
+    return HotKeys.measure(pointers, ["parent"]) if possible else HotKeys()
+
+
+def _degree() -> Column:
+    return F.count("*").alias("degree")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

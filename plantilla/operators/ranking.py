@@ -10,7 +10,7 @@ from plantilla.functions import ColumnOrName
 from plantilla.operators.histograms import histogram
 from plantilla.operators.joins import join_null_safe
 from plantilla.operators.skew import lookup_join
-from plantilla.workspace import materialize
+from plantilla.workspace import Scratch, materialize
 
 _DIGEST_PREFIX = 4
 _ROW_BITS = 33
@@ -49,9 +49,13 @@ def lowest_digests(rows: DataFrame, keys: Sequence[str], digest: Column, one_in:
     return candidates.withColumn("_place", place).where("_place <= _wanted").select(*rows.columns, size_name)
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, by a range sort and one offset per sorted partition."""
-    stored = materialize(rows.orderBy(*order_by).withColumn("_id", F.monotonically_increasing_id()), "numbered")
+def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, scratch: Scratch | None = None) -> DataFrame:
+    """Number all rows from 1 in the given order, by a range sort and one offset per sorted partition.
+
+    The sorted rows are stored, in ``scratch`` if the result need not outlive that.
+    """
+    in_order = rows.orderBy(*order_by).withColumn("_id", F.monotonically_increasing_id())
+    stored = scratch.keep(in_order) if scratch else materialize(in_order, "numbered")
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)

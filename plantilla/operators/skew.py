@@ -4,11 +4,12 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 here has just been grouped by the join key, which rules that out, so heavy keys are found and salted explicitly.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantilla.operators.joins import join_null_safe
@@ -16,10 +17,10 @@ from plantilla.operators.joins import join_null_safe
 SALT = "_salt"
 ROWS_PER_SPLIT_SETTING = "spark.plantilla.skew.rowsPerSplit"
 
-# Keys are counted in a fixed number of hash slots, so counting shuffles almost nothing at any scale. The heavy slots
-# are cut into about _MAX_SHARES splits at most, which bounds the copies made of the other side at an eighth of it.
-_SLOTS = 65_536
-_MAX_SHARES = 4_096
+# The heaviest keys are broadcast as hashes. Any beyond this many holds under 1/250,000 of the rows.
+_MAX_HOT_KEYS = 250_000
+_MAX_LITERAL_KEYS = 32
+_HASH = "_key_hash"
 
 
 def rows_per_split(spark: SparkSession) -> int:
@@ -29,35 +30,42 @@ def rows_per_split(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """How many ways to split each overloaded hash slot. It steers the plan only, never the result."""
+    """How many ways to split each overloaded key, by its hash. It steers the plan only, never the result."""
 
     splits: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count ``rows`` by key. This runs a job, which reads only the keys and returns at most a row per slot."""
-        floor = rows_per_split(rows.sparkSession)
-        loads = sorted(rows.groupBy(_slot(keys)).count().where(F.col("count") > floor).collect())
-        size = max(floor, sum(load for _, load in loads) / _MAX_SHARES)
-        return cls({slot: math.ceil(load / size) for slot, load in loads if load > size})
+        """Count ``rows`` by key. This runs a job, which reads only the keys and shuffles only their hashes."""
+        size = rows_per_split(rows.sparkSession)
+        loads = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > size)
+        return cls({key: math.ceil(load / size) for key, load in loads.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)})
 
     def __bool__(self) -> bool:
         return bool(self.splits)
 
-    def ways(self, keys: Sequence[str]) -> Column:
-        """The number of splits of each row's key: 1 unless it is hot."""
-        if not self:
-            return F.lit(1)
-        table = F.map_from_arrays(F.lit(list(self.splits)), F.lit(list(self.splits.values())))
-        return F.coalesce(F.try_element_at(table, _slot(keys)), F.lit(1))
-
     def scatter(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
         """Give each row one salt. It is a hash of ``spread_by``, so a retried task assigns the same one."""
-        return rows.withColumn(SALT, F.pmod(F.hash(*spread_by), self.ways(keys)) if self else F.lit(0))
+        if not self:
+            return rows.withColumn(SALT, F.lit(0))
+        return self._with_ways(rows, keys).withColumn(SALT, F.pmod(F.hash(*spread_by), SALT))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat each row once for every salt of its key."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.ways(keys) - 1)) if self else F.lit(0))
+        if not self:
+            return rows.withColumn(SALT, F.lit(0))
+        return self._with_ways(rows, keys).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(SALT) - 1)))
+
+    def _with_ways(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Put the number of splits of each row's key, 1 unless it is hot, where its salt will go."""
+        listed = json.dumps([{_HASH: key, SALT: ways} for key, ways in sorted(self.splits.items())])
+        entries = F.from_json(F.lit(listed), f"array<struct<{_HASH}: long, {SALT}: int>>")
+        if len(self.splits) <= _MAX_LITERAL_KEYS:
+            rows = rows.withColumn(SALT, F.try_element_at(F.map_from_entries(entries), F.xxhash64(*keys)))
+        else:
+            table = rows.sparkSession.range(1, numPartitions=1).select(F.inline(entries))
+            rows = rows.drop(SALT).join(F.broadcast(table), F.xxhash64(*keys) == F.col(_HASH), "left").drop(_HASH)
+        return rows.withColumn(SALT, F.coalesce(SALT, F.lit(1)))
 
 
 def lookup_join(
@@ -76,12 +84,8 @@ def lookup_join(
     """
     hot = HotKeys.measure(many, keys) if hot is None else hot
     if hot:
-        # Equal values of different types hash differently, and both sides must agree on a key's slot.
+        # Equal values of different types hash differently, and both sides must agree on a key's hash.
         few = few.withColumns({key: F.col(key).cast(many.schema[key].dataType) for key in keys})
         many, few, keys = hot.scatter(many, keys, spread_by), hot.replicate(few, keys), [*keys, SALT]
     joined = join_null_safe(many, few, keys, how) if nulls_match else many.join(few, list(keys), how)
     return joined.drop(SALT)
-
-
-def _slot(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).cast("int")

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plantilla.functions.times import epoch_seconds
 from plantilla.operators.joins import union_all
 from plantilla.operators.skew import SALT, HotKeys
+from plantilla.workspace import materialize
 
-_BEFORE_ALL_HOURS = -(2**62)
+PIECE = "_piece"
 _SUMMARY = "_summary"
 
 
@@ -18,8 +18,9 @@ _SUMMARY = "_summary"
 class Timeline:
     """Events of a ``key`` ordered by ``time``, which is unique within a key; a null time comes first.
 
-    An ordinary key gets a plain window. A hot key is cut into hours that are worked on separately, and one summary
-    row per hour carries across the cuts what the window would have seen.
+    Ordinary keys get a plain window. If one is hot, the events are sorted into equally large ranges, however they
+    bunch up in time. A key's share of a range is a piece that is worked on separately, and one summary row per piece
+    carries across the cuts what the window would have seen. Results keep their ``_piece`` for the next step.
     """
 
     key: str
@@ -30,23 +31,23 @@ class Timeline:
         """Add the previous event's ``column``."""
         boxed = F.struct(column)
         last = F.max_by(boxed, F.struct(self.time))
-        events = self._scan(events, name, F.lag(boxed), last, F.lag(_SUMMARY).over(self._hours), F.coalesce)
+        events = self._scan(events, name, F.lag(boxed), last, F.lag(_SUMMARY).over(self._pieces), F.coalesce)
         return events.withColumn(name, F.col(name)[column])
 
     def with_next_time(self, events: DataFrame, name: str) -> DataFrame:
         """Add the time of the next event."""
-        next_hour = F.lead(_SUMMARY).over(self._hours)
-        return self._scan(events, name, F.lead(self.time), F.min(self.time), next_hour, F.coalesce)
+        next_piece = F.lead(_SUMMARY).over(self._pieces)
+        return self._scan(events, name, F.lead(self.time), F.min(self.time), next_piece, F.coalesce)
 
     def with_running_count(self, events: DataFrame, condition: Column, name: str) -> DataFrame:
         """Add the number of events up to and including this one that meet ``condition``."""
         count = F.count_if(condition)
-        earlier = F.sum(_SUMMARY).over(self._hours) - F.col(_SUMMARY)
+        earlier = F.sum(_SUMMARY).over(self._pieces) - F.col(_SUMMARY)
         return self._scan(events, name, count, count, earlier, lambda own, carried: own + F.nvl(carried, F.lit(0)))
 
     @property
-    def _hours(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy("_hour")
+    def _pieces(self) -> WindowSpec:
+        return Window.partitionBy(self.key).orderBy(PIECE)
 
     def _scan(
         self,
@@ -57,17 +58,17 @@ class Timeline:
         across: Column,
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        """``inside`` runs within an hour, ``summary`` sums the hour up, and ``across`` runs over the summaries."""
+        """``inside`` runs within a piece, ``summary`` sums the piece up, and ``across`` runs over the summaries."""
         if not self.hot:
             return events.withColumn(name, inside.over(Window.partitionBy(self.key).orderBy(self.time)))
-        hour = F.floor(epoch_seconds(self.time) / 3600)
-        cut = F.when(self.hot.ways([self.key]) > 1, F.coalesce(hour, F.lit(_BEFORE_ALL_HOURS)))
-        events, piece = events.withColumn("_hour", cut), [self.key, "_hour"]
-        summaries = events.where(F.col("_hour").isNotNull()).groupBy(*piece).agg(summary.alias(_SUMMARY))
-        carried = summaries.select(*piece, across.alias("_carried"))
+        if PIECE not in events.columns:
+            ranges = events.repartitionByRange(self.key, self.time)
+            events = materialize(ranges.withColumn(PIECE, F.spark_partition_id()), "timeline")
+        piece = [self.key, PIECE]
+        carried = events.groupBy(*piece).agg(summary.alias(_SUMMARY)).select(*piece, across.alias("_carried"))
         own = events.withColumn(name, inside.over(Window.partitionBy(*piece).orderBy(self.time)))
-        joined = own.join(carried, piece, "left")
-        return joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_hour", "_carried")
+        joined = own.join(carried.where(F.col("_carried").isNotNull()), piece, "left")
+        return joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried")
 
 
 def as_of_join(probes: DataFrame, records: DataFrame, key: str, time: str, spread_by: Sequence[str]) -> DataFrame:

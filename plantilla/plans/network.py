@@ -15,7 +15,7 @@ from plantilla.plans.cleansed import project_bookings
 from plantilla.plans.projects import hours_by_person_and_project
 from plantilla.schemas import KEY, LOAD_ORDER
 from plantilla.sources.tables import Tables
-from plantilla.workspace import materialize
+from plantilla.workspace import Scratch, materialize
 
 # Tie strengths are kept as whole thousandths, whose sums do not depend on the order of addition.
 _STRENGTH_UNITS = 1_000
@@ -41,11 +41,11 @@ def cluster_identities(employees: DataFrame) -> DataFrame:
     for key, firsts in first_of.items():
         linked = lookup_join(linked, firsts, [key], [LOAD_ORDER], "left", hot=HotKeys.measure(rows, [key])).drop(key)
     node = F.coalesce("first_by_address", "first_by_person", LOAD_ORDER)
-    linked = materialize(linked.select(LOAD_ORDER, node.alias("node"), "first_by_person"), "identities")
-
-    components = connected_components(linked.select(F.col("node").alias("src"), F.col("first_by_person").alias("dst")))
-    members = _with_group(linked, "node", components, LOAD_ORDER).select(LOAD_ORDER, "component")
-    members = materialize(members, "members")
+    with Scratch(employees.sparkSession, "identities") as scratch:
+        linked = scratch.keep(linked.select(LOAD_ORDER, node.alias("node"), "first_by_person"))
+        components = connected_components(linked.select("node", "first_by_person").toDF("src", "dst"))
+        members = _with_group(linked, "node", components, LOAD_ORDER).select(LOAD_ORDER, "component")
+        members = materialize(members, "members")
     clusters = members.groupBy("component").agg(
         F.min(LOAD_ORDER).alias("cluster_id"), F.count("*").alias("cluster_size")
     )
@@ -90,17 +90,24 @@ def find_teams(booked: DataFrame, min_share: float = 0.06) -> DataFrame:
     are grouped by the people they share, each person joins the group they are tied to most, and a team is named
     after its lowest email.
     """
-    hours = materialize(hours_by_person_and_project(booked.where("horas_trabajadas > 0")).drop("n_bookings"), "hours")
+    with Scratch(booked.sparkSession, "teams") as scratch:
+        members = materialize(_team_members(booked, min_share, scratch), "members")
+    teams = members.groupBy("community").agg(F.min(KEY).alias("team"), F.count("*").alias("team_size"))
+    return lookup_join(members, teams, ["community"], [KEY]).select(KEY, "team", "team_size", "share_in_team")
+
+
+def _team_members(booked: DataFrame, min_share: float, scratch: Scratch) -> DataFrame:
+    hours = scratch.keep(hours_by_person_and_project(booked.where("horas_trabajadas > 0")).drop("n_bookings"))
     hot_people, hot_projects = HotKeys.measure(hours, [KEY]), HotKeys.measure(hours, ["proyecto"])
     sizes = hours.groupBy("proyecto").agg(F.count("*").alias("n_people"))
     ties = lookup_join(hours, sizes, ["proyecto"], [KEY], hot=hot_projects)
-    ties = materialize(ties.withColumn("pull", F.col("horas") / F.sqrt("n_people")).drop("n_people"), "ties")
+    ties = scratch.keep(ties.withColumn("pull", F.col("horas") / F.sqrt("n_people")).drop("n_people"))
     people = ties.groupBy(KEY).agg(
         F.max(F.struct("pull", "proyecto"))["proyecto"].alias("home"), F.count("*").alias("n_projects")
     )
     weight = F.ceil(F.col("pull") / F.sqrt("n_projects") * _STRENGTH_UNITS)
     links = lookup_join(ties, people, [KEY], ["proyecto"], hot=hot_people).groupBy("home", "proyecto")
-    links = materialize(links.agg(F.sum(weight).alias("weight")), "links")
+    links = scratch.keep(links.agg(F.sum(weight).alias("weight")))
     focus = links.groupBy("proyecto").agg((F.max("weight") / F.sum("weight")).alias("focus"))
     edges = lookup_join(links, focus, ["proyecto"], ["home"], hot=hot_projects).select(
         F.col("home").alias("src"), F.col("proyecto").alias("dst"), F.ceil(F.expr("weight * focus")).alias("weight")
@@ -111,12 +118,9 @@ def find_teams(booked: DataFrame, min_share: float = 0.06) -> DataFrame:
         F.sum(F.ceil(F.col("pull") * _STRENGTH_UNITS)).alias("pull"), F.sum("horas").alias("horas")
     )
     closest = F.max(F.struct("pull", "community", "horas"))
-    members = by_group.groupBy(KEY).agg(
+    return by_group.groupBy(KEY).agg(
         closest["community"].alias("community"), (closest["horas"] / F.sum("horas")).alias("share_in_team")
     )
-    members = materialize(members, "members")
-    teams = members.groupBy("community").agg(F.min(KEY).alias("team"), F.count("*").alias("team_size"))
-    return lookup_join(members, teams, ["community"], [KEY]).select(KEY, "team", "team_size", "share_in_team")
 
 
 def _with_group(

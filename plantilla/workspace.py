@@ -8,7 +8,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from plantilla.sources.storage import resolve
 
@@ -56,6 +56,12 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         return _store(rows, f"{self._folder}/{unique_name('step')}")
 
+    def keep_and_measure(self, rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
+        """Like :meth:`keep`, with some aggregates of the rows, taken as they are written and not by another job."""
+        observation = Observation()
+        stored = self.keep(rows.observe(observation, *figures))
+        return stored, list(observation.get.values())
+
     def __enter__(self) -> "Scratch":
         return self
 

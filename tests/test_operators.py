@@ -16,10 +16,10 @@ from plantilla.operators.joins import join_null_safe
 from plantilla.operators.query import preview_matching
 from plantilla.operators.ranking import number_rows
 from plantilla.operators.similarity import nearest_within_one_edit, overlapping_sets
-from plantilla.operators.skew import SALT, HotKeys, lookup_join
-from plantilla.operators.timelines import Timeline
+from plantilla.operators.skew import ROWS_PER_SPLIT_SETTING, SALT, HotKeys, lookup_join
+from plantilla.operators.timelines import PIECE, Timeline
 from plantilla.rules import DEFAULT_RULES
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -81,6 +81,26 @@ def test_a_hot_key_is_cut_into_small_parts(as_on_a_cluster, skewed):
     assert parts.agg(F.max("count")).first()[0] < 20
 
 
+def test_heavy_keys_are_split_to_the_set_size_however_many_other_rows_there_are(spark):
+    # One key of 400 rows and 50 of 20, among two million keys of one row.
+    key = F.when(F.col("id") < 400, -1).when(F.col("id") < 1_400, -2 - F.col("id") % 50).otherwise(F.col("id"))
+    rows = spark.range(2_000_000).withColumn("key", key)
+    with settings(spark, {ROWS_PER_SPLIT_SETTING: "5"}):
+        hot = HotKeys.measure(rows, ["key"])
+    assert sorted(hot.splits.values()) == [4] * 50 + [80]
+    parts = hot.scatter(rows.where("key < 0"), ["key"], ["id"]).groupBy("key", SALT).count()
+    assert parts.agg(F.max("count")).first()[0] < 15
+    assert lookup_join(rows.where("id < 2000"), spark.range(-51, 0).toDF("key"), ["key"], ["id"], hot=hot).count() == 1_400
+
+
+def test_a_burst_of_events_within_one_second_is_still_cut(spark, as_on_a_cluster):
+    times = [datetime(2025, 1, 1) + timedelta(microseconds=number) for number in range(400)]
+    events = spark.createDataFrame([("hot", time) for time in times], "key string, time timestamp_ntz")
+    cut = Timeline("key", "time", HotKeys.measure(events, ["key"])).with_next_time(events, "until")
+    assert cut.groupBy(PIECE).count().agg(F.max("count")).first()[0] < 150
+    assert [row.until for row in cut.orderBy("time").collect()] == [*times[1:], None]
+
+
 def test_quantiles_and_gini_are_exact(spark):
     draw = random.Random(2)
     groups = {"one": [5], "same": [3] * 9, None: [draw.randrange(1, 20) for _ in range(202)]}
@@ -100,7 +120,7 @@ def test_rows_are_numbered_across_partitions(spark, as_on_a_cluster):
     assert_same_rows(numbered.collect(), [(500 - place, place) for place in range(1, 501)])
 
 
-def test_a_timeline_cut_into_hours_equals_a_plain_window(spark, as_on_a_cluster):
+def test_a_timeline_cut_into_pieces_equals_a_plain_window(spark, as_on_a_cluster):
     draw = random.Random(3)
     times = [None] + [datetime(1969, 12, 31, 20) + timedelta(minutes=m) for m in draw.sample(range(900), 80)]
     events = [
