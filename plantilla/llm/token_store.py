@@ -45,18 +45,18 @@ def write_token_store(
     definition = Path(tokenizer).read_text(encoding="utf-8")
     n_ids = max(TextEncoder(definition).n_ids, end_id + 1)
     id_type = np.min_scalar_type(n_ids - 1)
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = None
-        for chunk in chunks(batches, "text", _TEXT_CHUNK_BYTES):
-            encoder = encoder or TextEncoder(shared.value)
-            ids = encoder.encode(chunk["text"])
-            ended = np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id)
-            yield chunk["doc_id"], Ragged.of_lengths(ended, ids.lengths + 1).to_bytes()
+    def tokenize(chunk: pa.RecordBatch) -> Columns:
+        # A Python worker keeps a broadcast value between its tasks, and with it the pieces that it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        ids = shared.value["encoder"].encode(chunk["text"])
+        ended = np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id)
+        return chunk["doc_id"], Ragged.of_lengths(ended, ids.lengths + 1).to_bytes()
 
     with stored_steps(spark, "token_store") as keep:
-        tokenized = keep(map_tasks(texts(docs), tokenize, "doc_id long, ids binary"))
+        tokenized = keep(map_chunks(texts(docs), tokenize, "doc_id long, ids binary", chunk_bytes=_TEXT_CHUNK_BYTES))
         lengths = code_lengths(_count_ids(tokenized, id_type, n_ids), max_bits).astype(np.uint8)
         _in_shards(_coded(tokenized, id_type, lengths, block_ids)).write.parquet(f"{path}/documents")
 

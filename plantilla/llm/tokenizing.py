@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,17 +11,20 @@ from tokenizers import Tokenizer
 
 from plantilla.llm.ragged import Ragged
 
-_MAX_REMEMBERED_BYTES = 1 << 24
-_PIECES_PER_CALL = 512
+_MAX_REMEMBERED_BYTES = 3 << 23
+_PIECES_PER_TEXT = 64
 # In UTF-8, every white space outside ASCII has one of these as its last byte but one.
 _MAY_BE_WHITE_SPACE = (0xC2, 0x9A, 0x80, 0x81)
+_CUT_BEFORE = " \n.,;:!?"
+_IS_CUT_BEFORE = np.array([chr(byte) in _CUT_BEFORE for byte in range(256)])
+_IS_ASCII_ALNUM = np.array([byte < 0x80 and chr(byte).isalnum() for byte in range(256)])
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole columns.
 
-    A byte-level BPE never merges across a space that follows something other than white space. With such a tokenizer,
-    texts are cut there and only pieces not seen before go to the library. Any other tokenizer gets whole texts.
+    A byte-level BPE never merges a word with the white space or punctuation after it. With such a tokenizer, texts
+    are cut there and only pieces not seen before go to the library. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -34,46 +38,47 @@ class TextEncoder:
         self.n_ids = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.n_ids, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._forget()
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._can_cut:
-            return self._through_library(texts.to_pylist())
-        if self._pieces.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
+            return self._through_library(texts)
         raw = Ragged.from_bytes(texts)
         cuts = _cuts(raw)
         pieces = Ragged(raw.values, cuts).to_bytes().view(pa.large_string()).dictionary_encode()
-        places = pc.index_in(pieces.dictionary, self._pieces).fill_null(-1).to_numpy().copy()
+        wanted = pc.index_in(self._pieces, pieces.dictionary).fill_null(-1).to_numpy()
+        if self._pieces.nbytes > _MAX_REMEMBERED_BYTES:
+            self._pieces, self._ids, wanted = self._pieces.filter(wanted >= 0), self._ids.filter(wanted >= 0), wanted[wanted >= 0]
+        places = np.full(len(pieces.dictionary), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._pieces) + np.arange(len(new))
         self._remember(pieces.dictionary.take(new))
         ids = Ragged.from_bytes(self._ids.take(places[pieces.indices.to_numpy()]), np.uint32)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, raw.offsets)])
 
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-
     def _remember(self, pieces: pa.Array) -> None:
-        listed = pieces.to_pylist()
-        groups = [listed[first : first + _PIECES_PER_CALL] for first in range(0, len(listed), _PIECES_PER_CALL)]
-        ids = self._through_library(groups, is_pretokenized=True).values
+        raw = Ragged.from_bytes(pieces)
+        # The library is quicker on longer texts, so pieces stay joined wherever it is sure to cut between them.
+        is_joined = np.isin(raw.offsets, _cuts(Ragged(raw.values, raw.offsets[[0, -1]]))[1:-1], kind="table")
+        is_joined[::_PIECES_PER_TEXT] = False
+        ids = self._through_library(Ragged(raw.values, raw.offsets[~is_joined]).to_bytes().view(pa.large_string())).values
         # A byte-level token has a character for each byte, which shows where each piece's ids end.
         token_starts = np.concatenate(([0], np.cumsum(self._token_bytes[ids])))
-        by_piece = Ragged(ids, np.searchsorted(token_starts, Ragged.from_bytes(pieces).offsets))
+        by_piece = Ragged(ids, np.searchsorted(token_starts, raw.offsets))
         self._pieces = pa.concat_arrays([self._pieces, pieces])
         self._ids = pa.concat_arrays([self._ids, by_piece.to_bytes()])
 
-    def _through_library(self, inputs: list, **options: bool) -> Ragged:
-        encoded = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)
-        rows = [np.array(encoding.ids, np.uint32) for encoding in encoded]
-        return Ragged.of_lengths(np.concatenate([np.empty(0, np.uint32), *rows]), [len(row) for row in rows])
+    def _through_library(self, texts: pa.Array) -> Ragged:
+        encoded = self._tokenizer.encode_batch_fast(texts.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)
+        rows = [encoding.ids for encoding in encoded]
+        return Ragged.of_lengths(np.fromiter(chain.from_iterable(rows), np.uint32), [len(row) for row in rows])
 
 
 def _splits_at_spaces(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     plain_specials = all(
-        token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+        token["content"].isascii() and not (set(token["content"]) & set(_CUT_BEFORE) or token["lstrip"] or token["rstrip"])
         for token in definition.get("added_tokens", [])
     )
     return (
@@ -87,10 +92,17 @@ def _splits_at_spaces(definition: dict) -> bool:
 
 
 def _cuts(texts: Ragged) -> np.ndarray:
-    """The borders between texts, and the spaces that follow anything but white space or a control character."""
-    data = texts.values
-    spaces = np.flatnonzero((data[2:] == 0x20) & (data[1:-1] > 0x20)) + 2
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~np.isin(data[spaces - 2], _MAY_BE_WHITE_SPACE)
+    """The borders between texts, and places within them where the tokenizer is sure to start a new token.
+
+    Those are a space or line break after anything but white space, punctuation after a letter or digit, and a letter
+    or digit after a lone line break.
+    """
+    data, is_cut = np.append(texts.values, np.uint8(0)), np.zeros(len(texts.values) + 2, bool)
+    at = np.flatnonzero(_IS_CUT_BEFORE.take(data[2:])) + 2
+    before = data[at - 1]
+    after_ink = (before > 0x20) & ((before < 0x80) | ~np.isin(data[at - 2], _MAY_BE_WHITE_SPACE))
+    is_cut[at] = np.where(data[at] <= 0x20, after_ink, _IS_ASCII_ALNUM[before])
+    breaks = at[after_ink & (data[at] == 0x0A)]
+    is_cut[breaks + 1] |= _IS_ASCII_ALNUM[data[breaks + 1]]
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
