@@ -97,20 +97,20 @@ class _TemplateIndex:
         return [_without_overlaps(candidates) if candidates else [] for candidates in found]
 
     def _passages(self, bigrams: np.ndarray, codes: np.ndarray, template: int) -> Iterator[Match]:
-        """The best passage from each bigram of the template on, where it reaches the threshold."""
+        """The best passage from each bigram of the template on, where it reaches the threshold.
+
+        A passage changes only where a bigram is new to it. Going backwards, those places are carried from one start
+        to the next, and no more of them than the size bound allows.
+        """
         in_template = np.isin(codes, self.codes.row(template))
-        starts = np.flatnonzero(in_template)
-        for start in starts[: len(starts) - self.fewest[template] + 1].tolist():
-            # The passage may hold twice as many bigrams as the size bound allows distinct ones.
-            passage = slice(start, start + 2 * self.most[template])
-            if np.count_nonzero(in_template[passage]) < self.fewest[template]:
-                continue
-            _, news = np.unique(bigrams[passage], return_index=True)
-            news = np.sort(news)[: self.most[template]]
-            dice = 2 * np.cumsum(in_template[passage][news]) / (self.sizes[template] + np.arange(1, len(news) + 1))
+        news, done = np.empty(0, np.int64), len(bigrams)
+        for start in np.flatnonzero(in_template)[::-1].tolist():
+            places, done = np.append(np.arange(start, done), news), start
+            news = places[np.sort(np.unique(bigrams[places], return_index=True)[1])[: self.most[template]]]
+            dice = 2 * np.cumsum(in_template[news]) / (self.sizes[template] + np.arange(1, len(news) + 1))
             best = dice.argmax()
             if dice[best] >= self.threshold - _SLACK:
-                yield Match(self.names[template], float(dice[best]), start, start + int(news[best]) + 2)
+                yield Match(self.names[template], float(dice[best]), start, int(news[best]) + 2)
 
 
 def _without_overlaps(candidates: list[Match]) -> list[Match]:
