@@ -30,31 +30,16 @@ def robust_estimates(
     agree. Round the coordinates first: the median keeps a count of each distinct value. ``join`` brings a table with
     ``N_STARTS`` rows per cohort to the points, and ``keep`` stores a step.
     """
-    dimensions = range(len(ridge))
-    products = list(combinations_with_replacement(dimensions, 2))
-    moments = {f"s{i}": f"x{i}" for i in dimensions} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in products}
-    # The nearest share of a normal sample is narrower than all of it, by a known factor.
-    widening = share / chi_squared_cdf(chi_squared_quantile(share, len(ridge)), len(ridge) + 2)
-    by_start = Window.partitionBy("cohort", "start")
-
-    active, steps = keep(_factored(_starts(points, dimensions), ridge).withColumn("fall", F.lit(math.inf))), []
+    guesses = keep(_factored(_starts(points, range(len(ridge))), ridge))
+    # A first step on the nearest half gets clear of outliers that a rough guess would count among its larger share.
+    active = keep(_concentrated(join(points, guesses), ridge, 0.5).withColumn("log_det", F.lit(math.inf)))
+    steps = []
     while not steps or not active.isEmpty():
-        band = F.floor(F.log1p(squared_distance(len(ridge))) * _BANDS_PER_LOG_UNIT).alias("band")
-        previous = F.col("log_det") if steps else F.lit(math.inf)
-        bands = join(points, active).groupBy("cohort", "start", previous.alias("previous"), band)
-        bands = bands.agg(F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()))
-        nearer = F.sum("n").over(by_start.orderBy("band")) - F.col("n")
-        inside = F.least(F.lit(1.0), (F.ceil(F.sum("n").over(by_start) * share) - nearer) / F.col("n"))
-        means = bands.withColumn("inside", inside).where("inside > 0").groupBy("cohort", "start", "previous")
-        means = means.agg(*(F.expr(f"sum(inside * {name}) / sum(inside * n) AS {name}") for name in moments))
-        scatter = [f"(s{i}_{j} - s{i} * s{j}) * {widening}D AS c{i}_{j}" for i, j in products]
-        estimate = means.selectExpr("cohort", "start", "previous", *(f"s{i} AS m{i}" for i in dimensions), *scatter)
-        steps.append(keep(_factored(estimate, ridge).withColumn("fall", F.col("previous") - F.col("log_det"))))
-        active = steps[-1].where(F.col("fall") > _TOLERANCE).drop("previous")
+        steps.append(keep(_concentrated(join(points, active), ridge, share)))
+        active = steps[-1].where(F.col("previous") - F.col("log_det") > _TOLERANCE)
 
     place = F.row_number().over(Window.partitionBy("cohort").orderBy(F.round("log_det", 9), "start", "previous"))
-    best = union_all(steps).withColumn("place", place).where("place = 1")
-    return best.drop("place", "start", "previous", "fall")
+    return union_all(steps).withColumn("place", place).where("place = 1").drop("place", "start", "previous")
 
 
 def squared_distance(n_dimensions: int) -> Column:
@@ -89,6 +74,27 @@ def _starts(points: DataFrame, dimensions: range) -> DataFrame:
     return points.groupBy("cohort").agg(F.expr(f"array({guesses}) AS guesses")).select("cohort", F.inline("guesses"))
 
 
+def _concentrated(placed: DataFrame, ridge: Sequence[float], share: float) -> DataFrame:
+    """The estimate from the ``share`` of points nearest to the one they are joined to, whose ``log_det`` is ``previous``."""
+    dimensions = range(len(ridge))
+    products = list(combinations_with_replacement(dimensions, 2))
+    moments = {f"s{i}": f"x{i}" for i in dimensions} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in products}
+    band = F.floor(F.log1p(squared_distance(len(ridge))) * _BANDS_PER_LOG_UNIT).alias("band")
+    bands = placed.groupBy("cohort", "start", F.col("log_det").alias("previous"), band)
+    bands = bands.agg(F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()))
+
+    by_start = Window.partitionBy("cohort", "start")
+    nearer = F.sum("n").over(by_start.orderBy("band")) - F.col("n")
+    inside = F.least(F.lit(1.0), (F.ceil(F.sum("n").over(by_start) * share) - nearer) / F.col("n"))
+    means = bands.withColumn("inside", inside).where("inside > 0").groupBy("cohort", "start", "previous")
+    means = means.agg(*(F.expr(f"sum(inside * {name}) / sum(inside * n) AS {name}") for name in moments))
+    # The nearest share of a normal sample is narrower than all of it, by a known factor.
+    widening = share / chi_squared_cdf(chi_squared_quantile(share, len(ridge)), len(ridge) + 2)
+    scatter = [f"(s{i}_{j} - s{i} * s{j}) * {widening}D AS c{i}_{j}" for i, j in products]
+    centre = [f"s{i} AS m{i}" for i in dimensions]
+    return _factored(means.selectExpr("cohort", "start", "previous", *centre, *scatter), ridge)
+
+
 def _factored(estimates: DataFrame, ridge: Sequence[float]) -> DataFrame:
     """Replace the covariances ``c<i>_<j>`` by the Cholesky factor ``l<i>_<j>`` of their sum with the ridge."""
     for i, least in enumerate(ridge):
