@@ -1,4 +1,4 @@
-"""Jobs that learn from the data. Training runs on the cluster; only models of a fixed size come back from it."""
+"""Jobs that learn from the data. Training runs on the cluster, and a model that grows with the data stays a table."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from plantilla.schemas import LOAD_ORDER
 
 
+class NotConvergedError(RuntimeError):
+    """Training used up its iterations before the model had settled."""
+
+
 def is_held_out() -> Column:
     """Every fifth load order is kept out of training, so that a job's output shows how well it generalises."""
     return F.col(LOAD_ORDER) % 5 == 0

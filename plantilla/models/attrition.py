@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.models import is_held_out
+from plantilla.models import NotConvergedError, is_held_out
 from plantilla.operators.joins import join_sources
 from plantilla.operators.skew import lookup_join
 from plantilla.plans.cleansed import first_rows, has_left
@@ -15,6 +15,8 @@ from plantilla.schemas import KEY, RATINGS, VERDICTS
 from plantilla.sources.tables import Tables
 from plantilla.workspace import materialize
 
+_MAX_ITERATIONS = 500
+
 
 def label_mart(employees: DataFrame, assignments: DataFrame, reviews: DataFrame, changes: DataFrame) -> DataFrame:
     """The mart with ``has_left``, true for anyone with an exit in the feed, and ``held_out``."""
@@ -39,9 +41,11 @@ def score_attrition(labelled: DataFrame) -> DataFrame:
     usual_pay = people.where("NOT held_out").groupBy("puesto").agg(F.avg("sueldo").alias("usual_sueldo"))
     examples = lookup_join(people, usual_pay, ["puesto"], [KEY], "left", nulls_match=True)
     examples = examples.select(*outcome, F.col("has_left").cast("double").alias("label"), _features().alias("features"))
-    learner = LogisticRegression(regParam=1 / n_trained, standardization=False, maxIter=50, tol=1e-5)
-    scored = learner.fit(examples.where("NOT held_out")).transform(examples)
-    return scored.select(*outcome, vector_to_array("probability")[1].alias("risk"))
+    learner = LogisticRegression(regParam=1 / n_trained, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-5)
+    model = learner.fit(examples.where("NOT held_out"))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise NotConvergedError(f"The attrition model was still improving after {_MAX_ITERATIONS} iterations")
+    return model.transform(examples).select(*outcome, vector_to_array("probability")[1].alias("risk"))
 
 
 def _features() -> Column:

@@ -1,63 +1,84 @@
-"""Suggesting a rating from the feedback text."""
+"""Suggesting a rating from the feedback text.
+
+How a feedback opens says most about its rating, so the model starts from a table of openings. The other words add
+their evidence as in naive Bayes, with a weight that is chosen on a part of the training rows and may well be 0.
+Both are tables that Spark joins, so no term is ever left out.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.functions.text import words
+from plantilla.functions.text import row_digest, words
 from plantilla.models import is_held_out
+from plantilla.operators.skew import lookup_join
 from plantilla.plans.cleansed import is_rated
 from plantilla.schemas import LOAD_ORDER, RATINGS
 from plantilla.sources.tables import Tables
-from plantilla.workspace import materialize
+from plantilla.workspace import Scratch, materialize
 
-VOCABULARY_SIZE = 20_000
+WORD_WEIGHTS = (0.0, 0.1, 0.2, 0.4, 0.7, 1.0)
 
 _TEXT = "feedback_ultimo_mes"
-_FALLBACK_RATING = RATINGS[1]
+_OPENING = "^"
+# So many reviews with the overall shares of the ratings are added to those of each word.
+_WORD_PRIOR = 20
+# Evidence is kept in whole millionths, whose sums do not depend on the order of addition.
+_UNITS = 1_000_000
+_PLACES = range(len(RATINGS))
 
 
 @dataclass(frozen=True)
 class RatingModel:
-    """A logistic regression on the words of a text and on how it opens. Without one, the first label is given."""
+    """``terms`` has each ``term`` with its ``evidence`` for every rating; ``shares`` is how common those are."""
 
-    labels: tuple[str, ...]
-    vectorizer: CountVectorizerModel | None = None
-    classifier: LogisticRegressionModel | None = None
+    terms: DataFrame
+    shares: tuple[float, ...]
+    word_weight: float = 0.0
 
     def predict(self, reviews: DataFrame) -> DataFrame:
-        """Add ``predicted``, which depends on the feedback alone."""
-        if self.classifier is None:
-            return reviews.withColumn("predicted", F.lit(self.labels[0]))
-        scored = self.classifier.transform(self.vectorizer.transform(reviews.withColumn("terms", _terms())))
-        # Rounding lets a tie fall the same way in every run, whatever the order in which training summed.
-        chances = F.transform(vector_to_array("probability"), lambda chance: F.round(chance, 6))
-        best = F.array_position(F.col("chances"), F.array_max("chances")).cast("int")
-        predicted = F.element_at(F.lit(list(self.labels)), best).alias("predicted")
-        return scored.withColumn("chances", chances).select(*reviews.columns, predicted)
+        """Add ``predicted``, which depends on the feedback alone. ``reviews`` needs a unique load order."""
+        best = self.weigh(reviews, LOAD_ORDER).select(LOAD_ORDER, self.best(self.word_weight).alias("predicted"))
+        return reviews.join(best, LOAD_ORDER)
+
+    def weigh(self, reviews: DataFrame, *keys: str) -> DataFrame:
+        """For each text, named by ``keys``, the evidence of its ``opening`` and the summed evidence of its ``words``."""
+        found = lookup_join(reviews.select(*keys, F.explode(_terms()).alias("term")), self.terms, ["term"], keys, "left")
+        is_opening = F.col("term").startswith(_OPENING)
+
+        def sums(condition: Column) -> Column:
+            return F.array(*(F.sum(F.when(condition, F.col("evidence")[place])) for place in _PLACES))
+
+        return found.groupBy(*keys).agg(sums(is_opening).alias("opening"), sums(~is_opening).alias("words"))
+
+    def best(self, word_weight: float) -> Column:
+        """On :meth:`weigh`, the likeliest rating. An unknown opening gives the overall shares; ties go to the commoner."""
+        options = [
+            F.struct(
+                F.coalesce(F.col("opening")[place], _log(F.lit(share))) + word_weight * F.zeroifnull(F.col("words")[place]),
+                F.lit(share),
+                F.lit(rating).alias("rating"),
+            )
+            for place, (rating, share) in enumerate(zip(RATINGS, self.shares))
+        ]
+        return F.array_max(F.array(*options))["rating"]
 
 
 def fit_rating_model(rated: DataFrame) -> RatingModel:
-    """Train on reviews that have a usable rating. Repeated texts become one weighted example."""
-    examples = rated.groupBy("rendimiento", _TEXT).agg(F.count("*").alias("weight"))
-    examples = materialize(examples.select("rendimiento", _terms().alias("terms"), "weight"), "examples")
-    totals = dict(examples.groupBy("rendimiento").agg(F.sum("weight")).collect())
-    labels = tuple(sorted(totals, key=lambda label: (-totals[label], label)))
-    if len(labels) < 2:
-        return RatingModel(labels or (_FALLBACK_RATING,))
-
-    counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    labelled = examples.withColumn("label", F.array_position(F.lit(list(labels)), F.col("rendimiento")) - 1)
-    # A fixed prior on the coefficients, which weighs less the more reviews there are.
-    penalty = 5 / sum(totals.values())
-    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-    return RatingModel(labels, vectorizer, learner.fit(vectorizer.transform(labelled)))
+    """Train on reviews that have a usable rating. Repeated texts become one example that counts as often."""
+    with Scratch(rated.sparkSession, "ratings") as scratch:
+        counts = F.array(*(F.count_if(F.col("rendimiento") == rating) for rating in RATINGS)).alias("counts")
+        examples = scratch.keep(rated.groupBy(_TEXT).agg(counts).withColumn("example", row_digest(_TEXT)))
+        is_tested = F.pmod(F.xxhash64("example"), F.lit(4)) == 0
+        trial = _counted(examples.where(~is_tested))
+        weighed = RatingModel(scratch.keep(trial.terms), trial.shares).weigh(examples.where(is_tested), "example", "counts")
+        by_rating = F.map_from_arrays(F.lit(list(RATINGS)), "counts")
+        hits = weighed.agg(*(F.zeroifnull(F.sum(by_rating[trial.best(weight)])) for weight in WORD_WEIGHTS)).first()
+        # The words get a say only if they win by more than chance could.
+        best = max(hits) if max(hits) > hits[0] + hits[0] ** 0.5 / 2 else hits[0]
+        final = _counted(examples)
+        return RatingModel(materialize(final.terms, "rating_terms"), final.shares, WORD_WEIGHTS[tuple(hits).index(best)])
 
 
 def suggest_ratings(reviews: DataFrame) -> DataFrame:
@@ -67,8 +88,27 @@ def suggest_ratings(reviews: DataFrame) -> DataFrame:
     return scored.select(LOAD_ORDER, "rendimiento", is_rated().alias("held_out"), "predicted")
 
 
+def _counted(examples: DataFrame) -> RatingModel:
+    """An opening's evidence is the log of each rating's share with it, and a word's the log of its lift."""
+    sums = [F.zeroifnull(F.sum(F.col("counts")[place])) for place in _PLACES]
+    totals = examples.agg(*sums).first()
+    shares = tuple((total + 0.01) / (sum(totals) + 0.01 * len(totals)) for total in totals)
+    is_opening = F.col("term").startswith(_OPENING)
+    prior = F.when(is_opening, 1).otherwise(_WORD_PRIOR)
+    evidence = [
+        _log((count + prior * share) / (sum(sums) + prior) / F.when(is_opening, 1.0).otherwise(share))
+        for count, share in zip(sums, shares)
+    ]
+    terms = examples.select(F.explode(_terms()).alias("term"), "counts").groupBy("term")
+    return RatingModel(terms.agg(F.array(*evidence).alias("evidence")), shares)
+
+
+def _log(value: Column) -> Column:
+    return F.round(F.log(value) * _UNITS).cast("long")
+
+
 def _terms() -> Column:
-    opening = F.concat(F.lit("^"), F.substring_index(F.coalesce(_TEXT, F.lit("")), " ", 1))
+    opening = F.concat(F.lit(_OPENING), F.substring_index(F.coalesce(_TEXT, F.lit("")), " ", 1))
     return F.array_union(F.array(opening), words(_TEXT))
 
 

@@ -1,6 +1,6 @@
 """Recommending projects from who books where."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantilla.operators.joins import union_all
@@ -9,9 +9,10 @@ from plantilla.operators.skew import HotKeys, lookup_join
 from plantilla.plans.cleansed import project_bookings
 from plantilla.schemas import KEY, LOAD_ORDER
 from plantilla.sources.tables import Tables
-from plantilla.workspace import materialize
+from plantilla.workspace import Scratch, materialize
 
-MIN_CONFIDENCE = 0.01
+# A person's projects stand in a ring, and each is linked with this many that follow it.
+_LINKS_PER_PROJECT = 8
 
 # Votes and scores are whole millionths, whose sums do not depend on the order of addition.
 _UNITS = 1_000_000
@@ -28,18 +29,25 @@ def hold_out_newest(booked: DataFrame) -> DataFrame:
 def recommend(pairs: DataFrame, n: int = 5) -> DataFrame:
     """For each email of the distinct ``pairs``, the ``n`` best projects it is not on, or all if there are fewer.
 
-    A project scores by the association rules that lead to it from the person's own. Equal scores, and the places
-    left when the rules run out, go to the most popular projects. No person is ever compared with every project.
+    A project scores by the strongest association rule that leads to it from one of the person's own. Equal scores, and
+    the places left when the rules run out, go to the most popular projects. No rule is discarded for being weak, and
+    no person is ever compared with every project.
     """
-    pairs = materialize(pairs.select(KEY, "proyecto"), "known")
-    sizes = pairs.groupBy("proyecto").agg(F.count("*").alias("size"))
-    projects = number_rows(sizes, [F.desc("size"), "proyecto"], "project")
+    with Scratch(pairs.sparkSession, "recommendations") as scratch:
+        pairs = scratch.keep(pairs.select(KEY, "proyecto"))
+        sizes = pairs.groupBy("proyecto").agg(F.count("*").alias("size"))
+        projects = number_rows(sizes, [F.desc("size"), "proyecto"], "project")
+        best = materialize(_best_projects(pairs, projects, n, scratch), "choices")
+    return lookup_join(best, projects, ["project"], [KEY]).select(KEY, "choice_no", "proyecto")
+
+
+def _best_projects(pairs: DataFrame, projects: DataFrame, n: int, scratch: Scratch) -> DataFrame:
     people = pairs.groupBy(KEY).agg(F.count("*").alias("n_own"))
     own = lookup_join(pairs, people, [KEY], ["proyecto"])
     own = lookup_join(own, projects, ["proyecto"], [KEY], hot=HotKeys.measure(pairs, ["proyecto"]))
-    own = materialize(own.select(KEY, "project", "size", "n_own"), "own")
+    own = scratch.keep(own.select(KEY, "project", "size", "n_own"))
 
-    ruled = lookup_join(own.select(KEY, "project"), _association_rules(own), ["project"], [KEY])
+    ruled = _rules_in_reach(own, scratch.keep(_association_rules(own, scratch)), n)
     candidates = union_all(
         [
             ruled.select(KEY, F.col("also").alias("project"), "score"),
@@ -47,28 +55,43 @@ def recommend(pairs: DataFrame, n: int = 5) -> DataFrame:
             own.select(KEY, "project", F.lit(True).alias("is_own")),
         ]
     )
-    scores = candidates.groupBy(KEY, "project").agg(F.sum("score").alias("score"), F.count("is_own").alias("is_own"))
-    best = top_per_group(scores.where("is_own = 0"), [KEY], [F.desc_nulls_last("score"), "project"], n, "choice_no")
-    return lookup_join(materialize(best, "choices"), projects, ["project"], [KEY]).select(KEY, "choice_no", "proyecto")
+    scores = candidates.groupBy(KEY, "project").agg(F.max("score").alias("score"), F.count("is_own").alias("is_own"))
+    return top_per_group(scores.where("is_own = 0"), [KEY], [F.desc_nulls_last("score"), "project"], n, "choice_no")
 
 
-def _association_rules(own: DataFrame) -> DataFrame:
+def _association_rules(own: DataFrame, scratch: Scratch) -> DataFrame:
     """Rules "who is on ``project`` is ``also`` on another", scored by their confidence.
 
-    A person links their smallest project with each of their others and splits one vote between those links, so a
-    pool account adds little and no pairs are enumerated. A project's confidences add up to at most 1, which bounds
-    the number of its rules that reach ``MIN_CONFIDENCE``.
+    A person splits one vote between their other projects, so a pool account adds little. All pairs of a person's
+    projects are linked if they have up to 17. With more, the vote is spread over the neighbours in a ring of random
+    order, which favours no pair and keeps the links linear in the bookings.
     """
-    several = own.where("n_own > 1")
-    anchors = several.groupBy(KEY).agg(F.max("project").alias("anchor"), F.min("size").alias("anchor_size"))
-    links = lookup_join(several, anchors, [KEY], ["project"]).where("project <> anchor")
+    several = number_rows(own.where("n_own > 1"), [KEY, F.xxhash64(KEY, "project"), "project"], "row", scratch)
+    # A person's rows are consecutive, so their remainders are the places of a ring.
+    ring = several.select(KEY, "project", "size", "n_own", (F.col("row") % F.col("n_own")).alias("place"))
+    steps = F.explode(F.sequence(F.lit(1), F.least(F.floor(F.col("n_own") / 2), F.lit(_LINKS_PER_PROJECT))))
+    ahead = ring.withColumn("step", steps).where("2 * step < n_own OR place < step")
+    ahead = ahead.withColumn("place", (F.col("place") + F.col("step")) % F.col("n_own"))
+    links = ahead.join(ring.select(KEY, "place", F.col("project").alias("also"), F.col("size").alias("also_size")), [KEY, "place"])
     directions = F.array(
-        F.struct("project", "size", F.col("anchor").alias("also")),
-        F.struct(F.col("anchor").alias("project"), F.col("anchor_size").alias("size"), F.col("project").alias("also")),
+        F.struct("project", "size", "also"),
+        F.struct(F.col("also").alias("project"), F.col("also_size").alias("size"), F.col("project").alias("also")),
     )
-    votes = links.select(F.inline(directions), F.floor(_UNITS / (F.col("n_own") - 1)).alias("vote"))
-    rules = votes.groupBy("project", "also").agg(F.floor(F.sum("vote") / F.max("size")).alias("score"))
-    return rules.where(F.col("score") >= MIN_CONFIDENCE * _UNITS)
+    vote = F.floor(_UNITS / F.least(F.col("n_own") - 1, F.lit(2 * _LINKS_PER_PROJECT)))
+    votes = links.select(F.inline(directions), vote.alias("vote"))
+    return votes.groupBy("project", "also").agg((F.sum("vote") / F.max("size")).alias("score"))
+
+
+def _rules_in_reach(own: DataFrame, rules: DataFrame, n: int) -> DataFrame:
+    """For each person, the rules of their projects that could be among their ``n`` best.
+
+    Someone on ``k`` projects needs only the ``n + k - 1`` strongest rules of each, since no more than ``k - 1`` of them
+    lead to their own. Rules are fetched in pages of doubling size, so nobody gets over twice as many as that.
+    """
+    place = F.row_number().over(Window.partitionBy("project").orderBy(F.desc("score"), "also"))
+    paged = rules.withColumn("page", F.floor(F.log2(place)))
+    pages = F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.log2(F.col("n_own") + n - 1)))).alias("page")
+    return lookup_join(own.select(KEY, "project", pages), paged, ["project", "page"], [KEY])
 
 
 def _most_popular_others(own: DataFrame, n: int, n_projects: int) -> DataFrame:

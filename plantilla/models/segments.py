@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from plantilla.models import NotConvergedError
 from plantilla.plans.mart import employee_mart
 from plantilla.schemas import INTEGER_COLUMNS, KEY
 from plantilla.workspace import materialize
@@ -73,7 +74,7 @@ def fit_segments(rows: DataFrame, columns: Sequence[str], k: int) -> Segments:
             return earlier
         means = [tuple(total / group.n for total in group.sums) for group in groups]
         earlier, segments = segments if all_used else None, _fill_up(rows, replace(segments, centres=means), k)
-    return segments
+    raise NotConvergedError(f"The segments were still moving after {_MAX_ITERATIONS} iterations")
 
 
 def _totals(columns: Sequence[str]) -> list[Column]:

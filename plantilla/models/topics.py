@@ -1,119 +1,138 @@
 """The recurring themes of review feedback.
 
-A theme is a set of words that keep turning up in different sentences of the same review. Looking only across
-sentences leaves out set phrases, whose words go together without saying what a review is about.
+A theme is a group of words that turn up in the same reviews clearly more often than chance would have them. All words
+of all reviews take part, and they are counted and grouped in Spark, so the vocabulary can be of any size.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantilla.functions.text import words
+from plantilla.functions.text import row_digest, words
+from plantilla.operators.graphs import separated_groups
+from plantilla.operators.ranking import number_rows, top_per_group
+from plantilla.operators.skew import HotKeys, lookup_join
 from plantilla.plans.cleansed import is_rated, staff
-from plantilla.schemas import KEY, RATINGS, VERDICTS
+from plantilla.schemas import KEY, LOAD_ORDER, RATINGS, VERDICTS
 from plantilla.sources.tables import Tables
-from plantilla.workspace import materialize
+from plantilla.workspace import Scratch, materialize
 
-VOCABULARY_SIZE = 500
 LABEL_WORDS = 6
 
 _TEXT = "feedback_ultimo_mes"
-_MIN_REVIEWS = 5
+_NEIGHBOURS = 12
 _MIN_LIFT = 1.5
 _MIN_Z_SCORE = 3.0
+_MAX_OUTSIDE = 0.35
 _MAX_RATING_SHIFT = 0.15
 
 
-def discover_themes(reviews: DataFrame, language: str = "spanish") -> list[list[str]]:
-    """The themes, most mentioned first, each as its words from the commonest down. A resent review counts once."""
-    texts = reviews.select(KEY, _TEXT, F.when(is_rated(), F.col("rendimiento")).alias("rating")).distinct()
-    halves = texts.select("rating", _alternate_sentences(0).alias("a"), _alternate_sentences(1).alias("b"))
-    halves = materialize(halves, "halves")
-    vocabulary = _subject_words(halves, StopWordsRemover.loadDefaultStopWords(language))
-    if not vocabulary:
-        return []
-    return [[vocabulary[index] for index in theme] for theme in _merge_words(_count_together(halves, vocabulary))]
-
+def discover_themes(reviews: DataFrame, language: str = "spanish") -> DataFrame:
+    """Each ``word`` that belongs to a theme, with its ``topic`` and the ``top_words`` that name that.
 
-def weigh_themes(reviews: DataFrame, people: DataFrame, themes: Sequence[Sequence[str]]) -> DataFrame:
+    Topics are numbered from 1, most mentioned first. A resent review counts once. Left out are stop words, the opening
+    verdict, and words that say how well someone did and so go with particular ratings.
+    """
+    texts = reviews.select(KEY, _TEXT, F.when(is_rated(), F.col("rendimiento")).alias("rating")).distinct()
+    stop_words = StopWordsRemover.loadDefaultStopWords(language)
+    with Scratch(reviews.sparkSession, "themes") as scratch:
+        mentions = texts.select(row_digest(*texts.columns).alias("review"), "rating", F.inline(_placed_words()))
+        mentions = scratch.keep(mentions.where((F.length("word") > 2) & ~F.col("word").isin(*stop_words)))
+        subjects = scratch.keep(_subject_words(mentions))
+        groups = separated_groups(_associations(_neighbours(mentions, subjects), scratch), _MAX_OUTSIDE)
+        members = scratch.keep(subjects.join(groups.withColumnRenamed("node", "word"), "word"))
+
+        commonest = top_per_group(members, ["community"], [F.desc("n"), "word"], LABEL_WORDS, "place")
+        in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+        labels = commonest.groupBy("community").agg(F.array_join(in_order, ", ").alias("top_words"))
+        sizes = members.groupBy("community").agg(F.sum("n").alias("mentions"))
+        topics = number_rows(labels.join(sizes, "community"), [F.desc("mentions"), "top_words"], "topic", scratch)
+        themes = lookup_join(members, topics, ["community"], ["word"])
+        return materialize(themes.select("word", F.col("topic").cast("int"), "top_words"), "theme_words")
+
+
+def weigh_themes(reviews: DataFrame, people: DataFrame, themes: DataFrame) -> DataFrame:
     """Per department and theme, the reviews that touch it and its ``weight``; a department's weights add up to 1.
 
     A review that touches several themes is shared equally between them.
     """
-    touches = [F.when(F.arrays_overlap("words", F.lit(list(theme))), number) for number, theme in enumerate(themes, 1)]
-    topics = F.array_compact(F.array(*touches)).cast("array<int>")
-    mentions = reviews.select(KEY, words(_TEXT).alias("words")).select(KEY, topics.alias("topics"))
-    part = F.try_divide(F.lit(1), F.size("topics"))
-    mentions = mentions.select(KEY, F.explode_outer("topics").alias("topic"), part.alias("part")).dropna()
-    per_person = mentions.groupBy(KEY, "topic").agg(F.count("*").alias("n_reviews"), F.sum("part").alias("part"))
+    said = reviews.select(LOAD_ORDER, KEY, F.explode(F.array_distinct(words(_body()))).alias("word"))
+    touched = lookup_join(said, themes.select("word", "topic"), ["word"], [LOAD_ORDER])
+    touched = touched.groupBy(LOAD_ORDER, KEY).agg(F.collect_set("topic").alias("topics"))
+    parts = touched.select(KEY, F.explode("topics").alias("topic"), (1 / F.size("topics")).alias("part"))
+    per_person = parts.groupBy(KEY, "topic").agg(F.count("*").alias("n_reviews"), F.sum("part").alias("part"))
     totals = (
         per_person.join(people.select(KEY, "departamento"), KEY)
         .groupBy("departamento", "topic")
         .agg(F.sum("n_reviews").alias("n_reviews"), F.sum("part").alias("part"))
+        .join(themes.select("topic", "top_words").distinct(), "topic")
     )
-    labels = F.lit([", ".join(theme[:LABEL_WORDS]) for theme in themes]).cast("array<string>")
     weight = F.col("part") / F.sum("part").over(Window.partitionBy("departamento"))
-    top_words = F.get(labels, F.col("topic") - 1)
-    return totals.select("departamento", "topic", top_words.alias("top_words"), "n_reviews", weight.alias("weight"))
-
-
-def _alternate_sentences(parity: int) -> Column:
-    """The distinct words of every other sentence, after the opening verdict."""
-    body = F.regexp_replace(_TEXT, rf"(?i)\A\s*({'|'.join(VERDICTS)})\b[.\s]*", "")
-    sentences = F.filter(F.split(body, r"[.!?\n]+"), lambda _, place: place % 2 == parity)
-    return F.array_distinct(words(F.array_join(sentences, " ")))
-
-
-def _subject_words(halves: DataFrame, stop_words: Sequence[str]) -> list[str]:
-    """The commonest words, less those that say how well someone did and so go with particular ratings."""
-    mentions = halves.select("rating", F.explode(F.array_union("a", "b")).alias("word"))
-    per_rating = [F.count_if(F.col("rating") == label) for label in RATINGS]
-    counts = mentions.groupBy("word").agg(F.count("*").alias("n"), F.array(*per_rating).alias("by_rating"))
-    usable = (F.length("word") > 2) & ~F.col("word").isin(*stop_words) & (F.col("n") >= _MIN_REVIEWS)
-    common = counts.where(usable).orderBy(F.desc("n"), "word").take(VOCABULARY_SIZE)
-    if not common:
-        return []
-    by_rating = np.array([row.by_rating for row in common], dtype=float)
-    rated = by_rating.sum(axis=1, keepdims=True)
-    expected = rated * by_rating.sum(axis=0) / max(rated.sum(), 1)
+    return totals.select("departamento", "topic", "top_words", "n_reviews", weight.alias("weight"))
+
+
+def _body() -> Column:
+    return F.regexp_replace(_TEXT, rf"(?i)\A\s*({'|'.join(VERDICTS)})\b[.\s]*", "")
+
+
+def _placed_words() -> Column:
+    """Every ``word`` of the feedback with its ``sentence`` and its ``place`` there."""
+
+    def placed(sentence: Column, number: Column) -> Column:
+        return F.transform(
+            words(sentence), lambda word, at: F.struct(number.alias("sentence"), at.alias("place"), word.alias("word"))
+        )
+
+    return F.flatten(F.transform(F.split(_body(), r"[.!?\n]+"), placed))
+
+
+def _subject_words(mentions: DataFrame) -> DataFrame:
+    """Each ``word`` that is used about as much with every rating, and the number ``n`` of reviews that use it."""
+    uses = mentions.select("review", "rating", "word").distinct()
+    by_rating = [F.count_if(F.col("rating") == label) for label in RATINGS]
+    overall = uses.agg(*by_rating).first()
+    rated = F.count("rating")
+    expected = [rated * (count / max(sum(overall), 1)) for count in overall]
     # What chance alone could shift is allowed on top, which matters for rare words.
-    neutral = (by_rating - expected <= _MAX_RATING_SHIFT * rated + np.sqrt(expected)).all(axis=1)
-    return [row.word for row, keep in zip(common, neutral) if keep]
-
-
-def _count_together(halves: DataFrame, vocabulary: Sequence[str]) -> np.ndarray:
-    """How many reviews have one word in one half and another in the other: a block of a distributed Gram matrix."""
-    tagged = F.concat(F.col("a"), F.transform("b", lambda word: F.concat(F.lit("+"), word)))
-    terms = [*vocabulary, *[f"+{word}" for word in vocabulary]]
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
-    vectors = vectorizer.transform(halves.select(tagged.alias("terms"))).select("features")
-    gram = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(terms)).computeGramianMatrix().toArray()
-    block = gram[: len(vocabulary), len(vocabulary) :]
-    return block + block.T
-
-
-def _merge_words(together: np.ndarray) -> list[list[int]]:
-    """Keep merging the two groups of words that meet most clearly more often than chance would have them."""
-    groups = [[index] for index in range(len(together))]
-    while len(groups) > 1:
-        totals = together.sum(axis=1)
-        expected = np.outer(totals, totals) / max(totals.sum(), 1)
-        evidence = (together - _MIN_LIFT * expected) / np.sqrt(expected + 1)
-        np.fill_diagonal(evidence, -np.inf)
-        keep, drop = sorted(np.unravel_index(evidence.argmax(), evidence.shape))
-        if evidence[keep, drop] < _MIN_Z_SCORE:
-            break
-        groups[keep] += groups.pop(drop)
-        together[keep] += together[drop]
-        together[:, keep] += together[:, drop]
-        together = np.delete(np.delete(together, drop, axis=0), drop, axis=1)
-    mentions = together.sum(axis=1)
-    return [sorted(groups[index]) for index in np.argsort(-mentions, kind="stable") if len(groups[index]) > 1]
+    excess = [seen - mean - _MAX_RATING_SHIFT * rated - 2 * F.sqrt(mean) for seen, mean in zip(by_rating, expected)]
+    counts = uses.groupBy("word").agg(F.count("*").alias("n"), F.greatest(*excess).alias("excess"))
+    return counts.where("excess <= 0").drop("excess")
+
+
+def _neighbours(mentions: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The pairs of different words that are near each other in a review, and whether they are in different sentences.
+
+    Pairing each word with the next few keeps the work linear in the length of a review.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("sentence", "place", "word"))).alias("said")
+    texts = lookup_join(mentions, subjects, ["word"], ["review"], "left_semi").groupBy("review").agg(in_order)
+    windows = F.transform("said", lambda _, at: F.slice("said", at + 1, _NEIGHBOURS + 1))
+    near = texts.select("review", F.explode(windows).alias("near"))
+    pairs = near.select("review", F.col("near")[0].alias("a"), F.explode("near").alias("b")).where("a.word <> b.word")
+    ends = [F.least("a.word", "b.word").alias("src"), F.greatest("a.word", "b.word").alias("dst")]
+    return pairs.groupBy("review", *ends).agg(F.bool_or(F.expr("a.sentence <> b.sentence")).alias("apart"))
+
+
+def _associations(neighbours: DataFrame, scratch: Scratch) -> DataFrame:
+    """Edges between words that meet more often than their frequencies explain, weighted by the excess.
+
+    The words of a set phrase go together without saying what a review is about. So for a word that mostly occurs in
+    reviews of several sentences, only meetings across sentences count; other words have nothing but their sentence.
+    """
+    counts = scratch.keep(neighbours.groupBy("src", "dst").agg(F.count("*").alias("n"), F.count_if("apart").alias("apart")))
+    ends = counts.select(F.explode(F.array("src", "dst")).alias("word"), "n", "apart")
+    hubs = HotKeys.measure(ends, ["word"])
+    totals = ends.groupBy("word").agg(F.sum("n").alias("n"), F.sum("apart").alias("apart"))
+    totals, (n_all, n_apart) = scratch.keep_and_measure(totals, F.sum("n"), F.sum("apart"))
+    for end, other in (("src", "dst"), ("dst", "src")):
+        counts = lookup_join(counts, totals.toDF(end, f"{end}_n", f"{end}_apart"), [end], [other], hot=hubs)
+
+    is_seen_across = F.expr("4 * src_apart > src_n OR 4 * dst_apart > dst_n")
+    met = F.when(is_seen_across, F.col("apart")).otherwise(F.col("n"))
+    by_chance = F.when(is_seen_across, F.col("src_apart") / (n_apart or 1) * F.col("dst_apart"))
+    by_chance = by_chance.otherwise(F.col("src_n") / (n_all or 1) * F.col("dst_n"))
+    excess = met - _MIN_LIFT * by_chance
+    return counts.where(excess >= _MIN_Z_SCORE * F.sqrt(by_chance)).select("src", "dst", F.ceil(excess).alias("weight"))
 
 
 def feedback_topics(spark: SparkSession, data_dir: str) -> DataFrame:

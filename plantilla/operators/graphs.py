@@ -41,18 +41,15 @@ def close_knit_groups(edges: DataFrame, min_share: float) -> DataFrame:
     every group joins the one it has the most weight with, if that is at least ``min_share`` of all its weight.
     The test is local, so unlike modularity it does not merge ever larger groups as the graph grows.
     """
+    return _affinity_groups(edges, F.col("tie.weight") >= F.col("volume") * min_share)
 
-    def tidy(links: DataFrame) -> DataFrame:
-        return _undirected(links).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
-    def strongest_neighbours(links: DataFrame, _: int) -> DataFrame:
-        tie = F.when(F.col("src") != F.col("dst"), F.struct("weight", "dst"))
-        strongest = _both_ways(links).groupBy(F.col("src").alias("node"))
-        strongest = strongest.agg(F.max(tie).alias("tie"), F.sum("weight").alias("volume"), _degree())
-        parent = F.when(F.col("tie.weight") >= F.col("volume") * min_share, F.col("tie.dst"))
-        return strongest.select("node", parent.alias("parent"), "degree")
+def separated_groups(edges: DataFrame, max_outside: float) -> DataFrame:
+    """Like :func:`close_knit_groups`, but a group moves while over ``max_outside`` of its weight leads out of it.
 
-    return _contract(edges, tidy, strongest_neighbours).withColumnRenamed("parent", "community")
+    It does not matter how thinly that weight is spread, so a clique of any size becomes one group.
+    """
+    return _affinity_groups(edges, F.col("outside") > F.col("volume") * max_outside)
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -92,6 +89,19 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             flows.unpersist()
 
 
+def _affinity_groups(edges: DataFrame, moves: Column) -> DataFrame:
+    def tidy(links: DataFrame) -> DataFrame:
+        return _undirected(links).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+    def strongest_neighbours(links: DataFrame, _: int) -> DataFrame:
+        tie = F.when(F.col("src") != F.col("dst"), F.struct("weight", "dst"))
+        weights = F.sum("weight").alias("volume"), F.sum(tie["weight"]).alias("outside")
+        nodes = _both_ways(links).groupBy(F.col("src").alias("node")).agg(F.max(tie).alias("tie"), *weights, _degree())
+        return nodes.select("node", F.when(moves, F.col("tie.dst")).alias("parent"), "degree")
+
+    return _contract(edges, tidy, strongest_neighbours).withColumnRenamed("parent", "community")
+
+
 def _contract(
     edges: DataFrame, tidy: Callable[[DataFrame], DataFrame], choose_parents: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame:

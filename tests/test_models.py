@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plantilla.models.attrition import attrition_risk
 from plantilla.models.ratings import rating_from_feedback, suggest_ratings
-from plantilla.models.recommendations import project_recommendations
+from plantilla.models.recommendations import project_recommendations, recommend
 from plantilla.models.segments import segment_people, workforce_segments
 from plantilla.models.topics import discover_themes, feedback_topics
 from plantilla.schemas import RATINGS
@@ -38,6 +39,16 @@ def test_ratings_beat_a_guess_from_the_first_word(spark, medium_dir):
     assert np.mean([row.predicted == row.rendimiento for row in result if row.held_out]) > baseline
 
 
+def test_rare_openings_decide_the_rating_among_many_words_that_mean_nothing(spark, tmp_path):
+    draw, vocabulary, reviews = random.Random(4), made_up_words(22_400), []
+    for seq in range(6_000):
+        opening = draw.randrange(400)
+        text = " ".join([vocabulary[22_000 + opening], *draw.sample(vocabulary[:22_000], 150)])
+        reviews.append(review(seq, rendimiento=RATINGS[opening % 4], feedback_ultimo_mes=text))
+    result = rating_from_feedback(spark, write_tables(tmp_path, evaluaciones=reviews)).collect()
+    assert len(result) == 1_200 and all(row.predicted == row.rendimiento for row in result)
+
+
 def test_held_out_ratings_and_partitioning_do_not_reach_the_predictions(spark, awkward_dir):
     reviews = Tables(spark, awkward_dir).reviews
     altered = reviews.withColumn("rendimiento", F.when(F.col("seq") % 5 == 0, "Bajo").otherwise(F.col("rendimiento")))
@@ -131,6 +142,17 @@ def test_recommendations_find_far_more_hidden_projects_than_popularity(spark, me
     assert ours > 2 * baseline
 
 
+def test_weak_rules_and_all_pairs_of_a_persons_projects_count(spark):
+    # Each rule from "Grande" has a confidence of 0.5%. "B" and "C" meet only in someone whose smallest project is "A".
+    pairs = [(f"g{number}", project) for number in range(200) for project in ("Grande", f"Chico {number:03}")]
+    pairs += [(f"p{number}", "Popular") for number in range(300)] + [("solo", "Grande")]
+    pairs += [("trio", "A"), ("trio", "B"), ("trio", "C"), ("b", "B"), ("c", "C")]
+    chosen = recommend(spark.createDataFrame(pairs, "email string, proyecto string"), n=2)
+    assert rows_of(chosen.where("email IN ('solo', 'b')")) == [
+        ("b", 1, "C"), ("b", 2, "A"), ("solo", 1, "Chico 000"), ("solo", 2, "Chico 001")
+    ]
+
+
 def test_someone_on_nearly_every_project_gets_the_rest(spark, as_on_a_cluster, awkward_dir, tmp_path):
     check_recommendations(spark, awkward_dir)
     booked = [("busy", number) for number in range(58)] + [(f"p{number}", number) for number in range(60)]
@@ -138,6 +160,25 @@ def test_someone_on_nearly_every_project_gets_the_rest(spark, as_on_a_cluster, a
     check_recommendations(spark, write_tables(tmp_path, proyectos_empleados=rows))
 
 
+def themes_of(reviews) -> list[set]:
+    return [set(row[1]) for row in discover_themes(reviews).groupBy("topic").agg(F.collect_set("word")).collect()]
+
+
+def made_up_words(n: int) -> list[str]:
+    return ["zz" + "".join(letters) for letters in islice(product("bcdfghjklmnpqrstv", repeat=4), n)]
+
+
+@pytest.mark.parametrize("sentences", [1, 2])
+def test_sixty_themes_over_720_words_are_all_found(spark, tmp_path, sentences):
+    draw, vocabulary = random.Random(9), made_up_words(720)
+    planted, reviews = [vocabulary[first : first + 12] for first in range(0, 720, 12)], []
+    for seq in range(6_000):
+        text = ". ".join(" ".join(draw.sample(planted[seq % 60], 3)) for _ in range(sentences))
+        reviews.append(review(seq, f"{seq}@test.example", feedback_ultimo_mes=f"Excelente. {text}."))
+    found = themes_of(Tables(spark, write_tables(tmp_path, evaluaciones=reviews)).reviews)
+    assert sorted(map(sorted, found)) == sorted(map(sorted, planted))
+
+
 def test_planted_themes_are_found_and_weighed(spark, tmp_path):
     # Made-up feedback: a review sticks to one theme, its verb gives away the rating, and a set phrase is noise.
     themes = [{"plazos", "agenda", "hitos"}, {"gastos", "facturas", "presupuesto"}, {"clientes", "quejas", "pedidos"}]
@@ -163,7 +204,7 @@ def test_planted_themes_are_found_and_weighed(spark, tmp_path):
 
 
 def test_themes_of_the_sample_feedback_are_about_subjects(spark, medium_dir):
-    themes = [set(theme) for theme in discover_themes(Tables(spark, medium_dir).reviews)]
+    themes = themes_of(Tables(spark, medium_dir).reviews)
     for subject in ({"plazos", "calendario", "hitos"}, {"seguridad", "simulacros"}, {"presupuesto", "facturas"}):
         assert sum(subject <= theme for theme in themes) == 1
     assert not any({"plazos", "seguridad"} <= theme for theme in themes)
