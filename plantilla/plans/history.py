@@ -83,7 +83,7 @@ def count_transfers(employees: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def count_staff_by_month(employees: DataFrame, changes: DataFrame) -> DataFrame:
-    """Headcount and payroll per department in the export, with no month, and at the end of each month with changes.
+    """Headcount and payroll per department in the export, with no month, and at the end of every month of the feed.
 
     No month is recounted. A person's last record of a month takes their previous one out of the totals and puts
     itself in, so the work grows with the changes and not with people times months.
@@ -99,8 +99,8 @@ def count_staff_by_month(employees: DataFrame, changes: DataFrame) -> DataFrame:
     moves = materialize(moves, "moves")
 
     # The calendar bounds the months, so they can be listed for each department.
-    months = [month for (month,) in moves.select("month_start").distinct().collect()]
-    calendar = F.explode(F.lit(months).cast("array<date>")).alias("month_start")
+    first, last = (F.lit(month).cast("date") for month in moves.agg(F.min("month_start"), F.max("month_start")).first())
+    calendar = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month_start")
     grid = union_all([moves, moves.select("departamento").distinct().select("departamento", calendar)])
     so_far = Window.partitionBy("departamento").orderBy("month_start")
     totals = grid.groupBy("departamento", "month_start").agg(*[F.sum(name).alias(name) for name in _TOTALS])
@@ -110,8 +110,9 @@ def count_staff_by_month(employees: DataFrame, changes: DataFrame) -> DataFrame:
 def estimate_retention(changes: DataFrame, as_of: date, period_days: int = 30) -> DataFrame:
     """Per department, the Kaplan-Meier share of joiners who are still there after each period of their first stay.
 
-    Someone who has not left by ``as_of`` counts as at risk up to that day and no further, so recent joiners do not
-    flatter the curve. Periods in which no stay ends are left out.
+    The curve is multiplied day by day, and someone who has not left by ``as_of`` is at risk up to that day and no
+    further, so recent joiners do not flatter it. Every period up to the longest stay has a row: ``n_at_risk`` people
+    began it, ``n_left`` left in it, and ``retained`` is the share at its end.
     """
     past = usable_changes(changes).where(F.to_date("vigente_desde") <= F.lit(as_of))
     first = F.min(F.struct(*CHANGE_ORDER, "departamento"))
@@ -121,15 +122,25 @@ def estimate_retention(changes: DataFrame, as_of: date, period_days: int = 30) -
     left = exits.where(F.struct(*CHANGE_ORDER) > joined).groupBy(KEY).agg(F.min("vigente_desde").alias("left"))
 
     days = F.datediff(F.coalesce(F.to_date("left"), F.lit(as_of)), F.to_date("joined.vigente_desde"))
-    periods = (
+    stays = (
         joiners.join(left, KEY, "left")
-        .groupBy(F.col("joined.departamento").alias("departamento"), (days / period_days).cast("int").alias("period"))
+        .groupBy(F.col("joined.departamento").alias("departamento"), days.alias("day"))
         .agg(F.count("*").alias("n_ending"), F.count("left").alias("n_left"))
     )
-    department = Window.partitionBy("departamento")
-    periods = periods.withColumn("n_at_risk", F.sum("n_ending").over(department.orderBy(F.desc("period"))))
-    retained = F.product(1 - F.col("n_left") / F.col("n_at_risk")).over(department.orderBy("period"))
-    return periods.select("departamento", "period", "n_at_risk", "n_left", retained.alias("retained"))
+    department, period = Window.partitionBy("departamento"), (F.col("day") / period_days).cast("int")
+    longest_first = department.orderBy(F.desc("day"))
+    survived = 1 - F.col("n_left") / F.sum("n_ending").over(longest_first)
+    # Each day on which a stay ends also brings the periods without one since the last such day.
+    quiet_from = F.least(F.coalesce(F.lead(period).over(longest_first) + 1, F.lit(0)), period)
+    stays = stays.withColumns({"survived": survived, "own": period, "periods": F.sequence(quiet_from, period)})
+    stays, is_own = stays.withColumn("period", F.explode("periods")), F.col("period") == F.col("own")
+    periods = stays.groupBy("departamento", "period").agg(
+        *(F.sum(F.when(is_own, F.col(name)).otherwise(0)).alias(name) for name in ("n_ending", "n_left")),
+        F.product(F.when(is_own, F.col("survived")).otherwise(1)).alias("survived"),
+    )
+    at_risk = F.sum("n_ending").over(department.orderBy(F.desc("period"))).alias("n_at_risk")
+    retained = F.product("survived").over(department.orderBy("period")).alias("retained")
+    return periods.select("departamento", "period", at_risk, "n_left", retained)
 
 
 def _turns(employees: DataFrame, changes: DataFrame) -> tuple[Timeline, DataFrame]:

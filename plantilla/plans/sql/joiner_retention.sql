@@ -6,14 +6,16 @@ WITH past AS (
     QUALIFY row_number() OVER (PARTITION BY email ORDER BY vigente_desde, cambio_id) = 1
 ), stays AS (
     SELECT j.departamento, min(x.vigente_desde) IS NOT NULL AS has_left,
-           (coalesce(min(x.vigente_desde)::DATE, DATE '2025-12-31') - j.vigente_desde::DATE) // 30 AS period
+           coalesce(min(x.vigente_desde)::DATE, DATE '2025-12-31') - j.vigente_desde::DATE AS days
     FROM joiners j LEFT JOIN past x ON x.email = j.email AND x.operacion = 'baja'
                                    AND (x.vigente_desde, x.cambio_id) > (j.vigente_desde, j.cambio_id)
     GROUP BY j.email, j.departamento, j.vigente_desde
+), daily AS (
+    SELECT departamento, day, count(*) AS n_at_risk, count(*) FILTER (has_left AND days = day) AS n_left
+    FROM (SELECT *, unnest(range(days + 1)) AS day FROM stays) GROUP BY ALL
 ), periods AS (
-    SELECT p.departamento, p.period::INTEGER AS period, count(*) AS n_at_risk,
-           count(*) FILTER (s.has_left AND s.period = p.period) AS n_left
-    FROM (SELECT DISTINCT departamento, period FROM stays) p
-    JOIN stays s ON s.departamento IS NOT DISTINCT FROM p.departamento AND s.period >= p.period GROUP BY ALL
+    SELECT departamento, (day // 30)::INTEGER AS period, max(n_at_risk) AS n_at_risk, sum(n_left)::BIGINT AS n_left,
+           product(1 - daily.n_left / daily.n_at_risk) AS survived
+    FROM daily GROUP BY ALL
 )
-SELECT *, product(1 - n_left / n_at_risk) OVER (PARTITION BY departamento ORDER BY period) AS retained FROM periods
+SELECT * EXCLUDE (survived), product(survived) OVER (PARTITION BY departamento ORDER BY period) AS retained FROM periods

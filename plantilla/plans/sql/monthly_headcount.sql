@@ -5,7 +5,9 @@ WITH records AS (
     FROM first_employees
     UNION ALL SELECT email, vigente_desde, cambio_id, operacion, departamento, sueldo, antiguedad FROM usable_changes
 ), months AS (
-    SELECT DISTINCT date_trunc('month', moment)::DATE AS month_start FROM records
+    SELECT unnest(generate_series(date_trunc('month', min(moment)), max(moment), INTERVAL 1 MONTH))::DATE AS month_start
+    FROM records
+    UNION ALL SELECT NULL
 ), in_force AS (
     SELECT * FROM months JOIN records ON moment IS NULL OR date_trunc('month', moment) <= month_start
     QUALIFY row_number() OVER (PARTITION BY month_start, email ORDER BY moment DESC NULLS LAST, cambio_id DESC) = 1
