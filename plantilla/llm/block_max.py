@@ -58,7 +58,8 @@ class BlockMaxIndex(NamedTuple):
             firsts = self.segment_postings[segments[chosen]]
             sizes = self.segment_postings[segments[chosen] + 1] - firsts
             postings = ranges(firsts, sizes)
-            cells = slot_of[blocks[chosen]].repeat(sizes) * self.block_size + self.posting_example[postings] % self.block_size
+            cells = slot_of[blocks[chosen]].repeat(sizes) * self.block_size
+            cells += self.posting_example[postings] % self.block_size
             sums = np.bincount(cells, query[chosen].repeat(sizes) * self.posting_weight[postings])
             cells = np.flatnonzero(sums)
             best = np.append(best, scored[cells // self.block_size] * self.block_size + cells % self.block_size)

@@ -75,7 +75,7 @@ def _starts(points: DataFrame, dimensions: range) -> DataFrame:
 
 
 def _concentrated(placed: DataFrame, ridge: Sequence[float], share: float) -> DataFrame:
-    """The estimate from the ``share`` of points nearest to the one they are joined to, whose ``log_det`` is ``previous``."""
+    """The estimate from the ``share`` of points nearest to their last one, whose ``log_det`` is ``previous``."""
     dimensions = range(len(ridge))
     products = list(combinations_with_replacement(dimensions, 2))
     moments = {f"s{i}": f"x{i}" for i in dimensions} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in products}

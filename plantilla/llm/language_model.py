@@ -162,7 +162,8 @@ def _expected_counts(seen: DataFrame, model: PieceModel) -> np.ndarray:
 def _word_scores(counts: DataFrame, model: PieceModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk, lattice, is_end in _lattices(batches, model):
-            yield *chunk.columns, np.where(is_end, model.scores[-1], lattice.log_likelihoods(model.scores)) / math.log(10)
+            natural = np.where(is_end, model.scores[-1], lattice.log_likelihoods(model.scores))
+            yield *chunk.columns, natural / math.log(10)
 
     return map_tasks(counts, score, "word string, total long, trained long, score double")
 

@@ -115,7 +115,8 @@ class _TemplateIndex:
 
 def _without_overlaps(candidates: list[Match]) -> list[Match]:
     taken, kept = np.zeros(max(match.end for match in candidates), bool), []
-    for match in sorted(candidates, key=lambda match: (-match.dice, match.start - match.end, match.start, match.license)):
+    candidates.sort(key=lambda match: (-match.dice, match.start - match.end, match.start, match.license))
+    for match in candidates:
         if not taken[match.start : match.end].any():
             taken[match.start : match.end] = True
             kept.append(match)

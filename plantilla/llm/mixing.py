@@ -92,7 +92,9 @@ def _cuts(
     join = group_lookup(n_sources * len(budgets), ["key"], ["hash"])
 
     targets = union_all(
-        sources.withColumns({"budget": F.lit(float(share)), "target": _target(sources, share * (total or 0), max_epochs)})
+        sources.withColumns(
+            {"budget": F.lit(float(share)), "target": _target(sources, share * (total or 0), max_epochs)}
+        )
         for share in set(budgets)
     )
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))

@@ -112,8 +112,10 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     Rows without an id belong to no class and all stay.
     """
     duplicates = near_duplicate_classes(docs, method).where("is_duplicate").select("doc_id")
-    named = docs.where(F.col("doc_id").isNotNull()).join(duplicates, "doc_id", "left_anti")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", F.xxhash64("*")))
+    named = docs.where(F.col("doc_id").isNotNull())
+    named = named.join(duplicates, named["doc_id"] == duplicates["doc_id"], "left_anti")
+    other_values = F.to_json(F.struct("*").dropFields("text"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", other_values))
     firsts = named.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
     return firsts.unionByName(docs.where(F.col("doc_id").isNull()))
 
@@ -223,7 +225,9 @@ def _remaining_links(searched: DataFrame, sequences: DataFrame, method: OrderMin
     is_outsider, as_column = F.col("class_id") != F.col("largest"), tiles("columns", "rows", False)
     roles = F.when(is_outsider, F.concat(tiles("rows", "columns", True), as_column)).otherwise(as_column)
     dealt = searched.join(sequences, "doc_id").select(
-        F.inline(roles), "class_id", is_outsider.alias("is_outsider"), F.array_remove("smaller", F.col("bucket")), "words"
+        F.inline(roles), "class_id", is_outsider.alias("is_outsider"), F.array_remove(
+            "smaller", F.col("bucket")
+        ), "words"
     )
     dealt = dealt.toDF("tile", "is_row", "class_id", "is_outsider", "smaller", "words")
     return map_tasks(dealt.repartition("tile").sortWithinPartitions("tile"), search, _LINKS)

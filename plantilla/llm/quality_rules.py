@@ -77,5 +77,5 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """``docs`` with all its columns, less the rejected rows. Rows that share an id, or have none, go if one of them does."""
+    """``docs`` with all its columns, less the rejected rows. Rows that share an id, or have none, go together."""
     return drop_documents(docs, judge_quality(docs, rules).where(~F.col("kept")))

@@ -41,7 +41,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, bucket_windows:
     with stored_steps(docs.sparkSession, "substrings") as keep:
         runs = keep(_runs(rows, window))
         loads = runs.groupBy("minimiser").agg(F.sum("n_places").alias("n_places"), F.sum("n_windows").alias("load"))
-        shared = keep(loads.where("n_places > 1").select("minimiser", F.ceil(F.col("load") / bucket_windows).alias("ways")))
+        ways = F.ceil(F.col("load") / bucket_windows).alias("ways")
+        shared = keep(loads.where("n_places > 1").select("minimiser", ways))
         runs = lookup_join(runs, shared, ["minimiser"], [*_ROW, "first"])
         bucket = F.xxhash64("minimiser", F.pmod(F.xxhash64(*_ROW, "first"), "ways")).alias("bucket")
         run = F.struct("first", "n_windows", bucket, (F.col("ways") > 1).alias("is_split"))
@@ -86,8 +87,11 @@ def _runs(rows: DataFrame, window: int) -> DataFrame:
 
 def _joined(words: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Each range of ``words`` as one string."""
-    picked = Ragged.of_lengths(words.take(ranges(starts, lengths)), lengths)
-    return pc.binary_join(picked.to_lists(), pa.scalar(" ", words.type))
+    return _spaced(Ragged.of_lengths(words.take(ranges(starts, lengths)), lengths))
+
+
+def _spaced(words: Ragged) -> pa.Array:
+    return pc.binary_join(words.to_lists(), pa.scalar(" ", words.values.type))
 
 
 def _super_kmers(rows: DataFrame, window: int) -> DataFrame:
@@ -128,7 +132,9 @@ def _count_windows(packed: DataFrame, window: int) -> DataFrame:
             text = _joined(strings, starts[firsts], ones * window)
             yield *(chunk[name].take(owners[firsts]) for name in _ROW), place[firsts], ones, text, counts[unsettled]
 
-    return map_tasks(packed, count, "id_hash long, text_hash long, first long, n_windows long, window string, count long")
+    return map_tasks(
+        packed, count, "id_hash long, text_hash long, first long, n_windows long, window string, count long"
+    )
 
 
 def _distinct_windows(codes: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,7 +157,8 @@ def _repeated_windows(counted: DataFrame) -> DataFrame:
     place = [*_ROW, "first", "n_windows"]
     alone = F.collect_list(F.when(F.col("count") == 1, F.struct(*place))).alias("alone")
     totals = counted.where("window IS NOT NULL").groupBy("window").agg(F.sum("count").alias("total"), alone)
-    return counted.where("window IS NULL").select(*place).unionByName(totals.where("total > 1").select(F.inline("alone")))
+    settled = counted.where("window IS NULL").select(*place)
+    return settled.unionByName(totals.where("total > 1").select(F.inline("alone")))
 
 
 def _cut(chunk: pa.RecordBatch) -> Columns:
@@ -161,7 +168,7 @@ def _cut(chunk: pa.RecordBatch) -> Columns:
     first, end = (base + field.to_numpy() for field in chunk["spans"].flatten().flatten())
     removed = np.cumsum(np.bincount(first, minlength=n_words + 1) - np.bincount(end, minlength=n_words + 1))[:-1] > 0
     kept = Ragged(np.arange(n_words), words.offsets).where(~removed)
-    text = pc.binary_join(Ragged(words.strings().take(kept.values), kept.offsets).to_lists(), pa.scalar(" ", "large_string"))
+    text = _spaced(Ragged(words.strings().take(kept.values), kept.offsets))
 
     owners = rows.repeat(words.counts)
     cuts = run_starts(owners, removed)

@@ -58,10 +58,10 @@ def _ties(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries that, once sorted, have a neighbour with the same key."""
 
     def with_a_twin(ascending: Column) -> Column:
-        return F.filter(
-            ascending,
-            lambda entry, at: (key(entry) == key(F.get(ascending, at - 1))) | (key(entry) == key(F.get(ascending, at + 1))),
-        )
+        def equals(entry: Column, at: Column) -> Column:
+            return key(entry) == key(F.get(ascending, at))
+
+        return F.filter(ascending, lambda entry, at: equals(entry, at - 1) | equals(entry, at + 1))
 
     return _let(F.sort_array(entries), with_a_twin)
 

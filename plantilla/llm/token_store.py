@@ -60,14 +60,17 @@ def write_token_store(
         lengths = code_lengths(_count_ids(tokenized, id_type, n_ids), max_bits).astype(np.uint8)
         _in_shards(_coded(tokenized, id_type, lengths, block_ids)).write.parquet(f"{path}/documents")
 
-    sizes = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents").groupBy("shard").agg(F.sum("n_tokens").alias("n"))
+    written = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents")
+    sizes = written.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     start = F.sum("n").over(Window.orderBy("shard")) - F.col("n")
     sizes.select("shard", start.alias("start")).write.parquet(f"{path}/shards")
     codebook = spark.range(1, numPartitions=1).select(F.lit(block_ids), F.lit(lengths.tobytes()))
     codebook.toDF("block_ids", "lengths").write.parquet(f"{path}/codebook")
 
 
-def read_token_store(spark: SparkSession, path: str, first_id: int | None = None, last_id: int | None = None) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, path: str, first_id: int | None = None, last_id: int | None = None
+) -> DataFrame:
     """``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids`` of the stored documents.
 
     ``ids`` holds little-endian unsigned 32-bit integers. Bounds on ``doc_id``, both inclusive, skip whole files.

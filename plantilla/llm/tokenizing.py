@@ -48,7 +48,8 @@ class TextEncoder:
         pieces = Ragged(raw.values, cuts).to_bytes().view(pa.large_string()).dictionary_encode()
         wanted = pc.index_in(self._pieces, pieces.dictionary).fill_null(-1).to_numpy()
         if self._pieces.nbytes > _MAX_REMEMBERED_BYTES:
-            self._pieces, self._ids, wanted = self._pieces.filter(wanted >= 0), self._ids.filter(wanted >= 0), wanted[wanted >= 0]
+            in_use = np.flatnonzero(wanted >= 0)
+            self._pieces, self._ids, wanted = self._pieces.take(in_use), self._ids.take(in_use), wanted[in_use]
         places = np.full(len(pieces.dictionary), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = np.flatnonzero(places < 0)
@@ -62,7 +63,8 @@ class TextEncoder:
         # The library is quicker on longer texts, so pieces stay joined wherever it is sure to cut between them.
         is_joined = np.isin(raw.offsets, _cuts(Ragged(raw.values, raw.offsets[[0, -1]]))[1:-1], kind="table")
         is_joined[::_PIECES_PER_TEXT] = False
-        ids = self._through_library(Ragged(raw.values, raw.offsets[~is_joined]).to_bytes().view(pa.large_string())).values
+        joined = Ragged(raw.values, raw.offsets[~is_joined]).to_bytes().view(pa.large_string())
+        ids = self._through_library(joined).values
         # A byte-level token has a character for each byte, which shows where each piece's ids end.
         token_starts = np.concatenate(([0], np.cumsum(self._token_bytes[ids])))
         by_piece = Ragged(ids, np.searchsorted(token_starts, raw.offsets))
@@ -70,7 +72,8 @@ class TextEncoder:
         self._ids = pa.concat_arrays([self._ids, by_piece.to_bytes()])
 
     def _through_library(self, texts: pa.Array) -> Ragged:
-        encoded = self._tokenizer.encode_batch_fast(texts.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)
+        listed = texts.to_numpy(zero_copy_only=False).tolist()
+        encoded = self._tokenizer.encode_batch_fast(listed, add_special_tokens=False)
         rows = [encoding.ids for encoding in encoded]
         return Ragged.of_lengths(np.fromiter(chain.from_iterable(rows), np.uint32), [len(row) for row in rows])
 
@@ -78,7 +81,8 @@ class TextEncoder:
 def _splits_at_spaces(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     plain_specials = all(
-        token["content"].isascii() and not (set(token["content"]) & set(_CUT_BEFORE) or token["lstrip"] or token["rstrip"])
+        token["content"].isascii()
+        and not (set(token["content"]) & set(_CUT_BEFORE) or token["lstrip"] or token["rstrip"])
         for token in definition.get("added_tokens", [])
     )
     return (

@@ -136,7 +136,8 @@ def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
 
     partial = map_chunks(counted.select("terms"), count, "term long, n long", by="terms")
     totals = partial.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    return 1 + np.log((counted.count() + 1) / (np.bincount(totals["term"].to_numpy(), totals["n"].to_numpy(), n_terms) + 1))
+    frequencies = np.bincount(totals["term"].to_numpy(), totals["n"].to_numpy(), n_terms)
+    return 1 + np.log((counted.count() + 1) / (frequencies + 1))
 
 
 def _within_budget(examples: DataFrame, max_postings: int) -> pa.Table:

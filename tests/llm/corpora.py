@@ -68,7 +68,8 @@ def numbered(texts: list[str], lang: str = "en", source: str = "web", first_id:
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """The rows as documents, with extra columns whose names clash with those that the operators use."""
-    return spark.createDataFrame(rows, DOCUMENTS).withColumns({name: F.lit(f"own {name}") for name in CLASHING})
+    extra = {name: F.lit(f"own {name}") for name in CLASHING} | {"meta.tags": F.create_map(F.lit("a"), F.lit(1))}
+    return spark.createDataFrame(rows, DOCUMENTS).withColumns(extra)
 
 
 def assert_columns_untouched(result: DataFrame, docs: DataFrame) -> None:

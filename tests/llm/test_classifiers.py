@@ -79,7 +79,9 @@ def test_coordinate_descent_reaches_the_optimum_of_the_hinge_loss_on_log_count_r
 def test_the_quality_classifier_knows_junk_made_of_words_it_has_not_seen(spark):
     draw = random.Random(3)
     junk = [" | ".join, lambda words: "!! ".join(words).upper(), lambda words: " ".join(words[:9] * 9)]
-    texts = [(junk[n % 3] if n % 4 == 0 else " ".join)([f"{word}q{n}z" for word in prose(draw, 70)]) for n in range(320)]
+    texts = [
+        (junk[n % 3] if n % 4 == 0 else " ".join)([f"{word}q{n}z" for word in prose(draw, 70)]) for n in range(320)
+    ]
     labels = labels_of(spark, [(n, int(n % 4 > 0)) for n in range(240)])
     result = score_quality(documents(spark, numbered(texts)), labels).where("doc_id >= 240").collect()
     assert all(row.score > 0.8 if row.doc_id % 4 else row.score < 0.2 for row in result)
@@ -89,7 +91,9 @@ def test_the_quality_classifier_knows_junk_made_of_words_it_has_not_seen(spark):
 def test_odd_rows_get_a_score_that_depends_on_their_text_alone(spark, classify):
     rows, labels = rude_corpus(120)
     rows += odd_rows() + [(7_000, rows[0][1], "xx", "other")]
-    labels += [(9_000, 1), (9_005, 0), (9_010, 0), (9_010, 1), (9_011, 0), (None, 1), (9_003, None), (9_004, 7), (555, 1)]
+    labels += [
+        (9_000, 1), (9_005, 0), (9_010, 0), (9_010, 1), (9_011, 0), (None, 1), (9_003, None), (9_004, 7), (555, 1)
+    ]
     docs, labels = documents(spark, rows), labels_of(spark, labels)
     result = classify(docs, labels).select("doc_id", "score").collect()
     scores = dict(result)
@@ -104,19 +108,25 @@ def test_no_documents_no_labels_and_one_class(spark, classify):
     docs = documents(spark, numbered(["a b", "c d", "e f", None]))
     assert classify(documents(spark, []), labels_of(spark, [(1, 1)])).count() == 0
     assert [row.score for row in classify(docs, labels_of(spark, [])).collect()] == pytest.approx([0.5] * 4)
-    assert [row.score for row in classify(docs, labels_of(spark, [(0, 1), (1, 1)])).collect()] == pytest.approx([0.75] * 4)
+    assert [
+        row.score for row in classify(docs, labels_of(spark, [(0, 1), (1, 1)])).collect()
+    ] == pytest.approx([0.75] * 4)
 
 
 def test_the_sample_respects_both_of_its_bounds(spark):
     docs = documents(spark, numbered([f"{number:010}" for number in range(50)] + ["x" * 999]))
     labels = labels_of(spark, [(number, number % 2) for number in range(51)])
     with stored_steps(spark, "test") as keep:
-        sizes = [labelled_sample(docs, labels, *bounds, keep).count() for bounds in ((99, 9_999), (7, 9_999), (99, 125))]
+        sizes = [
+            labelled_sample(docs, labels, *bounds, keep).count() for bounds in ((99, 9_999), (7, 9_999), (99, 125))
+        ]
     assert sizes == [51, 7, 12]
 
 
 @pytest.mark.parametrize("job, label, least", [(toxicity_scores, "toxic", 0.96), (quality_scores, "quality", 0.98)])
 def test_held_out_accuracy_on_the_sample_tables(spark, large_dir, job, label, least):
-    tested = job(spark, large_dir).where("held_out").join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id").collect()
+    tested = job(spark, large_dir).where("held_out").join(
+        spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id"
+    ).collect()
     assert np.mean([row.predicted == row[label] for row in tested]) > least
     assert math.isclose(np.mean([row.score for row in tested]), np.mean([row[label] for row in tested]), abs_tol=0.03)

@@ -19,7 +19,9 @@ def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
 
     wanted = [(item_id, shingle_set(text)) for item_id, text in set(items)]
     present = [(row[0], shingle_set(row[1])) for row in rows]
-    shares = [(doc_id, item_id, len(item & own) / len(item)) for doc_id, own in present for item_id, item in wanted if item]
+    shares = [
+        (doc_id, item_id, len(item & own) / len(item)) for doc_id, own in present for item_id, item in wanted if item
+    ]
     return [pair for pair in shares if pair[2] >= 0.5]
 
 
@@ -34,10 +36,14 @@ def test_short_items_are_found_in_long_documents_exactly_as_by_comparing_all_pai
         texts.append(" ".join(before) + "\n" + ", ".join(part).upper() + ". " + " ".join(after))
     rows = numbered([*texts, " ".join(items[3] + items[7])]) + odd_rows()
     items = list(enumerate(map(" ".join, items)))
-    items += [items[3], (50, None), (51, ""), (52, "again again"), (None, " ".join(rows[-11][1].split()[30_000:30_020]))]
+    items += [
+        items[3], (50, None), (51, ""), (52, "again again"), (None, " ".join(rows[-11][1].split()[30_000:30_020]))
+    ]
     expected = brute_force(rows, items)
     assert 40 < len(expected) < len(texts) and (9_005, None, 1.0) in expected
-    found = find_contamination(documents(spark, rows), benchmark_of(spark, items), ContainmentSearch(block_bytes=block_bytes))
+    found = find_contamination(
+        documents(spark, rows), benchmark_of(spark, items), ContainmentSearch(block_bytes=block_bytes)
+    )
     assert_same_rows(found.collect(), expected)
     assert "Exchange" not in physical_plan(found)
 

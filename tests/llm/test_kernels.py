@@ -138,7 +138,9 @@ def huffman_bits(counts: list[int]) -> int:
 @quickly
 @given(st.lists(st.integers(1, 400), min_size=2, max_size=7))
 def test_code_lengths_are_the_best_within_their_limit(counts):
-    allowed = [option for option in itertools.product((1, 2, 3), repeat=len(counts)) if sum(2.0**-n for n in option) <= 1]
+    allowed = [
+        option for option in itertools.product((1, 2, 3), repeat=len(counts)) if sum(2.0**-n for n in option) <= 1
+    ]
     limited = code_lengths(np.array([0, *counts]), 3)
     assert limited[0] == 0 and tuple(limited[1:]) in allowed
     assert limited[1:] @ counts == min(np.dot(option, counts) for option in allowed)
@@ -158,7 +160,9 @@ def test_codes_are_canonical_and_impossible_limits_are_refused():
 @pytest.mark.parametrize("max_bits", [9, 24])
 def test_ids_survive_a_round_trip_and_each_block_decodes_alone(max_bits):
     draw = random.Random(1)
-    code = HuffmanCode(code_lengths(np.array([1 + 2 ** (40 - id_) // 2**8 for id_ in range(40)] + [1] * 260), max_bits), 16)
+    code = HuffmanCode(
+        code_lengths(np.array([1 + 2 ** (40 - id_) // 2**8 for id_ in range(40)] + [1] * 260), max_bits), 16
+    )
     assert code.width == max_bits
     rows = [draw.choices(range(300), k=size) for size in (1, 0, 15, 16, 17, 500, 0)]
     bits, checkpoints = code.encode(ragged(rows))
@@ -170,7 +174,9 @@ def test_ids_survive_a_round_trip_and_each_block_decodes_alone(max_bits):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembering_pieces_never_changes_the_ids(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 30_000)
-    library, encoder = Tokenizer.from_file(str(tokenizer_file(name))), TextEncoder(tokenizer_file(name).read_text("utf-8"))
+    library, encoder = Tokenizer.from_file(str(tokenizer_file(name))), TextEncoder(
+        tokenizer_file(name).read_text("utf-8")
+    )
     parts = ["the", "É", "à", "12", "'s", "'", "!", "😀", "<|endoftext|>", " ", " ", " ", "\n", "\t", "\x00", "\x1c"]
     parts += [".", ",", "?", "\n", "\r"]
     parts += ["\x85", "\xa0", " ", " ", " ", " ", " ", "　"]

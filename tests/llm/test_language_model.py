@@ -45,7 +45,9 @@ def expected_rows(rows: list[tuple], model: PieceModel) -> list[tuple]:
         own = tokens(text)
         base = sum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in own)
         score = float(sum(map(marginal, own))) / math.log(10)
-        result.append((doc_id, in_fifth(doc_id, 1), len(own), sum(token in counts for token in own), total, base, score))
+        result.append(
+            (doc_id, in_fifth(doc_id, 1), len(own), sum(token in counts for token in own), total, base, score)
+        )
     return result
 
 

@@ -29,12 +29,16 @@ def base_figures(doc_id: int | None, text: str | None) -> tuple:
 def test_base_figures_equal_plain_python_on_odd_rows(spark, as_on_a_cluster):
     draw = random.Random(1)
     unique = [f"w{number}" for number in range(100)]
-    texts = [" ".join(words) for words in (unique[:49], unique[:50], unique[:75] + unique[:25], unique[:73] + unique[:26])]
+    texts = [
+        " ".join(words) for words in (unique[:49], unique[:50], unique[:75] + unique[:25], unique[:73] + unique[:26])
+    ]
     texts += ["".join(draw.choices(["a ", "b ", "ab ", "|\n", "\n", "😀\t"], k=draw.randrange(90))) for _ in range(40)]
     rows = numbered(texts) + odd_rows()
     result = judge_quality(documents(spark, rows))
     assert_same_rows(result.select(*BASE).collect(), [base_figures(*row[:2]) for row in rows])
-    assert [row.base_failed for row in sorted(result.where("doc_id BETWEEN 0 AND 3").collect())] == [True, False, False, True]
+    assert [
+        row.base_failed for row in sorted(result.where("doc_id BETWEEN 0 AND 3").collect())
+    ] == [True, False, False, True]
     assert result.where("kept IS NULL OR base_failed AND kept OR base_failed <> (distance IS NULL)").count() == 0
 
 
@@ -45,11 +49,15 @@ def test_the_estimate_ignores_a_fifth_of_outliers_and_its_distances_are_mahalano
     cloud = np.vstack([draw.multivariate_normal([0, 0, 0], scatter, 3_200), draw.normal([2, -2, 0], 0.1, (800, 3))])
     clouds = {"a": cloud.round(3), "b": (cloud[::4] + 50).round(3)}
     rows = [(name, *point) for name, points in clouds.items() for point in points.tolist()]
-    points, join = spark.createDataFrame(rows, "cohort string, x0 double, x1 double, x2 double"), group_lookup(4, ["cohort"], [])
+    points, join = spark.createDataFrame(
+        rows, "cohort string, x0 double, x1 double, x2 double"
+    ), group_lookup(4, ["cohort"], [])
     with stored_steps(spark, "test") as keep:
         estimates = robust_estimates(points, [0.01] * 3, 0.75, join, keep)
         fitted = {row.cohort: row for row in estimates.collect()}
-        distances = join(points.where("cohort = 'a'"), estimates).select("x0", "x1", "x2", squared_distance(3)).collect()
+        distances = join(
+            points.where("cohort = 'a'"), estimates
+        ).select("x0", "x1", "x2", squared_distance(3)).collect()
 
     centre = np.array([fitted["a"][f"m{i}"] for i in range(3)])
     factor = np.array([[fitted["a"][f"l{j}_{i}"] if j <= i else 0 for j in range(3)] for i in range(3)])
@@ -67,7 +75,9 @@ def test_junk_is_judged_against_its_own_language_and_source(spark):
         return " | ".join(prose(draw, 90))
 
     # Tables are junk among prose, but the usual thing in a source made of them.
-    rows = numbered([sentence(draw, 120) for _ in range(80)] + [table() for _ in range(15)] + [sentence(draw, 99).upper()])
+    rows = numbered(
+        [sentence(draw, 120) for _ in range(80)] + [table() for _ in range(15)] + [sentence(draw, 99).upper()]
+    )
     rows += numbered([table() for _ in range(60)] + [sentence(draw, 120)], source=None, first_id=100)
     rows += numbered([sentence(draw, 120) for _ in range(9)], lang="rare", first_id=200)
     rows += numbered([sentence(draw, 120), table()], lang="rarer", first_id=300)
@@ -80,7 +90,9 @@ def test_junk_is_judged_against_its_own_language_and_source(spark):
 
 def test_a_cohort_of_identical_texts_and_tables_with_nothing_to_fit(spark):
     same = numbered([sentence(random.Random(3), 60)] * 40)
-    assert rows_of(judge_quality(documents(spark, same)).select("kept", F.round("distance", 4)).distinct()) == [(True, 0)]
+    assert rows_of(
+        judge_quality(documents(spark, same)).select("kept", F.round("distance", 4)).distinct()
+    ) == [(True, 0)]
     assert drop_low_quality(documents(spark, [(None, None, None, None), (1, "short", "en", "web")])).count() == 0
     assert judge_quality(documents(spark, [])).count() == 0
 

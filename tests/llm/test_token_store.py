@@ -42,7 +42,9 @@ def test_ids_survive_the_files_in_order_of_their_documents(spark, as_on_a_cluste
     coded = pq.read_table(Path(path, "documents")).to_pylist()
     assert all(len(row["bits"]) <= (9 * row["n_tokens"] + 7) // 8 for row in coded)
     assert all(len(row["checkpoints"]) == (row["n_tokens"] + 31) // 32 for row in coded)
-    assert sorted(read_token_store(spark, path, 50, 52).collect()) == [row for row in stored if row.doc_id in (50, 51, 52)]
+    assert sorted(read_token_store(spark, path, 50, 52).collect()) == [
+        row for row in stored if row.doc_id in (50, 51, 52)
+    ]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None), (2, "", None, None)]])
