@@ -51,12 +51,12 @@ class EmployeeTable:
     def merge(self, changes: DataFrame, scratch: Scratch, batch: int | None = None) -> DataFrame:
         """Apply the changes that are newer than what is stored; return them, each with the ``previous`` record.
 
-        The stored table is only scanned for the batch's emails, and only the rows that change are written. The
+        Only the stored buckets of the batch's emails are read, and only the rows that change are written. The
         result can be read for as long as ``scratch`` lasts.
         """
         batch = self._table.next_batch() if batch is None else batch
         incoming = scratch.keep(last_changes(changes).select(*self._schema.names))
-        stored = self._table.read(before=batch).join(incoming, KEY, "left_semi")
+        stored = self._table.read(before=batch, near=incoming).join(incoming, KEY, "left_semi")
         paired = incoming.join(stored.select(KEY, F.struct("*").alias("previous")), KEY, "left")
         earlier = F.struct(*[F.col("previous")[name].alias(name) for name in CHANGE_ORDER])
         applied = scratch.keep(paired.where(F.struct(*CHANGE_ORDER) > earlier))

@@ -4,9 +4,9 @@ A batch is one folder, and it counts only once it is marked complete. A stopped
 as it was, and writing a batch again replaces it instead of doubling it. Each table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -15,80 +15,138 @@ from plantilla.operators.columns import no_rows
 from plantilla.operators.joins import join_null_safe
 from plantilla.sources import storage
 
+BUCKETS_SETTING = "spark.plantilla.table.buckets"
 DELETED = "_deleted"
 _BATCH = "_batch"
+_PART = "part"
 
 
 class BatchLog:
-    """An append-only table."""
+    """An append-only table. A batch may be cut into numbered parts, so that a reader can take only those it needs."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
+        self._written: set[int] = set()
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
         numbers = (int(name.removeprefix("batch_")) for name in storage.complete_subfolders(self.spark, self.path))
         return sorted(number for number in numbers if before is None or number < before)
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store ``rows`` as that batch and return them as stored."""
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(*columns).write.mode("overwrite").parquet(self._folder(batch))
+    def parts(self, before: int | None = None) -> list[tuple[int, int]]:
+        """The batch and number of every part of the complete batches, ascending."""
+        complete, folders = set(self.batches(before)), storage.subfolders(self.spark, f"{self.path}/*/{_PART}=*")
+        found = ((int(batch.removeprefix("batch_")), int(part.removeprefix(f"{_PART}="))) for batch, part in folders)
+        return sorted(pair for pair in found if pair[0] in complete)
+
+    def write(self, rows: DataFrame, batch: int, part: Column | None = None) -> DataFrame:
+        """Store ``rows`` as that batch, in parts if an integer ``part`` is given, and return them as stored."""
+        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        writer = rows.write
+        if part is not None:
+            writer = rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART)
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self._folder(batch))
+        self._written.add(batch)
         storage.mark_complete(self.spark, self._folder(batch))
         return self.read_batches([batch])
 
+    def prune(self, obsolete: Collection[int]) -> None:
+        """Remove those of the batches that this very object wrote. Those of earlier runs are left to retention."""
+        for batch in self._written.intersection(obsolete):
+            filesystem, own_folder = storage.resolve(self.spark, self._folder(batch))
+            filesystem.delete(own_folder, True)
+            self._written.remove(batch)
+
     def read(self, before: int | None = None) -> DataFrame:
         return self.read_batches(self.batches(before))
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
+        return self._scan([self._folder(batch) for batch in batches])
+
+    def read_parts(self, parts: Sequence[tuple[int, int]]) -> DataFrame:
+        return self._scan([f"{self._folder(batch)}/{_PART}={part}" for batch, part in parts])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch_{batch}"
 
 
 class KeyedTable:
-    """A table with one row per key, in which an upsert costs only as much as the rows it changes.
+    """A table with one row per key, in which a batch costs only as much as the hash buckets that it touches.
 
-    Upserts are logged on top of the last snapshot, and every ``compact_every`` of them are folded into a new one.
-    Folders older than the last snapshot are no longer read; removing them is left to the storage's retention.
+    Upserts are logged, and every ``compact_every`` batches they are folded into a new snapshot of their buckets; the
+    other buckets stay in older snapshots. The number of buckets is ``spark.plantilla.table.buckets`` when the
+    table first needs it. Read a result before the next batch but one, which may remove its files.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_every: int = 16
     ):
-        self._keys, self._columns, self._compact_every = list(keys), schema.names, compact_every
+        self._spark, self._layout = spark, f"{path}/_layout.json"
+        self._keys, self._schema, self._compact_every = list(keys), schema, compact_every
         logged = StructType([*schema, StructField(DELETED, BooleanType()), StructField(_BATCH, LongType())])
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", logged)
         self._upserts = BatchLog(spark, f"{path}/upserts", logged)
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the rows that precede batch 0, unless the table has been started already."""
         if not self._snapshots.batches():
-            self._snapshots.write(rows, -1)
+            self._snapshots.write(rows.withColumns({DELETED: F.lit(False), _BATCH: F.lit(-1)}), -1, self._bucket())
 
     def next_batch(self) -> int:
-        return max(self._upserts.batches(), default=-1) + 1
+        return max([-1, *self._upserts.batches(), *self._snapshots.batches()]) + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, one per key. A row with a true ``_deleted`` column removes its key."""
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         self._upserts.write(rows.withColumns({DELETED: deleted, _BATCH: F.lit(batch)}), batch)
         if (batch + 1) % self._compact_every == 0:
-            self._snapshots.write(self._read(self._snapshots.batches(batch), self._upserts.batches(batch + 1)), batch)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before the given batch."""
-        return self._read(self._snapshots.batches(before), self._upserts.batches(before))
-
-    def _read(self, snapshots: list[int], upserts: list[int]) -> DataFrame:
-        snapshot = self._snapshots.read_batches(snapshots[-1:])
-        logged = self._upserts.read_batches([batch for batch in upserts if not snapshots or batch > snapshots[-1]])
-        newest = dedup_by_key(logged, self._keys, [F.desc(_BATCH)]).where(~F.col(DELETED))
+            logged = self._logged(self._snapshots.batches(batch), batch + 1)
+            # Deletions stay as rows until their bucket's next snapshot, or an emptied bucket would leave no folder.
+            merged = self._merge(self._snapshot(batch, self._buckets_of(logged)), logged)
+            self._snapshots.write(merged, batch, self._bucket())
+        elif batch % self._compact_every == 0 and (snapshots := self._snapshots.batches(batch)):
+            self._upserts.prune(self._upserts.batches(snapshots[-1] + 1))
+            self._snapshots.prune(set(snapshots[:-1]) - set(self._newest(batch).values()))
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was before the given batch. With ``near``, only the buckets of its keys are read."""
+        logged, buckets = self._logged(self._snapshots.batches(before), before), None
+        if near is not None:
+            buckets = self._buckets_of(near)
+            logged = logged.where(self._bucket().isin(buckets))
+        return self._merge(self._snapshot(before, buckets), logged).where(~F.col(DELETED)).select(*self._schema.names)
+
+    def _bucket(self) -> Column:
+        if not (layout := storage.read_note(self._spark, self._layout)):
+            layout = {"buckets": int(self._spark.conf.get(BUCKETS_SETTING, "16"))}
+            storage.write_note(self._spark, self._layout, layout)
+        keys = [F.col(key).cast(self._schema[key].dataType) for key in self._keys]
+        return F.pmod(F.hash(*keys), F.lit(layout["buckets"]))
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
+    def _newest(self, before: int | None) -> dict[int, int]:
+        """The last snapshot of each bucket."""
+        return {bucket: batch for batch, bucket in self._snapshots.parts(before)}
+
+    def _snapshot(self, before: int | None, buckets: Collection[int] | None) -> DataFrame:
+        newest = self._newest(before)
+        wanted = newest.keys() if buckets is None else newest.keys() & buckets
+        return self._snapshots.read_parts([(newest[bucket], bucket) for bucket in wanted]).where(~F.col(DELETED))
+
+    def _logged(self, snapshots: list[int], before: int | None) -> DataFrame:
+        folded = max(snapshots, default=-1)
+        return self._upserts.read_batches([batch for batch in self._upserts.batches(before) if batch > folded])
+
+    def _merge(self, snapshot: DataFrame, logged: DataFrame) -> DataFrame:
         untouched = join_null_safe(snapshot, logged.select(*self._keys), self._keys, "left_anti")
-        return untouched.unionByName(newest.select(*self._columns))
+        return untouched.unionByName(dedup_by_key(logged, self._keys, [F.desc(_BATCH)]))
 
 
 class RunningTotals:
@@ -107,6 +165,7 @@ class RunningTotals:
         rows = self.read(batch).unionByName(increments.select(*self._keys, *self._measures))
         totals = rows.groupBy(*self._keys).agg(*[F.sum(name).alias(name) for name in self._measures])
         self._log.write(totals.where(F.array_max(F.array(*map(F.abs, self._measures))) > 0), batch)
+        self._log.prune(self._log.batches(batch)[:-1])
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._log.read_batches(self._log.batches(before)[-1:])

@@ -1,4 +1,6 @@
-"""Marker files and folder checks, on whichever file system a path names."""
+"""Marker files, notes and folder checks, on whichever file system a path names."""
+
+import json
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -65,3 +67,37 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly under ``folder`` that are marked complete."""
     filesystem, pattern = resolve(spark, f"{folder}/*/{_MARKER}")
     return [marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or []]
+
+
+def subfolders(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    """The names of the parent and of the entry itself, for each entry that matches the glob ``pattern``."""
+    filesystem, location = resolve(spark, pattern)
+    paths = (entry.getPath() for entry in filesystem.globStatus(location) or [])
+    return [(path.getParent().getName(), path.getName()) for path in paths]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    filesystem, location = resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store a few settings as a JSON file, in place of an earlier one."""
+    filesystem, location = resolve(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(json.dumps(note, indent=2, ensure_ascii=False).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What :func:`write_note` stored, or ``None`` if it has not, or was stopped before it had written anything."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return None
+    stream = filesystem.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()) or "null")
+    finally:
+        stream.close()

@@ -1,6 +1,7 @@
 """Stored tables and landing folders as streams."""
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,27 +11,35 @@ from plantilla.sources.tables import COLUMNS, Tables
 
 DEFAULT_BATCHES = 3
 
+_MAX_BATCH_BYTES = 8 << 30
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def replay(tables: Tables, name: str, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """A raw table as a stream that delivers its present rows in about ``batches`` parts, for a backfill.
 
-    A table that is a folder is followed in place, so files added later are picked up too. A single file cannot be
-    streamed in parts and is first cut into several under ``folder``, once.
+    A file is the least that a batch can take, and no batch takes more than 8 GiB of them. A table with enough files
+    is followed in place. One with too few is cut into smaller ones under ``folder``, as is whatever later runs find
+    added to it.
     """
     spark, rows, path = tables.spark, tables.table(name), tables.path(name)
-    if not storage.is_folder(spark, path):
+    files, layout = rows.inputFiles(), f"{folder}/input/{name}.json"
+    if not (note := storage.read_note(spark, layout)):
+        note = {"in_place": storage.is_folder(spark, path) and len(files) >= batches, "deliveries": []}
+        storage.write_note(spark, layout, note)
+    if not note["in_place"]:
         path = f"{folder}/input/{name}"
-        if not storage.is_complete(spark, path):
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).mode("overwrite").parquet(path)
-            storage.mark_complete(spark, path)
-    files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(1, files // batches))
-    return reader.parquet(path).select(*COLUMNS[name])
+        if new := sorted(set(files).difference(*note["deliveries"])):
+            added = spark.read.schema(rows.schema).parquet(*map(unquote, new))
+            writer = added.write.option("maxRecordsPerFile", math.ceil(added.count() / batches)).mode("overwrite")
+            writer.parquet(f"{path}/delivery_{len(note['deliveries'])}")
+            storage.write_note(spark, layout, {**note, "deliveries": [*note["deliveries"], new]})
+    limit = min(max(1, storage.size_in_bytes(spark, path) // batches), _MAX_BATCH_BYTES)
+    reader = spark.readStream.options(maxBytesPerTrigger=limit, recursiveFileLookup=not note["in_place"])
+    return reader.schema(rows.schema).parquet(path).select(*COLUMNS[name])
 
 
 def watch_landing_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that appear under ``path`` as a stream of landed rows."""
+    """The files that appear under ``path`` as a stream of landed rows. Spark takes each path only once."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     return as_landed_files(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(path))

@@ -1,6 +1,6 @@
 """Streams about reviews."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from plantilla.sources.batches import BatchLog, KeyedTable, RunningTotals
 from plantilla.sources.tables import CHANGES, REVIEWS, Tables
 from plantilla.streaming.inputs import DEFAULT_BATCHES, replay
 from plantilla.streaming.job import StreamJob, first_arrivals
-from plantilla.workspace import Scratch, materialize, new_folder
+from plantilla.workspace import Scratch, new_folder
 
 
 class LatestReviews(StreamJob):
@@ -44,7 +44,9 @@ class WeeklyRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, people: DataFrame):
         super().__init__(spark, folder)
-        self._departments = materialize(people.select(KEY, "departamento"), "departments")
+        departments = people.select(KEY, "departamento")
+        self._departments = KeyedTable(spark, new_folder(spark, "departments"), departments.schema, [KEY])
+        self._departments.initialize(departments)
         schema = StructType.fromDDL("departamento string, week_start date, n_reviews long, n_muy_alto long")
         self.totals = RunningTotals(spark, f"{folder}/totals", schema, ["departamento", "week_start"])
 
@@ -64,7 +66,8 @@ class WeeklyRatings(StreamJob):
         )
         with Scratch(self.spark, "weeks") as scratch:
             # Stored first, so that the state is committed in full even where the join would not read every row.
-            self.totals.add(self._departments.join(scratch.keep(weeks), KEY), batch)
+            weeks = scratch.keep(weeks)
+            self.totals.add(self._departments.read(near=weeks).join(weeks, KEY), batch)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -74,7 +77,8 @@ class ExitsAfterLowRating(StreamJob):
     """Pairs each lowest rating with the same person's exits up to ``days`` later, whichever arrives first.
 
     Either side may be months late, so no event can ever be forgotten. They are therefore kept in a stored log and
-    not in join state, and a batch is matched with the logged events of its own emails.
+    not in join state. The log is cut into periods so long that an exit can only follow a review of its own period or
+    the one before, and a batch reads only the periods next to its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 90):
@@ -96,10 +100,11 @@ class ExitsAfterLowRating(StreamJob):
         )
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        arrived = self.events.write(rows.distinct(), batch)
-        hot = HotKeys.measure(self.events.read(before=batch + 1), [KEY])
+        arrived = self.events.write(rows.distinct(), batch, self._period())
+        logged = self.logged_near(batch)
+        hot = HotKeys.measure(union_all([logged, arrived]), [KEY])
         identity, emails = [LOAD_ORDER, "cambio_id"], arrived.select(KEY).distinct()
-        earlier = lookup_join(self.events.read(before=batch), emails, [KEY], identity, "left_semi", hot=hot)
+        earlier = lookup_join(logged, emails, [KEY], identity, "left_semi", hot=hot)
         events = union_all([earlier.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
         # An exit that was delivered before is not new.
         events = events.groupBy(KEY, "day", *identity).agg(F.bool_and("is_new").alias("is_new"))
@@ -113,9 +118,19 @@ class ExitsAfterLowRating(StreamJob):
     def read(self) -> DataFrame:
         return self.pairs.read()
 
+    def logged_near(self, batch: int) -> DataFrame:
+        """The events of earlier batches in the periods that those of ``batch`` could be paired with."""
+        parts = self.events.parts(before=batch + 1)
+        near = {period + step for number, period in parts if number == batch for step in (-1, 0, 1)}
+        return self.events.read_parts(
+            [(number, period) for number, period in parts if number < batch and period in near]
+        )
+
+    def _period(self) -> Column:
+        return F.floor(F.unix_date("day") / (self._days + 1))
+
     def _match(self, reviews: DataFrame, exits: DataFrame, hot: HotKeys) -> DataFrame:
-        """Time is cut into periods so long that an exit can only follow a review of its own or the one before."""
-        period = F.floor(F.unix_date("day") / (self._days + 1))
+        period = self._period()
         reviews = reviews.select(KEY, LOAD_ORDER, F.col("day").alias("review_date"), period.alias("period"))
         periods = F.explode(F.array(period, period - 1)).alias("period")
         exits = exits.select(KEY, "cambio_id", F.col("day").alias("exit_date"), periods)

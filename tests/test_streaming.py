@@ -1,5 +1,7 @@
 """Stopping and resuming. That each stream equals its batch definition is covered by the specification tests."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from plantilla.sources.tables import Tables
 from plantilla.specifications import specification
 from plantilla.streaming.employees import DailyChanges, EmployeeFileLoader, LiveMart, stream_daily_changes
 from plantilla.streaming.inputs import replay, watch_landing_folder
+from plantilla.streaming.projects import ProjectHours
+from plantilla.streaming.reviews import ExitsAfterLowRating
 from plantilla.workspace import Scratch
 from tests.datasets import assignment, change, employee, review, write_tables
 from tests.helpers import assert_matches_sql, rows_of
@@ -102,3 +106,35 @@ def test_a_keyed_table_reads_the_same_across_compactions_and_failed_writes(spark
         assert dict(table.read(before=batch).collect()) == expected
         expected = {name: kept for name, kept in {**expected, key: value}.items() if kept is not None}
         assert dict(table.read().collect()) == expected
+
+
+def test_a_batch_reads_and_compacts_only_its_own_buckets_and_old_folders_go(spark, tmp_path):
+    rows = spark.range(500).select(F.col("id").cast("string").alias("key"), F.lit(0).alias("value"))
+    table, one = KeyedTable(spark, str(tmp_path), rows.schema, ["key"], compact_every=2), rows.where("key = '7'")
+    table.initialize(rows)
+    assert len(table.read().inputFiles()) == 16 and len(table.read(near=one).inputFiles()) == 1
+    for batch in range(7):
+        table.upsert(one.withColumn("value", F.lit(batch)), batch)
+    assert sorted(folder.name for folder in tmp_path.glob("*/batch_*")) == ["batch_-1", "batch_5", "batch_6"]
+    assert len(list(tmp_path.glob("snapshots/batch_5/part=*"))) == 1
+    assert dict(table.read().collect()) == {str(key): 6 * (key == 7) for key in range(500)}
+
+
+def test_an_exit_is_matched_with_the_logged_periods_next_to_it_only(spark, tmp_path):
+    job, columns = ExitsAfterLowRating(spark, str(tmp_path)), "email string, day date, seq long, cambio_id long"
+    reviews = [("a@x", date(2020, 1, 1) + timedelta(91 * number), number, None) for number in range(20)]
+    job.commit(spark.createDataFrame(reviews, columns), 0)
+    job.commit(spark.createDataFrame([("a@x", reviews[9][1] + timedelta(90), None, 1)], columns), 1)
+    assert len(job.logged_near(1).inputFiles()) == 3
+    assert rows_of(job.read().select("seq", "days_between")) == [(9, 90)]
+
+
+def test_a_folder_with_one_file_runs_in_several_batches_and_later_files_follow(spark, tmp_path):
+    live, job = Tables(spark, str(tmp_path / "live data")), ProjectHours(spark, str(tmp_path / "job"))
+    delivery = Tables(
+        spark, write_tables(tmp_path / "data", proyectos_empleados=[assignment(seq) for seq in range(30)])
+    )
+    for total in (30, 60):
+        delivery.assignments.coalesce(1).write.mode("append").parquet(live.path("proyectos_empleados"))
+        assert job.run(replay(live, "proyectos_empleados", job.folder)).first().n_bookings == total
+        assert job.table.next_batch() >= 3
