@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantilla import models, plans, streaming
 from plantilla.plans.ingest import publish_uploads
-from plantilla.plans.publish import MART_TABLE, MartJob, query_mart, register_location, run_mart_job
+from plantilla.plans.publish import MART_TABLE, MartJob, mart_table, query_mart, register_location, run_mart_job
 from plantilla.plans.synthetic import DEFAULT_SEED, write_sample_sources
 from plantilla.rules import Rules
 from plantilla.session import build_session
+from plantilla.sources import catalog
 from plantilla.sources.landing import ARRIVAL_ORDER, scan_landing_folder
+from plantilla.sources.partitioned import PartitionedTable
 
 Job = Callable[..., DataFrame]
 
@@ -57,20 +59,24 @@ def build_parser() -> argparse.ArgumentParser:
     for source in ("employees", "assignments"):
         publish.add_argument(f"--{source}-from", metavar="LOCATION", help="first register this CSV folder or JDBC URL")
     publish.add_argument("--split-by", metavar="COLUMN", help="read JDBC tables in ranges of this integer column")
-    publish.add_argument("--register-in", metavar="DATABASE", help=f"also register the output as {MART_TABLE} there")
-    publish.add_argument("--drop-rating", action="store_true", help="keep only nivel_rendimiento")
-    publish.add_argument("--min-share", type=float, default=0.0, help="fail below this share of the earlier rows")
+    _add_publishing_options(publish)
 
     files = add_command("publish-files", _publish_files)
     for folder in ("employees", "assignments", "reviews", "output"):
         files.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-    files.add_argument("--register-in", metavar="DATABASE", help=f"the database for the table {MART_TABLE}")
+    _add_publishing_options(files)
 
     sql = add_command("sql", _sql)
     sql.add_argument("mart", help="the folder of the published mart")
     sql.add_argument("statement", help=f"Spark SQL that reads the table {MART_TABLE}")
     _add_save_option(sql)
 
+    query = add_command("query", _query)
+    query.add_argument("registry", help="the folder given to --registry when the mart was published")
+    query.add_argument("database", help="the database given to --register-in")
+    query.add_argument("statement", help=f"Spark SQL that reads the table DATABASE.{MART_TABLE}")
+    _add_save_option(query)
+
     generate = add_command("generate", _generate)
     generate.add_argument("output", help="the folder that receives the three sources")
     generate.add_argument("--employees", type=int, required=True, metavar="N")
@@ -108,8 +114,10 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     ):
         if location:
             register_location(spark, location, database, table, arguments.split_by)
-    rules = Rules(drop_rating=arguments.drop_rating)
+    rules = _rules(arguments)
     mart = run_mart_job(spark, job, rules, arguments.register_in, arguments.min_share)
+    if arguments.register_in:
+        _keep_registration(mart_table(spark, job.output_path, arguments.register_in, rules), arguments.registry)
     print(f"{mart.count()} employees published to {job.output_path}")
 
 
@@ -117,7 +125,11 @@ def _publish_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build the mart from folders of uploaded CSV files and JSON arrays, setting bad lines aside."""
     folders = arguments.employees, arguments.assignments, arguments.reviews
     uploads = [scan_landing_folder(spark, folder) for folder in folders]
-    table = publish_uploads(*uploads, arguments.output, arguments.register_in, ARRIVAL_ORDER)
+    table = publish_uploads(
+        *uploads, arguments.output, arguments.register_in, ARRIVAL_ORDER, _rules(arguments), arguments.min_share
+    )
+    if arguments.register_in:
+        _keep_registration(table, arguments.registry)
     print(f"{table.read().count()} employees published to {table.path}")
 
 
@@ -126,6 +138,12 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(query_mart(spark, arguments.mart, arguments.statement), arguments.save)
 
 
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Query by name a mart that an earlier run recorded in a registry."""
+    PartitionedTable.restore(spark, arguments.registry, arguments.database, MART_TABLE)
+    _deliver(spark.sql(arguments.statement), arguments.save)
+
+
 def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write invented sources of any size for a trial or a load test."""
     write_sample_sources(spark, arguments.employees, arguments.output, arguments.seed)
@@ -138,6 +156,27 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(job(spark, arguments.data_dir, **options), arguments.save)
 
 
+def _add_publishing_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--register-in", metavar="DATABASE", help=f"also register the output as {MART_TABLE} there")
+    command.add_argument("--registry", metavar="FOLDER", help="keep that registration here for later runs")
+    command.add_argument("--drop-rating", action="store_true", help="keep only nivel_rendimiento")
+    command.add_argument("--accented-tenure", action="store_true", help="spell antiguedad as antigüedad")
+    command.add_argument("--min-share", type=float, default=0.0, help="fail below this share of the earlier rows")
+
+
+def _rules(arguments: argparse.Namespace) -> Rules:
+    if arguments.registry and not arguments.register_in:
+        raise ValueError("--registry needs --register-in, which names the table's database")
+    return Rules(drop_rating=arguments.drop_rating, accented_tenure=arguments.accented_tenure)
+
+
+def _keep_registration(table: PartitionedTable, registry: str | None) -> None:
+    if registry:
+        table.record(registry)
+    else:
+        catalog.warn_if_temporary(table.spark, table.name)
+
+
 def _add_save_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder and do not show it")
 

@@ -1,5 +1,8 @@
 """CSV lines and JSON arrays held in a text column."""
 
+import json
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -9,6 +12,7 @@ from plantilla.functions.text import empty_as_null
 # A comma and the field after it. The possessive quantifiers keep matching linear on very long fields.
 _CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = uuid.uuid4().hex
 
 
 def csv_fields(line: Column) -> Column:
@@ -30,12 +34,15 @@ def json_array_attempt(text: Column, schema: StructType) -> Column:
     """Parse ``text`` for :func:`json_objects`.
 
     On its own, ``from_json`` takes a lone object for an array and ignores whatever follows the first value.
-    Parsing the text as the first of two arrays inside another makes both cases fail.
+    Parsing the text as the first of two arrays inside another makes both cases fail. The second array holds a random
+    mark, so a text cannot close the outer one itself. The first field of ``schema`` must be text.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), ArrayType(ArrayType(schema)), _STRICT_JSON)
+    ending = F.lit(f",{json.dumps([{schema.names[0]: _END_MARK}])}]")
+    return F.from_json(F.concat(F.lit("["), text, ending), ArrayType(ArrayType(schema)), _STRICT_JSON)
 
 
 def json_objects(attempt: Column) -> Column:
     """The objects of a :func:`json_array_attempt`, or null unless the text was exactly one array of objects."""
     objects = F.get(attempt, 0)
-    return F.when((F.size(attempt) == 2) & F.forall(objects, lambda item: item.isNotNull()), objects)
+    is_whole = (F.size(attempt) == 2) & F.to_json(F.get(attempt, 1)).contains(_END_MARK)
+    return F.when(is_whole & F.forall(objects, lambda item: item.isNotNull()), objects)

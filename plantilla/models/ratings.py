@@ -43,8 +43,10 @@ class RatingModel:
         return reviews.join(best, LOAD_ORDER)
 
     def weigh(self, reviews: DataFrame, *keys: str) -> DataFrame:
-        """For each text, named by ``keys``, the evidence of its ``opening`` and the summed evidence of its ``words``."""
-        found = lookup_join(reviews.select(*keys, F.explode(_terms()).alias("term")), self.terms, ["term"], keys, "left")
+        """For each text, named by ``keys``, the evidence of its ``opening`` and the sum of its ``words``."""
+        found = lookup_join(
+            reviews.select(*keys, F.explode(_terms()).alias("term")), self.terms, ["term"], keys, "left"
+        )
         is_opening = F.col("term").startswith(_OPENING)
 
         def sums(condition: Column) -> Column:
@@ -53,10 +55,11 @@ class RatingModel:
         return found.groupBy(*keys).agg(sums(is_opening).alias("opening"), sums(~is_opening).alias("words"))
 
     def best(self, word_weight: float) -> Column:
-        """On :meth:`weigh`, the likeliest rating. An unknown opening gives the overall shares; ties go to the commoner."""
+        """On :meth:`weigh`, the likeliest rating. An unknown opening gives the overall shares, as do ties."""
         options = [
             F.struct(
-                F.coalesce(F.col("opening")[place], _log(F.lit(share))) + word_weight * F.zeroifnull(F.col("words")[place]),
+                F.coalesce(F.col("opening")[place], _log(F.lit(share)))
+                + word_weight * F.zeroifnull(F.col("words")[place]),
                 F.lit(share),
                 F.lit(rating).alias("rating"),
             )
@@ -72,13 +75,16 @@ def fit_rating_model(rated: DataFrame) -> RatingModel:
         examples = scratch.keep(rated.groupBy(_TEXT).agg(counts).withColumn("example", row_digest(_TEXT)))
         is_tested = F.pmod(F.xxhash64("example"), F.lit(4)) == 0
         trial = _counted(examples.where(~is_tested))
-        weighed = RatingModel(scratch.keep(trial.terms), trial.shares).weigh(examples.where(is_tested), "example", "counts")
+        trial = RatingModel(scratch.keep(trial.terms), trial.shares)
+        weighed = trial.weigh(examples.where(is_tested), "example", "counts")
         by_rating = F.map_from_arrays(F.lit(list(RATINGS)), "counts")
         hits = weighed.agg(*(F.zeroifnull(F.sum(by_rating[trial.best(weight)])) for weight in WORD_WEIGHTS)).first()
         # The words get a say only if they win by more than chance could.
         best = max(hits) if max(hits) > hits[0] + hits[0] ** 0.5 / 2 else hits[0]
         final = _counted(examples)
-        return RatingModel(materialize(final.terms, "rating_terms"), final.shares, WORD_WEIGHTS[tuple(hits).index(best)])
+        return RatingModel(
+            materialize(final.terms, "rating_terms"), final.shares, WORD_WEIGHTS[tuple(hits).index(best)]
+        )
 
 
 def suggest_ratings(reviews: DataFrame) -> DataFrame:

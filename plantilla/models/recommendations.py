@@ -72,7 +72,7 @@ def _association_rules(own: DataFrame, scratch: Scratch) -> DataFrame:
     steps = F.explode(F.sequence(F.lit(1), F.least(F.floor(F.col("n_own") / 2), F.lit(_LINKS_PER_PROJECT))))
     ahead = ring.withColumn("step", steps).where("2 * step < n_own OR place < step")
     ahead = ahead.withColumn("place", (F.col("place") + F.col("step")) % F.col("n_own"))
-    links = ahead.join(ring.select(KEY, "place", F.col("project").alias("also"), F.col("size").alias("also_size")), [KEY, "place"])
+    links = ahead.join(ring.selectExpr(KEY, "place", "project AS also", "size AS also_size"), [KEY, "place"])
     directions = F.array(
         F.struct("project", "size", "also"),
         F.struct(F.col("also").alias("project"), F.col("also_size").alias("size"), F.col("project").alias("also")),

@@ -119,7 +119,9 @@ def _associations(neighbours: DataFrame, scratch: Scratch) -> DataFrame:
     The words of a set phrase go together without saying what a review is about. So for a word that mostly occurs in
     reviews of several sentences, only meetings across sentences count; other words have nothing but their sentence.
     """
-    counts = scratch.keep(neighbours.groupBy("src", "dst").agg(F.count("*").alias("n"), F.count_if("apart").alias("apart")))
+    counts = scratch.keep(
+        neighbours.groupBy("src", "dst").agg(F.count("*").alias("n"), F.count_if("apart").alias("apart"))
+    )
     ends = counts.select(F.explode(F.array("src", "dst")).alias("word"), "n", "apart")
     hubs = HotKeys.measure(ends, ["word"])
     totals = ends.groupBy("word").agg(F.sum("n").alias("n"), F.sum("apart").alias("apart"))

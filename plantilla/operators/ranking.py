@@ -49,7 +49,9 @@ def lowest_digests(rows: DataFrame, keys: Sequence[str], digest: Column, one_in:
     return candidates.withColumn("_place", place).where("_place <= _wanted").select(*rows.columns, size_name)
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, scratch: Scratch | None = None) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Number all rows from 1 in the given order, by a range sort and one offset per sorted partition.
 
     The sorted rows are stored, in ``scratch`` if the result need not outlive that.

@@ -32,7 +32,8 @@ def build_mart(
     Each source is shuffled once, by email, and the joins reuse that. Texts pass through unchanged.
     """
     people, *others = _kept_rows(employees, assignments, reviews, rules)
-    return project_columns(add_derived_columns(join_sources(people, others, KEY), rules), rules.mart_columns)
+    mart = project_columns(add_derived_columns(join_sources(people, others, KEY), rules), rules.mart_columns)
+    return mart.withColumnsRenamed(rules.published_names)
 
 
 def build_mart_of_all_staff(
@@ -43,7 +44,7 @@ def build_mart_of_all_staff(
     others = [assigned.withColumn("has_assignment", F.lit(True)), reviewed.withColumn("has_review", F.lit(True))]
     joined = add_derived_columns(join_sources(people, others, KEY, "left"), rules)
     flags = [F.col(flag).isNotNull().alias(flag) for flag in ("has_assignment", "has_review")]
-    return joined.select(*rules.mart_columns, *flags)
+    return joined.select(*rules.mart_columns, *flags).withColumnsRenamed(rules.published_names)
 
 
 def build_consolidated_mart(

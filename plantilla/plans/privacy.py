@@ -1,8 +1,10 @@
 """Personal data: a pseudonymous copy of the mart, audit samples, and erasure of people who have left."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from plantilla.functions.text import normal_email
 from plantilla.operators.joins import union_all
@@ -34,6 +36,8 @@ KNOWN_TO_COLLEAGUES = ("departamento", "puesto", "antiguedad", "rol")
 # For demonstration only: whoever knows the secret can work out the key of any address.
 DEMO_SECRET = "demo-secret"
 
+ROWS_PER_SHARD = 100_000
+
 _ADDRESS = "_address"
 _SHARD = "shard"
 
@@ -78,23 +82,33 @@ def leavers(changes: DataFrame) -> DataFrame:
     return last_changes(changes.withColumn(KEY, normal_email(KEY))).where(has_left()).select(KEY)
 
 
-def stored_copy(source: DataFrame, path: str, database: str, table: str, shards: int = 8) -> PartitionedTable:
-    """The working copy of a source at ``path``, made on first use. All rows of one person share a ``shard``."""
-    spark = source.sparkSession
-    rows = source.withColumn(_SHARD, F.pmod(F.hash(normal_email(KEY)), F.lit(shards)))
-    copy = PartitionedTable(spark, database, table, path, StructType(rows.schema.fields), _SHARD)
-    if storage.is_complete(spark, path):
+def stored_copy(
+    source: DataFrame, path: str, database: str, table: str, rows_per_shard: int = ROWS_PER_SHARD
+) -> PartitionedTable:
+    """The working copy of a source at ``path``, made on first use. All rows of one person share a ``shard``.
+
+    The number of shards follows the size of the source, so erasing someone costs the same however large that is.
+    """
+    spark, schema = source.sparkSession, StructType([*source.schema, StructField(_SHARD, IntegerType())])
+    copy = PartitionedTable(spark, database, table, path, schema, _SHARD)
+    if storage.read_note(spark, _layout(copy)):
         copy.register()
     else:
-        copy.overwrite(rows)
-        storage.mark_complete(spark, path)
+        shards = max(1, math.ceil(source.count() / rows_per_shard))
+        copy.overwrite(source.withColumn(_SHARD, _shard(normal_email(KEY), shards)))
+        storage.write_note(spark, _layout(copy), {"shards": shards})
     return copy
 
 
 def erase(copy: PartitionedTable, emails: DataFrame) -> int:
-    """Rewrite the shards that hold rows of the normalised ``emails`` without them; return how many rows went."""
+    """Rewrite the shards that hold rows of the normalised ``emails`` without them; return how many rows went.
+
+    Shards in which none of the emails could be are not even read.
+    """
     copy.recover()
-    rows, gone = copy.scan().withColumn(_ADDRESS, normal_email(KEY)), emails.toDF(_ADDRESS)
+    gone, n_shards = emails.toDF(_ADDRESS), storage.read_note(copy.spark, _layout(copy))["shards"]
+    possible = [shard for (shard,) in gone.select(_shard(F.col(_ADDRESS), n_shards)).distinct().collect()]
+    rows = copy.scan().where(copy.within(possible)).withColumn(_ADDRESS, normal_email(KEY))
     hot = HotKeys.measure(rows, [_ADDRESS])
     found = lookup_join(rows, gone, [_ADDRESS], [LOAD_ORDER], "left_semi", hot=hot)
     erased = dict(found.groupBy(_SHARD).count().collect())
@@ -104,6 +118,14 @@ def erase(copy: PartitionedTable, emails: DataFrame) -> int:
     return sum(erased.values())
 
 
+def _shard(address: Column, n_shards: int) -> Column:
+    return F.pmod(F.hash(address), F.lit(n_shards))
+
+
+def _layout(copy: PartitionedTable) -> str:
+    return f"{copy.path}/_layout.json"
+
+
 def pseudonymous_mart(
     spark: SparkSession, data_dir: str, output: str | None = None, secret: str = DEMO_SECRET
 ) -> DataFrame:
@@ -123,12 +145,19 @@ def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 20) -> DataFr
 
 
 def erase_leavers(
-    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    database: str | None = None,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Delete the rows of leavers from working copies of the three sources, and list the rows that remain."""
     tables = Tables(spark, data_dir)
     output, database = output or new_folder(spark, "copies"), database or catalog.new_database(spark)
-    copies = {name: stored_copy(tables.stored(name), f"{output}/{name}", database, name) for name in tables.sources}
+    copies = {
+        name: stored_copy(tables.stored(name), f"{output}/{name}", database, name, rows_per_shard)
+        for name in tables.sources
+    }
     # The list of leavers is personal data too, so it does not outlive the run.
     with Scratch(spark, "leavers") as scratch:
         gone = scratch.keep(leavers(tables.changes))

@@ -1,11 +1,15 @@
 """Publishing the mart as Parquet partitioned by department, and querying it there."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from plantilla.operators.joins import union_all
 from plantilla.operators.query import count_by, filter_equals, preview_matching
 from plantilla.operators.shape import rename_columns
 from plantilla.plans.mart import build_mart, employee_mart
@@ -23,10 +27,10 @@ from plantilla.schemas import (
 )
 from plantilla.sources import catalog, jdbc, storage
 from plantilla.sources.documents import Collection, scan_documents
-from plantilla.sources.files import scan_partitioned_parquet, write_partitioned_parquet
+from plantilla.sources.files import scan_partitioned_parquet, write_parquet, write_partitioned_parquet
 from plantilla.sources.partitioned import PartitionedTable
 from plantilla.sources.tables import ASSIGNMENTS, EMPLOYEES, REVIEWS, Tables
-from plantilla.workspace import materialize, new_folder
+from plantilla.workspace import Scratch, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -64,20 +68,45 @@ class MartJob:
 def register_location(
     spark: SparkSession, location: str, database: str, table: str, split_by: str | None = None
 ) -> None:
-    """Catalog a source for the job: a folder of CSV files, read as text, or the same-named table at a JDBC URL."""
+    """Catalog a source for the job: a folder of CSV files, read as text, or the same-named table at a JDBC URL.
+
+    A JDBC table is read in parallel by ``split_by``, or else by its first integer column.
+    """
     if location.startswith("jdbc:"):
-        jdbc.register_jdbc(spark, jdbc.Database(location), table, database, split_by)
+        source = jdbc.Database(location)
+        jdbc.register_jdbc(spark, source, table, database, split_by or jdbc.first_integer_column(spark, source, table))
     else:
-        catalog.register_csv(spark, location, database, table, inferSchema="false")
+        catalog.register_csv(spark, location, database, table, inferSchema="false", multiLine="true")
 
 
 def read_sources(spark: SparkSession, job: MartJob) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The job's employees, assignments and reviews. Review fields that the mart does not use are never read."""
-    employees = _with_usual_columns(catalog.scan_catalog_table(spark, job.employees_database, job.employees_table))
-    assignments = catalog.scan_catalog_table(spark, job.assignments_database, job.assignments_table)
     collection = Collection(job.reviews_connection, job.reviews_database, job.reviews_collection)
     reviews = scan_documents(spark, collection, text_schema(REVIEW_COLUMNS).add(LOAD_ORDER, "long"))
-    return employees, _with_usual_columns(assignments), reviews
+    return *map(_with_usual_columns, _catalog_sources(spark, job).values()), reviews
+
+
+def report_malformed_lines(spark: SparkSession, job: MartJob) -> int:
+    """Store the CSV records with a wrong field count under ``_quarantine/lines`` in the output; return how many."""
+    rejected = [
+        rows.where(F.col(catalog.MALFORMED_LINE).isNotNull()).select(
+            F.lit(name).alias("source"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col(catalog.MALFORMED_LINE).alias("line"),
+            F.array(*map(catalog.quote, rows.columns[:-1])).alias("fields"),
+        )
+        for name, rows in _catalog_sources(spark, job).items()
+        if catalog.MALFORMED_LINE in rows.columns
+    ]
+    path = f"{job.output_path}/_quarantine/lines"
+    if count := write_parquet(union_all(rejected), path).count() if rejected else 0:
+        log.warning("%s: %d lines with a wrong number of fields were skipped and are in %s", job.job_name, count, path)
+    return count
+
+
+def mart_schema(rules: Rules = DEFAULT_RULES) -> StructType:
+    names, usual = rules.published_names, typed_schema(rules.mart_columns)
+    return StructType([StructField(names.get(field.name, field.name), field.dataType) for field in usual])
 
 
 def mart_table(
@@ -85,8 +114,7 @@ def mart_table(
 ) -> PartitionedTable:
     """The published mart at ``path``, known to SQL as ``<database>.empleados_final``. Both are new if not given."""
     path, database = path or new_folder(spark, "mart"), database or catalog.new_database(spark)
-    schema = typed_schema(rules.mart_columns)
-    return PartitionedTable(spark, database, MART_TABLE, path, schema, MART_PARTITION, MART_PROPERTIES)
+    return PartitionedTable(spark, database, MART_TABLE, path, mart_schema(rules), MART_PARTITION, MART_PROPERTIES)
 
 
 def write_mart(mart: DataFrame, path: str) -> DataFrame:
@@ -95,15 +123,18 @@ def write_mart(mart: DataFrame, path: str) -> DataFrame:
     return scan_partitioned_parquet(mart.sparkSession, path, mart.schema)
 
 
-def refuse_shrinkage(mart: DataFrame, path: str, min_share: float) -> DataFrame:
-    """Return ``mart``, computed once, unless it has less than ``min_share`` of the rows now published at ``path``."""
+@contextmanager
+def unless_shrunken(mart: DataFrame, path: str, min_share: float) -> Iterator[DataFrame]:
+    """Give ``mart``, computed once, unless it has less than ``min_share`` of the rows now published at ``path``."""
     if not min_share or not storage.exists(mart.sparkSession, path):
-        return mart
-    mart = materialize(mart, "candidate")
-    new, published = mart.count(), scan_partitioned_parquet(mart.sparkSession, path, mart.schema).count()
-    if new < min_share * published:
-        raise ShrunkenMartError(f"The new mart has {new} rows, and the one at {path} has {published}")
-    return mart
+        yield mart
+        return
+    with Scratch(mart.sparkSession, "candidate") as scratch:
+        mart = scratch.keep(mart)
+        new, published = mart.count(), scan_partitioned_parquet(mart.sparkSession, path, mart.schema).count()
+        if new < min_share * published:
+            raise ShrunkenMartError(f"The new mart has {new} rows, and the one at {path} has {published}")
+        yield mart
 
 
 def run_mart_job(
@@ -117,8 +148,9 @@ def run_mart_job(
     """
     log.info("%s: publishing the mart to %s", job.job_name, job.output_path)
     repeatable = replace(rules, load_order=(*rules.load_order, *[name for name in MART_COLUMNS if name != KEY]))
-    mart = refuse_shrinkage(build_mart(*read_sources(spark, job), repeatable), job.output_path, min_share)
-    stored = write_mart(mart, job.output_path)
+    with unless_shrunken(build_mart(*read_sources(spark, job), repeatable), job.output_path, min_share) as mart:
+        stored = write_mart(mart, job.output_path)
+    report_malformed_lines(spark, job)
     if database:
         mart_table(spark, job.output_path, database, rules).register()
     return stored
@@ -136,7 +168,12 @@ def published_mart(
 
 def query_mart(spark: SparkSession, path: str, statement: str) -> DataFrame:
     """Run SQL in which ``empleados_final`` is the mart at ``path``, without registering it in a database."""
-    scan_partitioned_parquet(spark, path, typed_schema(MART_COLUMNS)).createOrReplaceTempView(MART_TABLE)
+    mart = scan_partitioned_parquet(spark, path, mart_schema())
+    if mart.inputFiles():
+        stored = spark.read.parquet(path).columns
+        rules = Rules(drop_rating="rendimiento" not in stored, accented_tenure="antiguedad" not in stored)
+        mart = scan_partitioned_parquet(spark, path, mart_schema(rules))
+    mart.createOrReplaceTempView(MART_TABLE)
     return spark.sql(statement)
 
 
@@ -155,8 +192,17 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).agg(F.array(*facts).alias("columns")).select(F.inline("columns"))
 
 
+def _catalog_sources(spark: SparkSession, job: MartJob) -> dict[str, DataFrame]:
+    return {
+        EMPLOYEES: catalog.scan_as_written(spark, job.employees_database, job.employees_table),
+        ASSIGNMENTS: catalog.scan_as_written(spark, job.assignments_database, job.assignments_table),
+    }
+
+
 def _with_usual_columns(source: DataFrame) -> DataFrame:
-    """Undo what CSV does to a source: headers get their column names, and the load order sorts as a number."""
+    """Undo what CSV does to a source: bad lines go, headers get their column names, and the load order is a number."""
+    if catalog.MALFORMED_LINE in source.columns:
+        source = source.where(F.col(catalog.MALFORMED_LINE).isNull()).drop(catalog.MALFORMED_LINE)
     source = rename_columns(source, {header: name for name, header in CSV_HEADERS.items() if header in source.columns})
     return source.withColumn(LOAD_ORDER, F.col(LOAD_ORDER).try_cast("long")) if LOAD_ORDER in source.columns else source
 
@@ -188,6 +234,25 @@ def mart_without_rating(spark: SparkSession, data_dir: str, output: str | None =
     return publish_mart(spark, data_dir, output, Rules(drop_rating=True))
 
 
+def publish_lasting_table(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    registry: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Publish the mart with ``antigüedad`` and a registration that outlives the run, and query it by name."""
+    rules, registry = Rules(accented_tenure=True), registry or new_folder(spark, "registry")
+    table = mart_table(spark, output, database, rules)
+    table.overwrite(build_mart(*Tables(spark, data_dir).sources.values(), rules))
+    catalog.warn_if_temporary(spark, table.name)
+    table.record(registry)
+
+    found = spark.table(PartitionedTable.restore(spark, registry, table.database, MART_TABLE).name)
+    (tenure,) = set(found.columns) - (set(MART_COLUMNS) - {"antiguedad"})
+    return found.withColumnRenamed(tenure, "antiguedad").withColumn("tenure_column", F.lit(tenure))
+
+
 def register_mart_table(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantilla.functions.draws import Draws
+from plantilla.operators.clean import drop_blank_keys
 from plantilla.operators.shape import rename_columns
-from plantilla.schemas import CSV_HEADERS, EMPLOYEE_COLUMNS, KEY, RATINGS, VERDICTS, typed_schema
-from plantilla.sources.files import scan_csv, scan_json, write_csv, write_json
+from plantilla.plans.ingest import publish_uploads
+from plantilla.schemas import CSV_HEADERS, EMPLOYEE_COLUMNS, KEY, LOAD_ORDER, RATINGS, VERDICTS, typed_schema
+from plantilla.sources.files import scan_csv, scan_json, write_csv, write_json, write_json_arrays
+from plantilla.sources.landing import ARRIVAL_ORDER, scan_landing_folder
 from plantilla.sources.tables import ASSIGNMENTS, EMPLOYEES, REVIEWS, Tables
 from plantilla.workspace import new_folder
 
@@ -98,8 +101,19 @@ def dirty_employees(spark: SparkSession) -> DataFrame:
 
 
 def append_dirty_rows(employees: DataFrame) -> DataFrame:
-    """Generated employees plus the two dirty rows."""
-    return employees.unionByName(dirty_employees(employees.sparkSession))
+    """Any employee table plus the two dirty rows, which test the cleaning. They come last in its load order.
+
+    The conflicting duplicate takes the email of the first-loaded row, or without a load order the lowest.
+    """
+    is_ordered = LOAD_ORDER in employees.columns
+    first = drop_blank_keys(employees, KEY).agg(F.min_by(KEY, LOAD_ORDER if is_ordered else KEY)).first()[0]
+    is_duplicate = F.col(KEY) == EMAIL_FORMAT % 1
+    values = {KEY: F.when(is_duplicate, F.lit(first or EMAIL_FORMAT % 1)).otherwise(F.col(KEY))}
+    if is_ordered:
+        values[LOAD_ORDER] = F.when(is_duplicate, 1).otherwise(2) + (employees.agg(F.max(LOAD_ORDER)).first()[0] or 0)
+    dirty = dirty_employees(employees.sparkSession).withColumns(values)
+    dirty = dirty.select(*(F.col(name).cast(kind) for name, kind in employees.dtypes if name in dirty.columns))
+    return employees.unionByName(dirty, allowMissingColumns=True)
 
 
 def write_sample_employees(spark: SparkSession, n: int, path: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -110,10 +124,18 @@ def write_sample_employees(spark: SparkSession, n: int, path: str, seed: int = D
     return scan_csv(spark, path, employees.schema).toDF(*EMPLOYEE_COLUMNS)
 
 
+def write_sample_uploads(spark: SparkSession, n: int, folder: str, seed: int = DEFAULT_SEED) -> list[str]:
+    """Write the three sources under ``folder`` as uploads, two of CSV and one of JSON arrays; return their folders."""
+    employees, assignments, reviews = folders = [f"{folder}/{name}" for name in (EMPLOYEES, ASSIGNMENTS, REVIEWS)]
+    write_sample_employees(spark, n, employees, seed)
+    write_csv(generate_assignments(spark, n, seed), assignments)
+    write_json_arrays(generate_reviews(spark, n, seed), reviews)
+    return folders
+
+
 def write_sample_sources(spark: SparkSession, n: int, folder: str, seed: int = DEFAULT_SEED) -> None:
-    """Write all three sources under ``folder``: two CSV folders and the collection ``rrhh/evaluaciones``."""
-    write_sample_employees(spark, n, f"{folder}/{EMPLOYEES}", seed)
-    write_csv(generate_assignments(spark, n, seed), f"{folder}/{ASSIGNMENTS}")
+    """Write the uploads, and the reviews once more as the collection ``rrhh/evaluaciones``."""
+    write_sample_uploads(spark, n, folder, seed)
     write_json(generate_reviews(spark, n, seed), f"{folder}/rrhh/{REVIEWS}")
 
 
@@ -156,3 +178,18 @@ def synth_reviews(
     reviews = generate_reviews(spark, _workforce_size(spark, data_dir), seed, as_of)
     write_json(reviews, output)
     return scan_json(spark, output, reviews.schema)
+
+
+def employees_with_dirty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a conflicting duplicate and an inactive stub to the real export, to try the cleaning on them."""
+    return append_dirty_rows(Tables(spark, data_dir).employees)
+
+
+def generate_and_publish_mart(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Generate the three sources as files, as large as the real export, and publish their mart as uploads."""
+    output = output or new_folder(spark, "walkthrough")
+    folders = write_sample_uploads(spark, _workforce_size(spark, data_dir), f"{output}/uploads", seed)
+    uploads = [scan_landing_folder(spark, folder) for folder in folders]
+    return publish_uploads(*uploads, output, database, ARRIVAL_ORDER).read()

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from plantilla.operators.shape import Band
-from plantilla.schemas import LOAD_ORDER, MART_COLUMNS
+from plantilla.schemas import CSV_HEADERS, LOAD_ORDER, MART_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -11,7 +11,8 @@ class Rules:
     """What counts as a valid row and how the mart is laid out. All ranges include both ends.
 
     ``load_order`` names the columns that decide which row of a repeated email is kept: the lowest wins. Names
-    that a source lacks are skipped, and a source with none of them is ordered by its values.
+    that a source lacks are skipped, and a source with none of them is ordered by its values. With
+    ``accented_tenure``, the mart spells ``antiguedad`` as the export does, ``antigüedad``, for SQL that expects that.
     """
 
     salary: tuple[int, int] = (15_000, 120_000)
@@ -21,6 +22,7 @@ class Rules:
     top_salary_band: str = "Alto"
     load_order: tuple[str, ...] = (LOAD_ORDER,)
     drop_rating: bool = False
+    accented_tenure: bool = False
 
     @property
     def employee_ranges(self) -> dict[str, tuple[int, int]]:
@@ -34,5 +36,10 @@ class Rules:
     def mart_columns(self) -> tuple[str, ...]:
         return tuple(name for name in MART_COLUMNS if not (self.drop_rating and name == "rendimiento"))
 
+    @property
+    def published_names(self) -> dict[str, str]:
+        """The columns that the mart spells differently from its sources."""
+        return dict(CSV_HEADERS) if self.accented_tenure else {}
+
 
 DEFAULT_RULES = Rules()

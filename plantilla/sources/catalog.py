@@ -3,6 +3,8 @@
 Paths are made absolute first, because the catalog would look for a relative one inside the database's own folder.
 """
 
+import json
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,10 @@ from plantilla.sources.files import CSV_DIALECT
 from plantilla.sources.storage import absolute
 from plantilla.workspace import new_folder, unique_name
 
+log = logging.getLogger(__name__)
+
+MALFORMED_LINE = "_malformed_line"
+
 
 def quote(identifier: str) -> str:
     """An identifier for generated SQL. Unquoted, a name such as ``antigüedad`` would not parse."""
@@ -124,6 +130,31 @@ def scan_catalog_table(spark: SparkSession, database: str, table: str) -> DataFr
     return spark.table(name)
 
 
+def scan_as_written(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """Like :func:`scan_catalog_table`, but a CSV table is read as text, whatever types were inferred for it.
+
+    So ``007`` stays as it is and ``3e4`` is not taken for a number. Quoted line breaks are honoured, for which each
+    file is read by one task. A CSV table gains ``_malformed_line``: the record's text if its field count is wrong.
+    """
+    rows = scan_catalog_table(spark, database, table)
+    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {qualified(database, table)} AS JSON").first()[0])
+    if details.get("provider", "").lower() != "csv":
+        return rows
+    schema = StructType([StructField(name, StringType()) for name in (*rows.columns, MALFORMED_LINE)])
+    reader = spark.read.schema(schema).options(**details.get("storage_properties", {}))
+    reader = reader.options(
+        multiLine=True, columnPruning=False, mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED_LINE
+    )
+    return reader.csv(details["location"])
+
+
+def warn_if_temporary(spark: SparkSession, name: str) -> None:
+    """Say so if the catalog in use is kept in memory, and will forget the table ``name`` when the run ends."""
+    is_in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if is_in_memory and spark.catalog.currentCatalog() == "spark_catalog":
+        log.warning("The catalog is in memory and will forget %s after this run; use a metastore or a registry", name)
+
+
 def _forget_external_table(spark: SparkSession, database: str, table: str) -> None:
     """Free a name for a new definition. Dropping a managed table would delete its files, so that is refused."""
     create_database(spark, database)

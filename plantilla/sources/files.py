@@ -6,6 +6,7 @@ A writer replaces only earlier output of its own kind, and refuses a folder that
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantilla.sources.storage import require_replaceable
@@ -20,7 +21,8 @@ CSV_DIALECT = {
 }
 
 # A CSV file with line breaks inside values is read by one task, so no file may grow without bound.
-_CSV_ROWS_PER_FILE = 1_000_000
+_CSV_ROWS_PER_FILE = 250_000
+_OBJECTS_PER_ARRAY = 20_000
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -70,6 +72,21 @@ def write_json(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     rows.write.mode(mode).json(path, encoding="UTF-8")
 
 
+def write_json_arrays(rows: DataFrame, path: str, objects_per_file: int = _OBJECTS_PER_ARRAY) -> None:
+    """Replace ``path`` with UTF-8 files that each hold one indented JSON array, for tools that import nothing else.
+
+    An array is read whole, so each has a bounded number of objects. No rows give one empty array.
+    """
+    require_replaceable(rows.sparkSession, path, "part-*.txt")
+    text = F.replace(F.to_json(F.struct("*"), {"pretty": "true"}), F.lit("\n"), F.lit("\n  "))
+    objects = rows.select(F.monotonically_increasing_id().alias("id"), F.concat(F.lit("\n  "), text).alias("text"))
+    objects = objects.unionByName(rows.sparkSession.range(1, numPartitions=1), allowMissingColumns=True)
+    files = objects.withColumn("file", F.expr(f"id div {objects_per_file}")).repartitionByRange("file").groupBy("file")
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("id", "text")))["text"], ",")
+    arrays = files.agg(F.concat(F.lit("["), in_order, F.lit("\n]")).alias("text")).select("text")
+    arrays.write.option("maxRecordsPerFile", 1).mode("overwrite").text(path)
+
+
 def scan_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).json(path, mode="FAILFAST")
 

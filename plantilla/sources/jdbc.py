@@ -1,5 +1,6 @@
 """Relational tables: parallel reads, and loads that insert every record once."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -9,12 +10,14 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from plantilla.sources.catalog import register_source
 from plantilla.workspace import new_folder, runs_in_one_process, unique_name
 
 URL_SETTING = "spark.plantilla.jdbc.url"
 _ROWS_PER_TRIP = "10000"
+_GROUP = "file_group"
 
 
 class SqlColumn(NamedTuple):
@@ -26,11 +29,15 @@ class SqlColumn(NamedTuple):
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. ``connections`` is how many tasks may talk to the database at once."""
+    """A JDBC connection. ``connections`` is how many tasks may talk to the database at once.
+
+    A load is committed in groups of whole files with about ``rows_per_commit`` rows.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    rows_per_commit: int = 500_000
 
     def column_type(self, column: SqlColumn) -> str:
         if column.max_length is None:
@@ -67,6 +74,12 @@ def scan_jdbc(
     return spark.read.jdbc(database.url, table, predicates=[*shares, f"{column} IS NULL"], properties=properties)
 
 
+def first_integer_column(spark: SparkSession, database: Database, table: str) -> str | None:
+    """A column by which the table can be read in parallel, if it has one."""
+    schema = scan_jdbc(spark, database, table).schema
+    return next((column.name for column in schema if isinstance(column.dataType, IntegralType)), None)
+
+
 def register_jdbc(
     spark: SparkSession,
     database: Database,
@@ -102,29 +115,37 @@ def load_once(
     """Insert the records of files that were not loaded before, creating the table if it is absent.
 
     ``origin`` names two integer columns, a record's file and its position there. Tasks write to a staging table,
-    where a retried task may leave copies. One transaction then moves each record over once and notes its file in
-    ``<table>_files``, so a load that is stopped at any point has inserted either everything or nothing.
+    where a retried task may leave copies. Each transaction then moves the records of a group of files over once and
+    notes those files in ``<table>_files``, so a stopped load has inserted whole files, and the next skips them.
     """
     spark = records.sparkSession
     ledger, staging = f"{table}_files", unique_name("staging")
     with _connect(spark, database) as session:
-        file, position = map(session.quote, origin)
+        group, file, position = map(session.quote, (_GROUP, *origin))
         names = ", ".join(session.quote(column.name) for column in columns)
         typed = ", ".join(f"{session.quote(column.name)} {database.column_type(column)} NOT NULL" for column in columns)
         session.create_if_absent(table, typed)
         session.create_if_absent(ledger, f"{file} BIGINT NOT NULL PRIMARY KEY")
-        session.create_if_absent(staging, f"{file} BIGINT NOT NULL, {position} BIGINT NOT NULL, {typed}")
+        session.create_if_absent(
+            staging, f"{group} INT NOT NULL, {file} BIGINT NOT NULL, {position} BIGINT NOT NULL, {typed}"
+        )
     try:
         fresh = records.join(scan_jdbc(spark, database, ledger, origin[0]), origin[0], "left_anti")
-        write_jdbc(fresh.select(*origin, *[column.name for column in columns]), database, staging, "append")
+        n_groups = max(1, math.ceil(fresh.count() / database.rows_per_commit))
+        fresh = fresh.withColumn(_GROUP, F.pmod(F.hash(origin[0]), F.lit(n_groups)))
+        sizes = sorted(fresh.groupBy(_GROUP).count().collect())
+        write_jdbc(fresh.select(_GROUP, *origin, *[column.name for column in columns]), database, staging, "append")
         with _connect(spark, database) as session:
-            # Making the database sort out copies is slow, and needed only if it holds more rows than were sent.
-            has_copies = session.count(staging) != fresh.count()
-            staged = f"(SELECT DISTINCT * FROM {staging}) staged" if has_copies else staging
-            session.transaction(
-                f"INSERT INTO {ledger} SELECT DISTINCT {file} FROM {staging}",
-                f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged}",
-            )
+            if n_groups > 1:
+                session.transaction(f"CREATE INDEX {staging}_groups ON {staging} ({group})")
+            for number, size in sizes:
+                staged = f"{staging} WHERE {group} = {number}"
+                # Making the database sort out copies is slow, and needed only if it holds more rows than were sent.
+                once = staged if session.count(staged) == size else f"(SELECT DISTINCT * FROM {staged}) staged"
+                session.transaction(
+                    f"INSERT INTO {ledger} SELECT DISTINCT {file} FROM {staged}",
+                    f"INSERT INTO {table} ({names}) SELECT {names} FROM {once}",
+                )
     finally:
         with _connect(spark, database) as session:
             session.transaction(f"DROP TABLE {staging}")
@@ -152,8 +173,8 @@ class _SqlSession:
         mark = self._connection.getMetaData().getIdentifierQuoteString()
         return mark + identifier.replace(mark, mark * 2) + mark
 
-    def count(self, table: str) -> int:
-        return self._only_row(f"SELECT COUNT(*) FROM {table}").getLong(1)
+    def count(self, rows: str) -> int:
+        return self._only_row(f"SELECT COUNT(*) FROM {rows}").getLong(1)
 
     def integer_bounds(self, table: str, column: str) -> tuple[int, int]:
         bounds = self._only_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")

@@ -2,22 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from plantilla.operators.columns import no_rows
 from plantilla.operators.joins import join_null_safe
+from plantilla.operators.skew import lookup_join
 from plantilla.sources import catalog, storage
 from plantilla.sources.files import scan_partitioned_parquet, write_parquet, write_partitioned_parquet
 
-Partition = str | int | None
+Partition = str | int | date | None
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Keeps the folders at ``path`` and the catalog entry ``database.table`` in step. One writer at a time."""
+    """Keeps the folders at ``path`` and the catalog entry ``database.table`` in step. One writer at a time.
+
+    With ``rows_per_file``, a replaced partition gets no larger file, and at most twice as many as it needs.
+    """
 
     spark: SparkSession
     database: str
@@ -26,6 +32,23 @@ class PartitionedTable:
     schema: StructType
     by: str
     properties: Mapping[str, str] = field(default_factory=dict)
+    rows_per_file: int | None = None
+
+    @classmethod
+    def restore(cls, spark: SparkSession, registry: str, database: str, table: str) -> "PartitionedTable":
+        """Register again, with its partitions, a table that an earlier run recorded. No data file is touched."""
+        if not (entry := storage.read_note(spark, _entry(registry, database, table))):
+            raise LookupError(f"{registry} has no record of {database}.{table}")
+        schema = StructType.fromJson(entry["schema"])
+        restored = cls(spark, database, table, entry["path"], schema, entry["by"], entry["properties"])
+        restored.register()
+        return restored
+
+    def record(self, registry: str) -> None:
+        """Keep the declaration in the folder ``registry``, for catalogs that do not outlive their session."""
+        entry = {"path": storage.absolute(self.spark, self.path), "by": self.by, "properties": dict(self.properties)}
+        entry["schema"] = self.schema.jsonValue()
+        storage.write_note(self.spark, _entry(registry, self.database, self.table), entry)
 
     @property
     def name(self) -> str:
@@ -74,21 +97,37 @@ class PartitionedTable:
             return
         rows = self.spark.read.schema(self.schema).parquet(f"{self._pending}/rows")
         partitions = self.spark.read.schema(rows.select(self.by).schema).parquet(f"{self._pending}/partitions")
-        rows.write.partitionBy(self.by).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        writer = self._writer(rows).partitionBy(self.by)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         self.register()
         emptied = join_null_safe(partitions, rows.select(self.by).distinct(), [self.by], "left_anti")
-        for (value,) in emptied.collect():
+        n_emptied = 0
+        for n_emptied, (value,) in enumerate(emptied.toLocalIterator(), 1):
             self._empty_partition(value)
+        if n_emptied:
+            catalog.repair_partitions(self.spark, self.name)
         no_rows(self.spark, self.schema).write.mode("overwrite").parquet(self._pending)
 
     @property
     def _pending(self) -> str:
         return f"{self.path}/_pending/swap"
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A partition gets one task for every two full files, and only a task's last file can be short."""
+        if not self.rows_per_file:
+            return rows.write
+        tasks = rows.groupBy(self.by).agg(F.ceil(F.count("*") / (2 * self.rows_per_file)).alias("_tasks"))
+        task = F.pmod(F.xxhash64(*self.schema.names), "_tasks")
+        dealt = lookup_join(rows, tasks, [self.by], self.schema.names, nulls_match=True).repartition(self.by, task)
+        return dealt.select(*self.schema.names).write.option("maxRecordsPerFile", self.rows_per_file)
+
     def _empty_partition(self, value: Partition) -> None:
-        """Overwrite a partition with no rows, which leaves no folder, and take it out of the catalog."""
+        """Overwrite a partition with no rows, which leaves no folder."""
         partition, arguments = f"PARTITION ({catalog.quote(self.by)} = :value)", {"value": value}
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition}", arguments)
         nothing = no_rows(self.spark, self.schema).drop(self.by)
         self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{rows}}", arguments, rows=nothing)
-        catalog.repair_partitions(self.spark, self.name)
+
+
+def _entry(registry: str, database: str, table: str) -> str:
+    return f"{registry}/{quote(database.lower(), safe='')}/{quote(table.lower(), safe='')}.json"

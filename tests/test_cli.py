@@ -52,6 +52,29 @@ def test_generated_sources_are_published_and_queried(spark, run, tmp_path, capsy
     assert len(counts) == 6 and sum(counts.values()) == 80
 
 
+def test_generated_files_are_published_as_uploads_and_found_by_a_later_run(spark, run, tmp_path, capsys):
+    def publish_files(sample: str) -> None:
+        folders = f"--employees {sample}/empleados --assignments {sample}/proyectos_empleados"
+        folders += f" --reviews {sample}/evaluaciones"
+        options = f"--register-in {database} --registry {tmp_path}/registry --accented-tenure --min-share 0.5"
+        run(f"publish-files {folders} --output {tmp_path}/out {options}")
+
+    database = workspace.unique_name("test")
+    for size in (60, 5):
+        run(f"generate {tmp_path}/{size} --employees {size}")
+    publish_files(f"{tmp_path}/60")
+    assert "60 employees published" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").isEmpty()
+    with pytest.raises(ShrunkenMartError, match="5 rows.* 60"):
+        publish_files(f"{tmp_path}/5")
+
+    spark.sql(f"DROP TABLE {database}.empleados_final")
+    counted = "SELECT count(`antigüedad`) AS n, count_if(nombre LIKE \"Duplicado%\") AS dirty FROM"
+    run(f"query {tmp_path}/registry {database} '{counted} {database}.empleados_final' --save {tmp_path}/by_name")
+    run(f"sql {tmp_path}/out/mart '{counted} empleados_final' --save {tmp_path}/by_path")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/by_name", f"{tmp_path}/by_path")) == [(60, 0)] * 2
+
+
 def test_assignments_can_come_from_a_database(spark, run, tmp_path, capsys):
     run(f"generate {tmp_path}/sample --employees 20")
     database = jdbc.default_database(spark)

@@ -65,6 +65,68 @@ def test_a_json_array_is_read_whole_or_not_at_all(spark, tmp_path):
         files.scan_json_array(spark, str(tmp_path / "cut.json"), schema).collect()
 
 
+def test_json_arrays_are_indented_bounded_and_readable_by_other_tools(spark, as_on_a_cluster, tmp_path):
+    rows, path = spark.createDataFrame([(text,) for text in HARD_TEXTS], "text string").coalesce(1), tmp_path / "arrays"
+    for written, n_files in ((rows, 4), (rows.limit(0), 1)):
+        files.write_json_arrays(written, str(path), objects_per_file=4)
+        texts = [file.read_text("utf-8") for file in sorted(path.glob("part-*"))]
+        assert len(texts) == n_files and all(text.startswith("[\n") for text in texts)
+        assert [item["text"] for text in texts for item in json.loads(text)] == [row.text for row in written.collect()]
+        assert written.isEmpty() or "ñ😀" in "".join(texts)
+
+
+def test_a_corrected_file_under_an_old_name_is_loaded_once_in_both_stores(spark, tmp_path):
+    database, collection = jdbc.default_database(spark), Collection(str(tmp_path), "rrhh", "notas")
+    for kind in ("csv", "json"):
+        (tmp_path / kind).mkdir()
+    for emails in ("a", "bc", "bc"):
+        (tmp_path / "csv" / "upload").write_text(HEADER + "".join(f"{email},P,1,R\n" for email in emails))
+        (tmp_path / "json" / "upload").write_text(json.dumps([{"email": email} for email in emails]))
+        uploads = [scan_landing_folder(spark, str(tmp_path / kind)) for kind in ("csv", "json")]
+        loaded = ingest.load_assignments(uploads[0], str(tmp_path / "out"), database)
+        imported = ingest.import_reviews(uploads[1], str(tmp_path / "out"), collection)
+    assert rows_of(loaded.select("email")) == rows_of(imported.select("email")) == [("a",), ("b",), ("c",)]
+
+
+def test_a_file_cannot_pass_for_an_array_by_closing_more_than_it_opened(spark, tmp_path):
+    uploads = landed('[{"email":"a"}],[]] trailing', '[{"email":"b"}],[{"email":"c"}]]', '[{"email":"d"}]')
+    imported = ingest.import_review_files(
+        spark, write_tables(tmp_path / "data", evaluaciones_json=uploads), str(tmp_path)
+    )
+    assert rows_of(imported.select("email")) == [("d",)] and [row[0] for row in reasons(spark, tmp_path)] == [1, 2]
+
+
+def test_a_source_too_wide_for_a_table_is_still_described(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(ingest, "MAX_TABLE_COLUMNS", 2)
+    database = catalog.new_database(spark)
+    columns = ingest.crawl_csv_schemas(
+        spark, write_tables(tmp_path, proyectos_csv=landed("a,b,c\n1,2,3")), database=database
+    )
+    assert columns.count() == 3 and "gets no table" in caplog.text
+    assert not spark.catalog.tableExists(f"{database}.proyectos_csv")
+
+
+def test_a_load_stopped_between_two_groups_of_files_resumes_without_doubles(spark, tmp_path, monkeypatch):
+    contents = [HEADER + f"{number},P,1,R\n" * 3 for number in range(12)]
+    uploads = Tables(spark, write_tables(tmp_path, proyectos_csv=landed(*contents))).table("proyectos_csv")
+    database, count = jdbc.Database(jdbc.default_database(spark).url, rows_per_commit=9), jdbc._SqlSession.count
+    groups = []
+
+    def stop_at_second_group(session, rows):
+        groups.append(rows)
+        if len(groups) == 2:
+            raise InterruptedError
+        return count(session, rows)
+
+    monkeypatch.setattr(jdbc._SqlSession, "count", stop_at_second_group)
+    with pytest.raises(InterruptedError):
+        ingest.load_assignments(uploads, str(tmp_path / "out"), database)
+    partial = jdbc.scan_jdbc(spark, database, "proyectos_empleados").groupBy("email").count().collect()
+    assert 0 < len(partial) < 12 and all(row["count"] == 3 for row in partial)
+    loaded = ingest.load_assignments(uploads, str(tmp_path / "out"), database)
+    assert dict(loaded.groupBy("email").count().collect()) == {str(number): 3 for number in range(12)}
+
+
 def test_real_files_are_ingested_once_however_often_the_job_runs(spark, tmp_path):
     (tmp_path / "in" / "day").mkdir(parents=True)
     text = '\N{BYTE ORDER MARK}email,antigüedad\r\n" a@x ",3\r\n\r\ntoo,many,fields\r\nb@x,'

@@ -90,7 +90,9 @@ def test_heavy_keys_are_split_to_the_set_size_however_many_other_rows_there_are(
     assert sorted(hot.splits.values()) == [4] * 50 + [80]
     parts = hot.scatter(rows.where("key < 0"), ["key"], ["id"]).groupBy("key", SALT).count()
     assert parts.agg(F.max("count")).first()[0] < 15
-    assert lookup_join(rows.where("id < 2000"), spark.range(-51, 0).toDF("key"), ["key"], ["id"], hot=hot).count() == 1_400
+    assert lookup_join(
+        rows.where("id < 2000"), spark.range(-51, 0).toDF("key"), ["key"], ["id"], hot=hot
+    ).count() == 1_400
 
 
 def test_a_burst_of_events_within_one_second_is_still_cut(spark, as_on_a_cluster):

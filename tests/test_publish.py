@@ -76,6 +76,55 @@ def test_the_job_reads_csv_a_database_and_documents_and_can_be_rerun(spark, job)
         assert rows_of(counts) == [("007", 1)]
 
 
+def test_csv_is_read_as_written_whatever_was_inferred_and_bad_lines_are_reported(spark, job, tmp_path, caplog):
+    # Made-up lines: a name with a line break, a salary with an exponent, and one with a separator that adds a field.
+    lines = [
+        '"Ana\nGil",a@x,007,Mozo,31000,2',
+        "Exp,b@x,010,Mozo,3e4,2",
+        "Sep,c@x,010,Mozo,40,000,2",
+        "Eva,d@x,010,Mozo,40000,2",
+    ]
+    (tmp_path / "plain.csv").write_text(
+        "\N{BYTE ORDER MARK}nombre,email,departamento,puesto,sueldo,antigüedad\n" + "\n".join(lines), "utf-8"
+    )
+    (tmp_path / "horas.csv").write_text(
+        "email,proyecto,horas_trabajadas,rol\n" + "".join(f"{n}@x,01,9,R\n" for n in "abcd")
+    )
+    (tmp_path / "rrhh" / "notas" / "1.json").write_text("\n".join(json.dumps({"email": f"{n}@x"}) for n in "abcd"))
+    for register in (catalog.register_csv, publish.register_location):
+        register(spark, str(tmp_path / "plain.csv"), job.employees_database, "empleados")
+        register(spark, str(tmp_path / "horas.csv"), job.assignments_database, "horas")
+        mart = publish.run_mart_job(spark, job).select("nombre", "departamento", "sueldo", "proyecto")
+        assert rows_of(mart) == [("Ana\nGil", "007", 31_000, "01"), ("Eva", "010", 40_000, "01")]
+        (rejected,) = spark.read.parquet(f"{job.output_path}/_quarantine/lines").collect()
+        assert (rejected.source, rejected.line.strip()) == ("empleados", lines[2])
+    assert "1 lines with a wrong number of fields" in caplog.text
+
+
+def test_column_types_are_inferred_when_csv_is_registered(spark, tmp_path):
+    (tmp_path / "types.csv").write_text("texto,entero,largo,real,mezcla\na,1,1,1,1\nb,,3000000000,2.5,x\n")
+    table = spark.table(catalog.register_csv(spark, str(tmp_path), catalog.new_database(spark), "tipos"))
+    assert [kind for _, kind in table.dtypes] == ["string", "int", "bigint", "double", "string"]
+
+
+def test_a_recorded_table_outlives_its_catalog_and_its_sources(spark, tmp_path, caplog):
+    data_dir, database = write_tables(
+        tmp_path / "data", **people(a="007", b="I+D/Calidad", c="")
+    ), catalog.new_database(spark)
+    output, registry = str(tmp_path / "mart"), str(tmp_path / "registry")
+    publish.publish_lasting_table(spark, data_dir, output, registry, database)
+    assert "catalog is in memory" in caplog.text and "antigüedad" in spark.read.parquet(output).columns
+    before = files_under(output)
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    write_tables(tmp_path / "data")
+
+    table = PartitionedTable.restore(spark.newSession(), registry, database, publish.MART_TABLE)
+    found = spark.sql(f"SELECT departamento, `antigüedad` FROM {table.name}")
+    assert rows_of(found) == [("007", 3), ("I+D/Calidad", 3), (None, 3)] and files_under(output) == before
+    with pytest.raises(LookupError, match="otra"):
+        PartitionedTable.restore(spark, registry, database, "otra")
+
+
 def test_a_missing_column_leaves_the_earlier_output_alone(spark, job, tmp_path):
     publish.run_mart_job(spark, job)
     before = files_under(job.output_path)
@@ -257,7 +306,7 @@ def test_erasure_leaves_no_trace_even_after_a_stop(spark, tmp_path, monkeypatch)
     output, database = str(tmp_path / "copies"), catalog.new_database(spark)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PartitionedTable, "_empty_partition", stop)
-        erase_leavers(spark, folder, output, database)
+        erase_leavers(spark, folder, output, database, rows_per_shard=1)
     assert erase_leavers(spark, folder, output, database).count() == 6
 
     stored = spark.read.schema("email string").parquet(*[f"{output}/{file}" for file in files_under(output)])
@@ -269,5 +318,14 @@ def test_erasure_leaves_no_trace_even_after_a_stop(spark, tmp_path, monkeypatch)
     assert inputs == {file: file.read_bytes() for file in Path(folder).iterdir()}
 
 
+def test_erasing_one_person_rewrites_one_small_shard(spark, tmp_path):
+    source = spark.range(400).select(F.col("id").alias("seq"), F.format_string("p%d@test.example", "id").alias("email"))
+    copy = stored_copy(source, str(tmp_path / "copy"), catalog.new_database(spark), "copia", rows_per_shard=20)
+    before = files_under(copy.path)
+    assert erase(copy, spark.range(1).select(F.lit("p7@test.example"))) == 1
+    assert len(before) == 20 and len(before.items() - files_under(copy.path).items()) == 1
+    assert copy.read().count() == 399
+
+
 def stop(*_):
     raise InterruptedError

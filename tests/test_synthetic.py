@@ -63,3 +63,12 @@ def test_the_written_sources_join_into_a_full_mart(spark, small_dir, tmp_path):
     assert employees.count() == n + 2
     assignments, reviews = synthetic.synth_assignments(spark, small_dir), synthetic.synth_reviews(spark, small_dir)
     assert build_mart(employees, assignments, reviews).count() == n
+
+
+def test_the_walkthrough_publishes_exactly_what_was_generated(spark, small_dir, tmp_path):
+    n = spark.read.parquet(f"{small_dir}/empleados.parquet").count()
+    generators = synthetic.generate_employees, synthetic.generate_assignments, synthetic.generate_reviews
+    expected = build_mart(*(generate(spark, n) for generate in generators)).collect()
+    synthetic.write_sample_uploads(spark, 3, f"{tmp_path}/uploads", seed=1)
+    assert_same_rows(synthetic.generate_and_publish_mart(spark, small_dir, str(tmp_path)).collect(), expected)
+    assert len(expected) == n and spark.read.parquet(f"{tmp_path}/quarantine").isEmpty()
