@@ -17,7 +17,7 @@ _MAX_LINKS_IN_A_TASK = 1_000_000
 def lowest_connected(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``doc_id`` and ``class_id`` for the ids of the stored links ``src`` and ``dst``.
 
-    The graph is contracted over the cluster in rounds. One that is counted and found small enough for a single task
+    The graph is contracted over the cluster in iterations. One that is counted and found small enough for a single task
     gets the same result without them.
     """
 

@@ -67,11 +67,11 @@ class PieceModel:
 
 
 def score_likelihood(
-    docs: DataFrame, model: PieceModel, held_out: Column, em_rounds: int = 2, common_words: int = 500_000
+    docs: DataFrame, model: PieceModel, held_out: Column, em_steps: int = 2, common_words: int = 500_000
 ) -> DataFrame:
     """Score every document, learning from those for which ``held_out`` is not true.
 
-    ``score`` is the log10 probability under ``model``, after ``em_rounds`` of expectation maximisation have fitted
+    ``score`` is the log10 probability under ``model``, after ``em_steps`` of expectation maximisation have fitted
     its scores, never its pieces, to the training words. ``base_score`` is that under an add-half model of whole
     words, for comparison. The other columns are ``doc_id``, ``held_out``, ``n_tokens`` (words and the end mark),
     ``n_known`` (those seen in training), ``train_tokens`` and ``perplexity`` per token. An empty text has only the
@@ -84,7 +84,7 @@ def score_likelihood(
         counts = keep(_word_counts(rows))
         seen = counts.where("trained > 0")
         n_tokens, n_distinct = seen.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count("*")).first()
-        for _ in range(em_rounds if n_tokens else 0):
+        for _ in range(em_steps if n_tokens else 0):
             model = model.refitted(_expected_counts(seen, model))
         base = F.log10((F.col("trained") + _SMOOTHING) / (n_tokens + _SMOOTHING * (n_distinct + 1)))
         known = (F.col("trained") > 0).cast("double")

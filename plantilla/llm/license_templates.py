@@ -67,7 +67,8 @@ _WORDINGS = {
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "CC0-1.0": [
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
-        "this work."
+        "this work.",
+        "Creative Commons Legal Code. CC0 1.0 Universal",
     ],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
     **{spdx: [_GNU_HEADER.format(name=name, version=version)] for spdx, (name, version) in _GNU.items()},

@@ -7,6 +7,7 @@ and the cosine neighbours in that space are exact.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,7 +58,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, method: NeighbourVote = N
     spark = docs.sparkSession
     with stored_steps(spark, "toxicity") as keep:
         sample = labelled_sample(docs, labels, method.max_examples, method.max_bytes, keep)
-        vocabulary = _telling_terms(sample, method)
+        vocabulary = _telling_terms(sample, method, keep)
         counted = materialize(_term_counts(texts(docs), vocabulary), "term_counts")
         idf = _inverse_frequencies(counted, len(vocabulary))
         examples = keep(_term_counts(sample, vocabulary, "label int", "order long"))
@@ -88,7 +89,7 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.values.view(np.int64), words.owners()
 
 
-def _telling_terms(sample: DataFrame, method: NeighbourVote) -> np.ndarray:
+def _telling_terms(sample: DataFrame, method: NeighbourVote, keep: Callable) -> np.ndarray:
     def count(chunk: pa.RecordBatch) -> Columns:
         hashes, owners = _terms(chunk["text"])
         codes, terms = pd.factorize(hashes)
@@ -98,18 +99,15 @@ def _telling_terms(sample: DataFrame, method: NeighbourVote) -> np.ndarray:
     n, positives = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     partial = map_chunks(sample, count, "term long, n long, toxic long", chunk_bytes=_SAMPLE_CHUNK_BYTES)
     terms = partial.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    terms = terms.where(F.col("n") >= _MIN_TERM_EXAMPLES).persist()
-    try:
-        toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
-        cells = (toxic, clean, positives - toxic, n - positives - clean)
-        margins = (F.col("n"), n - F.col("n"), F.lit(positives), F.lit(n - positives))
-        g_test = 2 * (sum(map(_x_log_x, cells)) - sum(map(_x_log_x, margins)) + _x_log_x(F.lit(n)))
-        log_odds = sum(sign * F.log(cell + 0.5) for sign, cell in zip((1, -1, -1, 1), cells))
-        telling = (g_test > 2 * math.log(terms.count() + 1)) & (F.abs(log_odds) >= math.log(method.min_odds_ratio))
-        best = terms.where(telling).orderBy(g_test.desc(), "term").select("term").take(method.max_terms)
-        return np.array([row.term for row in best], np.int64)
-    finally:
-        terms.unpersist()
+    terms = keep(terms.where(F.col("n") >= _MIN_TERM_EXAMPLES))
+    toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
+    cells = (toxic, clean, positives - toxic, n - positives - clean)
+    margins = (F.col("n"), n - F.col("n"), F.lit(positives), F.lit(n - positives))
+    g_test = 2 * (sum(map(_x_log_x, cells)) - sum(map(_x_log_x, margins)) + _x_log_x(F.lit(n)))
+    log_odds = sum(sign * F.log(cell + 0.5) for sign, cell in zip((1, -1, -1, 1), cells))
+    telling = (g_test > 2 * math.log(terms.count() + 1)) & (F.abs(log_odds) >= math.log(method.min_odds_ratio))
+    best = terms.where(telling).orderBy(g_test.desc(), "term").select("term").take(method.max_terms)
+    return np.array([row.term for row in best], np.int64)
 
 
 def _x_log_x(count: Column) -> Column:

@@ -55,7 +55,7 @@ def expected_rows(rows: list[tuple], model: PieceModel) -> list[tuple]:
 def test_scores_equal_plain_python_however_many_words_are_broadcast(spark, as_on_a_cluster, model, common_words):
     draw = random.Random(1)
     rows = numbered([sentence(draw, 30).title() + " ÉL Él" for _ in range(40)]) + odd_rows(5_000)
-    result = score_likelihood(documents(spark, rows), model, F.expr(HELD_OUT), em_rounds=0, common_words=common_words)
+    result = score_likelihood(documents(spark, rows), model, F.expr(HELD_OUT), em_steps=0, common_words=common_words)
     assert_same_rows(result.drop("perplexity").collect(), expected_rows(rows, model))
 
 
@@ -63,8 +63,8 @@ def test_training_helps_on_held_out_texts_and_never_sees_them(spark, model):
     draw = random.Random(2)
     rows = numbered([sentence(draw, 80) for _ in range(100)])
 
-    def scores(rows: list[tuple], rounds: int) -> dict[int, float]:
-        result = score_likelihood(documents(spark, rows), model, F.expr(HELD_OUT), em_rounds=rounds)
+    def scores(rows: list[tuple], steps: int) -> dict[int, float]:
+        result = score_likelihood(documents(spark, rows), model, F.expr(HELD_OUT), em_steps=steps)
         return dict(result.select("doc_id", "score").collect())
 
     untrained, trained = scores(rows, 0), scores(rows, 2)
