@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plantilla.session import SETTINGS, STATE_STORE_SETTING
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live in ``folder``. Starting it on the same folder resumes it.
@@ -36,7 +38,15 @@ class StreamJob(ABC):
         """Work off what has arrived and stop, or with ``every`` (such as ``'1 minute'``) keep running."""
         writer = self.plan(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.commit)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        if self.spark.conf.get(STATE_STORE_SETTING, None):
+            return writer.start()
+        # No state ever expires here, so it must not go to Spark's default store, which keeps it on the heap.
+        self.spark.conf.set(STATE_STORE_SETTING, SETTINGS[STATE_STORE_SETTING])
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.unset(STATE_STORE_SETTING)
 
     def run(self, *streams: DataFrame) -> DataFrame:
         """Catch up with the streams and return the stored result."""

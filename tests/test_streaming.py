@@ -9,13 +9,14 @@ from pyspark.sql.types import StructType
 
 from plantilla.cli import find_jobs
 from plantilla.plans.changes import EmployeeTable
+from plantilla.session import STATE_STORE_SETTING
 from plantilla.sources import storage
 from plantilla.sources.batches import DELETED, KeyedTable
 from plantilla.sources.tables import Tables
 from plantilla.specifications import specification
 from plantilla.streaming.employees import DailyChanges, EmployeeFileLoader, LiveMart, stream_daily_changes
 from plantilla.streaming.inputs import replay, watch_landing_folder
-from plantilla.streaming.projects import ProjectHours
+from plantilla.streaming.projects import ProjectHours, stream_project_hours
 from plantilla.streaming.reviews import ExitsAfterLowRating
 from plantilla.workspace import Scratch
 from tests.datasets import assignment, change, employee, review, write_tables
@@ -138,3 +139,11 @@ def test_a_folder_with_one_file_runs_in_several_batches_and_later_files_follow(s
         delivery.assignments.coalesce(1).write.mode("append").parquet(live.path("proyectos_empleados"))
         assert job.run(replay(live, "proyectos_empleados", job.folder)).first().n_bookings == total
         assert job.table.next_batch() >= 3
+
+
+def test_state_goes_to_disk_in_a_session_that_names_no_store(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset(STATE_STORE_SETTING)
+    stream_project_hours(plain, write_tables(tmp_path / "data", proyectos_empleados=[assignment()]), str(tmp_path))
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert plain.conf.get(STATE_STORE_SETTING, None) is None
