@@ -81,8 +81,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, method: NaiveBayesSvm = Na
 
     with stored_steps(docs.sparkSession, "quality_classifier") as keep:
         sample = labelled_sample(docs, labels, method.max_examples, method.max_bytes, keep)
-        examples = map_chunks(sample, describe, "order long, label int, features binary").toArrow().sort_by("order")
-    rows, verdicts = list(Ragged.from_bytes(examples["features"], np.int32).rows()), examples["label"].to_numpy()
+        examples = map_chunks(sample, describe, "order long, label int, features binary").toArrow()
+    # The rows stay views of what was collected, since a sorted copy would double the memory they take.
+    rows = [row for part in examples["features"].chunks for row in Ragged.from_bytes(part, np.int32).rows()]
+    order = np.argsort(examples["order"].to_numpy())
+    rows, verdicts = [rows[index] for index in order], examples["label"].to_numpy()[order]
     calibration = Calibration.fit(_cross_validated_margins(rows, verdicts, method), verdicts)
     model = docs.sparkSession.sparkContext.broadcast(tuple(fit_svm(rows, verdicts, method)))
 
@@ -118,22 +121,23 @@ def fit_svm(rows: list[np.ndarray], labels: np.ndarray, method: NaiveBayesSvm) -
         counts[label, features] += 1
     seen = counts.any(axis=0)
     counts += method.smoothing
-    shares = counts / np.maximum(counts[:, seen].sum(axis=1, keepdims=True), 1)
-    ratios = np.where(seen, np.log(shares[1] / shares[0]), 0).astype(np.float32)
+    counts /= np.maximum(counts.sum(axis=1, keepdims=True, where=seen, dtype=np.float64), 1)
+    ratios = np.log(counts[1] / counts[0]) * seen
 
-    values = [scaled / (np.linalg.norm(scaled) or 1) for scaled in (ratios[features] for features in rows)]
+    norms = [float(np.linalg.norm(ratios[features])) or 1.0 for features in rows]
     signs, duals = (2.0 * labels - 1).tolist(), [0.0] * len(rows)
     weights, bias, shuffle = np.zeros(len(ratios), np.float32), 0.0, np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         violation = 0.0
         for i in shuffle.permutation(len(rows)).tolist():
-            gradient = signs[i] * (float(weights[rows[i]] @ values[i]) + bias) - 1
+            scaled = ratios.take(rows[i])
+            gradient = signs[i] * (float(weights.take(rows[i]) @ scaled) / norms[i] + bias) - 1
             # The bias is one more feature, always 1, which makes the squared length of a row 2.
             change = min(max(duals[i] - gradient / 2, 0.0), method.cost) - duals[i]
             if change:
                 violation = max(violation, abs(gradient))
                 duals[i] += change
-                weights[rows[i]] += change * signs[i] * values[i]
+                weights[rows[i]] += change * signs[i] / norms[i] * scaled
                 bias += change * signs[i]
         if violation < _TOLERANCE:
             break
