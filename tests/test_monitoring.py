@@ -37,4 +37,5 @@ def test_a_recent_joiner_is_at_risk_only_for_the_time_seen(spark, tmp_path):
     feed += [change(3, "alta", "2025-12-20", "d"), change(4, "baja", "2025-01-10", "a")]
     feed += [change(5, "baja", "2025-02-10", "b"), change(6, "baja", "2024-06-01", "c")]
     result = joiner_retention(spark, write_tables(tmp_path, empleados_cambios=feed)).drop("departamento")
-    assert_same_rows(result.collect(), [(0, 4, 1, 0.75), (1, 2, 1, 0.375), (12, 1, 0, 0.375)])
+    quiet_periods = [(period, 1, 0, 0.375) for period in range(2, 13)]
+    assert_same_rows(result.collect(), [(0, 4, 1, 0.75), (1, 2, 1, 0.375), *quiet_periods])
