@@ -13,13 +13,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plantilla import models, plans, streaming
-from plantilla.plans.ingest import publish_uploads
+from plantilla.plans.ingest import publish_landing_folders
 from plantilla.plans.publish import MART_TABLE, MartJob, mart_table, query_mart, register_location, run_mart_job
 from plantilla.plans.synthetic import DEFAULT_SEED, write_sample_sources
 from plantilla.rules import Rules
 from plantilla.session import build_session
 from plantilla.sources import catalog
-from plantilla.sources.landing import ARRIVAL_ORDER, scan_landing_folder
 from plantilla.sources.partitioned import PartitionedTable
 
 Job = Callable[..., DataFrame]
@@ -124,9 +123,8 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _publish_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build the mart from folders of uploaded CSV files and JSON arrays, setting bad lines aside."""
     folders = arguments.employees, arguments.assignments, arguments.reviews
-    uploads = [scan_landing_folder(spark, folder) for folder in folders]
-    table = publish_uploads(
-        *uploads, arguments.output, arguments.register_in, ARRIVAL_ORDER, _rules(arguments), arguments.min_share
+    table = publish_landing_folders(
+        spark, folders, arguments.output, arguments.register_in, _rules(arguments), arguments.min_share
     )
     if arguments.register_in:
         _keep_registration(table, arguments.registry)

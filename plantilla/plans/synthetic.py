@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from plantilla.functions.draws import Draws
 from plantilla.operators.clean import drop_blank_keys
 from plantilla.operators.shape import rename_columns
-from plantilla.plans.ingest import publish_uploads
+from plantilla.plans.ingest import publish_landing_folders
 from plantilla.schemas import CSV_HEADERS, EMPLOYEE_COLUMNS, KEY, LOAD_ORDER, RATINGS, VERDICTS, typed_schema
 from plantilla.sources.files import scan_csv, scan_json, write_csv, write_json, write_json_arrays
-from plantilla.sources.landing import ARRIVAL_ORDER, scan_landing_folder
 from plantilla.sources.tables import ASSIGNMENTS, EMPLOYEES, REVIEWS, Tables
 from plantilla.workspace import new_folder
 
@@ -191,5 +190,4 @@ def generate_and_publish_mart(
     """Generate the three sources as files, as large as the real export, and publish their mart as uploads."""
     output = output or new_folder(spark, "walkthrough")
     folders = write_sample_uploads(spark, _workforce_size(spark, data_dir), f"{output}/uploads", seed)
-    uploads = [scan_landing_folder(spark, folder) for folder in folders]
-    return publish_uploads(*uploads, output, database, ARRIVAL_ORDER).read()
+    return publish_landing_folders(spark, folders, output, database).read()

@@ -12,8 +12,9 @@ from plantilla.plans import exports, ingest
 from plantilla.schemas import text_schema
 from plantilla.sources import catalog, files, jdbc
 from plantilla.sources.documents import Collection
-from plantilla.sources.landing import scan_landing_folder
+from plantilla.sources.landing import csv_records, scan_csv_landing_folder, scan_landing_folder
 from plantilla.sources.tables import Tables
+from plantilla.workspace import Scratch
 from tests.datasets import landed, write_tables
 from tests.helpers import assert_same_rows, files_under, rows_of, settings
 
@@ -88,6 +89,30 @@ def test_a_corrected_file_under_an_old_name_is_loaded_once_in_both_stores(spark,
     assert rows_of(loaded.select("email")) == rows_of(imported.select("email")) == [("a",), ("b",), ("c",)]
 
 
+def test_a_large_csv_file_is_cut_into_pieces_that_keep_its_lines_and_its_identity(spark, tmp_path):
+    folder, large = tmp_path / "in", tmp_path / "in" / "a+b 100%.csv"
+    folder.mkdir()
+    (folder / "small.csv").write_text("email\nonly\n")
+    # Made-up lines: every 50th is empty and the one after it has a field too many.
+    lines = [{0: "", 1: "R,e,extra"}.get(n % 50, f'"ñ,{n}",e{n}') for n in range(1, 300)]
+    expected = [(1, "only", None, True)] + [
+        (n, "e", "R", False) if n % 50 == 1 else (n, f"e{n}", f"ñ,{n}", True) for n in range(1, 300) if n % 50
+    ]
+
+    def read(data_lines: list[str], block_bytes: int, lines_per_piece: int) -> tuple[list, int]:
+        large.write_bytes("\r\n".join(["\ufeffrol,email", *data_lines]).encode())
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}), Scratch(spark, "t") as scratch:
+            pieces = scan_csv_landing_folder(spark, str(folder), scratch, 100, lines_per_piece)
+            assert max(row.contenido.count("\n") for row in pieces.collect()) <= lines_per_piece + 1
+            records = csv_records(pieces, ["email", "rol"]).collect()
+        (identity,) = {row.archivo_id for row in records if row.ruta == f"file:{large}"}
+        return [(row.position, row.email, row.rol, row.well_formed) for row in records], identity
+
+    (many_blocks, identity), (one_block, same) = read(lines, 700, 20), read(lines, 1 << 20, 1)
+    assert sorted(many_blocks) == sorted(one_block) == sorted(expected)
+    assert identity == same != read(lines[::-1], 700, 20)[1]
+
+
 def test_a_file_cannot_pass_for_an_array_by_closing_more_than_it_opened(spark, tmp_path):
     uploads = landed('[{"email":"a"}],[]] trailing', '[{"email":"b"}],[{"email":"c"}]]', '[{"email":"d"}]')
     imported = ingest.import_review_files(
