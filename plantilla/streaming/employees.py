@@ -126,7 +126,8 @@ class LiveHeadcount(StreamJob):
 class DailyChanges(StreamJob):
     """Counts changes by effective day and operation, once each; those over a week late also go to ``late``.
 
-    Lateness compares a change's own two timestamps, so it does not depend on how the stream is batched.
+    Lateness compares a change's own two timestamps, so it does not depend on how the stream is batched. The state
+    holds no personal data: late records pass beside it, and are kept in the batch in which it finds their id new.
     """
 
     output_mode = "update"
@@ -145,19 +146,19 @@ class DailyChanges(StreamJob):
             "cambio_id",
             "operacion",
             F.to_date("vigente_desde").alias("change_day"),
-            F.when(is_late, F.struct(*CHANGE_COLUMNS)).alias("late"),
+            is_late.eqNullSafe(True).alias("is_late"),
         )
-        return first_arrivals(facts, facts.columns)
+        records = changes.where(is_late).select(F.struct(*CHANGE_COLUMNS).alias("record"))
+        return union_all([first_arrivals(facts, facts.columns), records])
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        is_late = F.col("late").isNotNull()
-        counts = {"n_on_time": (~is_late).cast("long"), "n_late": is_late.cast("long")}
-        rows.persist()
-        try:
-            self.late.write(rows.where(is_late).select("late.*"), batch)
-            self.totals.add(rows.withColumns(counts), batch)
-        finally:
-            rows.unpersist()
+        counts = {"n_on_time": (~F.col("is_late")).cast("long"), "n_late": F.col("is_late").cast("long")}
+        with Scratch(self.spark, "changes") as scratch:
+            rows = scratch.keep(rows)
+            new = rows.where(F.col("record").isNull())
+            records = rows.where(F.col("record").isNotNull()).select("record.*").distinct()
+            self.late.write(records.join(new.where("is_late"), "cambio_id", "left_semi"), batch)
+            self.totals.add(new.withColumns(counts), batch)
 
     def read(self) -> DataFrame:
         return self.totals.read()

@@ -84,6 +84,19 @@ def test_a_late_change_is_set_aside_once(spark, tmp_path):
     assert rows_of(DailyChanges(spark, str(tmp_path)).late.read().select("cambio_id", "nombre")) == [(2, "Ana")]
 
 
+def test_a_late_record_sent_again_in_a_later_batch_is_kept_once_and_never_in_the_state(spark, tmp_path):
+    late = change(2, "cambio", "2025-02-01", received="2025-06-01")
+    changes = Tables(spark, write_tables(tmp_path / "data", empleados_cambios=[late, late])).changes
+    job, inbox = DailyChanges(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    for _ in range(2):
+        changes.write.mode("append").parquet(inbox)
+        totals = job.run(spark.readStream.schema(changes.schema).parquet(inbox))
+        assert rows_of(totals) == [(date(2025, 2, 1), "cambio", 0, 1)]
+    assert rows_of(job.late.read().select("cambio_id", "nombre")) == [(2, "Ana")]
+    state = spark.read.format("statestore").load(f"{job.folder}/checkpoint").select("key.*")
+    assert rows_of(state) == [(2, "cambio", date(2025, 2, 1), True)]
+
+
 def test_an_older_change_never_revives_a_leaver_and_a_replay_changes_nothing(spark, tmp_path):
     feed = [change(1, "baja", "2025-03-01"), change(2, "cambio", "2025-02-01"), change(3, "alta", "2025-04-01")]
     tables = Tables(spark, write_tables(tmp_path / "data", empleados=[employee()], empleados_cambios=feed))
