@@ -18,9 +18,9 @@ _LINKS_PER_PROJECT = 8
 _UNITS = 1_000_000
 
 
-def hold_out_newest(booked: DataFrame) -> DataFrame:
+def hold_out_newest(booked: DataFrame, scratch: Scratch) -> DataFrame:
     """The distinct email and project pairs, with ``held_out`` on the newest project of anyone who has several."""
-    pairs = materialize(booked.groupBy(KEY, "proyecto").agg(F.min(LOAD_ORDER).alias("since")), "memberships")
+    pairs = scratch.keep(booked.groupBy(KEY, "proyecto").agg(F.min(LOAD_ORDER).alias("since")))
     newest = pairs.groupBy(KEY).agg(F.when(F.count("*") > 1, F.max("since")).alias("newest"))
     flagged = lookup_join(pairs, newest, [KEY], ["proyecto"])
     return flagged.select(KEY, "proyecto", F.col("since").eqNullSafe(F.col("newest")).alias("held_out"))
@@ -108,5 +108,6 @@ def _most_popular_others(own: DataFrame, n: int, n_projects: int) -> DataFrame:
 
 def project_recommendations(spark: SparkSession, data_dir: str, n: int = 5, hold_out: bool = True) -> DataFrame:
     """Recommend new projects to each person. With ``hold_out``, their newest is hidden so that hits can be counted."""
-    pairs = hold_out_newest(project_bookings(Tables(spark, data_dir).assignments))
-    return recommend(pairs.where("NOT held_out") if hold_out else pairs, n)
+    with Scratch(spark, "memberships") as scratch:
+        pairs = hold_out_newest(project_bookings(Tables(spark, data_dir).assignments), scratch)
+        return recommend(pairs.where("NOT held_out") if hold_out else pairs, n)

@@ -1,7 +1,7 @@
 """Graph algorithms on edge tables with the columns ``src`` and ``dst``, and ``weight`` where it matters.
 
 Every iteration ends in a stored table, so a lost executor costs one iteration at most. Nodes with very many edges
-are salted.
+are salted. Groups are stored too, in ``scratch`` if one is given because they need not outlive it.
 """
 
 from collections.abc import Callable
@@ -17,7 +17,7 @@ _ITERATIONS_PER_CHECKPOINT = 5
 _POINTER_JUMPS = 2
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """``node`` and ``component`` for each node with an edge to another. A component is named after one of its nodes.
 
     As in Borůvka's algorithm, every node joins one neighbour in each iteration, the one with the lowest hash, and
@@ -31,25 +31,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.min_by("dst", F.xxhash64(F.lit(iteration), "dst"))
         return _both_ways(links).groupBy(F.col("src").alias("node")).agg(lowest.alias("parent"), _degree())
 
-    return _contract(edges.select("src", "dst"), tidy, lowest_neighbours).withColumnRenamed("parent", "component")
+    groups = _contract(edges.select("src", "dst"), tidy, lowest_neighbours, scratch)
+    return groups.withColumnRenamed("parent", "component")
 
 
-def close_knit_groups(edges: DataFrame, min_share: float) -> DataFrame:
+def close_knit_groups(edges: DataFrame, min_share: float, scratch: Scratch | None = None) -> DataFrame:
     """``node`` and ``community`` for the nodes that are grouped with others, by affinity clustering.
 
     Weights are whole numbers, and an edge from a node to itself is weight that stays inside it. In each iteration
     every group joins the one it has the most weight with, if that is at least ``min_share`` of all its weight.
     The test is local, so unlike modularity it does not merge ever larger groups as the graph grows.
     """
-    return _affinity_groups(edges, F.col("tie.weight") >= F.col("volume") * min_share)
+    return _affinity_groups(edges, F.col("tie.weight") >= F.col("volume") * min_share, scratch)
 
 
-def separated_groups(edges: DataFrame, max_outside: float) -> DataFrame:
+def separated_groups(edges: DataFrame, max_outside: float, scratch: Scratch | None = None) -> DataFrame:
     """Like :func:`close_knit_groups`, but a group moves while over ``max_outside`` of its weight leads out of it.
 
     It does not matter how thinly that weight is spread, so a clique of any size becomes one group.
     """
-    return _affinity_groups(edges, F.col("outside") > F.col("volume") * max_outside)
+    return _affinity_groups(edges, F.col("outside") > F.col("volume") * max_outside, scratch)
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -89,7 +90,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             flows.unpersist()
 
 
-def _affinity_groups(edges: DataFrame, moves: Column) -> DataFrame:
+def _affinity_groups(edges: DataFrame, moves: Column, scratch: Scratch | None) -> DataFrame:
     def tidy(links: DataFrame) -> DataFrame:
         return _undirected(links).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
@@ -99,11 +100,14 @@ def _affinity_groups(edges: DataFrame, moves: Column) -> DataFrame:
         nodes = _both_ways(links).groupBy(F.col("src").alias("node")).agg(F.max(tie).alias("tie"), *weights, _degree())
         return nodes.select("node", F.when(moves, F.col("tie.dst")).alias("parent"), "degree")
 
-    return _contract(edges, tidy, strongest_neighbours).withColumnRenamed("parent", "community")
+    return _contract(edges, tidy, strongest_neighbours, scratch).withColumnRenamed("parent", "community")
 
 
 def _contract(
-    edges: DataFrame, tidy: Callable[[DataFrame], DataFrame], choose_parents: Callable[[DataFrame, int], DataFrame]
+    edges: DataFrame,
+    tidy: Callable[[DataFrame], DataFrame],
+    choose_parents: Callable[[DataFrame, int], DataFrame],
+    results: Scratch | None,
 ) -> DataFrame:
     """Replace nodes by their chosen parents until none has one, and return each ``node`` with its last ``parent``.
 
@@ -130,7 +134,7 @@ def _contract(
         for parents, has_hub in reversed(levels):
             moved = _rename(parents, "parent", "node", final, _hot_parents(parents, has_hub))
             final = scratch.keep(moved.unionByName(final.join(parents, "node", "left_anti")))
-        return materialize(final, "groups")
+        return results.keep(final) if results else materialize(final, "groups")
 
 
 def _roots(pointers: DataFrame, has_hub: bool) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantilla.operators.ranking import top_per_group
 from plantilla.operators.skew import lookup_join
-from plantilla.workspace import materialize
+from plantilla.workspace import Scratch, materialize
 
 _SEGMENTS = 4
 _SETS_PER_TILE = 256
@@ -42,17 +42,19 @@ def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
     members are then looked up one by one. No pair is missed and every count is exact.
     """
     busy = members.groupBy("member").agg(F.count("*").alias("n_sets"))
-    ranked = materialize(lookup_join(members, busy, ["member"], ["set"]), "members")
-    busiest = top_per_group(ranked, ["set"], [F.desc("n_sets"), "member"], min_shared - 1, "place")
-    sets = (
-        members.groupBy("set")
-        .agg(F.count("*").alias("size"))
-        .where(F.col("size") >= min_shared)
-        .join(busiest.groupBy("set").agg(F.collect_list("member").alias("held_back")), "set", "left")
-        .withColumn("held_back", F.coalesce("held_back", F.array()))
-    )
-    proposers = lookup_join(ranked.where("n_sets > 1"), sets, ["set"], ["member"])
-    pairs = materialize(_proposed_pairs(proposers.where(~F.array_contains("held_back", F.col("member")))), "pairs")
+    with Scratch(members.sparkSession, "overlaps") as scratch:
+        ranked = scratch.keep(lookup_join(members, busy, ["member"], ["set"]))
+        busiest = top_per_group(ranked, ["set"], [F.desc("n_sets"), "member"], min_shared - 1, "place")
+        sets = (
+            members.groupBy("set")
+            .agg(F.count("*").alias("size"))
+            .where(F.col("size") >= min_shared)
+            .join(busiest.groupBy("set").agg(F.collect_list("member").alias("held_back")), "set", "left")
+            .withColumn("held_back", F.coalesce("held_back", F.array()))
+        )
+        proposers = lookup_join(ranked.where("n_sets > 1"), sets, ["set"], ["member"])
+        proposers = proposers.where(~F.array_contains("held_back", F.col("member")))
+        pairs = materialize(_proposed_pairs(proposers), "pairs")
 
     # A held-back member of one set counts if the other set has them too.
     probes = pairs.select("*", F.explode_outer(F.array_union("held_back_a", "held_back_b")).alias("member"))

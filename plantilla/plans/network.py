@@ -43,7 +43,7 @@ def cluster_identities(employees: DataFrame) -> DataFrame:
     node = F.coalesce("first_by_address", "first_by_person", LOAD_ORDER)
     with Scratch(employees.sparkSession, "identities") as scratch:
         linked = scratch.keep(linked.select(LOAD_ORDER, node.alias("node"), "first_by_person"))
-        components = connected_components(linked.select("node", "first_by_person").toDF("src", "dst"))
+        components = connected_components(linked.select("node", "first_by_person").toDF("src", "dst"), scratch)
         members = _with_group(linked, "node", components, LOAD_ORDER).select(LOAD_ORDER, "component")
         members = materialize(members, "members")
     clusters = members.groupBy("component").agg(
@@ -112,7 +112,7 @@ def _team_members(booked: DataFrame, min_share: float, scratch: Scratch) -> Data
     edges = lookup_join(links, focus, ["proyecto"], ["home"], hot=hot_projects).select(
         F.col("home").alias("src"), F.col("proyecto").alias("dst"), F.ceil(F.expr("weight * focus")).alias("weight")
     )
-    grouped = _with_group(ties, "proyecto", close_knit_groups(edges, min_share), KEY, hot_projects)
+    grouped = _with_group(ties, "proyecto", close_knit_groups(edges, min_share, scratch), KEY, hot_projects)
 
     by_group = grouped.groupBy(KEY, "community").agg(
         F.sum(F.ceil(F.col("pull") * _STRENGTH_UNITS)).alias("pull"), F.sum("horas").alias("horas")
