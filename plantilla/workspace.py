@@ -8,7 +8,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from plantilla.sources.storage import resolve
 
@@ -57,10 +57,10 @@ class Scratch:
         return _store(rows, f"{self._folder}/{unique_name('step')}")
 
     def keep_and_measure(self, rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
-        """Like :meth:`keep`, with some aggregates of the rows, taken as they are written and not by another job."""
-        observation = Observation()
-        stored = self.keep(rows.observe(observation, *figures))
-        return stored, list(observation.get.values())
+        """Like :meth:`keep`, with some aggregates of the stored rows."""
+        # An observation would save this job, but after one Spark 4.1 cannot send the session's fitted models to tasks.
+        stored = self.keep(rows)
+        return stored, list(stored.agg(*figures).first())
 
     def __enter__(self) -> "Scratch":
         return self

@@ -24,3 +24,10 @@ def test_every_table_left_in_the_shared_folder_is_read_by_the_result(spark, smal
     read, left = result.inputFiles(), set(shared.glob("plantilla/*")) - before
     assert left and not [folder.name for folder in left if not any(f"/{folder.name}/" in file for file in read)]
     assert result.count() > 0
+
+
+def test_a_model_can_be_fitted_and_applied_after_a_graph_job_in_the_same_session(spark, small_dir):
+    jobs = find_jobs()
+    jobs["staffing_components"](spark, small_dir)
+    risks = {row.risk for row in jobs["attrition_risk"](spark, small_dir).collect()}
+    assert len(risks) > 1 and all(0 < risk < 1 for risk in risks)
