@@ -45,16 +45,15 @@ class OrderMinHash:
     """The settings of the search.
 
     Texts that keep their order and share a fraction ``j`` of their shingles agree in a sketch with probability
-    ``j ** sampled``. A pair that agrees in ``sure_agreements`` sketches is always compared: by default all but 4 in
-    100,000 of the pairs with ``j`` = 0.8. One agreement is enough where either is the shortest text of that bucket,
-    which finds 99% of the lone pairs with ``j`` = 0.5. Set ``sure_agreements`` to 1 to search all buckets in full.
+    ``j ** sampled``. A pair that agrees in ``sure_agreements`` sketches is always compared. By default one is enough,
+    so every bucket is searched in full and other texts cannot hide a pair. A higher value loses links in crowds.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
     sampled: int = 3
     sketches: int = 32
-    sure_agreements: int = 6
+    sure_agreements: int = 1
     tile_words: int = 250_000
 
     def sketch(self, shingle_hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -181,8 +180,7 @@ def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
 def _searched(members: DataFrame, classes: DataFrame, crowded: HotKeys, method: OrderMinHash, keep: Keep) -> DataFrame:
     """The members of buckets with several classes that still have to be searched, each with its ``smaller`` ones.
 
-    A pair that agrees in ``sure_agreements`` sketches still meets after each text has left its ``sure_agreements - 1``
-    largest buckets. That takes most texts out of the crowds which form around a shared passage.
+    Each text leaves its ``sure_agreements - 1`` largest buckets, which by default is none.
     """
     placed = keep(_with_classes(members.where("size > 2 AND doc_id <> pivot"), classes))
     weight = F.sum(F.col("n_words") + _ROW_WORDS).alias("weight")

@@ -64,6 +64,20 @@ def test_a_link_is_found_when_a_shorter_text_is_the_pivot_of_its_buckets(spark):
     assert found[0::3] == list(range(0, 36, 3)) and sum(a == b for a, b in zip(found[1::3], found[2::3])) >= 11
 
 
+def test_near_copies_are_found_inside_a_crowd_that_shares_a_passage(spark):
+    # Each pair shares no shingle outside the passage, and the passage alone is the pivot of all their common buckets.
+    draw = random.Random(3)
+    passage, texts = prose(draw, 70), []
+    for _ in range(20):
+        own = prose(draw, 30)
+        texts += [passage + own, passage + [word if at % 5 else "other" for at, word in enumerate(own)]]
+    texts.append(passage)
+    expected = brute_force(texts)
+    assert expected == [index - index % 2 for index in range(41)]
+    found = classes_of(spark, texts)
+    assert sum(a == b for a, b in zip(found[0::2], found[1::2])) == 20 and found == expected
+
+
 @pytest.mark.parametrize("replaced, linked", [(20, True), (21, False)])
 def test_the_threshold_is_inclusive(spark, replaced, linked):
     words = [f"w{number}" for number in range(100)]
