@@ -47,12 +47,15 @@ class OrderMinHash:
     Texts that keep their order and share a fraction ``j`` of their shingles agree in a sketch with probability
     ``j ** sampled``. A pair that agrees in ``sure_agreements`` sketches is always compared. By default one is enough,
     so every bucket is searched in full and other texts cannot hide a pair. A higher value loses links in crowds.
+
+    Randomly scattered edits at a similarity of 0.8 leave ``j`` near 0.2, where the default sketches miss 1 or 2 pairs
+    in 100. Evenly spaced edits leave less, and a pair without a common shingle is never compared.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
-    sampled: int = 3
-    sketches: int = 32
+    sampled: int = 2
+    sketches: int = 128
     sure_agreements: int = 1
     tile_words: int = 250_000
 

@@ -78,6 +78,16 @@ def test_near_copies_are_found_inside_a_crowd_that_shares_a_passage(spark):
     assert sum(a == b for a, b in zip(found[0::2], found[1::2])) == 20 and found == expected
 
 
+def test_scattered_edits_are_found_down_to_the_threshold(spark):
+    draw, texts = random.Random(4), []
+    for _ in range(100):
+        words, replaced = prose(draw, 200), set(draw.sample(range(200), 40))
+        texts += [words, [f"other{at}" if at in replaced else word for at, word in enumerate(words)]]
+    found = classes_of(spark, texts)
+    assert found[0::2] == list(range(0, 200, 2))
+    assert sum(a == b for a, b in zip(found[0::2], found[1::2])) >= 95
+
+
 @pytest.mark.parametrize("replaced, linked", [(20, True), (21, False)])
 def test_the_threshold_is_inclusive(spark, replaced, linked):
     words = [f"w{number}" for number in range(100)]
