@@ -35,16 +35,15 @@ class NeighbourVote:
     """The settings of the classifier.
 
     The examples are a sample of at most ``max_examples`` labelled texts with ``max_bytes`` in all. Together with
-    ``max_terms`` and ``max_postings``, that bounds the index which is sent to the executors. A term counts if its
-    G-test passes a Bonferroni bound and it changes the odds of toxicity by a factor of ``min_odds_ratio`` either way.
+    ``max_postings``, that bounds the index which is sent to the executors. Every term whose G-test passes a Bonferroni
+    bound counts. Its weight grows with its log odds ratio, either way, and is full from ``decisive_odds_ratio`` on.
     """
 
     neighbours: int = 15
     max_examples: int = 50_000
     max_bytes: int = 1 << 28
-    max_terms: int = 20_000
     max_postings: int = 4_000_000
-    min_odds_ratio: float = 20.0
+    decisive_odds_ratio: float = 20.0
     block_size: int = 64
 
 
@@ -58,9 +57,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, method: NeighbourVote = N
     spark = docs.sparkSession
     with stored_steps(spark, "toxicity") as keep:
         sample = labelled_sample(docs, labels, method.max_examples, method.max_bytes, keep)
-        vocabulary = _telling_terms(sample, method, keep)
+        vocabulary, strengths = _telling_terms(sample, method, keep)
         counted = materialize(_term_counts(texts(docs), vocabulary), "term_counts")
-        idf = _inverse_frequencies(counted, len(vocabulary))
+        idf = strengths * _inverse_frequencies(counted, len(vocabulary))
         examples = keep(_term_counts(sample, vocabulary, "label int", "order long"))
         stored = _within_budget(examples, method.max_postings)
         ids, verdicts = stored["doc_id"].to_numpy(), stored["label"].to_numpy()
@@ -89,7 +88,9 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.values.view(np.int64), words.owners()
 
 
-def _telling_terms(sample: DataFrame, method: NeighbourVote, keep: Callable) -> np.ndarray:
+def _telling_terms(sample: DataFrame, method: NeighbourVote, keep: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the terms that the labels show to matter, and their strengths from 0 to 1."""
+
     def count(chunk: pa.RecordBatch) -> Columns:
         hashes, owners = _terms(chunk["text"])
         codes, terms = pd.factorize(hashes)
@@ -105,9 +106,10 @@ def _telling_terms(sample: DataFrame, method: NeighbourVote, keep: Callable) ->
     margins = (F.col("n"), n - F.col("n"), F.lit(positives), F.lit(n - positives))
     g_test = 2 * (sum(map(_x_log_x, cells)) - sum(map(_x_log_x, margins)) + _x_log_x(F.lit(n)))
     log_odds = sum(sign * F.log(cell + 0.5) for sign, cell in zip((1, -1, -1, 1), cells))
-    telling = (g_test > 2 * math.log(terms.count() + 1)) & (F.abs(log_odds) >= math.log(method.min_odds_ratio))
-    best = terms.where(telling).orderBy(g_test.desc(), "term").select("term").take(method.max_terms)
-    return np.array([row.term for row in best], np.int64)
+    strength = F.least(F.abs(log_odds) / math.log(method.decisive_odds_ratio), F.lit(1.0))
+    telling = terms.where((g_test > 2 * math.log(terms.count() + 1)) & (strength > 0))
+    found = telling.select("term", strength.alias("strength")).toArrow().sort_by("term")
+    return found["term"].to_numpy(), found["strength"].to_numpy()
 
 
 def _x_log_x(count: Column) -> Column:

@@ -55,6 +55,15 @@ def test_toxicity_scores_are_calibrated_where_a_word_is_only_mostly_toxic(spark)
     assert means == pytest.approx({True: 0.7, False: 0.02}, abs=0.05)
 
 
+def test_a_word_that_raises_the_odds_of_toxicity_tenfold_counts(spark):
+    draw = random.Random(4)
+    rows = numbered([sentence(draw, 10) + " blerg" * (doc_id % 5 == 0) for doc_id in range(2_000)])
+    labels = [(doc_id, int(draw.random() < (0.5 if doc_id % 5 == 0 else 0.09))) for doc_id in range(2_000)]
+    result = score_toxicity(documents(spark, rows), labels_of(spark, labels))
+    means = dict(result.groupBy(F.col("doc_id") % 5 == 0).agg(F.avg("score")).collect())
+    assert means == pytest.approx({True: 0.5, False: 0.09}, abs=0.05)
+
+
 def test_coordinate_descent_reaches_the_optimum_of_the_hinge_loss_on_log_count_ratios():
     draw = np.random.default_rng(0)
     present = draw.random((200, 16)) < 0.3
