@@ -20,7 +20,6 @@ from plantilla.workspace import Scratch, materialize
 LABEL_WORDS = 6
 
 _TEXT = "feedback_ultimo_mes"
-_NEIGHBOURS = 12
 _MIN_LIFT = 1.5
 _MIN_Z_SCORE = 3.0
 _MAX_OUTSIDE = 0.35
@@ -76,12 +75,10 @@ def _body() -> Column:
 
 
 def _placed_words() -> Column:
-    """Every ``word`` of the feedback with its ``sentence`` and its ``place`` there."""
+    """Every ``word`` of the feedback with its ``sentence``."""
 
     def placed(sentence: Column, number: Column) -> Column:
-        return F.transform(
-            words(sentence), lambda word, at: F.struct(number.alias("sentence"), at.alias("place"), word.alias("word"))
-        )
+        return F.transform(words(sentence), lambda word: F.struct(number.alias("sentence"), word.alias("word")))
 
     return F.flatten(F.transform(F.split(_body(), r"[.!?\n]+"), placed))
 
@@ -100,17 +97,17 @@ def _subject_words(mentions: DataFrame) -> DataFrame:
 
 
 def _neighbours(mentions: DataFrame, subjects: DataFrame) -> DataFrame:
-    """The pairs of different words that are near each other in a review, and whether they are in different sentences.
+    """All pairs of different words of a review, and whether they occur in different sentences.
 
-    Pairing each word with the next few keeps the work linear in the length of a review.
+    A word enters once per review, so the work grows with the square of a review's distinct subject words.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("sentence", "place", "word"))).alias("said")
-    texts = lookup_join(mentions, subjects, ["word"], ["review"], "left_semi").groupBy("review").agg(in_order)
-    windows = F.transform("said", lambda _, at: F.slice("said", at + 1, _NEIGHBOURS + 1))
-    near = texts.select("review", F.explode(windows).alias("near"))
-    pairs = near.select("review", F.col("near")[0].alias("a"), F.explode("near").alias("b")).where("a.word <> b.word")
-    ends = [F.least("a.word", "b.word").alias("src"), F.greatest("a.word", "b.word").alias("dst")]
-    return pairs.groupBy("review", *ends).agg(F.bool_or(F.expr("a.sentence <> b.sentence")).alias("apart"))
+    said = lookup_join(mentions, subjects, ["word"], ["review"], "left_semi").groupBy("review", "word")
+    spans = said.agg(F.min("sentence").alias("first"), F.max("sentence").alias("last"))
+    texts = spans.groupBy("review").agg(F.sort_array(F.collect_list(F.struct("word", "first", "last"))).alias("said"))
+    firsts = texts.select("said", F.posexplode("said").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("said", F.col("at") + 2, F.size("said"))).alias("b"))
+    apart = F.least("a.first", "b.first") < F.greatest("a.last", "b.last")
+    return pairs.select(F.col("a.word").alias("src"), F.col("b.word").alias("dst"), apart.alias("apart"))
 
 
 def _associations(neighbours: DataFrame, scratch: Scratch) -> DataFrame:

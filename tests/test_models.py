@@ -179,6 +179,18 @@ def test_sixty_themes_over_720_words_are_all_found(spark, tmp_path, sentences):
     assert sorted(map(sorted, found)) == sorted(map(sorted, planted))
 
 
+def test_theme_words_meet_across_a_long_sentence(spark, tmp_path):
+    # Made-up feedback: the two words of a theme stand at the ends of a sentence, with 14 arbitrary words between them.
+    draw, vocabulary = random.Random(10), made_up_words(60)
+    planted, reviews = [vocabulary[first : first + 2] for first in range(0, 20, 2)], []
+    for seq in range(1_500):
+        opening, closing = planted[seq % 10]
+        text = " ".join([opening, *draw.sample(vocabulary[20:], 14), closing])
+        reviews.append(review(seq, f"{seq}@test.example", feedback_ultimo_mes=f"Excelente. {text}."))
+    found = themes_of(Tables(spark, write_tables(tmp_path, evaluaciones=reviews)).reviews)
+    assert sorted(map(sorted, found)) == planted
+
+
 def test_planted_themes_are_found_and_weighed(spark, tmp_path):
     # Made-up feedback: a review sticks to one theme, its verb gives away the rating, and a set phrase is noise.
     themes = [{"plazos", "agenda", "hitos"}, {"gastos", "facturas", "presupuesto"}, {"clientes", "quejas", "pedidos"}]
