@@ -26,6 +26,9 @@ class QualityRules:
     symbol or repeated line at all, so without that floor a single one would be infinitely far out. The estimates rest
     on the central ``share`` of a cohort, and the cut-off is the ``confidence`` quantile of the chi-squared
     distribution. Cohorts of fewer than ``min_cohort`` documents are pooled and share one estimate.
+
+    The repetition features are divided by the smoothed share that is not repeated, so they have no upper bound. In a
+    cohort without repetition, about 40% of repeated lines or words reach the cut-off on their own.
     """
 
     min_words: int = 50
@@ -38,8 +41,8 @@ class QualityRules:
         ("ln(word_chars / n_words)", 0.08),
         ("sqrt(n_symbols / n_words)", 0.08),
         ("sqrt(n_capitals / word_chars)", 0.08),
-        ("sqrt(n_dup_lines / n_lines)", 0.2),
-        ("sqrt(n_repeat_words / n_words)", 0.2),
+        ("sqrt(n_dup_lines / n_lines) * (n_lines + 1) / (n_lines - n_dup_lines + 1)", 0.2),
+        ("sqrt(n_repeat_words / n_words) * (n_words + 1) / (n_words - n_repeat_words + 1)", 0.2),
     )
 
 

@@ -88,6 +88,18 @@ def test_junk_is_judged_against_its_own_language_and_source(spark):
     assert_same_rows(judge_quality(docs.repartition(5)).collect(), judge_quality(docs).collect())
 
 
+def test_either_kind_of_repetition_rejects_a_text_in_a_clean_cohort(spark):
+    draw = random.Random(4)
+    texts = [sentence(draw, 200) for _ in range(80)]
+    lines, passage = [sentence(draw, 20) for _ in range(9)], sentence(draw, 45)
+    # Made up: half of the lines are duplicates, 45% of the words are repeated, and a single line is a duplicate.
+    texts.append("\n".join(f"{line}\nkalomi" for line in lines) + "\nkalomi\nkalomi")
+    texts.append(f"{passage} {sentence(draw, 110)} {passage}")
+    texts.append("\n".join(["kalomi", *lines, "kalomi"]))
+    rejected = judge_quality(documents(spark, numbered(texts))).where("NOT kept")
+    assert sorted(rejected.select("doc_id", "base_failed").collect()) == [(80, False), (81, False)]
+
+
 def test_a_cohort_of_identical_texts_and_tables_with_nothing_to_fit(spark):
     same = numbered([sentence(random.Random(3), 60)] * 40)
     assert rows_of(
