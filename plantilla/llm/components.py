@@ -17,19 +17,26 @@ _MAX_LINKS_IN_A_TASK = 1_000_000
 def lowest_connected(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``doc_id`` and ``class_id`` for the ids of the stored links ``src`` and ``dst``.
 
-    The graph is contracted over the cluster in iterations. One that is counted and found small enough for a single task
-    gets the same result without them.
+    Each task first merges the links that it reads, a bounded number at a time, into links to their lowest ids. What
+    is left is contracted over the cluster in iterations.
     """
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        ends = [(batch["src"].to_numpy(), batch["dst"].to_numpy()) for batch in batches]
+    def stars(ends: list[tuple[np.ndarray, np.ndarray]]) -> Columns:
+        ids, numbered = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+        return ids, ids[merged(np.arange(len(ids)), *numbered.reshape(2, -1))]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        ends, n_links = [], 0
+        for batch in batches:
+            ends.append((batch["src"].to_numpy(), batch["dst"].to_numpy()))
+            n_links += len(batch)
+            if n_links >= _MAX_LINKS_IN_A_TASK:
+                yield stars(ends)
+                ends, n_links = [], 0
         if ends:
-            ids, numbered = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-            yield ids, ids[merged(np.arange(len(ids)), *numbered.reshape(2, -1))]
+            yield stars(ends)
 
-    if links.count() <= _MAX_LINKS_IN_A_TASK:
-        return keep(map_tasks(links.coalesce(1), label, "doc_id long, class_id long"))
-    components = connected_components(links)
+    components = connected_components(map_tasks(links, merge, "src long, dst long"))
     names = components.groupBy("component").agg(F.min("node").alias("class_id"))
     named = lookup_join(components, names, ["component"], ["node"])
     return keep(named.select(F.col("node").alias("doc_id"), "class_id"))

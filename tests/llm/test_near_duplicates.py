@@ -6,6 +6,7 @@ import pytest
 
 from plantilla.llm import components
 from plantilla.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes
+from tests.helpers import physical_plan
 from tests.llm.corpora import assert_columns_untouched, documents, levenshtein, numbered, odd_rows, prose
 
 
@@ -110,5 +111,12 @@ def test_odd_rows_have_defined_classes_and_one_row_of_each_stays(spark):
     assert kept.where("doc_id = 9011").first().text == min(row[1] for row in rows if row[0] == 9_011)
 
 
+def test_few_links_are_not_gathered_in_one_task_either(spark):
+    links, plans = spark.range(0, 12, numPartitions=4).selectExpr("id AS src", "id % 3 AS dst"), []
+    classes = components.lowest_connected(links, lambda step: plans.append(physical_plan(step)) or step)
+    assert dict(classes.collect()) == {node: node % 3 for node in range(12)}
+    assert plans and not any("Coalesce" in plan for plan in plans)
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
