@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantilla.llm.collocations import mine_collocations
 from plantilla.llm.corpus import read_table, tokenizer_file
 from plantilla.llm.decontamination import find_contamination
 from plantilla.llm.language_model import PieceModel, score_likelihood
@@ -11,6 +12,7 @@ from plantilla.llm.mixing import cycled_weights, plan_mix
 from plantilla.llm.near_duplicates import near_duplicate_classes
 from plantilla.llm.quality_classifier import score_quality
 from plantilla.llm.quality_rules import judge_quality
+from plantilla.llm.secret_scan import BASE_RULES, scan_secrets
 from plantilla.llm.substrings import remove_repeated_passages
 from plantilla.llm.token_store import read_token_store, write_token_store
 from plantilla.llm.toxicity import score_toxicity
@@ -44,6 +46,44 @@ FROM split LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
 
+# What top_collocations returns, likewise.
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), places AS (
+    SELECT lang, words, generate_subscripts(words, 1) AS place FROM pieces
+), counts AS (
+    SELECT lang, words[place:place + size - 1] AS words, count(*) AS f
+    FROM places JOIN range(1, 6) sizes(size) ON place + size - 1 <= len(words)
+    GROUP BY ALL
+    HAVING count(*) >= 100
+), candidates AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM counts WHERE len(words) > 1
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k
+    FROM candidates c
+    WHERE NOT EXISTS (
+        FROM candidates longer
+        WHERE longer.lang = c.lang AND len(longer.words) > len(c.words) AND longer.f >= c.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' ')
+    )
+), scored AS (
+    SELECT c.lang, phrase, c.f AS a, head.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * c.f * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) totals ON totals.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM scored
+QUALIFY rank <= 2000
+"""
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of exact and near copies that each document belongs to."""
@@ -120,6 +160,30 @@ def stored_token_checksums(docs: DataFrame, output: str | None = None, tokenizer
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, as ``kind:start:end``, with counts and a digest of the basic kinds."""
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return scan_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's best phrases, with their count ``a``, those of their parts ``l`` and ``r``, and all words ``n``."""
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
+    return mine_collocations(_documents(spark, data_dir)).withColumnsRenamed(short_names)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 

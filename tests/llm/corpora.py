@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +73,12 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, DOCUMENTS).withColumns(extra)
 
 
+def documents_query(data_dir: str, sql: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM read_parquet('{data_dir}/documents.parquet')")
+        return connection.execute(sql).fetchall()
+
+
 def assert_columns_untouched(result: DataFrame, docs: DataFrame) -> None:
     assert result.dtypes == docs.dtypes
     assert result.select(*CLASHING).distinct().collect() == [tuple(f"own {name}" for name in CLASHING)]
