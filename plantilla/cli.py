@@ -13,6 +13,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plantilla import models, plans, streaming
+from plantilla.plans.bulk import stage_exports
+from plantilla.plans.drift import crawl_drift
 from plantilla.plans.ingest import publish_landing_folders
 from plantilla.plans.publish import MART_TABLE, MartJob, mart_table, query_mart, register_location, run_mart_job
 from plantilla.plans.synthetic import DEFAULT_SEED, write_sample_sources
@@ -57,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
         publish.add_argument(_flag(field.name), required=True)
     for source in ("employees", "assignments"):
         publish.add_argument(f"--{source}-from", metavar="LOCATION", help="first register this CSV folder or JDBC URL")
-    publish.add_argument("--split-by", metavar="COLUMN", help="read JDBC tables in ranges of this integer column")
+    publish.add_argument("--split-by", metavar="COLUMN", help="read JDBC tables in equal ranges of this column")
     _add_publishing_options(publish)
 
     files = add_command("publish-files", _publish_files)
@@ -65,6 +67,18 @@ def build_parser() -> argparse.ArgumentParser:
         files.add_argument(f"--{folder}", required=True, metavar="FOLDER")
     _add_publishing_options(files)
 
+    stage = add_command("stage", _stage)
+    stage.add_argument("--employees", required=True, metavar="CSV_FILE")
+    stage.add_argument("--reviews", required=True, metavar="JSON_FILE")
+    stage.add_argument("--output", required=True, metavar="FOLDER")
+    stage.add_argument("--readers", type=int, metavar="N", help="the least number of tasks for each file")
+
+    crawl = add_command("crawl", _crawl)
+    crawl.add_argument("folder", help="a folder of Parquet files, partitioned or not")
+    crawl.add_argument("--register-in", metavar="DATABASE", help="by default a new one")
+    crawl.add_argument("--table", default=MART_TABLE)
+    _add_save_option(crawl)
+
     sql = add_command("sql", _sql)
     sql.add_argument("mart", help="the folder of the published mart")
     sql.add_argument("statement", help=f"Spark SQL that reads the table {MART_TABLE}")
@@ -131,6 +145,18 @@ def _publish_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"{table.read().count()} employees published to {table.path}")
 
 
+def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Convert one large employee CSV file and one large review JSON array to numbered records in Parquet."""
+    staged = stage_exports(spark, arguments.employees, arguments.reviews, arguments.output, arguments.readers)
+    print(f"{staged.count()} records staged in {arguments.output}")
+
+
+def _crawl(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Register a Parquet folder with the columns of all its files, and show where they are missing or differ."""
+    database = arguments.register_in or catalog.new_database(spark)
+    _deliver(crawl_drift(spark, arguments.folder, database, arguments.table), arguments.save)
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Query a published mart."""
     _deliver(query_mart(spark, arguments.mart, arguments.statement), arguments.save)

@@ -1,6 +1,7 @@
 """CSV lines and JSON arrays held in a text column."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import Column
@@ -9,19 +10,28 @@ from pyspark.sql.types import ArrayType, StructType
 
 from plantilla.functions.text import empty_as_null
 
-# A comma and the field after it. The possessive quantifiers keep matching linear on very long fields.
-_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+# A quoted value without its closing quote. The possessive quantifiers keep matching linear on very long fields.
+_OPEN_VALUE = r'"[^"]*+(?:""[^"]*+)*+'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = uuid.uuid4().hex
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: Column, separator: str = ",") -> Column:
     """The fields of one RFC 4180 line, still in their quotes.
 
     ``from_csv`` needs the columns in advance; this does not, so files with different headers can share a scan.
     """
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    comma = re.escape(separator)
+    field = rf'{comma}({_OPEN_VALUE}"(?={comma}|\z)|[^{comma}]*+)'
+    quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, comma))
+
+
+def csv_line_ends_quoted(line: Column, separator: str = ",") -> Column:
+    """Whether a line that starts a record ends inside a quoted value. Only a field's first character can open one."""
+    comma = re.escape(separator)
+    closed_field = rf'(?:{_OPEN_VALUE}"|(?!"))[^{comma}]*+{comma}'
+    return line.contains('"') & line.rlike(rf"\A(?:{closed_field})*+{_OPEN_VALUE}\z")
 
 
 def csv_value(field: Column) -> Column:

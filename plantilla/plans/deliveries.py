@@ -11,12 +11,15 @@ from plantilla.operators.skew import lookup_join
 from plantilla.plans.cleansed import employee_events, has_left
 from plantilla.plans.ingest import accepted, employee_records
 from plantilla.schemas import KEY, REVIEW_COLUMNS, TRACKED_COLUMNS
+from plantilla.session import temporary_settings
 from plantilla.sources.landing import RECORD_ORDER, readable_json_files
 from plantilla.sources.tables import EMPLOYEE_FILES, REVIEW_FILES, Tables
 from plantilla.workspace import Scratch, materialize
 
 # The kinds of JSON value, by how Spark's name for their type begins. Every other type is a number.
 _KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+# A repeated name must not make a whole file unreadable, and values that are opened next are best stored as they are.
+_VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.variant.inferShreddingSchema": "false"}
 
 
 def reconcile(files: DataFrame, employees: DataFrame, changes: DataFrame) -> DataFrame:
@@ -42,17 +45,18 @@ def profile_documents(files: DataFrame) -> DataFrame:
     """One row per ``field_path`` and ``value_kind`` in the readable JSON uploads, with how often it occurs.
 
     A path joins field names with full stops and adds ``[]`` for the elements of an array. No schema is assumed: the
-    documents are opened one level at a time, each a job over what is still nested, until nothing is.
+    documents are opened one level at a time, each a job over what is still nested, until nothing is. Of a name that
+    an object repeats, the last value counts.
     """
     documents = F.posexplode(F.try_parse_json("contenido").cast("array<variant>")).alias("position", "value")
     nested = readable_json_files(files).select("archivo_id", documents)
     nested = nested.withColumns({"field_path": F.lit(None).cast("string"), "value_kind": F.lit("object")})
-    with Scratch(files.sparkSession, "fields") as scratch:
+    with Scratch(files.sparkSession, "fields") as scratch, temporary_settings(files.sparkSession, _VARIANT_SETTINGS):
         levels, n_nested = [], 1
         while n_nested:
-            level, (n_nested,) = scratch.keep_and_measure(_members(nested), F.count("json"))
-            levels.append(level.drop("json"))
-            nested = level.dropna(subset="json").withColumn("value", F.parse_json("json"))
+            level, (n_nested,) = scratch.keep_and_measure(_members(nested), F.count_if(_is_nested()))
+            levels.append(level.drop("value"))
+            nested = level.where(_is_nested())
         field = ["field_path", "value_kind"]
         by_file = union_all(levels).groupBy(*field, "archivo_id")
         by_file = by_file.agg(F.count("*").alias("n_values"), F.count_distinct("position").alias("n_documents"))
@@ -69,8 +73,12 @@ def _tracked() -> Column:
     return F.struct(*((parse_int if name == "sueldo" else empty_as_null)(name).alias(name) for name in TRACKED_COLUMNS))
 
 
+def _is_nested() -> Column:
+    return F.col("value_kind").isin("object", "array")
+
+
 def _members(nested: DataFrame) -> DataFrame:
-    """The values directly inside each object or array, and as ``json`` those that have members of their own."""
+    """What lies directly inside each object or array, with the ``value`` of those that have members of their own."""
 
     def member(path: Column, value: Column) -> Column:
         return F.struct(path.alias("field_path"), value.alias("value"))
@@ -85,8 +93,7 @@ def _members(nested: DataFrame) -> DataFrame:
     kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
     type_name = F.substring_index(F.coalesce(F.schema_of_variant("value"), F.lit("VOID")), "<", 1)
     members = members.withColumn("value_kind", F.coalesce(F.try_element_at(kinds, type_name), F.lit("number")))
-    is_nested = F.col("value_kind").isin("object", "array")
-    return members.withColumn("json", F.when(is_nested, F.to_json("value"))).drop("value")
+    return members.withColumn("value", F.when(_is_nested(), F.col("value")))
 
 
 def reconcile_employee_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

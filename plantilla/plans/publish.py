@@ -1,7 +1,7 @@
 """Publishing the mart as Parquet partitioned by department, and querying it there."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, fields, replace
 
@@ -28,6 +28,7 @@ from plantilla.schemas import (
 from plantilla.sources import catalog, jdbc, storage
 from plantilla.sources.documents import Collection, scan_documents
 from plantilla.sources.files import scan_partitioned_parquet, write_parquet, write_partitioned_parquet
+from plantilla.sources.large_csv import MALFORMED_LINE, SOURCE_FILE
 from plantilla.sources.partitioned import PartitionedTable
 from plantilla.sources.tables import ASSIGNMENTS, EMPLOYEES, REVIEWS, Tables
 from plantilla.workspace import Scratch, new_folder
@@ -70,33 +71,35 @@ def register_location(
 ) -> None:
     """Catalog a source for the job: a folder of CSV files, read as text, or the same-named table at a JDBC URL.
 
-    A JDBC table is read in parallel by ``split_by``, or else by its first integer column.
+    A JDBC table is read in equal ranges of ``split_by``, or else of a column that is chosen at each read.
     """
     if location.startswith("jdbc:"):
-        source = jdbc.Database(location)
-        jdbc.register_jdbc(spark, source, table, database, split_by or jdbc.first_integer_column(spark, source, table))
+        jdbc.register_jdbc(spark, jdbc.Database(location), table, database, split_by)
     else:
         catalog.register_csv(spark, location, database, table, inferSchema="false", multiLine="true")
 
 
-def read_sources(spark: SparkSession, job: MartJob) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The job's employees, assignments and reviews. Review fields that the mart does not use are never read."""
+def read_sources(spark: SparkSession, job: MartJob) -> dict[str, DataFrame]:
+    """The job's three sources as they are stored, by name. Review fields that the mart does not use are never read."""
     collection = Collection(job.reviews_connection, job.reviews_database, job.reviews_collection)
-    reviews = scan_documents(spark, collection, text_schema(REVIEW_COLUMNS).add(LOAD_ORDER, "long"))
-    return *map(_with_usual_columns, _catalog_sources(spark, job).values()), reviews
+    return {
+        EMPLOYEES: _scan_source(spark, job.employees_database, job.employees_table),
+        ASSIGNMENTS: _scan_source(spark, job.assignments_database, job.assignments_table),
+        REVIEWS: scan_documents(spark, collection, text_schema(REVIEW_COLUMNS).add(LOAD_ORDER, "long")),
+    }
 
 
-def report_malformed_lines(spark: SparkSession, job: MartJob) -> int:
+def report_malformed_lines(sources: Mapping[str, DataFrame], job: MartJob) -> int:
     """Store the CSV records with a wrong field count under ``_quarantine/lines`` in the output; return how many."""
     rejected = [
-        rows.where(F.col(catalog.MALFORMED_LINE).isNotNull()).select(
+        rows.where(F.col(MALFORMED_LINE).isNotNull()).select(
             F.lit(name).alias("source"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col(catalog.MALFORMED_LINE).alias("line"),
-            F.array(*map(catalog.quote, rows.columns[:-1])).alias("fields"),
+            F.col(SOURCE_FILE).alias("file"),
+            F.col(MALFORMED_LINE).alias("line"),
+            F.array(*map(catalog.quote, rows.drop(MALFORMED_LINE, SOURCE_FILE).columns)).alias("fields"),
         )
-        for name, rows in _catalog_sources(spark, job).items()
-        if catalog.MALFORMED_LINE in rows.columns
+        for name, rows in sources.items()
+        if MALFORMED_LINE in rows.columns
     ]
     path = f"{job.output_path}/_quarantine/lines"
     if count := write_parquet(union_all(rejected), path).count() if rejected else 0:
@@ -142,15 +145,17 @@ def run_mart_job(
 ) -> DataFrame:
     """Read the sources, build the mart and replace the output; with a ``database``, also register it there.
 
-    Missing columns, and a mart below ``min_share`` of the earlier one, are reported before the earlier output is
-    touched. Where a source has no load order, its values choose between the rows of an email, so that every rerun
-    writes the same table.
+    The earlier output stays as it is if the run fails, as it does on missing columns or on a mart below ``min_share``
+    of the earlier one. Where a source has no load order, its values choose between the rows of an email, so that every
+    rerun writes the same table.
     """
     log.info("%s: publishing the mart to %s", job.job_name, job.output_path)
     repeatable = replace(rules, load_order=(*rules.load_order, *[name for name in MART_COLUMNS if name != KEY]))
-    with unless_shrunken(build_mart(*read_sources(spark, job), repeatable), job.output_path, min_share) as mart:
+    sources = read_sources(spark, job)
+    built = build_mart(*map(_with_usual_columns, sources.values()), repeatable)
+    with unless_shrunken(built, job.output_path, min_share) as mart:
         stored = write_mart(mart, job.output_path)
-    report_malformed_lines(spark, job)
+    report_malformed_lines(sources, job)
     if database:
         mart_table(spark, job.output_path, database, rules).register()
     return stored
@@ -192,17 +197,15 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).agg(F.array(*facts).alias("columns")).select(F.inline("columns"))
 
 
-def _catalog_sources(spark: SparkSession, job: MartJob) -> dict[str, DataFrame]:
-    return {
-        EMPLOYEES: catalog.scan_as_written(spark, job.employees_database, job.employees_table),
-        ASSIGNMENTS: catalog.scan_as_written(spark, job.assignments_database, job.assignments_table),
-    }
+def _scan_source(spark: SparkSession, database: str, table: str) -> DataFrame:
+    entry = catalog.look_up(spark, catalog.qualified(database, table))
+    return (jdbc.scan_registered if entry.provider == "jdbc" else catalog.scan_as_written)(spark, entry)
 
 
 def _with_usual_columns(source: DataFrame) -> DataFrame:
     """Undo what CSV does to a source: bad lines go, headers get their column names, and the load order is a number."""
-    if catalog.MALFORMED_LINE in source.columns:
-        source = source.where(F.col(catalog.MALFORMED_LINE).isNull()).drop(catalog.MALFORMED_LINE)
+    if MALFORMED_LINE in source.columns:
+        source = source.where(F.col(MALFORMED_LINE).isNull()).drop(MALFORMED_LINE, SOURCE_FILE)
     source = rename_columns(source, {header: name for name, header in CSV_HEADERS.items() if header in source.columns})
     return source.withColumn(LOAD_ORDER, F.col(LOAD_ORDER).try_cast("long")) if LOAD_ORDER in source.columns else source
 

@@ -5,18 +5,38 @@ Paths are made absolute first, because the catalog would look for a relative one
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plantilla.sources.files import CSV_DIALECT
-from plantilla.sources.storage import absolute
+from plantilla.sources.footers import merged_schema
+from plantilla.sources.large_csv import scan_csv_as_text, splittable_above
+from plantilla.sources.storage import absolute, exists
 from plantilla.workspace import new_folder, unique_name
 
 log = logging.getLogger(__name__)
 
-MALFORMED_LINE = "_malformed_line"
+# How Spark names a partition's folder: the characters that it escapes, and what stands for null or empty.
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_PARTITIONS_PER_STATEMENT = 200
+
+
+class Entry(NamedTuple):
+    """What the catalog knows of a table."""
+
+    name: str
+    provider: str
+    location: str | None
+    partitioned_by: Sequence[str]
+    options: Mapping[str, str]
+    properties: Mapping[str, str]
 
 
 def quote(identifier: str) -> str:
@@ -83,19 +103,38 @@ def point_table_at(
     return create_external_table(spark, database, table, schema, path, by, properties)
 
 
-def repair_partitions(spark: SparkSession, name: str) -> None:
-    """Match the catalog to the folders: add new partitions, forget vanished ones and drop cached listings."""
-    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+def repair_partitions(spark: SparkSession, name: str, changed: Iterable[Sequence] | None = None) -> None:
+    """Match the catalog to the folders: add new partitions, forget vanished ones and drop cached listings.
+
+    That lists the whole table, unless ``changed`` gives the values of the partitions that were written or removed.
+    Then only their folders are looked at, and the cost does not depend on the size of the table.
+    """
+    if changed is None:
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    else:
+        entry, changed = look_up(spark, name), iter(changed)
+        while some := list(islice(changed, _PARTITIONS_PER_STATEMENT)):
+            present, vanished = [], []
+            for spec, folder in dict(_partition(entry, values) for values in some).items():
+                (present if exists(spark, folder) else vanished).append(spec)
+            if present:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(present)}")
+            if vanished:
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(vanished)}")
     spark.catalog.refreshTable(name)
 
 
-def register_parquet(spark: SparkSession, path: str, database: str, table: str) -> str:
-    """Register a Parquet folder with the schema and partitions that its files show now, and return the name.
+def register_parquet(
+    spark: SparkSession, path: str, database: str, table: str, in_files: StructType | None = None
+) -> str:
+    """Register a Parquet folder with the partitions that it has now and the columns of all its files; return the name.
 
+    ``in_files`` spares the crawl of :func:`~plantilla.sources.footers.merged_schema`, which warns of a column with
+    several types and fails if they cannot be read as one. An earlier registration then stays as it is.
     Partition columns are declared as text, because inference would turn a folder named ``007`` into 7.
     """
-    in_files = spark.read.option("recursiveFileLookup", True).parquet(path).schema
-    by = [name for name in spark.read.parquet(path).columns if name not in in_files.names]
+    in_files = in_files or merged_schema(spark, path)
+    by = [name for name in spark.read.schema(in_files).parquet(path).columns if name not in in_files.names]
     schema = StructType([*in_files, *[StructField(name, StringType()) for name in by]])
     _forget_external_table(spark, database, table)
     name = create_external_table(spark, database, table, schema, path, by)
@@ -115,37 +154,60 @@ def register_csv(spark: SparkSession, path: str, database: str, table: str, **op
     return register_source(spark, database, table, "csv", options)
 
 
-def register_source(spark: SparkSession, database: str, table: str, source: str, options: Mapping[str, str]) -> str:
+def register_source(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    source: str,
+    options: Mapping[str, str],
+    properties: Mapping[str, str] | None = None,
+) -> str:
     """Give any Spark data source, such as ``jdbc``, a name in the catalog, and return that name."""
     _forget_external_table(spark, database, table)
-    name = qualified(database, table)
-    spark.sql(f"CREATE TABLE {name} USING {source} OPTIONS ({_assignments(options)})")
+    name, noted = qualified(database, table), f" TBLPROPERTIES ({_assignments(properties)})" if properties else ""
+    spark.sql(f"CREATE TABLE {name} USING {source} OPTIONS ({_assignments(options)}){noted}")
     return name
 
 
+def look_up(spark: SparkSession, name: str) -> Entry:
+    """The catalog's entry for a table. Its options can hold credentials."""
+    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+    provider, options = details.get("provider", "").lower(), details.get("storage_properties", {})
+    if provider == "jdbc":
+        # A description is meant for display and leaves the URL out, so take the options as Spark's own reader does.
+        state = spark._jsparkSession.sessionState()
+        stored = state.catalog().getTableMetadata(state.sqlParser().parseTableIdentifier(name)).storage().properties()
+        options = dict(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stored))
+    by, properties = details.get("partition_columns", []), details.get("table_properties", {})
+    return Entry(name, provider, details.get("location"), by, options, properties)
+
+
 def scan_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Read a catalogued table, be it CSV, Parquet or relational, as its storage holds it now."""
+    """Read a catalogued table, be it CSV, Parquet or relational, as its storage holds it now.
+
+    Spark gives each file of a CSV table with quoted line breaks to one task. Here a large one is read by many.
+    """
     name = qualified(database, table)
     spark.catalog.refreshTable(name)
-    return spark.table(name)
+    rows, entry = spark.table(name), look_up(spark, name)
+    has_line_breaks = ("multiline", "true") in ((key.lower(), value.lower()) for key, value in entry.options.items())
+    if entry.provider != "csv" or not has_line_breaks or (limit := _split_limit(spark, entry)) is None:
+        return rows
+    text = scan_csv_as_text(spark, entry.location, rows.columns, entry.options, limit)
+    return text.select(*(F.col(quote(field.name)).try_cast(field.dataType) for field in rows.schema))
 
 
-def scan_as_written(spark: SparkSession, database: str, table: str) -> DataFrame:
+def scan_as_written(spark: SparkSession, entry: Entry) -> DataFrame:
     """Like :func:`scan_catalog_table`, but a CSV table is read as text, whatever types were inferred for it.
 
-    So ``007`` stays as it is and ``3e4`` is not taken for a number. Quoted line breaks are honoured, for which each
-    file is read by one task. A CSV table gains ``_malformed_line``: the record's text if its field count is wrong.
+    So ``007`` stays as it is and ``3e4`` is not taken for a number. Quoted line breaks are always honoured. A CSV table
+    gains ``_malformed_line``, the record's text if its field count is wrong, and ``_source_file``.
     """
-    rows = scan_catalog_table(spark, database, table)
-    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {qualified(database, table)} AS JSON").first()[0])
-    if details.get("provider", "").lower() != "csv":
-        return rows
-    schema = StructType([StructField(name, StringType()) for name in (*rows.columns, MALFORMED_LINE)])
-    reader = spark.read.schema(schema).options(**details.get("storage_properties", {}))
-    reader = reader.options(
-        multiLine=True, columnPruning=False, mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED_LINE
-    )
-    return reader.csv(details["location"])
+    if entry.provider != "csv":
+        spark.catalog.refreshTable(entry.name)
+        return spark.table(entry.name)
+    columns = spark.table(entry.name).columns
+    return scan_csv_as_text(spark, entry.location, columns, entry.options, _split_limit(spark, entry))
 
 
 def warn_if_temporary(spark: SparkSession, name: str) -> None:
@@ -155,6 +217,24 @@ def warn_if_temporary(spark: SparkSession, name: str) -> None:
         log.warning("The catalog is in memory and will forget %s after this run; use a metastore or a registry", name)
 
 
+def _split_limit(spark: SparkSession, entry: Entry) -> int | None:
+    return None if entry.partitioned_by else splittable_above(spark, entry.location, entry.options)
+
+
+def _partition(entry: Entry, values: Sequence) -> tuple[str, str]:
+    """A partition as SQL names it, and its folder."""
+
+    def escaped(text: str) -> str:
+        return re.sub(_ESCAPED_IN_FOLDERS, lambda found: f"%{ord(found[0]):02X}", text)
+
+    terms, folders = [], [entry.location]
+    for column, value in zip(entry.partitioned_by, values, strict=True):
+        text = "" if value is None else str(value).lower() if isinstance(value, bool) else str(value)
+        terms.append(f"{quote(column)} = {_literal(text) if text else 'NULL'}")
+        folders.append(f"{escaped(column)}={escaped(text) or _NULL_FOLDER}")
+    return f"PARTITION ({', '.join(terms)})", "/".join(folders)
+
+
 def _forget_external_table(spark: SparkSession, database: str, table: str) -> None:
     """Free a name for a new definition. Dropping a managed table would delete its files, so that is refused."""
     create_database(spark, database)

@@ -1,15 +1,19 @@
 """Parquet, CSV and JSON folders, with the options that make a round trip lossless.
 
-A writer replaces only earlier output of its own kind, and refuses a folder that holds anything else.
+A writer replaces only earlier output of its own kind, and refuses a folder that holds anything else. It completes the
+new output before it touches the old, as :mod:`~plantilla.sources.commits` describes, so a failed write loses nothing.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plantilla.sources.storage import require_replaceable
+from plantilla.operators.joins import union_all
+from plantilla.sources.commits import committed_folders, finish_commit, replace_output
+from plantilla.sources.large_json import split_json_array
+from plantilla.sources.splitting import large_file_limit
 
 # RFC 4180. Spark's defaults would escape quotes with a backslash and trim padding, which changes keys.
 CSV_DIALECT = {
@@ -27,32 +31,31 @@ _OBJECTS_PER_ARRAY = 20_000
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder's content with ``rows`` and return them as stored."""
-    require_replaceable(rows.sparkSession, path, "part-*.parquet")
-    rows.write.mode("overwrite").parquet(path)
+    replace_output(rows.sparkSession, path, "part-*.parquet", rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_partitioned_parquet(rows: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace the table at ``path`` with one folder per value of ``by``; an empty value is stored as null.
 
-    Rebalancing gives a small partition one file and spreads a large one over as many writers as it needs.
+    Rebalancing gives a small partition one file and spreads a large one over as many writers as it needs. ``rows``
+    may be computed from the table that they replace.
     """
-    require_replaceable(rows.sparkSession, path, f"{by[0]}=*")
-    writer = rows.hint("rebalance", *by).write.partitionBy(*by)
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+    replace_output(rows.sparkSession, path, f"{by[0]}=*", rows.hint("rebalance", *by).write.partitionBy(*by).parquet)
 
 
 def scan_partitioned_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned folder in the order of ``schema``, which keeps ``007`` text and an empty folder readable."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    """Read a partitioned folder in the order of ``schema``, which keeps ``007`` text and an empty folder readable.
+
+    The table is whole even if its last writer was stopped in the middle of the commit.
+    """
+    return union_all(map(spark.read.schema(schema).parquet, committed_folders(spark, path))).select(*schema.names)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write UTF-8 CSV with a header in every file. Null and empty text both become an empty field."""
-    if mode == "overwrite":
-        require_replaceable(rows.sparkSession, path, "part-*.csv*")
     options = {**CSV_DIALECT, "emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": _CSV_ROWS_PER_FILE}
-    rows.write.options(**options).mode(mode).csv(path)
+    _save(rows.sparkSession, rows.write.format("csv").options(**options), path, mode, "part-*.csv*")
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = False) -> DataFrame:
@@ -67,9 +70,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bo
 
 def write_json(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write UTF-8 JSON Lines with accents unescaped. Unlike one array, lines are written and read in parallel."""
-    if mode == "overwrite":
-        require_replaceable(rows.sparkSession, path, "part-*.json*")
-    rows.write.mode(mode).json(path, encoding="UTF-8")
+    _save(rows.sparkSession, rows.write.format("json").option("encoding", "UTF-8"), path, mode, "part-*.json*")
 
 
 def write_json_arrays(rows: DataFrame, path: str, objects_per_file: int = _OBJECTS_PER_ARRAY) -> None:
@@ -77,14 +78,13 @@ def write_json_arrays(rows: DataFrame, path: str, objects_per_file: int = _OBJEC
 
     An array is read whole, so each has a bounded number of objects. No rows give one empty array.
     """
-    require_replaceable(rows.sparkSession, path, "part-*.txt")
     text = F.replace(F.to_json(F.struct("*"), {"pretty": "true"}), F.lit("\n"), F.lit("\n  "))
     objects = rows.select(F.monotonically_increasing_id().alias("id"), F.concat(F.lit("\n  "), text).alias("text"))
     objects = objects.unionByName(rows.sparkSession.range(1, numPartitions=1), allowMissingColumns=True)
     files = objects.withColumn("file", F.expr(f"id div {objects_per_file}")).repartitionByRange("file").groupBy("file")
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("id", "text")))["text"], ",")
     arrays = files.agg(F.concat(F.lit("["), in_order, F.lit("\n]")).alias("text")).select("text")
-    arrays.write.option("maxRecordsPerFile", 1).mode("overwrite").text(path)
+    replace_output(rows.sparkSession, path, "part-*.txt", arrays.write.option("maxRecordsPerFile", 1).text)
 
 
 def scan_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -92,5 +92,20 @@ def scan_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def scan_json_array(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files that each hold one JSON array. A broken file is an error, not a run of null rows."""
-    return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+    """Read files that each hold one JSON array. A broken file is an error, not a run of null rows.
+
+    A file with more than one task's share of the bytes is read by many, through a structural index.
+    """
+    whole_files = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+    if (limit := large_file_limit(spark, path)) is None:
+        return whole_files
+    large = split_json_array(spark, path, schema, above_bytes=limit).select("object.*")
+    return whole_files.where(F.col("_metadata.file_size") <= limit).union(large)
+
+
+def _save(spark: SparkSession, writer: DataFrameWriter, path: str, mode: str, earlier_output: str) -> None:
+    if mode == "overwrite":
+        replace_output(spark, path, earlier_output, writer.save)
+    else:
+        finish_commit(spark, path)
+        writer.mode(mode).save(path)

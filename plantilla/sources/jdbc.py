@@ -1,49 +1,30 @@
 """Relational tables: parallel reads, and loads that insert every record once."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from plantilla.sources.catalog import register_source
-from plantilla.workspace import new_folder, runs_in_one_process, unique_name
+from plantilla.sources import catalog
+from plantilla.sources.connections import Database, SqlColumn, SqlSession, connect
+from plantilla.sources.key_ranges import equal_depth_ranges
+from plantilla.workspace import Scratch, new_folder, runs_in_one_process, unique_name
 
 URL_SETTING = "spark.plantilla.jdbc.url"
-_ROWS_PER_TRIP = "10000"
-_GROUP = "file_group"
-
-
-class SqlColumn(NamedTuple):
-    """A ``NOT NULL`` column: text of at most ``max_length`` characters, or an integer if there is no length."""
-
-    name: str
-    max_length: int | None = None
 
+# In a table whose files can be corrected, the column that says which file name a row came from, as a hash.
+UPLOAD = "upload_key"
 
-@dataclass(frozen=True)
-class Database:
-    """A JDBC connection. ``connections`` is how many tasks may talk to the database at once.
-
-    A load is committed in groups of whole files with about ``rows_per_commit`` rows.
-    """
-
-    url: str
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-    rows_per_commit: int = 500_000
-
-    def column_type(self, column: SqlColumn) -> str:
-        if column.max_length is None:
-            return "INT"
-        # Derby measures text in UTF-16 units, of which one character can take two.
-        return f"VARCHAR({column.max_length * (2 if self.url.startswith('jdbc:derby:') else 1)})"
+_ROWS_PER_TRIP = "10000"
+_GROUP = "file_group"
+_RECEIVED = "received"
+_SPLIT_PROPERTY = "plantilla.split_by"
+_RANGE_OPTIONS = ("partitioncolumn", "lowerbound", "upperbound", "numpartitions")
+_COMMIT_ATTEMPTS = 4
 
 
 def default_database(spark: SparkSession) -> Database:
@@ -60,24 +41,19 @@ def default_database(spark: SparkSession) -> Database:
 def scan_jdbc(
     spark: SparkSession, database: Database, table: str, split_by: str | None = None, indexed: bool = True
 ) -> DataFrame:
-    """Read a whole table, with several readers at once if ``split_by`` names an integer column.
+    """Read a whole table with several readers at once. Each row, nulls too, has exactly one reader.
 
-    An ``indexed`` column is cut into ranges, so each reader fetches only its own part. Any other is split by
-    remainder, which stays even when the values bunch up. Either way each row, nulls too, has exactly one reader.
+    The readers get :func:`~plantilla.sources.key_ranges.equal_depth_ranges`, for which the database sorts the key
+    unless it has an index. To spare it that, say that an integer ``split_by`` is not ``indexed``: it is then split by
+    remainder, which is even only if no value is frequent.
     """
-    if split_by is None or indexed:
-        return spark.read.format("jdbc").options(**_read_options(spark, database, table, split_by)).load()
-    with _connect(spark, database) as session:
-        column = session.quote(split_by)
-    shares = [f"ABS(MOD({column}, {database.connections})) = {share}" for share in range(database.connections)]
-    properties = _read_options(spark, database, table, None)
-    return spark.read.jdbc(database.url, table, predicates=[*shares, f"{column} IS NULL"], properties=properties)
-
-
-def first_integer_column(spark: SparkSession, database: Database, table: str) -> str | None:
-    """A column by which the table can be read in parallel, if it has one."""
-    schema = scan_jdbc(spark, database, table).schema
-    return next((column.name for column in schema if isinstance(column.dataType, IntegralType)), None)
+    with connect(spark, database) as session:
+        if indexed or split_by is None:
+            shares = equal_depth_ranges(session, database, table, split_by)
+        else:
+            column, ways = session.quote(split_by), database.connections
+            shares = [*(f"ABS(MOD({column}, {ways})) = {share}" for share in range(ways)), f"{column} IS NULL"]
+    return spark.read.jdbc(database.url, table, predicates=shares, properties=_read_options(database))
 
 
 def register_jdbc(
@@ -88,12 +64,31 @@ def register_jdbc(
     split_by: str | None = None,
     **options: str,
 ) -> str:
-    """Give a relational table the same name in the Spark catalog, read in ranges of ``split_by``; return that name.
+    """Give a relational table the same name in the Spark catalog, and return that name.
 
-    The catalog stores the connection's properties, so leave passwords to the database's own client settings.
+    Plain SQL reads it in ranges of equal width if ``split_by`` is an integer column; :func:`scan_registered` reads any
+    table evenly. The catalog stores the connection's properties, so leave passwords to the database's client settings.
     """
-    options = {**_read_options(spark, database, table, split_by), **options}
-    return register_source(spark, catalog_database, table, "jdbc", options)
+    options = {"url": database.url, "dbtable": table, **_read_options(database), **options}
+    options["numPartitions"] = str(database.connections)
+    with connect(spark, database) as session:
+        for column in session.sortable_columns(table):
+            if column.name == split_by and column.is_integer:
+                ((low, high),) = session.fetch(f"SELECT MIN({column.quoted}), MAX({column.quoted}) FROM {table}")
+                options |= {"partitionColumn": split_by, "lowerBound": low or "0", "upperBound": high or "0"}
+    properties = {_SPLIT_PROPERTY: split_by} if split_by else None
+    return catalog.register_source(spark, catalog_database, table, "jdbc", options, properties)
+
+
+def scan_registered(spark: SparkSession, entry: catalog.Entry) -> DataFrame:
+    """Read a catalogued relational table like :func:`scan_jdbc`, with ranges that fit its present rows."""
+    options = {name.lower(): value for name, value in entry.options.items()}
+    if "dbtable" not in options:
+        return spark.table(entry.name)
+    own = ("url", "dbtable", *_RANGE_OPTIONS)
+    properties = {name: value for name, value in entry.options.items() if name.lower() not in own}
+    database = Database(options["url"], properties, int(options.get("numpartitions", Database.connections)))
+    return scan_jdbc(spark, database, options["dbtable"], entry.properties.get(_SPLIT_PROPERTY))
 
 
 def write_jdbc(rows: DataFrame, database: Database, table: str, mode: str = "errorifexists") -> None:
@@ -115,99 +110,154 @@ def load_once(
     """Insert the records of files that were not loaded before, creating the table if it is absent.
 
     ``origin`` names two integer columns, a record's file and its position there. Tasks write to a staging table,
-    where a retried task may leave copies. Each transaction then moves the records of a group of files over once and
-    notes those files in ``<table>_files``, so a stopped load has inserted whole files, and the next skips them.
+    where a retried task may leave copies. Concurrent transactions then each move the records of a group of files over
+    once and note those files in ``<table>_files``, so a stopped load has inserted whole files, and the next skips them.
     """
-    spark = records.sparkSession
-    ledger, staging = f"{table}_files", unique_name("staging")
-    with _connect(spark, database) as session:
-        group, file, position = map(session.quote, (_GROUP, *origin))
-        names = ", ".join(session.quote(column.name) for column in columns)
-        typed = ", ".join(f"{session.quote(column.name)} {database.column_type(column)} NOT NULL" for column in columns)
-        session.create_if_absent(table, typed)
+    spark, ledger, types = records.sparkSession, f"{table}_files", _column_types(database, columns)
+    with connect(spark, database) as session:
+        file, names = session.quote(origin[0]), ", ".join(map(session.quote, types))
+        session.create_if_absent(table, _definition(session, types))
         session.create_if_absent(ledger, f"{file} BIGINT NOT NULL PRIMARY KEY")
-        session.create_if_absent(
-            staging, f"{group} INT NOT NULL, {file} BIGINT NOT NULL, {position} BIGINT NOT NULL, {typed}"
-        )
-    try:
-        fresh = records.join(scan_jdbc(spark, database, ledger, origin[0]), origin[0], "left_anti")
-        n_groups = max(1, math.ceil(fresh.count() / database.rows_per_commit))
-        fresh = fresh.withColumn(_GROUP, F.pmod(F.hash(origin[0]), F.lit(n_groups)))
-        sizes = sorted(fresh.groupBy(_GROUP).count().collect())
-        write_jdbc(fresh.select(_GROUP, *origin, *[column.name for column in columns]), database, staging, "append")
-        with _connect(spark, database) as session:
-            if n_groups > 1:
-                session.transaction(f"CREATE INDEX {staging}_groups ON {staging} ({group})")
-            for number, size in sizes:
-                staged = f"{staging} WHERE {group} = {number}"
-                # Making the database sort out copies is slow, and needed only if it holds more rows than were sent.
-                once = staged if session.count(staged) == size else f"(SELECT DISTINCT * FROM {staged}) staged"
+    fresh = records.join(scan_jdbc(spark, database, ledger), origin[0], "left_anti")
+    fresh = fresh.withColumn(_GROUP, F.pmod(F.hash(origin[0]), F.lit(_n_groups(fresh.count(), database))))
+    sizes = dict(fresh.groupBy(_GROUP).count().collect())
+
+    with _staged(fresh, database, dict.fromkeys(origin, "BIGINT") | types, len(sizes)) as staging:
+
+        def commit(session: SqlSession, group: int) -> None:
+            session.transaction(
+                f"INSERT INTO {table} ({names}) SELECT {names} FROM {_once(session, staging, group, sizes[group])}",
+                f"INSERT INTO {ledger} SELECT DISTINCT {file} FROM {_of_group(session, staging, group)}",
+            )
+
+        _commit_groups(spark, database, commit, sorted(sizes), database.connections)
+
+
+def load_latest(
+    records: DataFrame,
+    versions: DataFrame,
+    database: Database,
+    table: str,
+    columns: Sequence[SqlColumn],
+    origin: tuple[str, str],
+) -> None:
+    """Like :func:`load_once`, but of the files with one name the table holds only the one received last.
+
+    ``versions`` lists every file offered, with or without records, by its id, name and time of receipt. The transaction
+    that inserts a correction also deletes the rows of the earlier version, so readers see one or the other. An older
+    version that is offered again is ignored. The table has the extra column ``upload_key`` to find those rows by, and
+    ``<table>_versions`` notes which version of each name it holds.
+    """
+    spark, ledger = records.sparkSession, f"{table}_versions"
+    types = _column_types(database, columns) | {UPLOAD: "BIGINT"}
+    noted = dict.fromkeys((UPLOAD, _RECEIVED, origin[0]), "BIGINT")
+    with connect(spark, database) as session:
+        upload, (names, notes) = session.quote(UPLOAD), (", ".join(map(session.quote, own)) for own in (types, noted))
+        index = f"CREATE INDEX {unique_name('uploads')} ON {table} ({upload})"
+        session.create_if_absent(table, _definition(session, types), index)
+        if not session.can_select(upload, table):
+            raise ValueError(f"{table} does not record the file of each row; load corrections into a new table")
+        session.create_if_absent(ledger, f"{_definition(session, noted)}, PRIMARY KEY ({upload})")
+
+    with Scratch(spark, "versions") as scratch:
+        due = scratch.keep(_due_versions(versions, scan_jdbc(spark, database, ledger), origin[0]))
+        # Corrections get groups of their own, with negative numbers.
+        number = F.pmod(UPLOAD, F.lit(_n_groups(records.join(due, origin[0], "left_semi").count(), database)))
+        due = due.withColumn(_GROUP, F.when(F.col("corrects"), -1 - number).otherwise(number).cast("int"))
+        fresh = records.select(*origin, *(column.name for column in columns)).join(due, origin[0])
+        sizes = dict.fromkeys((group for (group,) in due.select(_GROUP).distinct().collect()), 0)
+        sizes |= dict(fresh.groupBy(_GROUP).count().collect())
+        with (
+            _staged(fresh, database, dict.fromkeys(origin, "BIGINT") | types, len(sizes)) as staging,
+            _staged(due, database, noted, len(sizes)) as offered,
+        ):
+
+            def commit(session: SqlSession, group: int) -> None:
+                files = _of_group(session, offered, group)
+                earlier = f"WHERE {upload} IN (SELECT {upload} FROM {files})"
                 session.transaction(
-                    f"INSERT INTO {ledger} SELECT DISTINCT {file} FROM {staged}",
-                    f"INSERT INTO {table} ({names}) SELECT {names} FROM {once}",
+                    *(f"DELETE FROM {name} {earlier}" for name in (table, ledger) if group < 0),
+                    f"INSERT INTO {table} ({names}) SELECT {names} FROM {_once(session, staging, group, sizes[group])}",
+                    f"INSERT INTO {ledger} ({notes}) SELECT DISTINCT {notes} FROM {files}",
                 )
-    finally:
-        with _connect(spark, database) as session:
-            session.transaction(f"DROP TABLE {staging}")
 
+            _commit_groups(spark, database, commit, [group for group in sizes if group >= 0], database.connections)
+            # Deletions lock ranges of the index, so side by side they would mostly wait for each other.
+            _commit_groups(spark, database, commit, [group for group in sizes if group < 0], 1)
 
-def _read_options(spark: SparkSession, database: Database, table: str, split_by: str | None) -> dict[str, str]:
-    """The bounds only place the cuts: the outer ranges are open, so rows added later are read too."""
-    options = {"url": database.url, "dbtable": table, "fetchsize": _ROWS_PER_TRIP, **database.properties}
-    if split_by is None:
-        return options
-    with _connect(spark, database) as session:
-        low, high = session.integer_bounds(table, session.quote(split_by))
-    ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": database.connections}
-    return options | {key: str(value) for key, value in ranges.items()}
 
+def _read_options(database: Database) -> dict[str, str]:
+    return {"fetchsize": _ROWS_PER_TRIP, **database.properties}
 
-class _SqlSession:
-    """The few statements that Spark's reader and writer cannot issue. No table data passes through here."""
 
-    def __init__(self, connection: JavaObject):
-        self._connection = connection
-        self._statement = connection.createStatement()
+def _column_types(database: Database, columns: Sequence[SqlColumn]) -> dict[str, str]:
+    return {column.name: database.column_type(column) for column in columns}
 
-    def quote(self, identifier: str) -> str:
-        mark = self._connection.getMetaData().getIdentifierQuoteString()
-        return mark + identifier.replace(mark, mark * 2) + mark
 
-    def count(self, rows: str) -> int:
-        return self._only_row(f"SELECT COUNT(*) FROM {rows}").getLong(1)
+def _definition(session: SqlSession, types: Mapping[str, str]) -> str:
+    return ", ".join(f"{session.quote(name)} {kind} NOT NULL" for name, kind in types.items())
 
-    def integer_bounds(self, table: str, column: str) -> tuple[int, int]:
-        bounds = self._only_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
-        return bounds.getLong(1), bounds.getLong(2)
 
-    def create_if_absent(self, table: str, definition: str) -> None:
-        try:
-            self._statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
-        except Py4JJavaError:
-            self._connection.rollback()
-            self.transaction(f"CREATE TABLE {table} ({definition})")
+def _n_groups(n_rows: int, database: Database) -> int:
+    return max(1, math.ceil(n_rows / database.rows_per_commit))
 
-    def transaction(self, *statements: str) -> None:
-        for statement in statements:
-            self._statement.executeUpdate(statement)
-        self._connection.commit()
 
-    def _only_row(self, query: str) -> JavaObject:
-        result = self._statement.executeQuery(query)
-        result.next()
-        return result
+def _due_versions(versions: DataFrame, ledger: DataFrame, file: str) -> DataFrame:
+    """The last version of each name, unless the table holds it or a later one, and whether it ``corrects`` one."""
+    offered = versions.toDF(file, "name", "time")
+    version = F.struct(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', time) AS {_RECEIVED}"), file)
+    latest = offered.groupBy(F.xxhash64("name").alias(UPLOAD)).agg(F.max(version).alias("offered"))
+    both = latest.join(ledger.select(UPLOAD, F.struct(_RECEIVED, file).alias("held")), UPLOAD, "left")
+    is_due = F.isnull("held") | ((F.col("offered") > F.col("held")) & (F.col("offered")[file] != F.col("held")[file]))
+    return both.where(is_due).select(UPLOAD, "offered.*", F.isnotnull("held").alias("corrects"))
 
 
 @contextmanager
-def _connect(spark: SparkSession, database: Database) -> Iterator[_SqlSession]:
-    java = spark._jvm.java
-    properties = java.util.Properties()
-    for key, value in database.properties.items():
-        properties.setProperty(key, value)
-    connection = java.sql.DriverManager.getConnection(database.url, properties)
+def _staged(rows: DataFrame, database: Database, types: Mapping[str, str], n_groups: int) -> Iterator[str]:
+    """A new table with the group of each row and its columns in ``types``, which is dropped when the block ends."""
+    spark, staging, types = rows.sparkSession, unique_name("staging"), {_GROUP: "INT", **types}
+    with connect(spark, database) as session:
+        session.transaction(f"CREATE TABLE {staging} ({_definition(session, types)})")
     try:
-        connection.setAutoCommit(False)
-        yield _SqlSession(connection)
+        write_jdbc(rows.select(*types), database, staging, "append")
+        if n_groups > 1:
+            with connect(spark, database) as session:
+                session.transaction(f"CREATE INDEX {staging}_groups ON {staging} ({session.quote(_GROUP)})")
+        yield staging
     finally:
-        connection.rollback()
-        connection.close()
+        with connect(spark, database) as session:
+            session.transaction(f"DROP TABLE {staging}")
+
+
+def _of_group(session: SqlSession, staging: str, group: int) -> str:
+    return f"{staging} WHERE {session.quote(_GROUP)} = {group}"
+
+
+def _once(session: SqlSession, staging: str, group: int, n_sent: int) -> str:
+    """Making the database sort out copies is slow, and needed only if it holds more rows than were sent."""
+    staged = _of_group(session, staging, group)
+    return staged if session.count(staged) == n_sent else f"(SELECT DISTINCT * FROM {staged}) staged"
+
+
+def _commit_groups(
+    spark: SparkSession, database: Database, commit: Callable[[SqlSession, int], None], groups: list[int], at_once: int
+) -> None:
+    """Commit each group on a connection of its own. One that the database rolls back, as in a deadlock, is retried."""
+
+    def run(group: int) -> None:
+        for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
+            try:
+                with connect(spark, database) as session:
+                    return commit(session, group)
+            except Py4JJavaError as error:
+                if not (attempts_left and _was_rolled_back(error)):
+                    raise
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(run, groups))
+
+
+def _was_rolled_back(error: Py4JJavaError) -> bool:
+    """The SQL standard gives such failures a state of class 40."""
+    cause = error.java_exception
+    return "getSQLState" in dir(cause) and (cause.getSQLState() or "").startswith("40")

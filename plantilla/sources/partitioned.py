@@ -13,6 +13,7 @@ from plantilla.operators.columns import no_rows
 from plantilla.operators.joins import join_null_safe
 from plantilla.operators.skew import lookup_join
 from plantilla.sources import catalog, storage
+from plantilla.sources.commits import finish_commit
 from plantilla.sources.files import scan_partitioned_parquet, write_parquet, write_partitioned_parquet
 
 Partition = str | int | date | None
@@ -56,6 +57,7 @@ class PartitionedTable:
 
     def register(self) -> None:
         """Make the name stand for this folder and load its partitions. Repeating this changes nothing."""
+        finish_commit(self.spark, self.path)
         catalog.point_table_at(
             self.spark, self.database, self.table, self.schema, self.path, [self.by], self.properties
         )
@@ -79,33 +81,34 @@ class PartitionedTable:
         named = F.col(self.by).isin([value for value in partitions if value is not None])
         return named | F.col(self.by).isNull() if None in partitions else named
 
-    def replace_partitions(self, partitions: Sequence[Partition], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``partitions``. Other folders are untouched and emptied ones vanish.
+    def replace_partitions(self, partitions: Sequence[Partition] | DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``partitions``, a list or a one-column table. Emptied folders vanish.
 
+        The other folders are not even listed, and the catalog is told of just these.
         ``rows`` may be computed from this table. Swapping folders is not atomic, so the new content is first
         written beside them; if the swap is stopped, :meth:`recover` finishes it.
         """
-        values = F.explode(F.lit(list(partitions)).cast(ArrayType(self.schema[self.by].dataType)))
-        write_parquet(self.spark.range(1, numPartitions=1).select(values.alias(self.by)), f"{self._pending}/partitions")
+        if not isinstance(partitions, DataFrame):
+            values = F.explode(F.lit(list(partitions)).cast(ArrayType(self.schema[self.by].dataType)))
+            partitions = self.spark.range(1, numPartitions=1).select(values)
+        write_parquet(partitions.toDF(self.by), f"{self._pending}/partitions")
         write_parquet(rows.select(*self.schema.names).hint("rebalance", self.by), f"{self._pending}/rows")
         storage.mark_complete(self.spark, self._pending)
         self.recover()
 
     def recover(self) -> None:
-        """Finish a stopped :meth:`replace_partitions`, if there is one. Call this before computing the next."""
+        """Finish a stopped write of the table or of some partitions, if there is one. Call this before the next."""
+        if finish_commit(self.spark, self.path) or not self.spark.catalog.tableExists(self.name):
+            self.register()
         if not storage.is_complete(self.spark, self._pending):
             return
         rows = self.spark.read.schema(self.schema).parquet(f"{self._pending}/rows")
         partitions = self.spark.read.schema(rows.select(self.by).schema).parquet(f"{self._pending}/partitions")
-        writer = self._writer(rows).partitionBy(self.by)
+        writer, written = self._writer(rows).partitionBy(self.by), rows.select(self.by).distinct()
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
-        self.register()
-        emptied = join_null_safe(partitions, rows.select(self.by).distinct(), [self.by], "left_anti")
-        n_emptied = 0
-        for n_emptied, (value,) in enumerate(emptied.toLocalIterator(), 1):
+        for (value,) in join_null_safe(partitions, written, [self.by], "left_anti").toLocalIterator():
             self._empty_partition(value)
-        if n_emptied:
-            catalog.repair_partitions(self.spark, self.name)
+        catalog.repair_partitions(self.spark, self.name, partitions.union(written).distinct().toLocalIterator())
         no_rows(self.spark, self.schema).write.mode("overwrite").parquet(self._pending)
 
     @property

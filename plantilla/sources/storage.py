@@ -1,6 +1,7 @@
 """Marker files, notes and folder checks, on whichever file system a path names."""
 
 import json
+import re
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -55,7 +56,11 @@ def require_replaceable(spark: SparkSession, folder: str, earlier_output: str) -
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is fully written. Spark's own ``_SUCCESS`` file can be switched off; this cannot."""
-    filesystem, marker = resolve(spark, f"{folder}/{_MARKER}")
+    touch(spark, f"{folder}/{_MARKER}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    filesystem, marker = resolve(spark, path)
     filesystem.create(marker, True).close()
 
 
@@ -76,6 +81,27 @@ def subfolders(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
     return [(path.getParent().getName(), path.getName()) for path in paths]
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what is directly in ``folder``; none if that does not exist."""
+    filesystem, location = resolve(spark, folder)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def move_data(spark: SparkSession, source: str, target: str) -> None:
+    """Rename the data files and partition folders of one folder into another on the same file system."""
+    filesystem, _ = resolve(spark, source)
+    for name in entry_names(spark, source):
+        is_data = "=" in name or not name.startswith(("_", "."))
+        if is_data and not filesystem.rename(*(resolve(spark, f"{side}/{name}")[1] for side in (source, target))):
+            raise OSError(f"Could not move {name} from {source} to {target}")
+
+
+def without_globs(path: str) -> str:
+    """A listed path in the form in which Spark's readers take it literally."""
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     filesystem, location = resolve(spark, path)
     return filesystem.getContentSummary(location).getLength()

@@ -88,6 +88,8 @@ def test_every_field_of_the_documents_is_found_at_any_depth(spark, small_dir, aw
         "[{}, null]",
         '{"a": 1}',
         "[{}] x",
+        '[{"a": {"b": 1e999, "c": [-1e999]}}]',
+        '[{"twice": 1, "twice": "last"}, {"beside": true}]',
     ]
     for data_dir in (write_tables(tmp_path, evaluaciones_json=landed(*files)), small_dir, awkward_dir):
         assert_same_rows(crawl_review_documents(spark, data_dir).collect(), expected_fields(spark, data_dir))

@@ -110,6 +110,7 @@ def test_a_large_csv_file_is_cut_into_pieces_that_keep_its_lines_and_its_identit
 
     (many_blocks, identity), (one_block, same) = read(lines, 700, 20), read(lines, 1 << 20, 1)
     assert sorted(many_blocks) == sorted(one_block) == sorted(expected)
+    assert (f"file:{large}", identity) in scan_landing_folder(spark, str(folder)).select("ruta", "archivo_id").collect()
     assert identity == same != read(lines[::-1], 700, 20)[1]
 
 
@@ -121,20 +122,19 @@ def test_a_file_cannot_pass_for_an_array_by_closing_more_than_it_opened(spark, t
     assert rows_of(imported.select("email")) == [("d",)] and [row[0] for row in reasons(spark, tmp_path)] == [1, 2]
 
 
-def test_a_source_too_wide_for_a_table_is_still_described(spark, tmp_path, monkeypatch, caplog):
+def test_a_source_too_wide_for_a_table_keeps_its_rarest_columns_in_a_map(spark, tmp_path, monkeypatch, caplog):
     monkeypatch.setattr(ingest, "MAX_TABLE_COLUMNS", 2)
     database = catalog.new_database(spark)
-    columns = ingest.crawl_csv_schemas(
-        spark, write_tables(tmp_path, proyectos_csv=landed("a,b,c\n1,2,3")), database=database
-    )
-    assert columns.count() == 3 and "gets no table" in caplog.text
-    assert not spark.catalog.tableExists(f"{database}.proyectos_csv")
+    data_dir = write_tables(tmp_path, proyectos_csv=landed("a,b,c\n1,2,3", "c\n4"))
+    assert ingest.crawl_csv_schemas(spark, data_dir, database=database).count() == 3 and "lack headers" in caplog.text
+    table = spark.table(f"{database}.proyectos_csv")
+    assert table.columns == ["a", "c", ingest.OTHER_COLUMNS] and rows_of(table) == [(1, 3, {"b": "2"}), (None, 4, {})]
 
 
 def test_a_load_stopped_between_two_groups_of_files_resumes_without_doubles(spark, tmp_path, monkeypatch):
     contents = [HEADER + f"{number},P,1,R\n" * 3 for number in range(12)]
     uploads = Tables(spark, write_tables(tmp_path, proyectos_csv=landed(*contents))).table("proyectos_csv")
-    database, count = jdbc.Database(jdbc.default_database(spark).url, rows_per_commit=9), jdbc._SqlSession.count
+    database, count = jdbc.Database(jdbc.default_database(spark).url, rows_per_commit=9), jdbc.SqlSession.count
     groups = []
 
     def stop_at_second_group(session, rows):
@@ -143,7 +143,7 @@ def test_a_load_stopped_between_two_groups_of_files_resumes_without_doubles(spar
             raise InterruptedError
         return count(session, rows)
 
-    monkeypatch.setattr(jdbc._SqlSession, "count", stop_at_second_group)
+    monkeypatch.setattr(jdbc.SqlSession, "count", stop_at_second_group)
     with pytest.raises(InterruptedError):
         ingest.load_assignments(uploads, str(tmp_path / "out"), database)
     partial = jdbc.scan_jdbc(spark, database, "proyectos_empleados").groupBy("email").count().collect()
