@@ -10,7 +10,6 @@ two shorter ones in it are. The sieves can only err by letting a phrase through,
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,9 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantilla.llm.batches import Columns, chunks, map_chunks, map_tasks, run_starts
+from plantilla.llm.batches import Columns, chunks, map_chunks, map_tasks
 from plantilla.llm.ragged import Ragged, ranges
 from plantilla.llm.sieve import Sieve
+from plantilla.llm.tallies import COUNTED_BYTES, count_hashes, summed
 from plantilla.llm.words import Words, combine, shingles
 
 _PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
@@ -32,10 +32,6 @@ _IN_WORD = np.array([byte not in _PIECE_ENDS + b" \t" for byte in range(256)])
 # In a chunk, what follows a word whose piece goes on, and what follows the last word of a piece.
 _SPACE, _BREAK = b" \n"
 
-_COUNTED_BYTES = 1 << 22
-_HASHES_PER_BUCKET = 1 << 20
-_MIN_BUCKETS = 512
-
 
 def parse_dictionary(docs: DataFrame, window: int, spacing: int) -> DataFrame:
     """``lang``, ``chunk``, how many of its words start ``owned`` phrases, and its ``frequency``.
@@ -60,16 +56,15 @@ def parse_dictionary(docs: DataFrame, window: int, spacing: int) -> DataFrame:
 
 def frequent_phrases(dictionary: DataFrame, max_words: int, min_count: int, keep: Callable) -> DataFrame:
     """``lang``, ``phrase`` and ``count`` of all words and phrases of a stored dictionary that occur often enough."""
-    n_owned = dictionary.agg(F.sum("owned")).first()[0] or 0
-    n_buckets, sieves = max(_MIN_BUCKETS, n_owned // _HASHES_PER_BUCKET), []
+    n_owned, sieves = dictionary.agg(F.sum("owned")).first()[0] or 0, []
     while len(sieves) < max_words:
-        frequent = keep(_frequent_hashes(dictionary, tuple(sieves), min_count, n_buckets))
+        frequent = keep(_frequent_hashes(dictionary, tuple(sieves), min_count, n_owned))
         if not (n_frequent := frequent.count()):
             break
         sieves.append(dictionary.sparkSession.sparkContext.broadcast(Sieve.of(frequent, n_frequent).bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in chunks(batches, "chunk", _COUNTED_BYTES):
+        for batch in chunks(batches, "chunk", COUNTED_BYTES):
             yield from _Phrases(batch).exact_counts(sieves)
 
     partial = map_tasks(dictionary, count, "lang string, phrase string, count long")
@@ -77,7 +72,7 @@ def frequent_phrases(dictionary: DataFrame, max_words: int, min_count: int, keep
 
 
 class _Phrases:
-    """The phrases of one length in some chunks that may be frequent: the words they start ``at``, and their ``keys``."""
+    """The phrases of one length in some chunks that may be frequent: the words they start ``at``, and ``keys``."""
 
     def __init__(self, batch: pa.RecordBatch):
         self._words, self._languages = Words.split(batch["chunk"]), batch["lang"].dictionary_encode()
@@ -124,42 +119,17 @@ class _Phrases:
             self.lengthen()
 
 
-def _frequent_hashes(dictionary: DataFrame, sieves: Sequence[Broadcast], min_count: int, n_buckets: int) -> DataFrame:
-    """The ``hash`` of each frequent phrase one word longer than the last sieve's. Counts travel packed, by bucket."""
+def _frequent_hashes(dictionary: DataFrame, sieves: Sequence[Broadcast], min_count: int, n_owned: int) -> DataFrame:
+    """The ``hash`` of each frequent phrase that is one word longer than those of the last sieve."""
 
     def tally(batch: pa.RecordBatch) -> Columns:
         phrases = _Phrases(batch)
         for sieve in sieves:
             phrases.sift(sieve)
             phrases.lengthen()
-        keys, counts = _summed(phrases.keys, phrases.weights)
-        buckets = keys // np.uint64(2**64 // n_buckets)
-        firsts = run_starts(buckets)
-        packed = (Ragged(values, np.append(firsts, len(keys))).to_bytes() for values in (keys, counts))
-        return buckets[firsts].astype(np.int64), *packed
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "keys", _COUNTED_BYTES):
-            for first, end in pairwise([*run_starts(batch["bucket"].to_numpy()), len(batch)]):
-                yield batch.slice(first, end - first)
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, parts in groupby(runs(batches), lambda run: run["bucket"][0].as_py()):
-            keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-            for part in parts:
-                keys = np.append(keys, Ragged.from_bytes(part["keys"], np.uint64).values)
-                keys, counts = _summed(keys, np.append(counts, Ragged.from_bytes(part["counts"], np.int64).values))
-            yield (keys[counts >= min_count].view(np.int64),)
-
-    tallies = map_chunks(dictionary, tally, "bucket long, keys binary, counts binary", "chunk", _COUNTED_BYTES)
-    return map_tasks(tallies.repartition("bucket").sortWithinPartitions("bucket"), total, "hash long")
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, with their total counts."""
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+        return summed(phrases.keys, phrases.weights)
+
+    return count_hashes(dictionary, tally, "chunk", n_owned, min_count)
 
 
 def _normal_form(texts: pa.Array) -> tuple[Words, Ragged]:

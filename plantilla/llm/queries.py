@@ -179,7 +179,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each language's best phrases, with their count ``a``, those of their parts ``l`` and ``r``, and all words ``n``."""
+    """Each language's best phrases, with their count ``a``, their parts' ``l`` and ``r``, and all words ``n``."""
     short_names = {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
     return mine_collocations(_documents(spark, data_dir)).withColumnsRenamed(short_names)
 

@@ -54,7 +54,9 @@ class TrigramQuery(NamedTuple):
 
     def evaluate(self, postings: Callable[[int], int], everything: int) -> int:
         """Intersect and unite the postings of its trigrams, which like ``everything`` have one bit per text."""
-        found = (postings(part) if isinstance(part, int) else part.evaluate(postings, everything) for part in self.parts)
+        found = (
+            postings(part) if isinstance(part, int) else part.evaluate(postings, everything) for part in self.parts
+        )
         return reduce(and_, found, everything) if self.needs_all else reduce(or_, found, 0)
 
 

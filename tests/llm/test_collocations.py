@@ -23,12 +23,13 @@ def brute_force(rows: list[tuple], search: CollocationSearch) -> list[tuple]:
                 counts["und" if lang is None else lang].update(zip(*(words[shift:] for shift in range(size))))
     for lang, f in counts.items():
         n, scored = sum(count for words, count in f.items() if len(words) == 1), []
-        candidates = {words: b" %s " % b" ".join(words) for words in f if len(words) > 1 and f[words] >= search.min_count}
+        frequent = [words for words, count in f.items() if len(words) > 1 and count >= search.min_count]
+        candidates = {words: b" %s " % b" ".join(words) for words in frequent}
         for words, spelled in candidates.items():
             longer = [other for other, around in candidates.items() if other != words and spelled in around]
             if all(100 * f[other] < search.absorbed_percent * f[words] for other in longer):
                 cuts = [(k, f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
-                score, _, left, right = min((1000 * f[words] * n // (left * right), k, left, right) for k, left, right in cuts)
+                score, _, left, right = min((1000 * f[words] * n // (cut[1] * cut[2]), *cut) for cut in cuts)
                 scored.append((-score, -f[words], spelled[1:-1], left, right))
         for rank, (score, count, phrase, left, right) in enumerate(sorted(scored)[: search.top], 1):
             result.append((lang, rank, phrase.decode(), -count, left, right, n, -score))
@@ -37,7 +38,7 @@ def brute_force(rows: list[tuple], search: CollocationSearch) -> list[tuple]:
 
 def phrase_rows() -> list[tuple]:
     draw = random.Random(5)
-    tokens = ["a", "b", "C", "É", "é", "😀", "\uffee", "New York", "as well as", "x\x00", "\t", ",", ". ", "\n", "\x0b", "?!"]
+    tokens = [*"abCÉé😀\uffee", "New York", "as well as", "x\x00", "\t", ",", ". ", "\n", "\x0b", "?!"]
     texts = [" ".join(draw.choices(tokens, k=draw.randint(0, 90))) for _ in range(150)]
     languages = numbered(texts[:80] + texts[:10]) + numbered(texts[80:110], None) + numbered(texts[110:], "und")
     return languages + numbered(["one two three four five six"] * 9, "") + odd_rows(20_000)
@@ -74,7 +75,8 @@ def test_a_shared_passage_is_stored_once_and_every_word_is_owned_once(spark):
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right, n = 10**13 + 1, 3 * 10**13 + 7, 10**14 + 3, 10**15 + 11
     columns = "lang string, phrase string, count long"
-    candidates = spark.createDataFrame([("en", "x y", a, ["x", "y"], n)], f"{columns}, words array<string>, n_words long")
+    candidate = ("en", "x y", a, ["x", "y"], n)
+    candidates = spark.createDataFrame([candidate], f"{columns}, words array<string>, n_words long")
     counts = spark.createDataFrame([("en", "x", left), ("en", "y", right)], columns)
     assert collocations._scored(candidates, counts, lambda rows: rows).first().score == 1000 * a * n // (left * right)
 
