@@ -42,6 +42,23 @@ def robust_estimates(
     return union_all(steps).withColumn("place", place).where("place = 1").drop("place", "start", "previous")
 
 
+def shrunken(estimates: DataFrame, n_dimensions: int) -> DataFrame:
+    """Mix each estimate with another, its struct ``prior``, which gets the share ``pull``.
+
+    The scatter is that of the mixture, so it widens along the line between the two centres.
+    """
+
+    def mixed(term: str) -> str:
+        return f"(1 - pull) * ({term.format('')}) + pull * ({term.format('prior.')})"
+
+    dimensions = range(n_dimensions)
+    moments = [f"{mixed(f'{{0}}m{i}')} AS m{i}" for i in dimensions]
+    for i, j in combinations_with_replacement(dimensions, 2):
+        scatter = mixed(" + ".join(f"{{0}}l{k}_{i} * {{0}}l{k}_{j}" for k in range(i + 1)))
+        moments.append(f"{scatter} + pull * (1 - pull) * (m{i} - prior.m{i}) * (m{j} - prior.m{j}) AS c{i}_{j}")
+    return _factored(estimates.selectExpr("cohort", *moments), [0.0] * n_dimensions)
+
+
 def squared_distance(n_dimensions: int) -> Column:
     """The squared Mahalanobis distance of a point joined to its estimate, by forward substitution."""
     solved = []

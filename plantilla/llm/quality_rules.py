@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantilla.llm.corpus import drop_documents, group_key, group_lookup, stored_steps, texts
-from plantilla.llm.covariance import N_STARTS, chi_squared_quantile, robust_estimates, squared_distance
+from plantilla.llm.covariance import N_STARTS, chi_squared_quantile, robust_estimates, shrunken, squared_distance
 from plantilla.llm.text_statistics import text_statistics
 from plantilla.workspace import materialize
 
-_POOLED = "pooled"
-
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -25,7 +23,11 @@ class QualityRules:
     ``features`` pairs expressions over the text statistics with their least standard deviation. Most prose has no
     symbol or repeated line at all, so without that floor a single one would be infinitely far out. The estimates rest
     on the central ``share`` of a cohort, and the cut-off is the ``confidence`` quantile of the chi-squared
-    distribution. Cohorts of fewer than ``min_cohort`` documents are pooled and share one estimate.
+    distribution.
+
+    A handful of documents say little about what is usual. So each cohort's estimate is pulled towards that of all
+    documents with its first ``cohort_by`` value, its language: halfway at ``prior_size`` documents, and hardly at all
+    at three times as many. No language is ever judged by another, so one with only a document or two keeps them.
 
     The repetition features are divided by the smoothed share that is not repeated, so they have no upper bound. In a
     cohort without repetition, about 40% of repeated lines or words reach the cut-off on their own.
@@ -34,7 +36,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     cohort_by: tuple[str, ...] = ("lang", "source")
-    min_cohort: int = 30
+    prior_size: int = 20
     share: float = 0.75
     confidence: float = 0.9999
     features: tuple[tuple[str, float], ...] = (
@@ -51,10 +53,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     A document fails the base rules if it is too short, as null and empty texts are, or too repetitive. It then has no
     distance and no say in the estimates. A null language or source is a value of its own. Repeated rows all count,
-    and documents at the same distance from an estimate have equal weight in the next.
+    as does the whole of a very long text, and documents at the same distance from an estimate have equal weight in the
+    next.
     """
-    rows = texts(docs, group_key(*rules.cohort_by).alias("cohort"))
-    counted = rows.select("doc_id", "cohort", F.inline(F.array(text_statistics(F.col("text")))))
+    wider = F.concat(F.lit("all of "), group_key(rules.cohort_by[0])).alias("wider")
+    rows = texts(docs, group_key(*rules.cohort_by).alias("cohort"), wider)
+    counted = rows.select("doc_id", "cohort", "wider", F.inline(F.array(text_statistics(F.col("text")))))
     too_short = F.col("n_words") < max(rules.min_words, 1)
     failed = too_short | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
     coordinates = {
@@ -63,18 +67,23 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     }
     with stored_steps(docs.sparkSession, "quality") as keep:
         measured = keep(counted.withColumn("base_failed", failed).withColumns(coordinates))
-        sizes = measured.where(~F.col("base_failed")).groupBy("cohort").count()
-        large = keep(sizes.where(F.col("count") >= rules.min_cohort))
-        join = group_lookup(N_STARTS * (large.count() + 1), ["cohort"], ["doc_id", *coordinates])
-        cohort = F.when(F.col("count").isNull(), F.lit(_POOLED)).otherwise(F.col("cohort"))
-        placed = keep(join(measured, large, "left").withColumn("cohort", cohort))
-
-        points = placed.where(~F.col("base_failed")).select("doc_id", "cohort", *coordinates)
-        estimates = keep(robust_estimates(points, [least for _, least in rules.features], rules.share, join, keep))
+        fitted = measured.where(~F.col("base_failed"))
+        sizes = keep(fitted.groupBy("cohort", "wider").count())
+        join = group_lookup(2 * N_STARTS * sizes.count(), ["cohort"], ["doc_id", *coordinates])
+        points = fitted.select("doc_id", F.explode(F.array("cohort", "wider")).alias("cohort"), *coordinates)
+        own = keep(robust_estimates(points, [least for _, least in rules.features], rules.share, join, keep))
+
+        priors = own.select(F.col("cohort").alias("wider"), F.struct("*").alias("prior"))
+        paired = group_lookup(own.count(), ["wider"], ["cohort"])(own.join(sizes, "cohort"), priors)
+        pull = 0.5 ** (F.col("count") / rules.prior_size) ** 2
+        estimates = keep(shrunken(paired.withColumn("pull", pull), len(coordinates)))
         squared = squared_distance(len(coordinates))
         kept = ~F.col("base_failed") & (squared <= chi_squared_quantile(rules.confidence, len(coordinates)))
-        verdicts = join(placed, estimates, "left").select(
-            *counted.drop("cohort").columns, "base_failed", kept.alias("kept"), F.sqrt(squared).alias("distance")
+        verdicts = join(measured, estimates, "left").select(
+            *counted.drop("cohort", "wider").columns,
+            "base_failed",
+            kept.alias("kept"),
+            F.sqrt(squared).alias("distance"),
         )
         return materialize(verdicts, "quality_verdicts")
 

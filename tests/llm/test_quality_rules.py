@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantilla.llm.corpus import group_lookup, stored_steps
 from plantilla.llm.covariance import robust_estimates, squared_distance
-from plantilla.llm.quality_rules import drop_low_quality, judge_quality
+from plantilla.llm.quality_rules import QualityRules, drop_low_quality, judge_quality
 from plantilla.llm.queries import quality_verdicts
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import assert_columns_untouched, documents, numbered, odd_rows, prose, sentence, split_words
@@ -49,15 +50,13 @@ def test_the_estimate_ignores_a_fifth_of_outliers_and_its_distances_are_mahalano
     cloud = np.vstack([draw.multivariate_normal([0, 0, 0], scatter, 3_200), draw.normal([2, -2, 0], 0.1, (800, 3))])
     clouds = {"a": cloud.round(3), "b": (cloud[::4] + 50).round(3)}
     rows = [(name, *point) for name, points in clouds.items() for point in points.tolist()]
-    points, join = spark.createDataFrame(
-        rows, "cohort string, x0 double, x1 double, x2 double"
-    ), group_lookup(4, ["cohort"], [])
+    points = spark.createDataFrame(rows, "cohort string, x0 double, x1 double, x2 double")
+    join = group_lookup(4, ["cohort"], [])
     with stored_steps(spark, "test") as keep:
         estimates = robust_estimates(points, [0.01] * 3, 0.75, join, keep)
         fitted = {row.cohort: row for row in estimates.collect()}
-        distances = join(
-            points.where("cohort = 'a'"), estimates
-        ).select("x0", "x1", "x2", squared_distance(3)).collect()
+        placed = join(points.where("cohort = 'a'"), estimates)
+        distances = placed.select("x0", "x1", "x2", squared_distance(3)).collect()
 
     centre = np.array([fitted["a"][f"m{i}"] for i in range(3)])
     factor = np.array([[fitted["a"][f"l{j}_{i}"] if j <= i else 0 for j in range(3)] for i in range(3)])
@@ -80,7 +79,7 @@ def test_junk_is_judged_against_its_own_language_and_source(spark):
     )
     rows += numbered([table() for _ in range(60)] + [sentence(draw, 120)], source=None, first_id=100)
     rows += numbered([sentence(draw, 120) for _ in range(9)], lang="rare", first_id=200)
-    rows += numbered([sentence(draw, 120), table()], lang="rarer", first_id=300)
+    rows += numbered([sentence(draw, 120), table()], lang="rare", source="tiny", first_id=300)
     docs = documents(spark, rows)
     kept = drop_low_quality(docs)
     assert sorted(row.doc_id for row in kept.collect()) == [*range(80), *range(100, 160), *range(200, 209), 300]
@@ -88,6 +87,70 @@ def test_junk_is_judged_against_its_own_language_and_source(spark):
     assert_same_rows(judge_quality(docs.repartition(5)).collect(), judge_quality(docs).collect())
 
 
+def test_a_small_language_is_judged_by_itself_whatever_its_size(spark):
+    draw, rows = random.Random(5), []
+    for source in range(12):
+        rows += numbered([sentence(draw, 100) for _ in range(20)], source=f"s{source}", first_id=20 * source)
+    long_words = [" ".join(word * 3 for word in prose(draw, 100)) for _ in range(30)]
+    for size in (1, 5, 29, 30):
+        rows += numbered(long_words[:size], lang=f"l{size}", first_id=1_000 * size)
+    assert judge_quality(documents(spark, rows)).where("NOT kept").collect() == []
+
+
+def plain_estimate(points: np.ndarray, ridge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concentration steps from the mean and from the median. The factors undo trimming in five dimensions."""
+    found = []
+    for centre, scatter in ((points.mean(axis=0), np.cov(points.T, bias=True)), (np.median(points, axis=0), 0)):
+        steps = []
+        while len(steps) < 3 or steps[-2][0] - steps[-1][0] > 0.01:
+            share, widening = (0.75, 1.4120) if steps else (0.5, 1.9122)
+            # Points in the same narrow band of distance are tied, and share what is left of the subset.
+            bands = np.floor(64 * np.log1p(plain_distances(points, centre, scatter + ridge) ** 2))
+            left = math.ceil(share * len(points)) - (bands < bands[:, None]).sum(axis=1)
+            weights = np.clip(left / (bands == bands[:, None]).sum(axis=1), 0, 1)
+            centre = np.average(points, axis=0, weights=weights)
+            scatter = np.cov(points.T, bias=True, aweights=weights) * widening
+            steps.append((np.linalg.slogdet(scatter + ridge)[1], centre, scatter + ridge))
+        found += steps[1:]
+    return min(found, key=lambda step: step[0])[1:]
+
+
+def plain_distances(points: np.ndarray, centre: np.ndarray, scatter: np.ndarray) -> np.ndarray:
+    return np.sqrt((((points - centre) @ np.linalg.inv(scatter)) * (points - centre)).sum(axis=1))
+
+
+def plain_features(text: str) -> list[float]:
+    _, n_words, word_chars, n_symbols, n_dup_lines, n_repeats, _ = base_figures(None, text)
+    n_lines = sum(bool(split_words(line)) for line in text.split("\n"))
+    shares = [math.sqrt(n_symbols / n_words), math.sqrt(sum(map(str.isupper, text)) / word_chars)]
+    repeats = [math.sqrt(n / of) * (of + 1) / (of - n + 1) for n, of in ((n_dup_lines, n_lines), (n_repeats, n_words))]
+    return [math.log(word_chars / n_words), *shares, *repeats]
+
+
+def test_distances_and_verdicts_equal_a_plain_numpy_estimate(spark):
+    draw, sizes = random.Random(6), {"large": 200, "middling": 25, "tiny": 3}
+
+    def text(capitals: float) -> str:
+        symbols = draw.choice([0, 0, 0, 0, 0.01, 0.02, 0.05, 0.7])
+        words = [word.title() if draw.random() < capitals else word for word in prose(draw, 150)]
+        return " ".join(word + "#" * (draw.random() < symbols) for word in words)
+
+    sources = np.repeat(list(sizes), list(sizes.values()))
+    rows = [(n, text(0.5 if source == "middling" else 0.1), "en", source) for n, source in enumerate(sources.tolist())]
+    points = np.round([plain_features(row[1]) for row in rows], 3)
+    ridge = np.diag([least**2 for _, least in QualityRules().features])
+    (wide_centre, wide_scatter), expected = plain_estimate(points, ridge), []
+    for source, size in sizes.items():
+        (centre, scatter), pull = plain_estimate(points[sources == source], ridge), 0.5 ** (size / 20) ** 2
+        gap = centre - wide_centre
+        scatter = (1 - pull) * scatter + pull * wide_scatter + pull * (1 - pull) * np.outer(gap, gap)
+        expected += plain_distances(points[sources == source], centre - pull * gap, scatter).tolist()
+    found = sorted(judge_quality(documents(spark, rows)).collect())
+    assert [row.distance for row in found] == pytest.approx(expected, rel=1e-3)
+    assert [row.kept for row in found] == [distance**2 <= 25.745 for distance in expected]
+    assert 10 < sum(not row.kept for row in found) < 60
+
+
 def test_either_kind_of_repetition_rejects_a_text_in_a_clean_cohort(spark):
     draw = random.Random(4)
     texts = [sentence(draw, 200) for _ in range(80)]

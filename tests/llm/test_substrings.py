@@ -48,11 +48,8 @@ def test_passages_go_exactly_whether_or_not_buckets_are_split(spark, as_on_a_clu
 @pytest.mark.parametrize("window", [1, 9])
 def test_texts_of_two_words_in_which_minimisers_tie_all_the_time(spark, window):
     draw = random.Random(window)
-    check(
-        spark, numbered(
-            [" ".join(draw.choices("ab", k=draw.randrange(30))) for _ in range(25)]
-        ), window, bucket_windows=8
-    )
+    rows = numbered([" ".join(draw.choices("ab", k=draw.randrange(30))) for _ in range(25)])
+    check(spark, rows, window, bucket_windows=8)
 
 
 def test_windows_with_equal_hashes_are_still_told_apart(monkeypatch):
