@@ -6,6 +6,7 @@ threshold ``t``, a passage can only match a template of ``n`` bigrams if it has
 for a document, and nearly all passages for a template, without losing a match.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -33,6 +34,7 @@ class Match(NamedTuple):
     dice: float
     start: int
     end: int
+    evidence: float
 
 
 def scan_licenses(
@@ -42,19 +44,23 @@ def scan_licenses(
 
     The columns are ``doc_id``, the best match's ``license`` and ``dice`` (null without one), the sorted names of all
     ``licenses``, and the ``matches``, best first. Case, punctuation, line breaks and the spelling "licence" are
-    ignored. Of overlapping passages the one with the higher coefficient counts, then the longer, the earlier, and the
-    first name. The scan needs no shuffle.
+    ignored, but a version such as 2.1 is one word. A passage must have the words that its template has in square
+    brackets, so an unknown licence or version matches nothing instead of its nearest relative.
+
+    The best match has the most ``evidence``: its coefficient times the size of its template. So a licence text outranks
+    the "All rights reserved" above it. Of overlapping passages only the best counts, on a tie the longer, the earlier,
+    and the first name. A text of any length is searched whole, and the scan needs no shuffle.
     """
     if sum(len(text) for _, text in templates) > _MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates go to every task and may hold {_MAX_TEMPLATE_CHARS} characters at most")
     index = _TemplateIndex(templates, threshold)
 
     def scan(chunk: pa.RecordBatch) -> Columns:
-        return chunk["doc_id"], index.matches(_bigrams(chunk["text"]))
+        return chunk["doc_id"], index.matches(_words(chunk["text"]))
 
-    schema = "doc_id long, matches array<struct<license: string, dice: double, start: long, end: long>>"
+    match = "struct<license: string, dice: double, start: long, end: long, evidence: double>"
     best = F.get("matches", 0)
-    return map_chunks(texts(docs), scan, schema).select(
+    return map_chunks(texts(docs), scan, f"doc_id long, matches array<{match}>").select(
         "doc_id",
         best["license"].alias("license"),
         best["dice"].alias("dice"),
@@ -63,15 +69,23 @@ def scan_licenses(
     )
 
 
-def _bigrams(column: pa.Array) -> Ragged:
-    return shingles(Words.terms(pc.replace_substring(pc.ascii_lower(column), "licenc", "licens")).hashes(), 2)
+def _words(column: pa.Array) -> Ragged:
+    """The hashed words of normalised texts. A point between digits becomes a letter, so that it splits no word."""
+    raw = Ragged.from_bytes(pc.replace_substring(pc.ascii_lower(column), "licenc", "licens"))
+    data, points = raw.values.copy(), np.flatnonzero(raw.values[1:-1] == ord(".")) + 1
+    points = points[(data[points - 1] - ord("0") < 10) & (data[points + 1] - ord("0") < 10)]
+    data[np.setdiff1d(points, [raw.offsets, raw.offsets - 1])] = ord("p")
+    return Words.terms(Ragged(data, raw.offsets).to_bytes().view(pa.large_string())).hashes()
 
 
 class _TemplateIndex:
     """The bigrams of the templates, and for each bigram the templates that have it."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], threshold: float):
-        sets = [np.unique(row) for row in _bigrams(pa.array([text for _, text in templates], pa.string())).rows()]
+        wordings = [text for _, text in templates]
+        sets = [np.unique(row) for row in shingles(_words(pa.array(wordings, pa.string())), 2).rows()]
+        marked = (_words(pa.array(re.findall(r"\[(.*?)\]", text), pa.string())) for text in wordings)
+        self.required = [[phrase.tobytes() for phrase in phrases.rows()] for phrases in marked]
         self.names, self.threshold = [name for name, _ in templates], threshold
         self.sizes = np.array([len(bigrams) for bigrams in sets])
         if not (len(sets) and self.sizes.all() and 0 < threshold <= 1):
@@ -82,8 +96,9 @@ class _TemplateIndex:
         self.known, self.codes = pd.Index(known), Ragged.of_lengths(codes, self.sizes)
         self.holders = Ragged.of_lengths(self.codes.owners()[np.argsort(codes, kind="stable")], np.bincount(codes))
 
-    def matches(self, bigrams: Ragged) -> list[list[Match]]:
+    def matches(self, words: Ragged) -> list[list[Match]]:
         """The matches of each row."""
+        bigrams = shingles(words, 2)
         codes = Ragged(self.known.get_indexer(bigrams.values), bigrams.offsets)
         hits = codes.where(codes.values >= 0)
         rows, distinct = np.divmod(np.unique(hits.owners() * len(self.known) + hits.values), len(self.known))
@@ -93,9 +108,14 @@ class _TemplateIndex:
         found = [[] for _ in range(bigrams.n_rows)]
         for pair in pairs[shared >= self.fewest[pairs % len(self.names)]].tolist():
             row, template = divmod(pair, len(self.names))
-            found[row] += self._passages(bigrams.row(row), codes.row(row), template)
+            if self._has_required(words.row(row), template):
+                passages = self._passages(bigrams.row(row), codes.row(row), template)
+                found[row] += (it for it in passages if self._has_required(words.row(row)[it.start : it.end], template))
         return [_without_overlaps(candidates) if candidates else [] for candidates in found]
 
+    def _has_required(self, words: np.ndarray, template: int) -> bool:
+        return all(phrase in words.tobytes() for phrase in self.required[template])
+
     def _passages(self, bigrams: np.ndarray, codes: np.ndarray, template: int) -> Iterator[Match]:
         """The best passage from each bigram of the template on, where it reaches the threshold.
 
@@ -110,12 +130,13 @@ class _TemplateIndex:
             dice = 2 * np.cumsum(in_template[news]) / (self.sizes[template] + np.arange(1, len(news) + 1))
             best = dice.argmax()
             if dice[best] >= self.threshold - _SLACK:
-                yield Match(self.names[template], float(dice[best]), start, int(news[best]) + 2)
+                evidence = float(dice[best] * self.sizes[template])
+                yield Match(self.names[template], float(dice[best]), start, int(news[best]) + 2, evidence)
 
 
 def _without_overlaps(candidates: list[Match]) -> list[Match]:
     taken, kept = np.zeros(max(match.end for match in candidates), bool), []
-    candidates.sort(key=lambda match: (-match.dice, match.start - match.end, match.start, match.license))
+    candidates.sort(key=lambda match: (-match.evidence, match.start - match.end, match.start, match.license))
     for match in candidates:
         if not taken[match.start : match.end].any():
             taken[match.start : match.end] = True

@@ -1,12 +1,23 @@
 import random
+from pathlib import Path
 
 import pytest
 
 from plantilla.llm.license_templates import TEMPLATES
 from plantilla.llm.licenses import scan_licenses
+from plantilla.llm.queries import license_statements
 from tests.helpers import physical_plan
 from tests.llm.corpora import documents, numbered, odd_rows, sentence, split_terms
 
+# Where Debian and its relatives keep the whole texts of common licences, and the SPDX name of each.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "BSD": "BSD-3-Clause",
+    "Artistic": None,
+}
+
 
 def scan(spark, texts: list[str], *options) -> list:
     return sorted(scan_licenses(documents(spark, numbered(texts)), *options).collect())
@@ -32,6 +43,36 @@ def test_wording_may_vary_and_a_text_may_state_several_licences(spark):
     assert (none.license, none.dice, none.licenses, none.matches) == (None, None, [], [])
 
 
+def test_a_near_miss_gets_its_own_licence_or_none(spark):
+    expected = {
+        **{f"SPDX-License-Identifier: {name}": None for name in ("LicenseRef-Proprietary", "BUSL-1.1", "SSPL-1.0")},
+        **{f"// SPDX-License-Identifier: {name}": name for name in ("EPL-2.0", "MIT", "MIT-0", "LGPL-2.1")},
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "Licensed under the Apache License, Version 3.0": None,
+        "Licensed under CC BY-NC 3.0": "CC-BY-NC-3.0",
+        "Licensed under CC BY-NC 1.0": None,
+        "Distributed under the GNU Lesser General Public License, version 2.5.": None,
+        "Released under the Made Up Public License, version 2.0": None,
+        "Copyright Made Up. All rights reserved. " + dict(reversed(TEMPLATES))["BSD-2-Clause"]: "BSD-2-Clause",
+    }
+    assert dict(zip(expected, (row.license for row in scan(spark, list(expected))))) == expected
+
+
+@pytest.mark.skipif(not all((SYSTEM_LICENSES / name).exists() for name in WHOLE_TEXTS), reason="no licence texts")
+def test_whole_licence_texts_are_named_with_their_version(spark):
+    found = scan(spark, [(SYSTEM_LICENSES / name).read_text("utf-8") for name in WHOLE_TEXTS])
+    assert [row.license for row in found] == list(WHOLE_TEXTS.values())
+
+
+def test_the_job_finds_the_notices_of_the_sample_documents(spark, medium_dir):
+    notices = {"MIT License": "MIT", "Apache License": "Apache-2.0", "GNU General": "GPL-3.0", "CC BY": "CC-BY-NC-4.0"}
+    notices["All rights reserved"] = "LicenseRef-All-Rights-Reserved"
+    rows = spark.read.parquet(f"{medium_dir}/documents.parquet").collect()
+    expected = {row.doc_id: sorted(name for words, name in notices.items() if words in row.text) for row in rows}
+    assert dict(license_statements(spark, medium_dir).select("doc_id", "licenses").collect()) == expected
+    assert any(expected.values())
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.8])
 def test_the_bounds_lose_no_match_of_any_passage_with_any_template(spark, threshold):
     draw = random.Random(2)
@@ -45,8 +86,10 @@ def test_the_bounds_lose_no_match_of_any_passage_with_any_template(spark, thresh
     for row, text in zip(scan(spark, texts, templates, threshold), texts):
         words = split_terms(text)
         passages = [bigrams(words[start:end]) for end in range(len(words) + 1) for start in range(end)]
-        best = max((2 * len(a & b) / (len(a) + len(b)) for a in passages for b in sets), default=0)
-        assert row.dice == (pytest.approx(best) if best >= threshold else None)
+        pairs = {(2 * len(a & b) / (len(a) + len(b)), len(b)) for a in passages for b in sets}
+        matching = [(dice * size, dice) for dice, size in pairs if dice >= threshold]
+        best = [pytest.approx(dice) for evidence, dice in matching if evidence > max(matching)[0] - 1e-9]
+        assert row.dice in (best or [None])
 
 
 def test_a_repeated_word_inside_a_notice_does_not_hide_it(spark):
