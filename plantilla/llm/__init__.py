@@ -3,6 +3,7 @@
 Every operator takes a DataFrame of documents with an integer ``doc_id`` and a ``text``. Unless it says otherwise:
 
 - a null text counts as an empty one, and bytes that are not UTF-8 become U+FFFD;
+- a very long text is processed whole, in one task, which needs memory for some tens of times its size;
 - each input row gets its own result row, also if its id is null or repeats, and an empty table gives an empty one;
 - other columns are never read, so their names cannot clash with those of the result.
 

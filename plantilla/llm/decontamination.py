@@ -5,9 +5,13 @@ are partitioned by size, and for each partition a document is cut into half-over
 size. A contained item lies whole in one window, where the containment threshold implies a least Jaccard similarity,
 and that in turn says how many hash functions the partition needs. Every collision is then verified against the
 shingles of the whole document.
+
+Tasks compute the signatures of the items. A small benchmark is then broadcast, and the documents are scanned once and
+never shuffled. A larger one is joined to the minima of the windows instead, in three scans however large it is.
 """
 
 import math
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,35 +20,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantilla.llm.batches import Columns, map_chunks, run_starts
-from plantilla.llm.corpus import drop_documents, texts
+from plantilla.llm.corpus import drop_documents, stored_steps, texts
 from plantilla.llm.ragged import Ragged, ranges
-from plantilla.llm.words import Words, permutations, shingles
-from plantilla.operators.joins import union_all
+from plantilla.llm.sieve import Sieve
+from plantilla.llm.words import Words, permutations, scramble, shingles
+from plantilla.operators.skew import lookup_join
+from plantilla.workspace import materialize
 
 _SMALLEST_PARTITION = 16
-_FILTER_BITS = 20
 _CHUNK_BYTES = 1 << 18
 _SCHEMA = "doc_id long, item_id long, containment double"
 
+# Gives the rows of some texts and the keys that they have which an item may have too.
+KeyFinder = Callable[[Ragged], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class ContainmentSearch:
     """The settings of the search.
 
     An item is in a document that has the fraction ``containment`` of its distinct shingles. If they lie together, it
-    is missed with probability ``miss_rate`` at most; a whole copy far more rarely. The benchmark is indexed in blocks
-    of about ``block_bytes``, each of which is broadcast and costs a scan of the documents.
+    is missed with probability ``miss_rate`` at most; a whole copy far more rarely. The benchmark is broadcast if its
+    shingles and signatures take ``broadcast_bytes`` at most, which changes only the plan.
     """
 
     containment: float = 0.5
     shingle_words: int = 5
     miss_rate: float = 1e-4
-    block_bytes: int = 1 << 23
+    broadcast_bytes: int = 1 << 25
 
-    def n_hashes(self, fewest: int, upper: int) -> int:
-        """The hash functions needed for items of ``fewest`` shingles or more in windows of ``2 * upper``."""
-        shared = self.containment * fewest
-        return math.ceil(math.log(self.miss_rate) / math.log(1 - shared / (2 * upper + fewest - shared)))
+    def n_hashes(self, size: int, upper: int) -> int:
+        """The hash functions needed for an item of ``size`` shingles in windows of ``2 * upper``."""
+        shared = self.containment * size
+        return math.ceil(math.log(self.miss_rate) / math.log(1 - shared / (2 * upper + size - shared)))
 
 
 def find_contamination(
@@ -52,13 +60,29 @@ def find_contamination(
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and exact ``containment`` for each row of ``docs`` and item of ``benchmark`` in it.
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. Case and punctuation are ignored. Items and documents too
-    short for a shingle, null ones included, match nothing. Repeated items count once. Documents are never shuffled.
+    ``benchmark`` has an integer ``item_id`` and a ``text``. Case and punctuation are ignored, and texts of any length
+    are searched whole. An item too short for a shingle is found wherever its words stand in a row, so leave out those
+    that are everyday phrases. Texts without words, null ones included, match nothing. Repeated items count once.
     """
-    items = texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
-    n_blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / method.block_bytes))
-    blocks = (items.where(F.pmod(F.xxhash64("*"), F.lit(n_blocks)) == block).toArrow() for block in range(n_blocks))
-    return union_all(_search(texts(docs), block, method) for block in blocks)
+    with stored_steps(docs.sparkSession, "decontamination") as keep:
+        items = keep(_signatures(texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct(), method))
+        sizes = F.max(F.size("keys")), F.sum(F.size("keys")), F.sum(F.octet_length("shingles") + 16 * F.size("keys"))
+        listed = items.groupBy("width", "upper").agg(*sizes).collect()
+        partitions = {(width, upper): n_hashes for width, upper, n_hashes, *_ in listed}
+        sieve = Sieve.of(items.select(F.explode("keys").alias("hash")), sum(n_keys for *_, n_keys, _ in listed))
+        shared = docs.sparkSession.sparkContext.broadcast(sieve.bits)
+
+        def find_keys(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+            found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+            for rows, keys in _document_keys(words, partitions, method):
+                at, function = np.nonzero(Sieve(shared.value).may_hold(keys))
+                found.append((rows[at], keys[at, function].view(np.int64)))
+            return tuple(map(np.concatenate, zip(*found)))
+
+        is_contained = F.col("containment") >= method.containment
+        if sum(n_bytes for *_, n_bytes in listed) <= method.broadcast_bytes:
+            return _search_by_broadcast(texts(docs), items, find_keys).where(is_contained)
+        return materialize(_search_by_join(texts(docs), items, find_keys, keep).where(is_contained), "contamination")
 
 
 def drop_contaminated(
@@ -68,79 +92,101 @@ def drop_contaminated(
     return drop_documents(docs, find_contamination(docs, benchmark, method))
 
 
-def _search(docs: DataFrame, items: pa.Table, method: ContainmentSearch) -> DataFrame:
-    sets = [np.unique(row) for row in _shingles(items["text"], method).rows()]
-    partitions = _partitions(sets, method)
-    index = docs.sparkSession.sparkContext.broadcast((items["doc_id"].combine_chunks(), sets, partitions))
+def _signatures(items: DataFrame, method: ContainmentSearch) -> DataFrame:
+    """Each item with its distinct ``shingles`` of ``width`` words, its partition's ``upper`` size and its ``keys``.
+
+    An item with so few shingles that it would need far more hashes has the shingles themselves as keys, and size 1.
+    """
+
+    def sign(chunk: pa.RecordBatch) -> Columns:
+        words, signed = Words.terms(chunk["text"]).hashes(), []
+        for row in np.flatnonzero(words.lengths):
+            width = min(len(words.row(row)), method.shingle_words)
+            upper, keys = 1, (own := np.unique(_shingles_of(words.row(row), width)))
+            if 2 * len(own) > _SMALLEST_PARTITION:
+                upper = 1 << (len(own) - 1).bit_length()
+                keys = scramble((own[:, None] * permutations(method.n_hashes(len(own), upper))).min(axis=0))
+            signed.append((chunk["doc_id"][row].as_py(), width, upper, own.tobytes(), keys.view(np.int64)))
+        return list(zip(*signed)) or [[]] * 5
+
+    signed = map_chunks(items, sign, "item_id long, width int, upper long, shingles binary, keys array<long>")
+    return signed.withColumn("item", F.monotonically_increasing_id())
+
+
+def _search_by_broadcast(docs: DataFrame, items: DataFrame, find_keys: KeyFinder) -> DataFrame:
+    listed = {name: column.combine_chunks() for name, column in zip(items.columns, items.toArrow().columns)}
+    signatures = Ragged.from_lists(listed.pop("keys"))
+    order = np.argsort(signatures.values)
+    index = docs.sparkSession.sparkContext.broadcast((listed, signatures.values[order], signatures.owners()[order]))
 
     def search(chunk: pa.RecordBatch) -> Columns:
-        item_ids, item_sets, tables = index.value
-        windows = _shingles(chunk["text"], method)
-        rows, found = np.divmod(_candidates(windows, tables, len(item_sets)), max(len(item_sets), 1))
-        containment = np.empty(len(rows))
-        for first, pairs in zip(firsts := run_starts(rows), np.split(np.arange(len(rows)), firsts[1:])):
-            present = np.sort(windows.row(rows[first]))
-            for pair in pairs:
-                wanted = item_sets[found[pair]]
-                containment[pair] = np.mean(present.take(np.searchsorted(present, wanted), mode="clip") == wanted)
-        verified = containment >= method.containment
-        return chunk["doc_id"].take(rows[verified]), item_ids.take(found[verified]), containment[verified]
+        (columns, known, holders), words = index.value, Words.terms(chunk["text"]).hashes()
+        rows, keys = find_keys(words)
+        low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, "right")
+        rows, found = np.divmod(np.unique(rows.repeat(high - low) << 32 | holders[ranges(low, high - low)]), 1 << 32)
+        shares = _containments(words, rows, columns["width"].take(found), columns["shingles"].take(found))
+        return chunk["doc_id"].take(rows), columns["item_id"].take(found), shares
 
     return map_chunks(docs, search, _SCHEMA, chunk_bytes=_CHUNK_BYTES)
 
 
-def _shingles(column: pa.Array, method: ContainmentSearch) -> Ragged:
-    return shingles(Words.terms(column).hashes(), method.shingle_words)
-
-
-def _partitions(sets: list[np.ndarray], method: ContainmentSearch) -> dict[int, tuple]:
-    """By upper size: the number of hashes, the sorted keys of all signatures, their items, and a filter for them."""
-    members = {}
-    for item, shingle_set in enumerate(sets):
-        if len(shingle_set):
-            members.setdefault(max(_SMALLEST_PARTITION, 1 << (len(shingle_set) - 1).bit_length()), []).append(item)
-    partitions = {}
-    for upper, items in members.items():
-        n_hashes = method.n_hashes(min(len(sets[item]) for item in items), upper)
-        factors = permutations(n_hashes)
-        signatures = np.array([(sets[item].astype(np.uint32)[:, None] * factors).min(axis=0) for item in items])
-        keys = _keys(signatures, np.arange(n_hashes)).ravel()
-        may_be_known = np.zeros(1 << _FILTER_BITS, bool)
-        may_be_known[signatures % (1 << _FILTER_BITS)] = True
-        order = np.argsort(keys)
-        partitions[upper] = (n_hashes, keys[order], np.repeat(items, n_hashes)[order], may_be_known)
-    return partitions
-
-
-def _keys(minima: np.ndarray, functions: np.ndarray) -> np.ndarray:
-    return functions << 32 | minima.astype(np.int64)
-
-
-def _candidates(windows: Ragged, partitions: dict[int, tuple], n_items: int) -> np.ndarray:
-    """``row * n_items + item`` where a window of the row and the item agree in a minimum, in ascending order."""
-    found = [np.empty(0, np.int64)]
-    if not partitions:
-        return found[0]
-    factors, size = permutations(max(n_hashes for n_hashes, *_ in partitions.values())), _SMALLEST_PARTITION
-    starts, blocks = _blocks(windows, size)
-    short, last = windows.values.astype(np.uint32), windows.offsets[1:].repeat(blocks.lengths) - 1
-    minima = short[starts, None] * factors
+def _search_by_join(docs: DataFrame, items: DataFrame, find_keys: KeyFinder, keep: Callable) -> DataFrame:
+    """Candidates go by a ``digest`` of the text, since ids may be null or repeat."""
+
+    def ask(chunk: pa.RecordBatch) -> Columns:
+        rows, keys = find_keys(Words.terms(chunk["text"]).hashes())
+        return chunk["digest"].take(rows), keys
+
+    def verify(chunk: pa.RecordBatch) -> Columns:
+        words, rows = Words.terms(chunk["text"]).hashes(), np.arange(len(chunk))
+        return chunk["doc_id"], chunk["item_id"], _containments(words, rows, chunk["width"], chunk["shingles"])
+
+    docs = docs.withColumn("digest", F.xxhash64("text"))
+    asked = keep(map_chunks(docs, ask, "digest long, key long", chunk_bytes=_CHUNK_BYTES).distinct())
+    collisions = lookup_join(asked, items.select("item", F.explode("keys").alias("key")), ["key"], ["digest"])
+    candidates = keep(collisions.select("digest", "item").distinct())
+    candidates = lookup_join(candidates, items.drop("keys"), ["item"], ["digest"])
+    return map_chunks(lookup_join(docs, candidates, ["digest"], ["doc_id"]), verify, _SCHEMA)
+
+
+def _shingles_of(words: np.ndarray, width: int) -> np.ndarray:
+    return shingles(Ragged.of_lengths(words, [len(words)]), width).values
+
+
+def _containments(words: Ragged, rows: np.ndarray, widths: pa.Array, item_shingles: pa.Array) -> np.ndarray:
+    """The share of each item's shingles that the text in the row beside it has. ``rows`` ascend."""
+    shares, wanted, widths = np.empty(len(rows)), Ragged.from_bytes(item_shingles, np.uint64), widths.to_numpy()
+    for first, pairs in zip(firsts := run_starts(rows, widths), np.split(np.arange(len(rows)), firsts[1:])):
+        present = np.sort(_shingles_of(words.row(rows[first]), widths[first]))
+        for pair in pairs:
+            own = wanted.row(pair)
+            shares[pair] = np.mean(np.searchsorted(present, own) < np.searchsorted(present, own, "right"))
+    return shares
+
+
+def _document_keys(
+    words: Ragged, partitions: Mapping[tuple[int, int], int], method: ContainmentSearch
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each partition, the row of every window and a key for each of the partition's hash functions."""
+    for windows in (shingles(words, width) for width, upper in partitions if upper == 1):
+        yield windows.owners(), windows.values[:, None]
+    if not (n_hashes := {upper: count for (_, upper), count in partitions.items() if upper > 1}):
+        return
+    windows, factors = shingles(words, method.shingle_words), permutations(max(n_hashes.values())).astype(np.uint64)
+    starts, blocks = _blocks(windows, size := _SMALLEST_PARTITION)
+    last = windows.offsets[1:].repeat(blocks.lengths) - 1
+    minima = windows.values[starts, None] * factors
     for shift in range(1, size):
-        np.minimum(minima, short[np.minimum(starts + shift, last), None] * factors, out=minima)
+        np.minimum(minima, windows.values[np.minimum(starts + shift, last), None] * factors, out=minima)
 
-    while size <= max(partitions):
+    while size <= max(n_hashes):
         # A window is a block and the next one, and every other window is a block of the next size.
         last = blocks.offsets[1:].repeat(blocks.lengths) - 1
         minima = np.minimum(minima, minima[np.minimum(np.arange(len(minima)) + 1, last)])
-        if size in partitions:
-            n_hashes, keys, items, may_be_known = partitions[size]
-            at, functions = np.nonzero(may_be_known.take(minima[:, :n_hashes] & np.uint32((1 << _FILTER_BITS) - 1)))
-            asked = _keys(minima[at, functions], functions)
-            low, high = np.searchsorted(keys, asked), np.searchsorted(keys, asked, "right")
-            found.append(blocks.owners()[at].repeat(high - low) * n_items + items[ranges(low, high - low)])
+        if size in n_hashes:
+            yield blocks.owners(), scramble(minima[:, : n_hashes[size]])
         starts, blocks = _blocks(blocks, 2)
         minima, size = minima[starts], 2 * size
-    return np.unique(np.concatenate(found))
 
 
 def _blocks(rows: Ragged, size: int) -> tuple[np.ndarray, Ragged]:

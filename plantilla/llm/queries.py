@@ -133,7 +133,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds items of the ``benchmark`` table, which ones, and the highest containment."""
+    """Whether each document holds items of the ``benchmark`` table, which ones, and the highest containment.
+
+    Every row gets a result row. Rows that share an id, or have none, get the items of all of them. Without items,
+    nothing is contaminated.
+    """
     docs = _documents(spark, data_dir)
     found = find_contamination(docs, read_table(spark, data_dir, "benchmark")).groupBy("doc_id")
     found = found.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("containment").alias("containment"))

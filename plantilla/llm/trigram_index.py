@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plantilla.llm.batches import Columns, chunks, map_tasks, run_starts, whole_groups
 from plantilla.llm.corpus import texts

@@ -1,4 +1,5 @@
 import random
+from functools import cache
 
 import pytest
 
@@ -13,22 +14,25 @@ def benchmark_of(spark, items: list[tuple]):
 
 
 def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
-    def shingle_set(text: str | None) -> set:
+    @cache
+    def shingle_set(text: str | None, width: int) -> set:
         words = split_terms(text)
-        return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+        return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
-    wanted = [(item_id, shingle_set(text)) for item_id, text in set(items)]
-    present = [(row[0], shingle_set(row[1])) for row in rows]
+    widths = [(item_id, text, min(5, len(split_terms(text)))) for item_id, text in set(items)]
     shares = [
-        (doc_id, item_id, len(item & own) / len(item)) for doc_id, own in present for item_id, item in wanted if item
+        (doc_id, item_id, len(shingle_set(item, width) & shingle_set(text, width)) / len(shingle_set(item, width)))
+        for doc_id, text, *_ in rows
+        for item_id, item, width in widths
+        if width
     ]
     return [pair for pair in shares if pair[2] >= 0.5]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 2_000])
-def test_short_items_are_found_in_long_documents_exactly_as_by_comparing_all_pairs(spark, block_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 2_000])
+def test_short_items_are_found_in_long_documents_exactly_as_by_comparing_all_pairs(spark, broadcast_bytes):
     draw = random.Random(1)
-    items = [prose(draw, size) for size in (5, 6, 9, 14, 20, 21, 36, 37, 60, 150, 400)] + [["ha", "ho"] * 40]
+    items = [prose(draw, size) for size in (3, 4, 5, 6, 9, 14, 20, 21, 36, 37, 60, 150, 400)] + [["ha", "ho"] * 40]
     texts = []
     for item in items * 6:
         part = item[: max(5, round(len(item) * draw.choice([1, 1, 0.7, 0.55, 0.3])))]
@@ -40,10 +44,9 @@ def test_short_items_are_found_in_long_documents_exactly_as_by_comparing_all_pai
         items[3], (50, None), (51, ""), (52, "again again"), (None, " ".join(rows[-11][1].split()[30_000:30_020]))
     ]
     expected = brute_force(rows, items)
-    assert 40 < len(expected) < len(texts) and (9_005, None, 1.0) in expected
-    found = find_contamination(
-        documents(spark, rows), benchmark_of(spark, items), ContainmentSearch(block_bytes=block_bytes)
-    )
+    assert 40 < len(expected) < len(texts) and {(9_005, None, 1.0), (9_007, 52, 1.0), (1, 1, 1.0)} <= set(expected)
+    method = ContainmentSearch(broadcast_bytes=broadcast_bytes)
+    found = find_contamination(documents(spark, rows), benchmark_of(spark, items), method)
     assert_same_rows(found.collect(), expected)
     assert "Exchange" not in physical_plan(found)
 
@@ -61,6 +64,16 @@ def test_no_items_and_no_documents(spark):
     assert find_contamination(documents(spark, []), benchmark_of(spark, [(1, "a b c d e")])).count() == 0
 
 
+def test_the_job_gives_every_row_the_items_of_its_id(spark, tmp_path):
+    item = "one two three four five six"
+    rows = [(doc_id, text, "en", "web") for doc_id in (1, None) for text in (item, None)] + [(2, "clean", None, None)]
+    for name, docs, items in (("odd", rows, [(7, item)]), ("no_items", rows, []), ("no_rows", [], [(7, item)])):
+        documents(spark, docs).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        benchmark_of(spark, items).write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+        expected = [(row[0], *((True, 1.0, [7]) if items and row[0] != 2 else (False, 0.0, []))) for row in docs]
+        assert_same_rows(benchmark_contamination(spark, f"{tmp_path}/{name}").collect(), expected)
+
+
 def test_the_job_flags_the_sample_documents_with_an_item(spark, medium_dir):
     rows, items = (spark.read.parquet(f"{medium_dir}/{name}.parquet").collect() for name in ("documents", "benchmark"))
     result, expected = benchmark_contamination(spark, medium_dir).collect(), brute_force(rows, items)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from plantilla.llm import corpus, mixing
 from plantilla.llm.mixing import cycled_weights, mix_sources, named_weights, plan_mix
+from plantilla.llm.queries import source_mix
 from tests.helpers import physical_plan, rows_of
 from tests.llm.corpora import assert_columns_untouched, documents, odd_rows, split_words
 
@@ -74,3 +75,15 @@ def test_nothing_to_mix(spark):
     assert (row.size, row.source_size, row.target, row.taken) == (0, 0, 0.0, 0)
     with pytest.raises(ValueError, match="negative"):
         plan_mix(documents(spark, sized({"a": 1})), cycled_weights(-1))
+
+
+def test_the_job_brings_each_source_to_its_target_and_counts_a_very_long_text_whole(spark, tmp_path):
+    rows = sized({"a": 3_000, "b": 3_000}) + odd_rows()
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    plan, taken = source_mix(spark, str(tmp_path)).collect(), Counter()
+    assert Counter(row[:2] for row in plan) == Counter((row[0], len(split_words(row[1]))) for row in rows)
+    for row in plan:
+        taken[row.source_size, row.target] += row.taken
+    assert sum(target for _, target in taken) == pytest.approx(sum(row.size for row in plan))
+    for (source_size, target), words in taken.items():
+        assert abs(words - target) <= max(row.size for row in plan if row.source_size == source_size)
