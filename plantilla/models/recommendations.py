@@ -1,18 +1,19 @@
 """Recommending projects from who books where."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantilla.operators.joins import union_all
-from plantilla.operators.ranking import number_rows, top_per_group
+from plantilla.operators.ranking import number_rows, number_within, top_per_group
 from plantilla.operators.skew import HotKeys, lookup_join
 from plantilla.plans.cleansed import project_bookings
 from plantilla.schemas import KEY, LOAD_ORDER
 from plantilla.sources.tables import Tables
 from plantilla.workspace import Scratch, materialize
 
-# A person's projects stand in a ring, and each is linked with this many that follow it.
-_LINKS_PER_PROJECT = 8
+# The busiest few members of a project are its hubs, if they are on more projects than this, as pool accounts are.
+_HUB_PROJECTS = 64
+_HUBS_PER_PROJECT = 3
 
 # Votes and scores are whole millionths, whose sums do not depend on the order of addition.
 _UNITS = 1_000_000
@@ -47,10 +48,14 @@ def _best_projects(pairs: DataFrame, projects: DataFrame, n: int, scratch: Scrat
     own = lookup_join(own, projects, ["proyecto"], [KEY], hot=HotKeys.measure(pairs, ["proyecto"]))
     own = scratch.keep(own.select(KEY, "project", "size", "n_own"))
 
-    ruled = _rules_in_reach(own, scratch.keep(_association_rules(own, scratch)), n)
+    voters = own.where("n_own > 1").withColumn("vote", F.floor(_UNITS / (F.col("n_own") - 1)))
+    busy = voters.where(F.col("n_own") > _HUB_PROJECTS)
+    hubs = scratch.keep(top_per_group(busy, ["project"], [F.desc("n_own"), KEY], _HUBS_PER_PROJECT, "place"))
+    rules = scratch.keep(_association_rules(voters, hubs, scratch))
     candidates = union_all(
         [
-            ruled.select(KEY, F.col("also").alias("project"), "score"),
+            _in_reach(own, rules, "project", [F.desc("score"), "also"], n, scratch),
+            *([] if hubs.isEmpty() else [_through_hubs(own, hubs, n, scratch)]),
             _most_popular_others(own, n, projects.count()),
             own.select(KEY, "project", F.lit(True).alias("is_own")),
         ]
@@ -59,39 +64,58 @@ def _best_projects(pairs: DataFrame, projects: DataFrame, n: int, scratch: Scrat
     return top_per_group(scores.where("is_own = 0"), [KEY], [F.desc_nulls_last("score"), "project"], n, "choice_no")
 
 
-def _association_rules(own: DataFrame, scratch: Scratch) -> DataFrame:
-    """Rules "who is on ``project`` is ``also`` on another", scored by their confidence.
+def _association_rules(voters: DataFrame, hubs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rules "who is on ``project`` is ``also`` on another" that not only its hubs support, scored by their confidence.
 
-    A person splits one vote between their other projects, so a pool account adds little. All pairs of a person's
-    projects are linked if they have up to 17. With more, the vote is spread over the neighbours in a ring of random
-    order, which favours no pair and keeps the links linear in the bookings.
+    A person splits one vote between their other projects, so a pool account adds little. A hub's projects are never
+    paired with each other: its votes are added to the rules that the other members give.
     """
-    several = number_rows(own.where("n_own > 1"), [KEY, F.xxhash64(KEY, "project"), "project"], "row", scratch)
-    # A person's rows are consecutive, so their remainders are the places of a ring.
-    ring = several.select(KEY, "project", "size", "n_own", (F.col("row") % F.col("n_own")).alias("place"))
-    steps = F.explode(F.sequence(F.lit(1), F.least(F.floor(F.col("n_own") / 2), F.lit(_LINKS_PER_PROJECT))))
-    ahead = ring.withColumn("step", steps).where("2 * step < n_own OR place < step")
-    ahead = ahead.withColumn("place", (F.col("place") + F.col("step")) % F.col("n_own"))
-    links = ahead.join(ring.selectExpr(KEY, "place", "project AS also", "size AS also_size"), [KEY, "place"])
-    directions = F.array(
-        F.struct("project", "size", "also"),
-        F.struct(F.col("also").alias("project"), F.col("also_size").alias("size"), F.col("project").alias("also")),
-    )
-    vote = F.floor(_UNITS / F.least(F.col("n_own") - 1, F.lit(2 * _LINKS_PER_PROJECT)))
-    votes = links.select(F.inline(directions), vote.alias("vote"))
+    memberships, columns = voters.selectExpr(KEY, "project AS also"), ["project", "size", "also", "vote"]
+    links = lookup_join(memberships, voters.join(hubs, [KEY, "project"], "left_anti"), [KEY], ["also"])
+    rules = scratch.keep(links.where("project <> also").groupBy(*columns[:-1]).agg(F.sum("vote").alias("vote")))
+    offered = lookup_join(rules.drop("vote"), hubs.select("project", KEY, "vote"), ["project"], ["also"])
+    votes = rules.union(offered.join(memberships, [KEY, "also"], "left_semi").select(*columns))
     return votes.groupBy("project", "also").agg((F.sum("vote") / F.max("size")).alias("score"))
 
 
-def _rules_in_reach(own: DataFrame, rules: DataFrame, n: int) -> DataFrame:
-    """For each person, the rules of their projects that could be among their ``n`` best.
+def _through_hubs(own: DataFrame, hubs: DataFrame, n: int, scratch: Scratch) -> DataFrame:
+    """Candidates from the rules that only hubs support, without listing those rules.
 
-    Someone on ``k`` projects needs only the ``n + k - 1`` strongest rules of each, since no more than ``k - 1`` of them
-    lead to their own. Rules are fetched in pages of doubling size, so nobody gets over twice as many as that.
+    A *circle* is some of a project's hubs. Together they give one score to every project that all of them are on, so
+    a person needs only their best score for each circle, and the most popular of its projects.
+    """
+    accounts = F.sort_array(F.collect_list(F.struct("n_own", KEY, "vote"))).alias("accounts")
+    subsets = F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(accounts)) - 1"))).alias("subset")
+    circles = hubs.groupBy("project", "size").agg(accounts).select("*", subsets)
+    chosen = F.filter("accounts", lambda _, place: F.getbit("subset", place) == 1)
+    votes = F.aggregate(chosen["vote"], F.lit(0).cast("long"), lambda total, vote: total + vote)
+    score = (votes / F.col("size")).alias("score")
+    circles = scratch.keep(circles.select("project", chosen[KEY].alias("circle"), score))
+
+    def with_member(rows: DataFrame, place: int) -> DataFrame:
+        return rows.withColumn(KEY, F.coalesce(F.get("circle", place), F.get("circle", 0)))
+
+    memberships = own.where(F.col("n_own") > _HUB_PROJECTS).selectExpr(KEY, "project AS also")
+    shared = lookup_join(memberships, with_member(circles.select("circle").distinct(), 0), [KEY], ["also"])
+    for place in range(1, _HUBS_PER_PROJECT):
+        shared = with_member(shared, place).join(memberships, [KEY, "also"], "left_semi")
+    people = lookup_join(own, circles, ["project"], [KEY]).where(~F.array_contains("circle", F.col(KEY)))
+    people = scratch.keep(people.groupBy(KEY, "n_own", "circle").agg(F.max("score").alias("score")))
+    return _in_reach(people, scratch.keep(shared.drop(KEY)), "circle", ["also"], n, scratch)
+
+
+def _in_reach(
+    people: DataFrame, lists: DataFrame, key: str, best_first: list[Column | str], n: int, scratch: Scratch
+) -> DataFrame:
+    """For each person and ``key``, the ``project`` and ``score`` of those on its list that could be among their best.
+
+    Someone on ``k`` projects needs only the first ``n + k`` of a list, since no more than ``k`` of them are their own.
+    Lists are fetched in pages of doubling size, so nobody gets over twice as many as that.
     """
-    place = F.row_number().over(Window.partitionBy("project").orderBy(F.desc("score"), "also"))
-    paged = rules.withColumn("page", F.floor(F.log2(place)))
-    pages = F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.log2(F.col("n_own") + n - 1)))).alias("page")
-    return lookup_join(own.select(KEY, "project", pages), paged, ["project", "page"], [KEY])
+    paged = number_within(lists, [key], best_first, "place", scratch).withColumn("page", F.length(F.bin("place")))
+    pages = F.explode(F.sequence(F.lit(1), F.length(F.bin(F.col("n_own") + n)))).alias("page")
+    reached = lookup_join(people.select("*", pages), paged, [key, "page"], [KEY])
+    return reached.selectExpr(KEY, "also AS project", "score")
 
 
 def _most_popular_others(own: DataFrame, n: int, n_projects: int) -> DataFrame:

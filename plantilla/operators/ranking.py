@@ -63,3 +63,13 @@ def number_rows(
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     within = F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
     return stored.withColumn(name, F.get(F.lit(list(offsets)), partition) + within + 1).drop("_id")
+
+
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], name: str, scratch: Scratch
+) -> DataFrame:
+    """Number the rows of each group from 1, as ``row_number`` does, but with a large group spread over many tasks."""
+    numbered = number_rows(rows, [*keys, *order_by], name, scratch)
+    firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
+    placed = lookup_join(numbered, firsts, keys, [name], nulls_match=True)
+    return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
