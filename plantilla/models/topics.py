@@ -36,7 +36,7 @@ def discover_themes(reviews: DataFrame, language: str = "spanish") -> DataFrame:
     stop_words = StopWordsRemover.loadDefaultStopWords(language)
     with Scratch(reviews.sparkSession, "themes") as scratch:
         mentions = texts.select(row_digest(*texts.columns).alias("review"), "rating", F.inline(_placed_words()))
-        mentions = scratch.keep(mentions.where((F.length("word") > 2) & ~F.col("word").isin(*stop_words)))
+        mentions = scratch.keep(mentions.where(~F.col("word").isin(*stop_words)))
         subjects = scratch.keep(_subject_words(mentions))
         groups = separated_groups(_associations(_neighbours(mentions, subjects), scratch), _MAX_OUTSIDE, scratch)
         members = scratch.keep(subjects.join(groups.withColumnRenamed("node", "word"), "word"))

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import islice, product
+from itertools import islice, permutations, product
 
 import numpy as np
 import pytest
@@ -153,6 +153,29 @@ def test_weak_rules_and_all_pairs_of_a_persons_projects_count(spark):
     ]
 
 
+@pytest.mark.parametrize("hub_projects", [64, 4])
+def test_recommendations_equal_all_pairs_for_people_on_many_projects(spark, monkeypatch, hub_projects):
+    monkeypatch.setattr("plantilla.models.recommendations._HUB_PROJECTS", hub_projects)
+    draw = random.Random(3)
+    sizes = [90, 40, 40, 40, 40, *(draw.randint(1, 5) for _ in range(80))]
+    own = {f"p{person}": {f"P{n:03}" for n in draw.sample(range(120), size)} for person, size in enumerate(sizes)}
+    members, votes = Counter(project for projects in own.values() for project in projects), Counter()
+    for projects in own.values():
+        votes.update({rule: 1_000_000 // (len(projects) - 1) for rule in permutations(projects, 2)})
+
+    def standing(person: str, other: str) -> tuple:
+        return -max(votes[project, other] / members[project] for project in own[person]), -members[other], other
+
+    expected = [
+        (person, place, choice[-1])
+        for person in own
+        for place, choice in enumerate(sorted(standing(person, other) for other in members.keys() - own[person])[:5], 1)
+    ]
+    pairs = [(person, project) for person in own for project in own[person]]
+    chosen = recommend(spark.createDataFrame(pairs, "email string, proyecto string"))
+    assert sorted(chosen.collect()) == sorted(expected)
+
+
 def test_someone_on_nearly_every_project_gets_the_rest(spark, as_on_a_cluster, awkward_dir, tmp_path):
     check_recommendations(spark, awkward_dir)
     booked = [("busy", number) for number in range(58)] + [(f"p{number}", number) for number in range(60)]
@@ -181,7 +204,7 @@ def test_sixty_themes_over_720_words_are_all_found(spark, tmp_path, sentences):
 
 def test_theme_words_meet_across_a_long_sentence(spark, tmp_path):
     # Made-up feedback: the two words of a theme stand at the ends of a sentence, with 14 arbitrary words between them.
-    draw, vocabulary = random.Random(10), made_up_words(60)
+    draw, vocabulary = random.Random(10), ["qa", "ux", *made_up_words(58)]
     planted, reviews = [vocabulary[first : first + 2] for first in range(0, 20, 2)], []
     for seq in range(1_500):
         opening, closing = planted[seq % 10]
