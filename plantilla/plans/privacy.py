@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from plantilla.functions.text import normal_email
 from plantilla.operators.joins import union_all
 from plantilla.operators.ranking import lowest_digests
-from plantilla.operators.skew import HotKeys, lookup_join
+from plantilla.operators.skew import lookup_join
 from plantilla.plans.cleansed import has_left, last_changes
 from plantilla.plans.mart import employee_mart
 from plantilla.schemas import KEY, LOAD_ORDER
@@ -36,7 +36,8 @@ KNOWN_TO_COLLEAGUES = ("departamento", "puesto", "antiguedad", "rol")
 # For demonstration only: whoever knows the secret can work out the key of any address.
 DEMO_SECRET = "demo-secret"
 
-ROWS_PER_SHARD = 100_000
+# A shard holds about this much text, before compression.
+BYTES_PER_SHARD = 1 << 29
 
 _ADDRESS = "_address"
 _SHARD = "shard"
@@ -83,18 +84,20 @@ def leavers(changes: DataFrame) -> DataFrame:
 
 
 def stored_copy(
-    source: DataFrame, path: str, database: str, table: str, rows_per_shard: int = ROWS_PER_SHARD
+    source: DataFrame, path: str, database: str, table: str, rows_per_shard: int | None = None
 ) -> PartitionedTable:
     """The working copy of a source at ``path``, made on first use. All rows of one person share a ``shard``.
 
-    The number of shards follows the size of the source, so erasing someone costs the same however large that is.
+    The number of shards follows the bytes of the source, or its rows if ``rows_per_shard`` is given, so erasing
+    someone costs the same however large that is.
     """
     spark, schema = source.sparkSession, StructType([*source.schema, StructField(_SHARD, IntegerType())])
     copy = PartitionedTable(spark, database, table, path, schema, _SHARD)
     if storage.read_note(spark, _layout(copy)):
         copy.register()
     else:
-        shards = max(1, math.ceil(source.count() / rows_per_shard))
+        size = F.count("*") if rows_per_shard else F.sum(F.octet_length(F.struct("*").cast("string")))
+        shards = max(1, math.ceil((source.agg(size).first()[0] or 0) / (rows_per_shard or BYTES_PER_SHARD)))
         copy.overwrite(source.withColumn(_SHARD, _shard(normal_email(KEY), shards)))
         storage.write_note(spark, _layout(copy), {"shards": shards})
     return copy
@@ -107,15 +110,21 @@ def erase(copy: PartitionedTable, emails: DataFrame) -> int:
     """
     copy.recover()
     gone, n_shards = emails.toDF(_ADDRESS), storage.read_note(copy.spark, _layout(copy))["shards"]
-    possible = [shard for (shard,) in gone.select(_shard(F.col(_ADDRESS), n_shards)).distinct().collect()]
-    rows = copy.scan().where(copy.within(possible)).withColumn(_ADDRESS, normal_email(KEY))
-    hot = HotKeys.measure(rows, [_ADDRESS])
-    found = lookup_join(rows, gone, [_ADDRESS], [LOAD_ORDER], "left_semi", hot=hot)
-    erased = dict(found.groupBy(_SHARD).count().collect())
-    if shards := list(erased):
-        kept = lookup_join(rows.where(copy.within(shards)), gone, [_ADDRESS], [LOAD_ORDER], "left_anti", hot=hot)
-        copy.replace_partitions(shards, kept)
-    return sum(erased.values())
+    with Scratch(copy.spark, "erasure") as scratch:
+        possible = scratch.keep(gone.select(_shard(F.col(_ADDRESS), n_shards).alias(_SHARD)).distinct())
+        found = _rows_of(copy, possible).groupBy(_SHARD, _ADDRESS).count().join(gone, _ADDRESS, "left_semi")
+        shards, (n_erased,) = scratch.keep_and_measure(found.groupBy(_SHARD).agg(F.sum("count").alias("n")), F.sum("n"))
+        if n_erased:
+            kept = lookup_join(_rows_of(copy, shards), gone, [_ADDRESS], [LOAD_ORDER], "left_anti")
+            copy.replace_partitions(shards.select(_SHARD), kept)
+    return n_erased or 0
+
+
+def _rows_of(copy: PartitionedTable, shards: DataFrame) -> DataFrame:
+    """The rows of some distinct shards, with their address. They are no more than the catalog's partitions."""
+    # Spark prunes partitions by the other side of a join only if that side is filtered and broadcast.
+    wanted = F.broadcast(shards.select(_SHARD).where(F.col(_SHARD) >= 0))
+    return copy.read().join(wanted, _SHARD, "left_semi").withColumn(_ADDRESS, normal_email(KEY))
 
 
 def _shard(address: Column, n_shards: int) -> Column:
@@ -149,7 +158,7 @@ def erase_leavers(
     data_dir: str,
     output: str | None = None,
     database: str | None = None,
-    rows_per_shard: int = ROWS_PER_SHARD,
+    rows_per_shard: int | None = None,
 ) -> DataFrame:
     """Delete the rows of leavers from working copies of the three sources, and list the rows that remain."""
     tables = Tables(spark, data_dir)

@@ -326,6 +326,11 @@ def test_erasing_one_person_rewrites_one_small_shard(spark, tmp_path):
     assert len(before) == 20 and len(before.items() - files_under(copy.path).items()) == 1
     assert copy.read().count() == 399
 
+    # The other shards are garbled on purpose, to show that they are not read.
+    for name in before.keys() & files_under(copy.path).keys():
+        Path(copy.path, name).write_bytes(b"?" * 100)
+    assert erase(copy, spark.range(1).select(F.lit("p7@test.example"))) == 0
+
 
 def stop(*_):
     raise InterruptedError
