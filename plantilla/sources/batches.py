@@ -4,6 +4,7 @@ A batch is one folder, and it counts only once it is marked complete. A stopped
 as it was, and writing a batch again replaces it instead of doubling it. Each table takes one writer at a time.
 """
 
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ BUCKETS_SETTING = "spark.plantilla.table.buckets"
 DELETED = "_deleted"
 _BATCH = "_batch"
 _PART = "part"
+_MIN_BUCKETS, _ROWS_PER_BUCKET = 16, 1_000_000
+_MAX_PROBED_KEYS = 1_000
 
 
 class BatchLog:
@@ -39,12 +42,13 @@ class BatchLog:
         found = ((int(batch.removeprefix("batch_")), int(part.removeprefix(f"{_PART}="))) for batch, part in folders)
         return sorted(pair for pair in found if pair[0] in complete)
 
-    def write(self, rows: DataFrame, batch: int, part: Column | None = None) -> DataFrame:
-        """Store ``rows`` as that batch, in parts if an integer ``part`` is given, and return them as stored."""
+    def write(self, rows: DataFrame, batch: int, part: Column | None = None, order: Sequence[str] = ()) -> DataFrame:
+        """Store ``rows`` as that batch and return them as stored; with an integer ``part``, in parts in ``order``."""
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         writer = rows.write
         if part is not None:
-            writer = rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART)
+            parts = rows.withColumn(_PART, part).hint("rebalance", _PART).sortWithinPartitions(_PART, *order)
+            writer = parts.write.partitionBy(_PART)
         writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self._folder(batch))
         self._written.add(batch)
         storage.mark_complete(self.spark, self._folder(batch))
@@ -79,8 +83,10 @@ class KeyedTable:
     """A table with one row per key, in which a batch costs only as much as the hash buckets that it touches.
 
     Upserts are logged, and every ``compact_every`` batches they are folded into a new snapshot of their buckets; the
-    other buckets stay in older snapshots. The number of buckets is ``spark.plantilla.table.buckets`` when the
-    table first needs it. Read a result before the next batch but one, which may remove its files.
+    other buckets stay in older snapshots. A bucket is sorted by key, so that a lookup of a few keys reads only their
+    pages. There is one for each million rows that the table starts with, 16 at least, unless
+    ``spark.plantilla.table.buckets`` says otherwise. Read a result before the next batch but one, which may remove its
+    files.
     """
 
     def __init__(
@@ -95,7 +101,8 @@ class KeyedTable:
     def initialize(self, rows: DataFrame) -> None:
         """Store the rows that precede batch 0, unless the table has been started already."""
         if not self._snapshots.batches():
-            self._snapshots.write(rows.withColumns({DELETED: F.lit(False), _BATCH: F.lit(-1)}), -1, self._bucket())
+            first = rows.withColumns({DELETED: F.lit(False), _BATCH: F.lit(-1)})
+            self._snapshots.write(first, -1, self._bucket(rows), self._keys)
 
     def next_batch(self) -> int:
         return max([-1, *self._upserts.batches(), *self._snapshots.batches()]) + 1
@@ -108,22 +115,31 @@ class KeyedTable:
             logged = self._logged(self._snapshots.batches(batch), batch + 1)
             # Deletions stay as rows until their bucket's next snapshot, or an emptied bucket would leave no folder.
             merged = self._merge(self._snapshot(batch, self._buckets_of(logged)), logged)
-            self._snapshots.write(merged, batch, self._bucket())
+            self._snapshots.write(merged, batch, self._bucket(), self._keys)
         elif batch % self._compact_every == 0 and (snapshots := self._snapshots.batches(batch)):
             self._upserts.prune(self._upserts.batches(snapshots[-1] + 1))
             self._snapshots.prune(set(snapshots[:-1]) - set(self._newest(batch).values()))
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was before the given batch. With ``near``, only the buckets of its keys are read."""
-        logged, buckets = self._logged(self._snapshots.batches(before), before), None
+        """The table now, or as it was before the given batch. With ``near``, only its keys are sure to be read."""
+        logged, buckets, is_wanted = self._logged(self._snapshots.batches(before), before), None, F.lit(True)
         if near is not None:
-            buckets = self._buckets_of(near)
-            logged = logged.where(self._bucket().isin(buckets))
-        return self._merge(self._snapshot(before, buckets), logged).where(~F.col(DELETED)).select(*self._schema.names)
-
-    def _bucket(self) -> Column:
+            asked = near.select(self._keys[0], self._bucket()).distinct().take(_MAX_PROBED_KEYS + 1)
+            if len(asked) > _MAX_PROBED_KEYS:
+                buckets = self._buckets_of(near)
+                is_wanted = self._bucket().isin(buckets)
+            else:
+                key, buckets = F.col(self._keys[0]), {bucket for _, bucket in asked}
+                is_wanted = key.isin([value for value, _ in asked if value is not None]) | key.isNull()
+        rows = self._merge(self._snapshot(before, buckets).where(is_wanted), logged.where(is_wanted))
+        return rows.where(~F.col(DELETED)).select(*self._schema.names)
+
+    def _bucket(self, first_rows: DataFrame | None = None) -> Column:
         if not (layout := storage.read_note(self._spark, self._layout)):
-            layout = {"buckets": int(self._spark.conf.get(BUCKETS_SETTING, "16"))}
+            buckets = int(self._spark.conf.get(BUCKETS_SETTING, "0"))
+            if not buckets and first_rows is not None:
+                buckets = max(_MIN_BUCKETS, math.ceil(first_rows.count() / _ROWS_PER_BUCKET))
+            layout = {"buckets": buckets or _MIN_BUCKETS}
             storage.write_note(self._spark, self._layout, layout)
         keys = [F.col(key).cast(self._schema[key].dataType) for key in self._keys]
         return F.pmod(F.hash(*keys), F.lit(layout["buckets"]))

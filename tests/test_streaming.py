@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -134,6 +135,18 @@ def test_a_batch_reads_and_compacts_only_its_own_buckets_and_old_folders_go(spar
     assert dict(table.read().collect()) == {str(key): 6 * (key == 7) for key in range(500)}
 
 
+def test_buckets_follow_the_size_of_the_table_and_are_sorted_for_lookups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("plantilla.sources.batches._ROWS_PER_BUCKET", 25)
+    rows = spark.range(500).select(F.col("id").cast("string").alias("key"), F.lit(0).alias("value"))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["key"])
+    table.initialize(rows)
+    stored = [pq.read_table(file)["key"].to_pylist() for file in tmp_path.rglob("part-*")]
+    assert len(stored) == 20 and all(keys == sorted(keys) for keys in stored)
+    assert rows_of(table.read(near=rows.where("key IN ('7', '70')"))) == [("7", 0), ("70", 0)]
+    monkeypatch.setattr("plantilla.sources.batches._MAX_PROBED_KEYS", 1)
+    assert {("7", 0), ("70", 0)} < set(rows_of(table.read(near=rows.where("key IN ('7', '70')"))))
+
+
 def test_an_exit_is_matched_with_the_logged_periods_next_to_it_only(spark, tmp_path):
     job, columns = ExitsAfterLowRating(spark, str(tmp_path)), "email string, day date, seq long, cambio_id long"
     reviews = [("a@x", date(2020, 1, 1) + timedelta(91 * number), number, None) for number in range(20)]
