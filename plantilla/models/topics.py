@@ -1,7 +1,7 @@
 """The recurring themes of review feedback.
 
-A theme is a group of words that turn up in the same reviews clearly more often than chance would have them. All words
-of all reviews take part, and they are counted and grouped in Spark, so the vocabulary can be of any size.
+A theme is a group of words that turn up in the same reviews repeatedly, and clearly more often than chance would have
+them. All words of all reviews take part, and they are counted and grouped in Spark, for a vocabulary of any size.
 """
 
 from pyspark.ml.feature import StopWordsRemover
@@ -35,10 +35,13 @@ def discover_themes(reviews: DataFrame, language: str = "spanish") -> DataFrame:
     texts = reviews.select(KEY, _TEXT, F.when(is_rated(), F.col("rendimiento")).alias("rating")).distinct()
     stop_words = StopWordsRemover.loadDefaultStopWords(language)
     with Scratch(reviews.sparkSession, "themes") as scratch:
-        mentions = texts.select(row_digest(*texts.columns).alias("review"), "rating", F.inline(_placed_words()))
+        review, length = row_digest(*texts.columns).alias("review"), F.length(_TEXT).alias("length")
+        mentions = texts.select(review, length, "rating", _placed_words().alias("placed"))
+        mentions = mentions.select("review", "length", "rating", F.inline("placed"))
         mentions = scratch.keep(mentions.where(~F.col("word").isin(*stop_words)))
         subjects = scratch.keep(_subject_words(mentions))
-        groups = separated_groups(_associations(_neighbours(mentions, subjects), scratch), _MAX_OUTSIDE, scratch)
+        spans = scratch.keep(_spans(mentions, subjects))
+        groups = separated_groups(_associations(spans, scratch), _MAX_OUTSIDE, scratch)
         members = scratch.keep(subjects.join(groups.withColumnRenamed("node", "word"), "word"))
 
         commonest = top_per_group(members, ["community"], [F.desc("n"), "word"], LABEL_WORDS, "place")
@@ -84,43 +87,59 @@ def _placed_words() -> Column:
 
 
 def _subject_words(mentions: DataFrame) -> DataFrame:
-    """Each ``word`` that is used about as much with every rating, and the number ``n`` of reviews that use it."""
-    uses = mentions.select("review", "rating", "word").distinct()
+    """Each ``word`` that is used about as much with every rating, how many reviews use it, and the ``longest``."""
+    uses = mentions.drop("sentence").distinct()
     by_rating = [F.count_if(F.col("rating") == label) for label in RATINGS]
     overall = uses.agg(*by_rating).first()
     rated = F.count("rating")
     expected = [rated * (count / max(sum(overall), 1)) for count in overall]
     # What chance alone could shift is allowed on top, which matters for rare words.
     excess = [seen - mean - _MAX_RATING_SHIFT * rated - 2 * F.sqrt(mean) for seen, mean in zip(by_rating, expected)]
-    counts = uses.groupBy("word").agg(F.count("*").alias("n"), F.greatest(*excess).alias("excess"))
+    longest = F.max(F.struct("length", "review"))["review"].alias("longest")
+    counts = uses.groupBy("word").agg(F.count("*").alias("n"), longest, F.greatest(*excess).alias("excess"))
     return counts.where("excess <= 0").drop("excess")
 
 
-def _neighbours(mentions: DataFrame, subjects: DataFrame) -> DataFrame:
-    """All pairs of different words of a review, and whether they occur in different sentences.
+def _spans(mentions: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Each subject word once per review, with its ``first`` and ``last`` sentence there."""
+    said = lookup_join(mentions, subjects.drop("n"), ["word"], ["review"])
+    said = said.groupBy("review", "word", (F.col("review") == F.col("longest")).alias("is_longest"))
+    return said.agg(F.min("sentence").alias("first"), F.max("sentence").alias("last"))
 
-    A word enters once per review, so the work grows with the square of a review's distinct subject words.
+
+def _meetings(spans: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs of words that share ``n`` reviews, two or more, and in how many they stand in sentences ``apart``.
+
+    Such a pair also meets outside the longest review of its first word. So no word is paired off in that review; it is
+    only checked there for the partners found elsewhere. One very long review thus makes no pairs of its own.
     """
-    said = lookup_join(mentions, subjects, ["word"], ["review"], "left_semi").groupBy("review", "word")
-    spans = said.agg(F.min("sentence").alias("first"), F.max("sentence").alias("last"))
-    texts = spans.groupBy("review").agg(F.sort_array(F.collect_list(F.struct("word", "first", "last"))).alias("said"))
-    firsts = texts.select("said", F.posexplode("said").alias("at", "a"))
-    pairs = firsts.select("a", F.explode(F.slice("said", F.col("at") + 2, F.size("said"))).alias("b"))
+    said = F.sort_array(F.collect_list(F.struct("word", "first", "last", "is_longest"))).alias("said")
+    firsts = spans.groupBy("review").agg(said).select("said", F.posexplode("said").alias("at", "a"))
+    later = F.explode(F.slice("said", F.col("at") + 2, F.size("said"))).alias("b")
+    pairs = firsts.where("NOT a.is_longest").select("a", later)
     apart = F.least("a.first", "b.first") < F.greatest("a.last", "b.last")
-    return pairs.select(F.col("a.word").alias("src"), F.col("b.word").alias("dst"), apart.alias("apart"))
+    counts = pairs.groupBy(F.col("a.word").alias("src"), F.col("b.word").alias("dst"))
+    counts = scratch.keep(counts.agg(F.count("*").alias("n"), F.count_if(apart).alias("apart")))
 
+    span, is_there = F.struct("first", "last"), F.col("b").isNotNull()
+    longest = spans.where("is_longest").select(F.col("word").alias("src"), "review", span.alias("a"))
+    both = lookup_join(counts, longest, ["src"], ["dst"])
+    both = both.join(spans.select("review", F.col("word").alias("dst"), span.alias("b")), ["review", "dst"], "left")
+    totals = {"n": F.col("n") + is_there.cast("int"), "apart": F.col("apart") + (is_there & apart).cast("int")}
+    return scratch.keep(both.withColumns(totals).where("n > 1").select("src", "dst", *totals))
 
-def _associations(neighbours: DataFrame, scratch: Scratch) -> DataFrame:
+
+def _associations(spans: DataFrame, scratch: Scratch) -> DataFrame:
     """Edges between words that meet more often than their frequencies explain, weighted by the excess.
 
     The words of a set phrase go together without saying what a review is about. So for a word that mostly occurs in
     reviews of several sentences, only meetings across sentences count; other words have nothing but their sentence.
     """
-    counts = scratch.keep(
-        neighbours.groupBy("src", "dst").agg(F.count("*").alias("n"), F.count_if("apart").alias("apart"))
-    )
-    ends = counts.select(F.explode(F.array("src", "dst")).alias("word"), "n", "apart")
-    hubs = HotKeys.measure(ends, ["word"])
+    counts = _meetings(spans, scratch)
+    hubs = HotKeys.measure(counts.select(F.explode(F.array("src", "dst")).alias("word")), ["word"])
+    n_said, n_beside = (F.count("*").over(Window.partitionBy("review", *place)) for place in ((), ("first", "last")))
+    n_elsewhere = n_said - F.when(F.col("first") == F.col("last"), n_beside).otherwise(1)
+    ends = spans.repartition("review").select("word", (n_said - 1).alias("n"), n_elsewhere.alias("apart"))
     totals = ends.groupBy("word").agg(F.sum("n").alias("n"), F.sum("apart").alias("apart"))
     totals, (n_all, n_apart) = scratch.keep_and_measure(totals, F.sum("n"), F.sum("apart"))
     for end, other in (("src", "dst"), ("dst", "src")):

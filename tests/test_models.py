@@ -16,6 +16,7 @@ from plantilla.models.topics import discover_themes, feedback_topics
 from plantilla.schemas import RATINGS
 from plantilla.sources.tables import Tables
 from plantilla.specifications import expand
+from plantilla.workspace import Scratch
 from tests.datasets import assignment, employee, people, review, write_tables
 from tests.helpers import query, rows_of
 
@@ -214,6 +215,21 @@ def test_theme_words_meet_across_a_long_sentence(spark, tmp_path):
     assert sorted(map(sorted, found)) == planted
 
 
+def test_one_very_long_review_makes_no_more_rows_than_it_has_words(spark, tmp_path, monkeypatch):
+    vocabulary, keep, sizes = made_up_words(3_000), Scratch.keep, []
+    planted = [vocabulary[first : first + 2] for first in range(0, 20, 2)]
+    texts = [" ".join(vocabulary), *(" ".join(planted[seq % 10]) for seq in range(200))]
+    reviews = [review(seq, f"{seq}@test.example", feedback_ultimo_mes=text) for seq, text in enumerate(texts)]
+
+    def keep_and_count(scratch, rows):
+        sizes.append((stored := keep(scratch, rows)).count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_count)
+    found = themes_of(Tables(spark, write_tables(tmp_path, evaluaciones=reviews)).reviews)
+    assert sorted(map(sorted, found)) == planted and max(sizes) == 3_400
+
+
 def test_planted_themes_are_found_and_weighed(spark, tmp_path):
     # Made-up feedback: a review sticks to one theme, its verb gives away the rating, and a set phrase is noise.
     themes = [{"plazos", "agenda", "hitos"}, {"gastos", "facturas", "presupuesto"}, {"clientes", "quejas", "pedidos"}]
