@@ -166,9 +166,9 @@ def _entered_blocks(tokens: DataFrame) -> DataFrame:
         F.max("row").alias("last_row"),
         F.sum("bytes").alias("bytes"),
     )
-    # Every token was counted with a separator, which is one too many if the file has a tail.
+    # Every token was counted with a separator, which adds up to the file only if that ends in one.
     surplus = F.sum("bytes").over(_along_file()) - F.col("file_size")
-    has_tail = F.lead("block").over(_along_file()).isNull() & surplus.isin(1, 1 - _BYTE_ORDER_MARK_SIZE)
+    has_tail = F.lead("block").over(_along_file()).isNull() & ~surplus.isin(0, -_BYTE_ORDER_MARK_SIZE)
     return _scan(blocks, _along_file()).select(
         *_BLOCK,
         F.col(f"quoted_before{_OUTSIDE}").alias("entry"),

@@ -1,6 +1,7 @@
 """Single CSV and JSON files read by many tasks, against Python's own parsers. All contents are made up."""
 
 import csv
+import gzip
 import io
 import json
 import random
@@ -124,6 +125,14 @@ def test_arrays_on_one_line_and_small_ones_are_read_together(spark, as_on_a_clus
     assert max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()) < len(objects) / 2
 
 
+def test_a_large_compressed_array_is_still_read(spark, tmp_path):
+    objects = [{"a": a} for (a,) in hard_records(900, 1)]
+    (tmp_path / "large.json.gz").write_bytes(gzip.compress(json.dumps(objects).encode()))
+    with settings(spark, SMALL_BLOCKS):
+        rows = files.scan_json_array(spark, str(tmp_path), text_schema(("a",)))
+    assert_same_rows(rows.collect(), [(item["a"],) for item in objects])
+
+
 @pytest.mark.parametrize("text", ["", '[{"a": "1"}', '[{"a": "1"}, {"a": "}]', '[{"a": "1"}]}', '[{"a": "1"}] x'])
 def test_an_array_that_does_not_end_properly_is_refused_before_any_row(spark, tmp_path, text):
     (tmp_path / "cut.json").write_text(text)
