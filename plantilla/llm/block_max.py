@@ -1,71 +1,118 @@
-"""Exact nearest neighbours by inner product, over an inverted index with block maxima (Ding and Suel, 2011)."""
+"""Exact nearest neighbours by inner product, over an inverted index with block maxima (Ding and Suel, 2011).
+
+The short postings of rare terms are always read. The long ones of common terms are cut into *blocks* of examples, each
+with the maximum weight of every term. Those bound what a block can add, and a block is read only for the queries whose
+``k``-th best product it could reach. Similar examples share a block, which keeps the maxima low. Many queries are
+searched at once, so that reading a block is one matrix product.
+"""
 
 from typing import NamedTuple
 
 import numpy as np
 
-from plantilla.llm.batches import run_starts
 from plantilla.llm.ragged import Ragged, ranges
 
-_FIRST_BLOCKS = 8
-_SLACK = 1e-9
+_COMMON_ONE_IN = 32
+_MAX_COMMON_TERMS = 1024
+_QUERIES_AT_ONCE = 256
+_FIRST_BLOCKS = 3
+_POWER_STEPS = 8
+# Covers the rounding of the bounds.
+_SLACK = 1 + 1e-5
 
 
 class BlockMaxIndex(NamedTuple):
-    """Postings sorted by term and example, cut into *segments*: one term's postings within one block of examples."""
-
-    block_size: int
-    term_segments: np.ndarray
-    segment_block: np.ndarray
-    segment_max: np.ndarray
-    segment_postings: np.ndarray
-    posting_example: np.ndarray
+    """The examples lie in ``slots``, ``blocks.shape[2]`` to a block.
+
+    A common term has a row in ``blocks`` and a column in ``maxima``, whose number is in ``common``; ``lengths`` bounds
+    the length of any example's common part in each block. The other terms have postings of a slot and a weight.
+    """
+
+    slots: np.ndarray
+    common: np.ndarray
+    blocks: np.ndarray
+    maxima: np.ndarray
+    lengths: np.ndarray
+    term_postings: np.ndarray
+    posting_slot: np.ndarray
     posting_weight: np.ndarray
 
     @classmethod
-    def build(cls, terms: Ragged, weights: np.ndarray, n_terms: int, block_size: int = 64) -> "BlockMaxIndex":
+    def build(cls, terms: Ragged, weights: np.ndarray, n_terms: int, block_size: int = 128) -> "BlockMaxIndex":
         """Index one example per row of ``terms``. ``weights`` are positive and laid out like the terms."""
-        order = np.argsort(terms.values, kind="stable")
-        term, example, weight = terms.values[order], terms.owners()[order], weights[order]
-        firsts = run_starts(term, example // block_size)
-        return cls(
-            block_size,
-            np.searchsorted(term[firsts], np.arange(n_terms + 1)),
-            example[firsts] // block_size,
-            np.maximum.reduceat(weight, firsts),
-            np.append(firsts, len(term)),
-            example,
-            weight,
-        )
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest positive inner product, ties to the earlier, and those products.
-
-        The maxima give each block an upper bound. Blocks are scored from the highest bound down, in growing batches,
-        until none that is left can reach the current ``k``-th product.
-        """
-        n_segments = self.term_segments[terms + 1] - self.term_segments[terms]
-        segments, query = ranges(self.term_segments[terms], n_segments), weights.repeat(n_segments)
-        blocks = self.segment_block[segments]
-        bounds = np.bincount(blocks, query * self.segment_max[segments])
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        best, products, batch = np.empty(0, np.int64), np.empty(0), _FIRST_BLOCKS
-        while len(waiting):
-            slot_of = np.full(len(bounds), -1)
-            scored, waiting = waiting[:batch], waiting[batch:]
-            slot_of[scored] = np.arange(len(scored))
-            chosen = np.flatnonzero(slot_of[blocks] >= 0)
-            firsts = self.segment_postings[segments[chosen]]
-            sizes = self.segment_postings[segments[chosen] + 1] - firsts
-            postings = ranges(firsts, sizes)
-            cells = slot_of[blocks[chosen]].repeat(sizes) * self.block_size
-            cells += self.posting_example[postings] % self.block_size
-            sums = np.bincount(cells, query[chosen].repeat(sizes) * self.posting_weight[postings])
-            cells = np.flatnonzero(sums)
-            best = np.append(best, scored[cells // self.block_size] * self.block_size + cells % self.block_size)
-            products = np.append(products, sums[cells])
-            top = np.lexsort((best, -products))[:k]
-            best, products, batch = best[top], products[top], 4 * batch
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= products[-1] - _SLACK]
-        return best, products
+        n_blocks, owners = max(1, -(-terms.n_rows // block_size)), terms.owners()
+        holders = np.bincount(terms.values, minlength=n_terms)
+        commonest = np.argsort(-holders, kind="stable")[:_MAX_COMMON_TERMS]
+        commonest = commonest[holders[commonest] * _COMMON_ONE_IN > terms.n_rows]
+        common = np.full(n_terms, -1, np.int32)
+        common[commonest] = np.arange(len(commonest))
+
+        is_common = common[terms.values] >= 0
+        dense = np.zeros((n_blocks * block_size, len(commonest)), weights.dtype)
+        dense[owners[is_common], common[terms.values[is_common]]] = weights[is_common]
+        slots = _alike_together(dense, np.arange(len(dense)), block_size)
+        blocks = dense[slots].reshape(n_blocks, block_size, len(commonest)).transpose(0, 2, 1).copy()
+
+        rare = np.flatnonzero(~is_common)
+        rare = rare[np.argsort(terms.values[rare], kind="stable")]
+        starts = np.searchsorted(terms.values[rare], np.arange(n_terms + 1))
+        bounds = blocks.max(axis=2), np.linalg.norm(blocks, axis=1).max(axis=1)
+        return cls(slots, common, blocks, *bounds, starts, np.argsort(slots)[owners[rare]], weights[rare])
+
+    def nearest(self, terms: Ragged, weights: np.ndarray, k: int) -> tuple[Ragged, np.ndarray]:
+        """For each query, the ``k`` examples of highest positive product, ties to the earlier, and the products."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for first in range(0, terms.n_rows, _QUERIES_AT_ONCE):
+            offsets = terms.offsets[first : first + _QUERIES_AT_ONCE + 1]
+            own = slice(offsets[0], offsets[-1])
+            products, _ = self.products(Ragged(terms.values[own], offsets - offsets[0]), weights[own], k)
+            query, slot = np.nonzero(products >= np.maximum(_kth_highest(products, k), np.finfo(float).tiny))
+            order = np.lexsort((self.slots[slot], -products[query, slot], query))
+            best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+            found.append((first + query[best], self.slots[slot[best]], products[query[best], slot[best]]))
+        queries, examples, products = map(np.concatenate, zip(*found))
+        return Ragged.of_owners(examples, queries, terms.n_rows), products
+
+    def products(self, terms: Ragged, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The products of each query with each slot, complete where they can be among its best, and the blocks read."""
+        (n_blocks, n_common, block_size), owners = self.blocks.shape, terms.owners()
+        weights, starts = weights.astype(float), self.term_postings[terms.values]
+        sizes = self.term_postings[terms.values + 1] - starts
+        postings = ranges(starts, sizes)
+        cells = (owners * len(self.slots)).repeat(sizes) + self.posting_slot[postings]
+        parts = weights.repeat(sizes) * self.posting_weight[postings]
+        products = np.bincount(cells, parts, terms.n_rows * len(self.slots)).astype(float, copy=False)
+        products, by_block = products.reshape(terms.n_rows, -1), products.reshape(terms.n_rows, n_blocks, block_size)
+
+        is_common, queries = self.common[terms.values] >= 0, np.zeros((terms.n_rows, n_common))
+        queries[owners[is_common], self.common[terms.values[is_common]]] = weights[is_common]
+        room = np.minimum(queries @ self.maxima.T, np.outer(np.linalg.norm(queries, axis=1), self.lengths))
+        bounds = by_block.max(axis=2) + room * _SLACK
+
+        def read(wanted: np.ndarray) -> np.ndarray:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                asking = np.flatnonzero(wanted[:, block])
+                by_block[asking, block] += queries[asking] @ self.blocks[block]
+            return wanted
+
+        likeliest = read((room > 0) & (bounds >= _kth_highest(bounds, _FIRST_BLOCKS)))
+        return products, likeliest | read((room > 0) & (bounds >= _kth_highest(products, k)) & ~likeliest)
+
+
+def _kth_highest(values: np.ndarray, k: int) -> np.ndarray:
+    """That of each row, or its lowest if it has fewer, as a column."""
+    place = max(values.shape[1] - k, 0)
+    return np.partition(values, place, axis=1)[:, place, None]
+
+
+def _alike_together(vectors: np.ndarray, rows: np.ndarray, block_size: int) -> np.ndarray:
+    """Order ``rows`` by halving them again and again, along the direction in which their vectors differ most."""
+    if len(rows) <= block_size:
+        return rows
+    centred = vectors[rows] - vectors[rows].mean(axis=0)
+    direction = centred[np.einsum("ij,ij->i", centred, centred).argmax()]
+    for _ in range(_POWER_STEPS):
+        direction = centred @ direction @ centred
+        direction /= np.linalg.norm(direction) or 1
+    halves = np.split(rows[np.argsort(centred @ direction, kind="stable")], [len(rows) // block_size // 2 * block_size])
+    return np.concatenate([_alike_together(vectors, half, block_size) for half in halves])

@@ -71,9 +71,10 @@ class LinearModel(NamedTuple):
 def score_quality(docs: DataFrame, labels: DataFrame, method: NaiveBayesSvm = NaiveBayesSvm()) -> DataFrame:
     """``doc_id``, the ``score`` from 0 to 1 that it is good, and the model's raw ``margin``.
 
-    ``labels`` has ``doc_id`` and ``label``, 1 for good. Only a document's text enters its score. Margins are
-    calibrated by cross-validation. An empty text has the margin of the bias alone. With labels of one class, every
-    score is that class's smoothed share, and without any it is 0.5. Scoring needs no shuffle.
+    ``labels`` has ``doc_id`` and ``label``, 1 for good. Only a document's text enters its score, and all of it however
+    long, so texts with the same n-grams tie. Margins are calibrated by cross-validation. An empty text has the margin
+    of the bias alone. With labels of one class, every score is that class's smoothed share, and without any it is 0.5.
+    Scoring needs no shuffle.
     """
 
     def describe(chunk: pa.RecordBatch) -> Columns:

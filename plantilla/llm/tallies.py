@@ -25,32 +25,51 @@ def count_hashes(
     """Each ``hash`` whose total ``count`` reaches ``min_count``.
 
     ``tally`` gives the distinct unsigned hashes of a chunk in ascending order, and their counts. They travel packed, as
-    one row for each range of hashes; there are enough ranges for a task to hold its share of ``n_expected`` hashes.
+    one row for each range of hashes. ``n_expected`` is about how many hashes there are in all.
     """
-    n_buckets = max(_MIN_BUCKETS, n_expected // _HASHES_PER_BUCKET)
 
     def pack(chunk: pa.RecordBatch) -> Columns:
         keys, counts = tally(chunk)
-        buckets = keys // np.uint64(2**64 // n_buckets)
-        firsts = run_starts(buckets)
-        packed = (Ragged(values, np.append(firsts, len(keys))).to_bytes() for values in (keys, counts))
-        return buckets[firsts].astype(np.int64), *packed
+        firsts = run_starts(buckets := bucket_of(keys, n_expected))
+        return buckets[firsts], *(Ragged(values, np.append(firsts, len(keys))).to_bytes() for values in (keys, counts))
+
+    def total(parts: Iterator[pa.RecordBatch]) -> Columns:
+        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for part in chunks(parts, "keys", COUNTED_BYTES):
+            keys = np.append(keys, Ragged.from_bytes(part["keys"], np.uint64).values)
+            keys, counts = summed(keys, np.append(counts, Ragged.from_bytes(part["counts"], np.int64).values))
+        return keys[counts >= min_count].view(np.int64), counts[counts >= min_count]
+
+    tallies = map_chunks(rows, pack, "bucket long, keys binary, counts binary", by, COUNTED_BYTES)
+    return reduce_buckets(tallies, total, "hash long, count long")
+
+
+def count_packed(rows: DataFrame, column: str, n_expected: int) -> DataFrame:
+    """Each ``hash`` that occurs more than once in a binary column of packed hashes, with its ``count``."""
+
+    def tally(chunk: pa.RecordBatch) -> Columns:
+        return np.unique(Ragged.from_bytes(chunk[column], np.uint64).values, return_counts=True)
+
+    return count_hashes(rows.select(column), tally, column, n_expected, 2)
+
+
+def bucket_of(hashes: np.ndarray, n_expected: int) -> np.ndarray:
+    """The range of each unsigned hash, of so many ranges that a task can hold one's share of ``n_expected`` hashes."""
+    return (hashes // np.uint64(2**64 // max(_MIN_BUCKETS, n_expected // _HASHES_PER_BUCKET))).astype(np.int64)
+
+
+def reduce_buckets(rows: DataFrame, total: Callable[[Iterator[pa.RecordBatch]], Columns], schema: str) -> DataFrame:
+    """Stream the rows of each ``bucket`` through ``total``, a batch at a time."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "keys", COUNTED_BYTES):
+        for batch in batches:
             for first, end in pairwise([*run_starts(batch["bucket"].to_numpy()), len(batch)]):
                 yield batch.slice(first, end - first)
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, parts in groupby(runs(batches), lambda run: run["bucket"][0].as_py()):
-            keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-            for part in parts:
-                keys = np.append(keys, Ragged.from_bytes(part["keys"], np.uint64).values)
-                keys, counts = summed(keys, np.append(counts, Ragged.from_bytes(part["counts"], np.int64).values))
-            yield keys[counts >= min_count].view(np.int64), counts[counts >= min_count]
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (total(parts) for _, parts in groupby(runs(batches), lambda run: run["bucket"][0].as_py()))
 
-    tallies = map_chunks(rows, pack, "bucket long, keys binary, counts binary", by, COUNTED_BYTES)
-    return map_tasks(tallies.repartition("bucket").sortWithinPartitions("bucket"), total, "hash long, count long")
+    return map_tasks(rows.repartition("bucket").sortWithinPartitions("bucket"), reduce, schema)
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

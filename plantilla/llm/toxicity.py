@@ -1,9 +1,8 @@
 """Scoring toxicity by the votes of the nearest labelled examples, which are returned as evidence.
 
-A few words make a text toxic, while its nearest neighbours over all words are those on the same subject. As is usual
-for nearest-neighbour text classification (Yang and Pedersen, 1997), the TF-IDF space is therefore restricted to the
-words that the labels show to matter, without case and punctuation. Document frequencies come from the whole corpus,
-and the cosine neighbours in that space are exact.
+Neighbours are exact by TF-IDF cosine over all words, with document frequencies from the whole corpus. A few words make
+a text toxic, though, while the bulk of them only say what it is about. So as in supervised term weighting (Debole and
+Sebastiani, 2003), the words that the labels show to matter are emphasised on top of that.
 """
 
 import math
@@ -11,21 +10,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantilla.llm.batches import Columns, map_chunks
-from plantilla.llm.block_max import BlockMaxIndex
 from plantilla.llm.corpus import stored_steps, texts
-from plantilla.llm.ragged import Ragged
+from plantilla.llm.tallies import COUNTED_BYTES
+from plantilla.llm.tfidf_search import ExampleIndex, TermCounts
 from plantilla.llm.training import Calibration, labelled_sample
-from plantilla.llm.words import Words
-from plantilla.workspace import materialize
+from plantilla.llm.words import occurrence_numbers
 
 _MIN_TERM_EXAMPLES = 3
-_SAMPLE_CHUNK_BYTES = 1 << 22
 # A neighbour at cosine distance d weighs (1 - d) / (d + _SOFTENING). So much weight always votes for "not toxic".
 _SOFTENING = 0.1
 
@@ -34,72 +30,71 @@ _SOFTENING = 0.1
 class NeighbourVote:
     """The settings of the classifier.
 
-    The examples are a sample of at most ``max_examples`` labelled texts with ``max_bytes`` in all. Together with
-    ``max_postings``, that bounds the index which is sent to the executors. Every term whose G-test passes a Bonferroni
-    bound counts. Its weight grows with its log odds ratio, either way, and is full from ``decisive_odds_ratio`` on.
+    Emphases are learned from a sample of at most ``max_labelled`` labelled texts with ``max_bytes`` in all. Of those,
+    at most ``max_examples`` with ``max_example_bytes`` become the examples, from both classes alike while both last.
+    That bounds the index which is sent to the executors, and the work for each document.
+
+    Every word has an emphasis of ``base_emphasis`` at least. If its G-test on the labels passes a Bonferroni bound,
+    that grows with its log odds ratio, either way, up to 1 at ``decisive_odds_ratio``. A base of 1 gives plain TF-IDF.
     """
 
     neighbours: int = 15
-    max_examples: int = 50_000
+    max_labelled: int = 50_000
     max_bytes: int = 1 << 28
-    max_postings: int = 4_000_000
+    max_examples: int = 4_096
+    max_example_bytes: int = 1 << 24
+    base_emphasis: float = 0.01
     decisive_odds_ratio: float = 20.0
-    block_size: int = 64
+    block_size: int = 128
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, method: NeighbourVote = NeighbourVote()) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1, and as ``evidence`` the nearest examples, nearest first.
 
-    ``labels`` has ``doc_id`` and ``label``, 1 for toxic. Only a document's text enters its score. The votes are
-    calibrated on the examples, each judged by the others. A text without any telling term, such as an empty one, has
-    no neighbours and gets the rate of toxicity among such examples. Without labels, every score is 0.5.
+    ``labels`` has ``doc_id`` and ``label``, 1 for toxic. Only a document's text enters its score, and all of it however
+    long. Of equally near examples those with the lowest ids count. The votes are calibrated on the examples, each
+    judged by the others, to the share of toxic texts among the labels. A text that shares no word with any example,
+    such as an empty one, scores like one with only clean neighbours. Without labels, every score is 0.5.
     """
-    spark = docs.sparkSession
-    with stored_steps(spark, "toxicity") as keep:
-        sample = labelled_sample(docs, labels, method.max_examples, method.max_bytes, keep)
-        vocabulary, strengths = _telling_terms(sample, method, keep)
-        counted = materialize(_term_counts(texts(docs), vocabulary), "term_counts")
-        idf = strengths * _inverse_frequencies(counted, len(vocabulary))
-        examples = keep(_term_counts(sample, vocabulary, "label int", "order long"))
-        stored = _within_budget(examples, method.max_postings)
-        ids, verdicts = stored["doc_id"].to_numpy(), stored["label"].to_numpy()
-        index = BlockMaxIndex.build(*_unit_vectors(stored, idf), len(vocabulary), method.block_size)
-        model = spark.sparkContext.broadcast((tuple(index), idf, ids, verdicts))
-
-        def vote(chunk: pa.RecordBatch, without_itself: bool) -> tuple[np.ndarray, pa.Array]:
-            return _votes(chunk, model.value, method.neighbours, without_itself)
-
-        tried = map_chunks(
-            examples, lambda chunk: (vote(chunk, True)[0], chunk["label"]), "vote double, label int", by="terms"
-        ).toArrow()
-    calibration = Calibration.fit(tried["vote"].to_numpy(), tried["label"].to_numpy())
-
-    def score(chunk: pa.RecordBatch) -> Columns:
-        votes, evidence = vote(chunk, False)
-        return chunk["doc_id"], calibration.probabilities(votes), evidence
-
-    schema = "doc_id long, score double, evidence array<struct<example: long, similarity: double, label: int>>"
-    return map_chunks(counted, score, schema, by="terms")
-
-
-def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and the row that it is in."""
-    words = Words.terms(column).hashes()
-    return words.values.view(np.int64), words.owners()
-
-
-def _telling_terms(sample: DataFrame, method: NeighbourVote, keep: Callable) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the terms that the labels show to matter, and their strengths from 0 to 1."""
+    k, corpus = method.neighbours, texts(docs)
+    with stored_steps(docs.sparkSession, "toxicity") as keep:
+        sample = labelled_sample(docs, labels, method.max_labelled, method.max_bytes, keep)
+        examples, oversampling = _examples(sample, method)
+        emphases = _emphases(sample, method, keep)
+        index = ExampleIndex(examples, corpus, emphases, method.base_emphasis, method.block_size, keep)
+        others = F.slice(F.filter("nearest", lambda near: near.example != F.col("doc_id")), 1, k)
+        tried = index.search(examples, k + 1).join(examples.select("doc_id", "label").distinct(), "doc_id")
+        tried = tried.select(_vote(others).alias("vote"), "label").toArrow()
+        tried = tried.sort_by([("vote", "ascending"), ("label", "ascending")])
+        found = index.search(corpus, k)
+    slope, intercept = Calibration.fit(tried["vote"].to_numpy(), tried["label"].to_numpy())
+    log_odds = slope * _vote(F.col("nearest")) + intercept - math.log(oversampling)
+    return found.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), F.col("nearest").alias("evidence"))
+
+
+def _examples(sample: DataFrame, method: NeighbourVote) -> tuple[DataFrame, float]:
+    """Take the classes in turn while the bounds allow. Also say how much likelier a toxic text was to be taken."""
+    listed = sample.select("order", "label", F.octet_length("text").alias("bytes")).toArrow().sort_by("order")
+    orders, verdicts, sizes = (column.to_numpy() for column in listed.columns)
+    in_turn = np.argsort(occurrence_numbers(verdicts), kind="stable")
+    in_turn = in_turn[sizes[in_turn] <= method.max_example_bytes][: method.max_examples]
+    taken = in_turn[np.cumsum(sizes[in_turn]) <= method.max_example_bytes]
+    clean, toxic = (np.bincount(verdicts[taken], minlength=2) + 1) / (np.bincount(verdicts, minlength=2) + 1)
+    chosen = sample.sparkSession.createDataFrame(pa.table({"order": orders[taken]}))
+    return sample.join(F.broadcast(chosen), "order"), toxic / clean
+
+
+def _emphases(sample: DataFrame, method: NeighbourVote, keep: Callable) -> DataFrame:
+    """The ``hash`` of each word that the labels show to matter, and its ``emphasis``."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
-        hashes, owners = _terms(chunk["text"])
-        codes, terms = pd.factorize(hashes)
-        rows, codes = np.divmod(pd.unique(owners * len(terms) + codes), max(len(terms), 1))
-        return terms, np.bincount(codes), np.bincount(codes[chunk["label"].to_numpy()[rows] == 1], minlength=len(terms))
+        hashes, terms, _ = TermCounts.of(chunk["text"])
+        in_toxic = terms.values[chunk["label"].to_numpy().repeat(terms.lengths) == 1]
+        return hashes, np.bincount(terms.values), np.bincount(in_toxic, minlength=len(hashes))
 
     n, positives = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    partial = map_chunks(sample, count, "term long, n long, toxic long", chunk_bytes=_SAMPLE_CHUNK_BYTES)
-    terms = partial.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    partial = map_chunks(sample, count, "hash long, n long, toxic long", chunk_bytes=COUNTED_BYTES)
+    terms = partial.groupBy("hash").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     terms = keep(terms.where(F.col("n") >= _MIN_TERM_EXAMPLES))
     toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
     cells = (toxic, clean, positives - toxic, n - positives - clean)
@@ -107,67 +102,21 @@ def _telling_terms(sample: DataFrame, method: NeighbourVote, keep: Callable) ->
     g_test = 2 * (sum(map(_x_log_x, cells)) - sum(map(_x_log_x, margins)) + _x_log_x(F.lit(n)))
     log_odds = sum(sign * F.log(cell + 0.5) for sign, cell in zip((1, -1, -1, 1), cells))
     strength = F.least(F.abs(log_odds) / math.log(method.decisive_odds_ratio), F.lit(1.0))
-    telling = terms.where((g_test > 2 * math.log(terms.count() + 1)) & (strength > 0))
-    found = telling.select("term", strength.alias("strength")).toArrow().sort_by("term")
-    return found["term"].to_numpy(), found["strength"].to_numpy()
+    emphasis = method.base_emphasis + (1 - method.base_emphasis) * strength
+    return terms.where(g_test > 2 * math.log(terms.count() + 1)).select("hash", emphasis.alias("emphasis"))
 
 
 def _x_log_x(count: Column) -> Column:
     return count * F.log(F.greatest(count, F.lit(1)))
 
 
-def _term_counts(rows: DataFrame, vocabulary: np.ndarray, *carried: str) -> DataFrame:
-    """``doc_id``, the numbers of its ``terms`` in the vocabulary and their ``counts``, both as packed integers."""
-    known, size = pd.Index(vocabulary), max(len(vocabulary), 1)
+def _vote(nearest: Column) -> Column:
+    """The weighted share of toxic examples among some neighbours."""
 
-    def count(chunk: pa.RecordBatch) -> Columns:
-        hashes, owners = _terms(chunk["text"])
-        codes = known.get_indexer(hashes)
-        cells, counts = np.unique(owners[codes >= 0] * size + codes[codes >= 0], return_counts=True)
-        packed = [Ragged.of_owners(part.astype(np.int32), cells // size, len(chunk)) for part in (cells % size, counts)]
-        return chunk["doc_id"], *(part.to_bytes() for part in packed), *(chunk[name.split()[0]] for name in carried)
-
-    return map_chunks(rows, count, ", ".join(["doc_id long, terms binary, counts binary", *carried]))
+    def total(counted: Callable[[Column], Column | int]) -> Column:
+        def add(so_far: Column, near: Column) -> Column:
+            return so_far + counted(near) * near.similarity / (1 - near.similarity + _SOFTENING)
 
+        return F.aggregate(nearest, F.lit(0.0), add)
 
-def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
-    def count(chunk: pa.RecordBatch) -> Columns:
-        return np.unique(Ragged.from_bytes(chunk["terms"], np.int32).values, return_counts=True)
-
-    partial = map_chunks(counted.select("terms"), count, "term long, n long", by="terms")
-    totals = partial.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.bincount(totals["term"].to_numpy(), totals["n"].to_numpy(), n_terms)
-    return 1 + np.log((counted.count() + 1) / (frequencies + 1))
-
-
-def _within_budget(examples: DataFrame, max_postings: int) -> pa.Table:
-    """The examples that have a term, in their random order, for as long as their postings fit."""
-    filled = examples.where(F.octet_length("terms") > 0)
-    sizes = filled.select("order", (F.octet_length("terms") / 4).alias("postings")).toArrow().sort_by("order")
-    fitting = sizes["order"].to_numpy()[np.cumsum(sizes["postings"].to_numpy()) <= max_postings]
-    return filled.where(F.col("order") <= int(fitting.max(initial=-(2**63)))).toArrow().sort_by("order")
-
-
-def _unit_vectors(rows: pa.Table | pa.RecordBatch, idf: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """The terms of each row with their TF-IDF weights, the frequency taken as ``1 + ln(count)``, at length 1."""
-    terms, counts = (Ragged.from_bytes(rows[name], np.int32) for name in ("terms", "counts"))
-    weights = (1 + np.log(counts.values)) * idf[terms.values]
-    return terms, weights / np.sqrt(terms.sums(weights**2)).repeat(terms.lengths)
-
-
-def _votes(chunk: pa.RecordBatch, model: tuple, k: int, without_itself: bool) -> tuple[np.ndarray, pa.Array]:
-    """The weighted share of toxic examples among each row's neighbours, and those neighbours."""
-    fields, idf, ids, verdicts = model
-    index, (terms, weights) = BlockMaxIndex(*fields), _unit_vectors(chunk, idf)
-    found, cosines, n_found = [np.empty(0, np.int64)], [np.empty(0)], np.zeros(len(chunk), np.int64)
-    for row in np.flatnonzero(terms.lengths):
-        nearest, products = index.nearest(terms.row(row), Ragged(weights, terms.offsets).row(row), k + without_itself)
-        others = ids[nearest] != chunk["doc_id"][row].as_py() if without_itself else slice(None)
-        found.append(nearest[others][:k])
-        cosines.append(products[others][:k])
-        n_found[row] = len(found[-1])
-    neighbours, cosine = Ragged.of_lengths(np.concatenate(found), n_found), np.minimum(np.concatenate(cosines), 1.0)
-    weight, toxic = cosine / (1 - cosine + _SOFTENING), verdicts[neighbours.values]
-    evidence = pa.StructArray.from_arrays([ids[neighbours.values], cosine, toxic], ["example", "similarity", "label"])
-    votes = neighbours.sums(weight * toxic) / (neighbours.sums(weight) + _SOFTENING)
-    return votes, Ragged(evidence, neighbours.offsets).to_lists()
+    return total(lambda near: near.label) / (total(lambda near: 1) + _SOFTENING)

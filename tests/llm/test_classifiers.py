@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plantilla.llm import quality_classifier, tallies
 from plantilla.llm.corpus import stored_steps
 from plantilla.llm.quality_classifier import NaiveBayesSvm, fit_svm, score_quality
 from plantilla.llm.queries import quality_scores, toxicity_scores
 from plantilla.llm.toxicity import NeighbourVote, score_toxicity
 from plantilla.llm.training import labelled_sample
-from tests.llm.corpora import documents, numbered, odd_rows, prose, sentence, split_terms
+from tests.llm.corpora import documents, numbered, odd_rows, prose, sentence, split_terms, split_words
 
 RUDE = ("grumbo", "snarfle", "blerg", "wonk")
 CLASSIFIERS = pytest.mark.parametrize("classify", [score_toxicity, score_quality])
@@ -32,18 +33,51 @@ def rude_corpus(n: int) -> tuple[list[tuple], list[tuple]]:
     return numbered(texts), [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(n * 3 // 4)]
 
 
-def test_the_evidence_is_the_exact_nearest_examples_and_unlabelled_texts_are_classified(spark, as_on_a_cluster):
-    rows, labels = rude_corpus(400)
-    result = score_toxicity(documents(spark, rows), labels_of(spark, labels), NeighbourVote(neighbours=5, block_size=4))
-    counts = np.array([[Counter(split_terms(row[1]))[word] for word in RUDE] for row in rows])
+def unit_vectors(rows: list[tuple], base_emphasis: float) -> np.ndarray:
+    """TF-IDF over every word of the corpus, with full emphasis on the rude ones."""
+    bags = [Counter(split_terms(row[1])) for row in rows]
+    vocabulary = sorted(set().union(*bags))
+    counts = np.array([[bag[word] for word in vocabulary] for bag in bags])
     idf = 1 + np.log((len(rows) + 1) / ((counts > 0).sum(axis=0) + 1))
     vectors = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * idf
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    for row in result.collect():
-        cosines = vectors[: len(labels)] @ vectors[row.doc_id]
-        assert [near.similarity for near in row.evidence] == pytest.approx(sorted(cosines[cosines > 0])[::-1][:5])
-        assert all(near.similarity == pytest.approx(cosines[near.example]) and near.label == 1 for near in row.evidence)
-        assert row.score > 0.9 if row.doc_id % 4 == 0 else row.score < 0.1
+    vectors *= np.where(np.isin(vocabulary, RUDE), 1, base_emphasis)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("base_emphasis, listed_words", [(0.01, 2_000_000), (1.0, 50)])
+def test_the_evidence_is_the_exact_nearest_examples_over_all_words(
+    spark, as_on_a_cluster, monkeypatch, base_emphasis, listed_words
+):
+    monkeypatch.setattr(tallies, "_MAX_LISTED", listed_words)
+    rows, labels = rude_corpus(400)
+    method = NeighbourVote(neighbours=5, block_size=4, base_emphasis=base_emphasis)
+    vectors = unit_vectors(rows, base_emphasis)
+    for row in score_toxicity(documents(spark, rows), labels_of(spark, labels), method).collect():
+        cosines, found = vectors[: len(labels)] @ vectors[row.doc_id], [near.similarity for near in row.evidence]
+        assert found == pytest.approx(sorted(cosines)[::-1][:5], abs=1e-6)
+        assert found == pytest.approx([cosines[near.example] for near in row.evidence], abs=1e-6)
+        assert all(near.label == (near.example % 4 == 0) for near in row.evidence)
+        assert base_emphasis == 1 or (row.score > 0.9 if row.doc_id % 4 == 0 else row.score < 0.1)
+
+
+def test_a_copy_of_a_toxic_example_finds_it_without_any_telling_word_and_ties_go_to_the_lowest_id(spark):
+    rows, labels = rude_corpus(200)
+    subtle = sentence(random.Random(7), 60)
+    rows += numbered([subtle, subtle, "uno dos", "Uno, dos", "UNO DOS!"], first_id=500)
+    labels += [(500, 1), (504, 0), (503, 0)]
+    result = {row.doc_id: row for row in score_toxicity(documents(spark, rows), labels_of(spark, labels)).collect()}
+    assert tuple(result[501].evidence[0]) == (500, pytest.approx(1), 1) and result[501].score > 0.5
+    assert [near.example for near in result[502].evidence] == [503, 504]
+
+
+def test_scores_keep_the_true_share_of_toxicity_when_the_examples_are_taken_by_class(spark):
+    draw = random.Random(8)
+    rows = numbered([sentence(draw, 10) for _ in range(2_000)])
+    labels = labels_of(spark, [(doc_id, int(doc_id % 10 == 0)) for doc_id in range(2_000)])
+    result = score_toxicity(documents(spark, rows), labels, NeighbourVote(max_examples=300)).collect()
+    examples = {(near.example, near.label) for row in result for near in row.evidence}
+    assert Counter(label for _, label in examples) == {0: 150, 1: 150}
+    assert np.median([row.score for row in result]) == pytest.approx(0.1, abs=0.02)
 
 
 def test_toxicity_scores_are_calibrated_where_a_word_is_only_mostly_toxic(spark):
@@ -85,6 +119,40 @@ def test_coordinate_descent_reaches_the_optimum_of_the_hinge_loss_on_log_count_r
     assert objective(np.append(model.weights, model.bias)) < 1.02 * objective(weights)
 
 
+def plain_ngrams(text: str) -> set:
+    def kind(byte: int) -> str:
+        character = chr(byte)
+        return "a" if byte > 127 or character.islower() else "A" if character.isupper() else character
+
+    words, seen, shapes = split_words(text), Counter(), []
+    for at, word in enumerate(words):
+        ending, raw = tuple(words[max(at - 2, 0) : at + 1]), word.encode()
+        shapes.append((seen[ending].bit_length(), kind(raw[0]), kind(raw[:2][-1]), kind(raw[-1])))
+        seen[ending] += 1
+    sizes = [(words, 1), (words, 2), (shapes, 1), (shapes, 2), (shapes, 3)]
+    return {gram for items, n in sizes for gram in zip(*(items[shift:] for shift in range(n)))}
+
+
+def test_quality_margins_equal_a_plain_version_from_text_to_margin(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "_TOLERANCE", 1e-3)
+    draw, styles = random.Random(5), [" | ".join, lambda words: " ".join(words[:3] * 5).upper(), *[" ".join] * 3]
+    texts = [styles[n % 5](prose(draw, 15)) for n in range(80)]
+    labels = np.array([int((n % 5 > 1) != (n % 17 == 0)) for n in range(60)])
+    grams = list(map(plain_ngrams, texts))
+    present = np.array([[gram in own for own in grams] for gram in set().union(*grams[:60])]).T
+    good, bad = (1 + present[:60][labels == label].sum(axis=0) for label in (1, 0))
+    scaled = present * np.log(good / good.sum() / (bad / bad.sum()))
+    points = np.column_stack((scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(80)))
+    signed, duals = points[:60] * (2 * labels - 1)[:, None], np.zeros(60)
+    products = signed @ signed.T
+    for _ in range(20_000):
+        duals = np.clip(duals - (products @ duals - 1) / 120, 0, 1)
+
+    docs, known = documents(spark, numbered(texts)), labels_of(spark, list(enumerate(labels.tolist())))
+    margins = [row.margin for row in sorted(score_quality(docs, known, NaiveBayesSvm(hash_bits=23)).collect())]
+    assert margins == pytest.approx(points @ (duals @ signed), abs=0.02)
+
+
 def test_the_quality_classifier_knows_junk_made_of_words_it_has_not_seen(spark):
     draw = random.Random(3)
     junk = [" | ".join, lambda words: "!! ".join(words).upper(), lambda words: " ".join(words[:9] * 9)]

@@ -103,14 +103,25 @@ def test_the_lattice_sums_over_every_segmentation(words):
 def test_block_max_search_equals_comparing_with_every_example(block_size):
     draw = np.random.default_rng(3)
     # Few distinct weights make many ties, which must go to the earlier example.
-    examples = draw.integers(0, 4, (700, 30)) * (draw.random((700, 30)) < 0.1) / 4
-    rows, terms = np.nonzero(examples)
-    index = BlockMaxIndex.build(Ragged.of_owners(terms, rows, 700), examples[rows, terms], 31, block_size)
-    for query in draw.integers(0, 4, (100, 30)) * (draw.random((100, 30)) < 0.15) / 4:
-        products = examples @ query
+    shares = np.geomspace(0.005, 0.4, 30)
+    examples, queries = (draw.integers(0, 4, (n, 30)) * (draw.random((n, 30)) < shares) / 4 for n in (700, 300))
+    found, scores = BlockMaxIndex.build(*sparse(examples), 31, block_size).nearest(*sparse(queries), 9)
+    for products, nearest, own in zip(queries @ examples.T, found.rows(), Ragged(scores, found.offsets).rows()):
         expected = [row for row in np.argsort(-products, kind="stable")[:9] if products[row] > 0]
-        found, scores = index.nearest(np.flatnonzero(query), query[query > 0], 9)
-        assert found.tolist() == expected and scores == pytest.approx(products[expected])
+        assert nearest.tolist() == expected and own == pytest.approx(products[expected])
+
+
+def test_block_maxima_spare_the_blocks_of_other_subjects():
+    draw = np.random.default_rng(4)
+    subjects = draw.integers(0, 8, (1_000, 1)) == np.arange(80) // 10
+    vectors = draw.random((1_000, 80)) * np.where(subjects, 1, 0.05)
+    _, read = BlockMaxIndex.build(*sparse(vectors), 80, 16).products(*sparse(vectors[:50]), 5)
+    assert read.mean() < 0.3
+
+
+def sparse(matrix: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    rows, terms = np.nonzero(matrix)
+    return Ragged.of_owners(terms, rows, len(matrix)), matrix[rows, terms]
 
 
 def test_calibration_recovers_a_logistic_curve_and_is_defined_without_data():
