@@ -32,23 +32,28 @@ def split_json_array(
     is a path without any content. A fault inside an array fails the job that reads the objects. The last three
     arguments are those of :func:`~plantilla.sources.splitting.split_records`.
     """
-    syntax = Syntax("}", _ends_in_string, _nesting, _outline)
-    records = split_records(spark, path, syntax, above_bytes, readers, scratch)
-    text, is_first = F.col("text"), F.col("is_first")
-
-    def is_spelled(first: str, later: str) -> Column:
-        return F.when(is_first, text.rlike(rf"\A{_SPACE}{first}")).otherwise(text.rlike(rf"\A{_SPACE}{later}"))
-
-    closes = F.col("is_tail") & is_spelled(rf"\[{_SPACE}\]{_SPACE}\z", rf"\]{_SPACE}\z")
-    files = records.where(is_first | F.col("is_tail")).groupBy("file").agg(F.bool_or(closes).alias("is_closed"))
+    records = with_elements(split_records(spark, path, JSON_ARRAY, above_bytes, readers, scratch))
+    files = records.where("is_first OR is_tail").groupBy("file").agg(F.some("closes").alias("is_closed"))
     is_closed, file = files.agg(F.min(F.struct("is_closed", "file"))).first()[0] or (False, path)
     if not is_closed:
         raise BrokenArrayError(f"{file} is not one complete JSON array of objects")
 
-    element = F.concat(F.substr(text, F.instr(text, "{")), F.lit("}"))
-    parsed = F.when(is_spelled(rf"\[{_SPACE}\{{", rf",{_SPACE}\{{"), F.from_json(element, schema, {"mode": "FAILFAST"}))
     complaint = F.raise_error(F.concat("file", F.lit(" is not a JSON array of objects with commas between them")))
-    return records.where("NOT is_tail").select(*PLACE, parsed.otherwise(complaint).alias("object"))
+    parsed = F.from_json(F.coalesce("element", complaint), schema, {"mode": "FAILFAST"})
+    return records.where("NOT is_tail").select(*PLACE, parsed.alias("object"))
+
+
+def with_elements(records: DataFrame) -> DataFrame:
+    """Add to the records of arrays the text of their ``element``, if they rightly start one, and which ``closes``."""
+    text = F.col("text")
+
+    def is_spelled(first: str, later: str) -> Column:
+        return F.when(F.col("is_first"), text.rlike(rf"\A{_SPACE}{first}")).otherwise(text.rlike(rf"\A{_SPACE}{later}"))
+
+    starts_one = is_spelled(rf"\[{_SPACE}\{{", rf",{_SPACE}\{{")
+    element = F.when(starts_one, F.concat(F.substr(text, F.instr(text, "{")), F.lit("}")))
+    closes = F.col("is_tail") & is_spelled(rf"\[{_SPACE}\]{_SPACE}\z", rf"\]{_SPACE}\z")
+    return records.withColumns({"element": element, "closes": closes})
 
 
 def _outline(token: Column) -> Column:
@@ -67,3 +72,6 @@ def _ends_in_string(outline: Column) -> Column:
 def _nesting(outline: Column) -> Column:
     opened = _occurrences(F.regexp_replace(outline, '"[^"]*+"?', ""), "{")
     return opened - (~_ends_in_string(outline)).cast("int")
+
+
+JSON_ARRAY = Syntax("}", _ends_in_string, _nesting, _outline)

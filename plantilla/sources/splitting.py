@@ -52,9 +52,9 @@ def large_file_limit(spark: SparkSession, path: str) -> int | None:
     return limit if (largest or 0) > limit else None
 
 
-def read_tokens(spark: SparkSession, path: str, separator: str, above_bytes: int = 0) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, separator: str, above_bytes: int = 0, **options: bool) -> DataFrame:
     """The ``text`` between separators in the files of over ``above_bytes``; ``block`` and ``row`` give its order."""
-    tokens = spark.read.text(path, lineSep=separator).where(F.col("_metadata.file_size") > above_bytes)
+    tokens = spark.read.text(path, lineSep=separator, **options).where(F.col("_metadata.file_size") > above_bytes)
     return tokens.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -71,18 +71,19 @@ def split_records(
     above_bytes: int = 0,
     readers: int | None = None,
     scratch: Scratch | None = None,
+    **options: bool,
 ) -> DataFrame:
     """The ``text`` of every record without its last separator, and the ``file``, ``block`` and ``row`` it starts at.
 
     ``is_first`` marks the first record of a file, and ``is_tail`` what follows its last separator. With ``readers``,
     at least that many tasks read the input, however small it is. The tokens are stored, in ``scratch`` if the result
-    need not outlive that.
+    need not outlive that. ``options`` go to Spark's text reader.
     """
     block_bytes = _bytes_setting(spark, _SPLIT_SETTING)
     if readers:
         block_bytes = min(block_bytes, max(1, storage.size_in_bytes(spark, path) // readers))
     with temporary_settings(spark, {_SPLIT_SETTING: str(block_bytes)}):
-        tokens = _scanned_by_block(read_tokens(spark, path, syntax.separator, above_bytes), syntax)
+        tokens = _scanned_by_block(read_tokens(spark, path, syntax.separator, above_bytes, **options), syntax)
         tokens = scratch.keep(tokens) if scratch else materialize(tokens, "tokens")
     blocks = _entered_blocks(tokens)
     blocks = scratch.keep(blocks) if scratch else materialize(blocks, "blocks")

@@ -15,8 +15,10 @@ from plantilla.cli import main
 from plantilla.plans.bulk import STAGED_COLUMNS, stage_exports
 from plantilla.schemas import EMPLOYEE_COLUMNS, REVIEW_COLUMNS, text_schema
 from plantilla.sources import catalog, files
+from plantilla.sources.landing import json_records_or_files, scan_json_landing_folder, scan_landing_folder
 from plantilla.sources.large_csv import MALFORMED_LINE, HeaderError, split_csv
 from plantilla.sources.large_json import BrokenArrayError, split_json_array
+from plantilla.workspace import Scratch
 from tests.helpers import assert_same_rows, files_under, physical_plan, rows_of, settings
 
 PIECES = [*'a ,;"\n\r\\{}[]#\uffff', '""', "\r\n", '\\"', "},{", "ñ😀"]
@@ -125,6 +127,23 @@ def test_arrays_on_one_line_and_small_ones_are_read_together(spark, as_on_a_clus
     assert max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()) < len(objects) / 2
 
 
+def test_large_uploads_are_cut_into_pieces_and_judged_like_whole_ones(spark, tmp_path):
+    whole = json.dumps([{"a": a, "b": {"c": b}} for a, b in hard_records(46, 2)], indent=1)
+    uploads = {"day/a+b 100%.json": whole, "cut": whole[:-9], "small": "[{}]", "hollow": "[" + " " * 99 + "]"}
+    uploads |= {"no colon": whole.replace('"b":', '"b"', 1), "scalar": whole[:-1] + ", 1]"}
+    (tmp_path / "day").mkdir()
+    for name, text in uploads.items():
+        (tmp_path / name).write_text(text)
+
+    def records(landed) -> list[tuple]:
+        found = json_records_or_files(landed, ["a"])
+        return rows_of(found.select("ruta", "recibido", "position", "a", F.isnull("line")))
+
+    with settings(spark, SMALL_BLOCKS), Scratch(spark, "test") as scratch:
+        pieces = scratch.keep(scan_json_landing_folder(spark, str(tmp_path), scratch, 50, objects_per_piece=10))
+        assert pieces.count() == 11 and records(pieces) == records(scan_landing_folder(spark, str(tmp_path)))
+
+
 def test_a_large_compressed_array_is_still_read(spark, tmp_path):
     objects = [{"a": a} for (a,) in hard_records(900, 1)]
     (tmp_path / "large.json.gz").write_bytes(gzip.compress(json.dumps(objects).encode()))
