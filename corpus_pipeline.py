@@ -1,8 +1,9 @@
 """From raw documents to training tokens: quality rules, deduplication, decontamination, mixing and encoding.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` the data
-folder. All but the last return the columns of ``docs``. Null and empty texts fail the quality rules; the operators
-in ``plantilla.llm`` say what becomes of null and repeated ids. No documents give an empty token store.
+folder. All but the last return the columns of ``docs``. Null and empty texts fail the quality rules, and very long
+ones are judged and encoded whole. The operators in ``plantilla.llm`` say what becomes of ties and of null and repeated
+ids. No documents give an empty token store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
