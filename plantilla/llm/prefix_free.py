@@ -20,10 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantilla.llm.batches import Columns, chunks, map_chunks, map_tasks
+from plantilla.llm.batches import Columns, chunks, map_chunks, map_tasks, run_starts
 from plantilla.llm.ragged import Ragged, ranges
 from plantilla.llm.sieve import Sieve
-from plantilla.llm.tallies import COUNTED_BYTES, count_hashes, summed
+from plantilla.llm.tallies import COUNTED_BYTES, bucket_of, count_hashes, reduce_buckets, summed
 from plantilla.llm.words import Words, combine, shingles
 
 _PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
@@ -32,6 +32,9 @@ _IN_WORD = np.array([byte not in _PIECE_ENDS + b" \t" for byte in range(256)])
 # In a chunk, what follows a word whose piece goes on, and what follows the last word of a piece.
 _SPACE, _BREAK = b" \n"
 
+_COUNTED = ["lang", "phrase", "count"]
+_MAX_HELD_COUNTS = 1 << 19
+
 
 def parse_dictionary(docs: DataFrame, window: int, spacing: int) -> DataFrame:
     """``lang``, ``chunk``, how many of its words start ``owned`` phrases, and its ``frequency``.
@@ -62,13 +65,7 @@ def frequent_phrases(dictionary: DataFrame, max_words: int, min_count: int, keep
         if not (n_frequent := frequent.count()):
             break
         sieves.append(dictionary.sparkSession.sparkContext.broadcast(Sieve.of(frequent, n_frequent).bits))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in chunks(batches, "chunk", COUNTED_BYTES):
-            yield from _Phrases(batch).exact_counts(sieves)
-
-    partial = map_tasks(dictionary, count, "lang string, phrase string, count long")
-    return partial.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    return _counted_by_words(dictionary, sieves, min_count, n_owned)
 
 
 class _Phrases:
@@ -102,7 +99,7 @@ class _Phrases:
         self.keys = combine([self.keys[joined], self._hashes[self.at + self.length]])
         self.length += 1
 
-    def exact_counts(self, sieves: Sequence[Broadcast]) -> Iterator[Columns]:
+    def exact_counts(self, sieves: Sequence[Broadcast], n_owned: int) -> Iterator[pa.Table]:
         """Count what passes the sieves. A phrase is numbered by its beginning and its last word, not by its hash."""
         words, vocabulary = self._words, self._words.strings().dictionary_encode()
         numbers, codes = self._language.astype(np.int64), vocabulary.indices.to_numpy()
@@ -110,12 +107,13 @@ class _Phrases:
             self.sift(sieve)
             found, distinct = pd.factorize(numbers[self.at] * len(codes) + codes[self.at + self.length - 1])
             numbers[self.at] = found
-            firsts, counts = np.empty(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
-            firsts[found] = self.at
+            examples, counts = np.empty(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
+            examples[found] = np.arange(len(found))
             np.add.at(counts, found, self.weights)
-            lasts = firsts + self.length - 1
+            firsts, lasts = self.at[examples], self.at[examples] + self.length - 1
             phrases = _slices(words.data, words.starts[firsts], words.starts[lasts] + words.sizes[lasts])
-            yield self._languages.dictionary.take(self._language[firsts]), phrases, counts
+            languages = self._languages.dictionary.take(self._language[firsts])
+            yield pa.table([bucket_of(self.keys[examples], n_owned), languages, phrases, counts], ["bucket", *_COUNTED])
             self.lengthen()
 
 
@@ -132,6 +130,43 @@ def _frequent_hashes(dictionary: DataFrame, sieves: Sequence[Broadcast], min_cou
     return count_hashes(dictionary, tally, "chunk", n_owned, min_count)
 
 
+def _counted_by_words(dictionary: DataFrame, sieves: Sequence[Broadcast], min_count: int, n_owned: int) -> DataFrame:
+    """A task adds up the counts of its chunks, a bounded number at a time, and sends them as one row per bucket."""
+
+    def pack(held: list[pa.Table]) -> Columns:
+        counts = _added(held).sort_by("bucket")
+        firsts = run_starts(buckets := counts["bucket"].to_numpy())
+        offsets = np.append(firsts, len(buckets))
+        return buckets[firsts], *(Ragged(counts[name].combine_chunks(), offsets).to_lists() for name in _COUNTED)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = []
+        for batch in chunks(batches, "chunk", COUNTED_BYTES):
+            held += _Phrases(batch).exact_counts(sieves, n_owned)
+            if sum(map(len, held)) > _MAX_HELD_COUNTS:
+                yield pack(held)
+                held = []
+        if held:
+            yield pack(held)
+
+    def total(parts: Iterator[pa.RecordBatch]) -> Columns:
+        so_far = []
+        for part in parts:
+            so_far = [_added([*so_far, pa.table({name: part[name].flatten() for name in _COUNTED})])]
+        frequent = so_far[0].filter(pc.greater_equal(so_far[0]["count"], min_count))
+        return [frequent[name].combine_chunks() for name in _COUNTED]
+
+    packed = map_tasks(dictionary, count, "bucket long, lang array<string>, phrase array<string>, count array<long>")
+    return reduce_buckets(packed, total, "lang string, phrase string, count long")
+
+
+def _added(tables: list[pa.Table]) -> pa.Table:
+    """The total ``count`` of the rows that agree in all other columns."""
+    rows = pa.concat_tables(tables)
+    totals = rows.group_by(rows.drop_columns("count").column_names, use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns({"count_sum": "count"})
+
+
 def _normal_form(texts: pa.Array) -> tuple[Words, Ragged]:
     """The words of the texts in ASCII lower case, and the bytes of each with the space or break that follows it."""
     raw = Ragged.from_bytes(pc.ascii_lower(texts))
