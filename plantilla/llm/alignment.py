@@ -2,11 +2,11 @@
 
 import numpy as np
 
+from plantilla.llm.batches import run_starts
 from plantilla.llm.ragged import Ragged
 
 _UNREACHED = -(1 << 30)
 _MAX_COMPARED_WORDS = 1 << 20
-_VALUES_PER_PRODUCT = 1 << 12
 
 
 def edit_distances(left: Ragged, right: Ragged, limits: np.ndarray) -> np.ndarray:
@@ -39,26 +39,20 @@ def edit_distances(left: Ragged, right: Ragged, limits: np.ndarray) -> np.ndarra
         aligned = ((reached == n) & (diagonals == m - n)).any(axis=1)
         distances[pairs[aligned]] = edits
         going_on = ~aligned & (limits[pairs] > edits)
-        pairs, wider = pairs[going_on], np.pad(reached[going_on], ((0, 0), (2, 2)), constant_values=_UNREACHED)
+        pairs, wider = pairs[going_on], np.full((going_on.sum(), len(diagonals) + 4), _UNREACHED, np.int32)
+        wider[:, 2:-2] = reached[going_on]
         reached = np.maximum(np.maximum(wider[:, 1:-1], wider[:, 2:]) + 1, wider[:, :-2])
         edits += 1
     return distances
 
 
-def shared_counts(left: Ragged, right: Ragged) -> np.ndarray:
-    """How many values each row of ``left`` has in common with each of ``right``. No row may repeat a value."""
-    common = np.intersect1d(left.values, right.values)
-    sides = [side.where(np.isin(side.values, common)) for side in (left, right)]
-    cells = [(side.n_rows, side.owners(), np.searchsorted(common, side.values)) for side in sides]
-    counts = np.zeros((left.n_rows, right.n_rows), np.int64)
-    for first in range(0, len(common), _VALUES_PER_PRODUCT):
-        width, matrices = min(_VALUES_PER_PRODUCT, len(common) - first), []
-        for n_rows, rows, columns in cells:
-            inside = (columns >= first) & (columns < first + width)
-            matrices.append(np.zeros((n_rows, width), np.float32))
-            matrices[-1][rows[inside], columns[inside] - first] = 1
-        counts += (matrices[0] @ matrices[1].T).astype(np.int64)
-    return counts
+def fewest_edits(left: Ragged, right: Ragged) -> np.ndarray:
+    """A lower bound on each distance: an edit mends at most one word that either side has too often."""
+    sides = [side.owners() << 33 | side.values.astype(np.int64) << 1 | bit for bit, side in enumerate((left, right))]
+    words = np.sort(np.concatenate(sides))
+    firsts = run_starts(words >> 1)
+    surplus = np.bincount(words[firsts] >> 33, np.abs(np.add.reduceat((words & 1) * 2 - 1, firsts)), left.n_rows)
+    return (surplus + np.abs(left.lengths - right.lengths)) // 2
 
 
 def _common_runs(a: np.ndarray, b: np.ndarray, from_a: np.ndarray, from_b: np.ndarray, room: np.ndarray) -> np.ndarray:

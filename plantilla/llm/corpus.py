@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from plantilla.operators.columns import require_columns
 from plantilla.operators.skew import lookup_join
-from plantilla.workspace import Scratch
+from plantilla.workspace import Scratch, materialize
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 _MAX_BROADCAST_ROWS = 100_000
+_MAX_BROADCAST_IDS = 2_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,10 +45,22 @@ def group_key(*columns: str) -> Column:
     return F.md5(F.to_json(F.struct(*columns)))
 
 
+def among_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi", column: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id is in the same ``column`` of the stored ``ids``; with ``left_anti`` the others.
+
+    The documents are shuffled only if the ids are too many to broadcast. A null id is in no list.
+    """
+    listed = ids.select(F.col(column).alias("listed_id")).alias("listed")
+    listed = F.broadcast(listed) if ids.count() <= _MAX_BROADCAST_IDS else listed
+    return docs.alias("doc").join(listed, F.col(f"doc.{column}") == F.col("listed.listed_id"), how)
+
+
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``docs`` with all its columns, less every row whose id is in ``unwanted``. A null id matches a null id."""
-    ids = unwanted.select(F.col("doc_id").alias("unwanted_id")).distinct().alias("unwanted")
-    return docs.alias("doc").join(ids, F.col("doc.doc_id").eqNullSafe(F.col("unwanted.unwanted_id")), "left_anti")
+    ids = materialize(unwanted.select("doc_id").distinct(), "unwanted")
+    if not ids.where(F.isnull("doc_id")).isEmpty():
+        docs = docs.where(F.isnotnull("doc_id"))
+    return among_ids(docs, ids, "left_anti")
 
 
 def group_lookup(n_groups: int, keys: Sequence[str], spread_by: Sequence[str]) -> Callable[..., DataFrame]:

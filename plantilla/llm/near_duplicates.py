@@ -8,56 +8,60 @@ and punctuation are ignored. A *class* is a connected group of links, named afte
    Shingles are labelled with their occurrence, so both repetition and reordering change a sketch.
 3. Every text is aligned with the shortest text of each bucket of equal sketches. That is linear in the size of a
    bucket, and joins a group of near copies whatever its size.
-4. Buckets that still hold several classes are searched for the remaining links. That happens in tiles of bounded
-   size, behind an exact bound, and yields only links that merge two classes.
+4. Buckets that still hold several classes are searched for the few pairs that could merge two of them, by bitmaps and,
+   in large buckets, a prefix filter. Those pairs are aligned too, so other texts in a bucket cannot hide a link.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantilla.llm.alignment import edit_distances, shared_counts
-from plantilla.llm.batches import Columns, chunks, map_chunks, map_tasks, run_starts, whole_groups
-from plantilla.llm.components import lowest_connected, merged
-from plantilla.llm.corpus import stored_steps, texts
+from plantilla.llm.alignment import edit_distances, fewest_edits
+from plantilla.llm.batches import Columns, map_chunks
+from plantilla.llm.components import lowest_connected
+from plantilla.llm.corpus import among_ids, stored_steps, texts
+from plantilla.llm.crowds import links_between_classes
 from plantilla.llm.ragged import Ragged
+from plantilla.llm.sieve import Sieve
+from plantilla.llm.tallies import count_packed
 from plantilla.llm.words import Words, combine, occurrence_numbers, permutations, scramble, shingles
 from plantilla.operators.skew import HotKeys, lookup_join
 from plantilla.workspace import materialize
 
 _MAX_RANKED_SHINGLES = 1 << 22
-_WORDS_PER_ALIGNMENT_BATCH = 1 << 18
-# What a text counts for in a tile on top of its words, which bounds the number of texts there too.
-_ROW_WORDS = 250
-_LINKS = "src long, dst long"
 
 Keep = Callable[[DataFrame], DataFrame]
 
 
+class Sketches(NamedTuple):
+    """So many sketches over shingles of ``shingle_words``, for the texts of up to ``max_words``."""
+
+    count: int
+    shingle_words: int
+    max_words: float = math.inf
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """The settings of the search.
 
     Texts that keep their order and share a fraction ``j`` of their shingles agree in a sketch with probability
-    ``j ** sampled``. A pair that agrees in ``sure_agreements`` sketches is always compared. By default one is enough,
-    so every bucket is searched in full and other texts cannot hide a pair. A higher value loses links in crowds.
-
-    Randomly scattered edits at a similarity of 0.8 leave ``j`` near 0.2, where the default sketches miss 1 or 2 pairs
-    in 100. Evenly spaced edits leave less, and a pair without a common shingle is never compared.
+    ``j ** sampled``, and one agreement is enough. An edit in every fifth word leaves no five-word shingle, so there are
+    sketches over shorter ones too. Scattered edits are then hardly ever missed, and that worst case 2 times in 100.
+    ``tile_texts`` bounds the texts that a task compares for one bucket or prefix word, and changes no class.
     """
 
     similarity: float = 0.8
-    shingle_words: int = 5
     sampled: int = 2
-    sketches: int = 128
-    sure_agreements: int = 1
-    tile_words: int = 250_000
+    sketches: tuple[Sketches, ...] = (Sketches(32, 5), Sketches(64, 3), Sketches(48, 2, max_words=40))
+    tile_texts: int = 512
 
     def sketch(self, shingle_hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """For each factor, the ``sampled`` lowest occurrence-labelled shingles in text order."""
@@ -77,32 +81,32 @@ class OrderMinHash:
         return (longer * (1 - self.similarity) + 1e-9).astype(np.int64)
 
     def are_linked(self, left: Ragged, right: Ragged) -> np.ndarray:
-        return edit_distances(left, right, self.max_edits(np.maximum(left.lengths, right.lengths))) >= 0
+        limits = self.max_edits(np.maximum(left.lengths, right.lengths))
+        return edit_distances(left, right, np.where(fewest_edits(left, right) <= limits, limits, -1)) >= 0
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One row per ``doc_id``, with its ``class_id`` and ``is_duplicate``, which is false for the lowest id of a class.
 
-    Texts too short for a shingle join only texts with the same words, and texts without letters or digits only equal
-    ones; null and empty texts form one class. Rows that share an id are one document, with the links of all its
-    texts. Rows without an id cannot be named in a class and are left out.
+    Texts of any length are sketched and aligned whole. Those too short for an edit join only texts with the same words,
+    and those without letters or digits only equal ones; null and empty texts form one class. Rows that share an id are
+    one document, with the links of all its texts. Rows without an id cannot be named in a class and are left out.
     """
     named = texts(docs).where(F.col("doc_id").isNotNull())
     with stored_steps(docs.sparkSession, "near_duplicates") as keep:
-        sketched = keep(_sketches(named, method))
-        one_copy = [F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("n_words", "buckets"))]
-        distinct = keep(sketched.groupBy("digest").agg(*one_copy, F.count("*").alias("n_copies")))
-        originals = distinct.where("n_copies > 1").select("digest", F.col("doc_id").alias("dst"))
-        copies = lookup_join(sketched.select("digest", F.col("doc_id").alias("src")), originals, ["digest"], ["src"])
-
-        members, crowded = _members_of_shared_buckets(distinct, keep)
-        sequences = keep(_sequences(named.join(members.select("doc_id").distinct(), "doc_id", "left_semi")))
-        links = copies.select("src", "dst").unionByName(_links_to_pivots(members, sequences, method))
-        classes = lowest_connected(keep(links), keep)
-
-        links = keep(_remaining_links(_searched(members, classes, crowded, method, keep), sequences, method))
-        if not links.isEmpty():
-            classes = lowest_connected(links.unionByName(classes.toDF("src", "dst")), keep)
+        sketched = keep(_sketches(named, method).withColumn("row", F.monotonically_increasing_id()))
+        copies = keep(_copies(sketched))
+        members = _members_of_shared_buckets(among_ids(sketched, copies, "left_anti", "row"), method, keep)
+        pairs = keep(_pairs_with_pivots(members, method))
+        paired = keep(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
+        links = _linked(pairs, keep(_sequences(among_ids(named, paired))), method)
+        classes = lowest_connected(keep(copies.select("src", "dst").unionByName(links)), keep)
+
+        unsettled = keep(_in_mixed_buckets(members, classes, method, keep))
+        if not unsettled.isEmpty():
+            crowds = keep(_sequences(among_ids(named, unsettled)).join(unsettled, "doc_id"))
+            if not (links := keep(links_between_classes(crowds, method, keep))).isEmpty():
+                classes = lowest_connected(links.unionByName(classes.toDF("src", "dst")), keep)
 
         everyone = _with_classes(sketched.select("doc_id").distinct(), classes)
         return materialize(everyone.withColumn("is_duplicate", F.col("class_id") != F.col("doc_id")), "classes")
@@ -113,44 +117,68 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
 
     Rows without an id belong to no class and all stay.
     """
-    duplicates = near_duplicate_classes(docs, method).where("is_duplicate").select("doc_id")
-    named = docs.where(F.col("doc_id").isNotNull())
-    named = named.join(duplicates, named["doc_id"] == duplicates["doc_id"], "left_anti")
+    kept = among_ids(docs, near_duplicate_classes(docs, method).where("is_duplicate"), "left_anti")
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"), "repeated_ids")
+    if repeated.isEmpty():
+        return kept
     other_values = F.to_json(F.struct("*").dropFields("text"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", other_values))
-    firsts = named.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
-    return firsts.unionByName(docs.where(F.col("doc_id").isNull()))
+    firsts = among_ids(kept, repeated).select(F.struct("*").alias("row"), place.alias("place"))
+    return firsts.where("place = 1").select("row.*").unionByName(among_ids(kept, repeated, "left_anti"))
 
 
 def _sketches(docs: DataFrame, method: OrderMinHash) -> DataFrame:
-    """``doc_id``, a ``digest`` of its words, ``n_words`` and the ``buckets`` of its sketches."""
-    factors = permutations(method.sketches)
+    """``doc_id``, a ``digest`` of its words, ``n_words`` and the ``buckets`` of its sketches as packed hashes."""
+    ends = np.cumsum([family.count for family in method.sketches])
+    orders = np.split(permutations(ends[-1]), ends[:-1])
 
     def sketch(chunk: pa.RecordBatch) -> Columns:
         words = Words.terms(chunk["text"]).hashes()
         contents = zip(words.rows(), Ragged.from_bytes(chunk["text"]).rows())
         digests = [xxhash.xxh3_128_digest(hashes if len(hashes) else raw) for hashes, raw in contents]
-        windows = shingles(words, method.shingle_words)
-        sampled = [method.sketch(row, factors) for row in windows.rows() if len(row)]
-        sampled = np.array(sampled, np.uint64).reshape(-1, method.sampled)
-        keys = combine([np.resize(factors, len(sampled)).astype(np.uint64), *sampled.T])
-        buckets = Ragged.of_lengths(keys.view(np.int64), (windows.lengths > 0) * method.sketches)
-        return chunk["doc_id"], digests, words.lengths, buckets.to_lists()
+        keys, owners = [], []
+        for (count, width, max_words), factors in zip(method.sketches, orders):
+            rows = np.flatnonzero((words.lengths >= width) & (words.lengths <= max_words))
+            sampled = [method.sketch(row, factors) for row in shingles(words.take(rows), width).rows()]
+            sampled = np.array(sampled, np.uint64).reshape(-1, method.sampled)
+            keys.append(combine([np.tile(factors, len(rows)).astype(np.uint64), *sampled.T]))
+            owners.append(rows.repeat(count))
+        order = np.argsort(owners := np.concatenate(owners), kind="stable")
+        buckets = Ragged.of_owners(np.concatenate(keys)[order], owners[order], len(chunk))
+        return chunk["doc_id"], digests, words.lengths, buckets.to_bytes()
 
-    return map_chunks(docs, sketch, "doc_id long, digest binary, n_words long, buckets array<long>")
+    return map_chunks(docs, sketch, "doc_id long, digest binary, n_words long, buckets binary")
+
+
+def _copies(sketched: DataFrame) -> DataFrame:
+    """The ``row`` and id ``src`` of each text whose words an earlier one has, and the id ``dst`` of the first."""
+    groups = sketched.groupBy("digest").agg(F.min("row").alias("first"), F.min_by("doc_id", "row").alias("dst"))
+    rows = sketched.select("digest", "row", F.col("doc_id").alias("src"))
+    return lookup_join(rows, groups, ["digest"], ["row"]).where("row > first").select("row", "src", "dst")
+
+
+def _members_of_shared_buckets(distinct: DataFrame, method: OrderMinHash, keep: Keep) -> DataFrame:
+    """A row for each text and bucket of two or more, with the bucket's ``size`` and its shortest text as ``pivot``.
+
+    Most buckets hold one text. They are counted while still packed, and a sieve keeps them from becoming rows.
+    """
+    n_sketches = distinct.count() * sum(family.count for family in method.sketches)
+    shared = keep(count_packed(distinct, "buckets", n_sketches))
+    sieve = distinct.sparkSession.sparkContext.broadcast(Sieve.of(shared, shared.count()).bits)
 
+    def sift(chunk: pa.RecordBatch) -> Columns:
+        buckets = Ragged.from_bytes(chunk["buckets"], np.uint64)
+        buckets = buckets.where(Sieve(sieve.value).may_hold(buckets.values))
+        return *(chunk[name].take(buckets.owners()) for name in ("doc_id", "n_words")), buckets.values.view(np.int64)
 
-def _members_of_shared_buckets(distinct: DataFrame, keep: Keep) -> tuple[DataFrame, HotKeys]:
-    """A row for each text and bucket of two or more, with the bucket's ``size`` and its shortest text as ``pivot``."""
-    members = distinct.select("doc_id", "n_words", F.explode("buckets").alias("bucket"))
+    members = keep(map_chunks(distinct, sift, "doc_id long, n_words long, bucket long", "buckets"))
     shortest_first = F.shiftleft("n_words", 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.min_by("doc_id", shortest_first).alias("pivot"),
         F.min("n_words").alias("pivot_words"),
     )
-    crowded = HotKeys.measure(members, ["bucket"])
-    return keep(lookup_join(members, buckets.where("size > 1"), ["bucket"], ["doc_id"], hot=crowded)), crowded
+    return keep(lookup_join(members, buckets.where("size > 1"), ["bucket"], ["doc_id"]))
 
 
 def _sequences(docs: DataFrame) -> DataFrame:
@@ -160,109 +188,39 @@ def _sequences(docs: DataFrame) -> DataFrame:
         hashes = Words.terms(chunk["text"]).hashes()
         return chunk["doc_id"], Ragged(hashes.values.astype(np.uint32), hashes.offsets).to_bytes()
 
-    return map_chunks(docs.distinct(), encode, "doc_id long, words binary")
+    encoded = map_chunks(docs, encode, "doc_id long, words binary")
+    return encoded if docs.groupBy("doc_id").count().where("count > 1").isEmpty() else encoded.distinct()
 
 
-def _links_to_pivots(members: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
+def _pairs_with_pivots(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    similar_in_length = F.col("pivot_words") + 1 > F.col("n_words") * method.similarity
+    return members.where(similar_in_length).selectExpr("doc_id AS src", "pivot AS dst").where("src <> dst").distinct()
+
+
+def _linked(pairs: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Those of the stored pairs ``src`` and ``dst`` that align."""
+
     def align(chunk: pa.RecordBatch) -> Columns:
         linked = method.are_linked(*(Ragged.from_bytes(chunk[name], np.uint32) for name in ("src_words", "dst_words")))
         return chunk["src"].filter(linked), chunk["dst"].filter(linked)
 
-    similar_in_length = F.col("pivot_words") + 1 > F.col("n_words") * method.similarity
-    pairs = members.where(similar_in_length).selectExpr("doc_id AS src", "pivot AS dst").where("src <> dst")
-    hot = HotKeys.measure(pairs, ["dst"])
-    both = pairs.repartition("src").distinct().join(sequences.toDF("src", "src_words"), "src")
+    both, hot = pairs.join(sequences.toDF("src", "src_words"), "src"), HotKeys.measure(pairs, ["dst"])
     both = lookup_join(both, sequences.toDF("dst", "dst_words"), ["dst"], ["src"], hot=hot)
-    return map_chunks(both, align, _LINKS, by="src_words")
+    return map_chunks(both, align, "src long, dst long", by="src_words")
 
 
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _searched(members: DataFrame, classes: DataFrame, crowded: HotKeys, method: OrderMinHash, keep: Keep) -> DataFrame:
-    """The members of buckets with several classes that still have to be searched, each with its ``smaller`` ones.
-
-    Each text leaves its ``sure_agreements - 1`` largest buckets, which by default is none.
-    """
-    placed = keep(_with_classes(members.where("size > 2 AND doc_id <> pivot"), classes))
-    weight = F.sum(F.col("n_words") + _ROW_WORDS).alias("weight")
-    mixed = (
-        placed.groupBy("bucket", "class_id")
-        .agg(weight)
-        .groupBy("bucket")
-        .agg(F.max(F.struct("weight", "class_id")).alias("top"), F.sum("weight").alias("weight"))
-        .where("weight > top.weight")
-        .select(
-            "bucket",
-            F.col("top.class_id").alias("largest"),
-            F.ceil((F.col("weight") - F.col("top.weight")) / method.tile_words).alias("rows"),
-            F.ceil(F.col("weight") / method.tile_words).alias("columns"),
-        )
-    )
-    largest_first = Window.partitionBy("doc_id").orderBy(F.desc("size"), "bucket")
-    smaller = F.collect_set("bucket").over(largest_first.rowsBetween(1, Window.unboundedFollowing))
-    searched = lookup_join(placed, mixed, ["bucket"], ["doc_id"], hot=crowded)
-    searched = searched.withColumns({"place": F.dense_rank().over(largest_first), "smaller": smaller})
-    return searched.where(F.col("place") >= method.sure_agreements)
-
-
-def _remaining_links(searched: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Cut each bucket into tiles: texts outside its largest class as rows, and all its texts as columns."""
-
-    def tiles(own: str, every: str, is_row: bool) -> Column:
-        def tile(other: Column) -> Column:
-            place = F.pmod(F.xxhash64("doc_id"), own)
-            key = F.xxhash64("bucket", *((place, other) if is_row else (other, place)))
-            return F.struct(key.alias("tile"), F.lit(is_row).alias("is_row"))
-
-        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(every) - 1), tile)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in whole_groups(chunks(batches, "words"), "tile"):
-            for first, end in pairwise([*run_starts(chunk["tile"].to_numpy()), len(chunk)]):
-                yield from _search_tile(chunk.slice(first, end - first), method)
-
-    is_outsider, as_column = F.col("class_id") != F.col("largest"), tiles("columns", "rows", False)
-    roles = F.when(is_outsider, F.concat(tiles("rows", "columns", True), as_column)).otherwise(as_column)
-    dealt = searched.join(sequences, "doc_id").select(
-        F.inline(roles), "class_id", is_outsider.alias("is_outsider"), F.array_remove(
-            "smaller", F.col("bucket")
-        ), "words"
-    )
-    dealt = dealt.toDF("tile", "is_row", "class_id", "is_outsider", "smaller", "words")
-    return map_tasks(dealt.repartition("tile").sortWithinPartitions("tile"), search, _LINKS)
-
-
-def _search_tile(tile: pa.RecordBatch, method: OrderMinHash) -> Iterator[Columns]:
-    """The links between the classes of a tile.
+def _in_mixed_buckets(members: DataFrame, classes: DataFrame, method: OrderMinHash, keep: Keep) -> DataFrame:
+    """One row for each text that shares a bucket with one of another class that it has not been aligned with.
 
-    Two texts are aligned only in the smallest bucket that they share, and only if they have enough words in common,
-    since every other word costs an edit. The likeliest pairs go first, and pairs that they connect are skipped.
+    It lists those of such ``buckets`` that fit a tile, and says whether the text ``is_crowded`` in a larger one.
     """
-    is_row, is_outsider = (tile[name].to_numpy(zero_copy_only=False) for name in ("is_row", "is_outsider"))
-    rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
-    if not (len(rows) and len(columns)):
-        return
-    names, classes = np.unique(tile["class_id"].to_numpy(), return_inverse=True)
-    words, smaller = Ragged.from_bytes(tile["words"], np.uint32), Ragged.from_lists(tile["smaller"])
-    occurrences = np.concatenate([occurrence_numbers(row) for row in words.rows()])
-    labelled = Ragged(occurrences << np.uint64(32) | words.values, words.offsets)
-
-    longer = np.maximum.outer(words.lengths[rows], words.lengths[columns])
-    spare = method.max_edits(longer) - longer + shared_counts(labelled.take(rows), labelled.take(columns))
-    once = (classes[rows, None] < classes[columns]) | ~is_outsider[columns]
-    row, column = np.nonzero(once & (spare >= 0) & (shared_counts(smaller.take(rows), smaller.take(columns)) == 0))
-    # Each text's likeliest partner comes first, then each one's second, and so on.
-    order = np.argsort(-spare[row, column], kind="stable")
-    order = order[np.argsort(occurrence_numbers(row[order]), kind="stable")]
-    a, b, roots = rows[row[order]], columns[column[order]], np.arange(len(names))
-    batch = max(1, _WORDS_PER_ALIGNMENT_BATCH // words.lengths.max())
-    while len(a):
-        linked = np.flatnonzero(method.are_linked(words.take(a[:batch]), words.take(b[:batch])))
-        roots = merged(roots, classes[a[linked]], classes[b[linked]])
-        a, b = a[batch:], b[batch:]
-        apart = roots[classes[a]] != roots[classes[b]]
-        a, b = a[apart], b[apart]
-    moved = np.flatnonzero(roots != np.arange(len(names)))
-    yield names[moved], names[roots[moved]]
+    placed = members.where("size > 2 AND doc_id <> pivot").select("doc_id", "bucket", "size")
+    placed = keep(_with_classes(placed, classes))
+    mixed = placed.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("is_mixed")).where("is_mixed")
+    by_text = lookup_join(placed, mixed, ["bucket"], ["doc_id"], "left_semi").groupBy("doc_id", "class_id")
+    fits = F.col("size") <= method.tile_texts
+    return by_text.agg(F.collect_set(F.when(fits, F.col("bucket"))).alias("buckets"), F.some(~fits).alias("is_crowded"))

@@ -7,6 +7,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+_PAIRS_AT_ONCE = 1 << 15
+
 
 class Ragged(NamedTuple):
     """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -72,7 +74,7 @@ class Ragged(NamedTuple):
 
     def to_bytes(self) -> pa.Array:
         values = np.ascontiguousarray(self.values)
-        buffers = [None, pa.py_buffer(self.offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+        buffers = [None, *map(pa.py_buffer, (self.offsets.astype(np.int64) * values.itemsize, values.view(np.uint8)))]
         return pa.Array.from_buffers(pa.large_binary(), self.n_rows, buffers)
 
     def to_lists(self) -> pa.Array:
@@ -83,3 +85,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> np.ndarray
     """``lengths[i]`` numbers from ``starts[i]`` on, for every ``i``, one after the other."""
     ends = np.cumsum(lengths, dtype=np.int64)
     return np.repeat(starts - (ends - lengths) * step, lengths) + np.arange(ends[-1] if len(ends) else 0) * step
+
+
+def pairs_in_runs(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each of the ascending places ``left`` with each of ``right`` that has its sorted key, in bounded portions."""
+    firsts = np.searchsorted(keys[right], keys[left])
+    sizes = np.searchsorted(keys[right], keys[left], "right") - firsts
+    for some in np.split(np.arange(len(left)), np.flatnonzero(np.diff(np.cumsum(sizes) // _PAIRS_AT_ONCE)) + 1):
+        yield left[some].repeat(sizes[some]), right[ranges(firsts[some], sizes[some])]

@@ -44,13 +44,13 @@ def count_hashes(
     return reduce_buckets(tallies, total, "hash long, count long")
 
 
-def count_packed(rows: DataFrame, column: str, n_expected: int) -> DataFrame:
-    """Each ``hash`` that occurs more than once in a binary column of packed hashes, with its ``count``."""
+def count_packed(rows: DataFrame, column: str, n_expected: int, min_count: int = 2) -> DataFrame:
+    """:func:`count_hashes` for a binary column of packed hashes."""
 
     def tally(chunk: pa.RecordBatch) -> Columns:
         return np.unique(Ragged.from_bytes(chunk[column], np.uint64).values, return_counts=True)
 
-    return count_hashes(rows.select(column), tally, column, n_expected, 2)
+    return count_hashes(rows.select(column), tally, column, n_expected, min_count)
 
 
 def bucket_of(hashes: np.ndarray, n_expected: int) -> np.ndarray:

@@ -4,10 +4,10 @@ from itertools import combinations
 
 import pytest
 
-from plantilla.llm import components
-from plantilla.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes
+from plantilla.llm import components, corpus, queries, tallies
+from plantilla.llm.near_duplicates import OrderMinHash, Sketches, drop_near_duplicates, near_duplicate_classes
 from tests.helpers import physical_plan
-from tests.llm.corpora import assert_columns_untouched, documents, levenshtein, numbered, odd_rows, prose
+from tests.llm.corpora import assert_columns_untouched, documents, levenshtein, numbered, odd_rows, prose, split_terms
 
 
 def edited(draw: random.Random, words: list[str], n_edits: int) -> list[str]:
@@ -49,7 +49,7 @@ def test_classes_equal_aligning_every_pair(spark, as_on_a_cluster, monkeypatch,
     draw.shuffle(texts)
     expected = brute_force(texts)
     assert sorted(Counter(expected).values())[-3:] == [24, 31, 61]
-    assert classes_of(spark, texts, tile_words=2_000) == expected
+    assert classes_of(spark, texts, tile_texts=5) == expected
 
 
 def test_a_link_is_found_when_a_shorter_text_is_the_pivot_of_its_buckets(spark):
@@ -61,11 +61,12 @@ def test_a_link_is_found_when_a_shorter_text_is_the_pivot_of_its_buckets(spark):
         whole = core + prose(draw, 20)
         texts += [core, whole, whole + ["more"]]
     assert brute_force(texts) == [index - (index % 3 == 2) for index in range(36)]
-    found = classes_of(spark, texts, sketches=1, sure_agreements=1)
+    found = classes_of(spark, texts, sketches=(Sketches(1, 5),))
     assert found[0::3] == list(range(0, 36, 3)) and sum(a == b for a, b in zip(found[1::3], found[2::3])) >= 11
 
 
-def test_near_copies_are_found_inside_a_crowd_that_shares_a_passage(spark):
+@pytest.mark.parametrize("tile_texts", [512, 8])
+def test_near_copies_are_found_inside_a_crowd_that_shares_a_passage(spark, tile_texts):
     # Each pair shares no shingle outside the passage, and the passage alone is the pivot of all their common buckets.
     draw = random.Random(3)
     passage, texts = prose(draw, 70), []
@@ -75,7 +76,7 @@ def test_near_copies_are_found_inside_a_crowd_that_shares_a_passage(spark):
     texts.append(passage)
     expected = brute_force(texts)
     assert expected == [index - index % 2 for index in range(41)]
-    found = classes_of(spark, texts)
+    found = classes_of(spark, texts, tile_texts=tile_texts)
     assert sum(a == b for a, b in zip(found[0::2], found[1::2])) == 20 and found == expected
 
 
@@ -89,6 +90,59 @@ def test_scattered_edits_are_found_down_to_the_threshold(spark):
     assert sum(a == b for a, b in zip(found[0::2], found[1::2])) >= 95
 
 
+def test_evenly_spaced_edits_and_short_texts_are_found(spark):
+    draw, texts = random.Random(5), []
+    cases = [(200, lambda: range(2, 200, 5)), (200, lambda: range(3, 200, 6)), (5, lambda: [draw.randrange(5)])]
+    cases += [(20, lambda: draw.sample(range(20), 4)), (10, lambda: draw.sample(range(10), 2))]
+    for size, places in cases:
+        for _ in range(100):
+            words, replaced = prose(draw, size), set(places())
+            texts += [words, [f"other{len(texts)}" if at in replaced else word for at, word in enumerate(words)]]
+    found = classes_of(spark, texts)
+    assert found[0::2] == list(range(0, len(texts), 2))
+    linked = [a == b for a, b in zip(found[0::2], found[1::2])]
+    recalls = [sum(linked[first : first + 100]) for first in range(0, len(linked), 100)]
+    assert min(recalls) >= 90, recalls
+
+
+def test_a_crowd_without_links_costs_alignments_in_proportion_to_its_size(spark):
+    draw, n_aligned = random.Random(6), spark.sparkContext.accumulator(0)
+
+    class Counting(OrderMinHash):
+        def are_linked(self, left, right):
+            n_aligned.add(left.n_rows)
+            return super().are_linked(left, right)
+
+    passage = prose(draw, 140)
+    docs = documents(spark, numbered([" ".join(passage + prose(draw, 60)) for _ in range(1_000)]))
+    assert near_duplicate_classes(docs, Counting()).where("is_duplicate").isEmpty()
+    assert 0 < n_aligned.value < 20 * 1_000
+
+
+def test_long_texts_behind_a_pivot_are_linked_across_levels_of_length(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "_MAX_LISTED", 100)
+    monkeypatch.setattr(corpus, "_MAX_BROADCAST_IDS", 0)
+    draw, texts = random.Random(7), []
+    for size in (500, 1_000):
+        core, own = prose(draw, size * 7 // 10), prose(draw, size * 3 // 10)
+        longer = own + prose(draw, size // 8)
+        # With its own words reversed, a text looks like the best partner and is none.
+        texts += [core, core + own, core + longer, own[::-1] + core, core[:200] + longer[::-1] + core[200:]]
+    assert classes_of(spark, texts, tile_texts=4) == [0, 1, 1, 3, 4, 5, 6, 6, 8, 9]
+
+
+def test_the_job_links_every_twentieth_sample_document_as_comparing_it_with_all_does(spark, medium_dir):
+    words = {row.doc_id: split_terms(row.text) for row in corpus.read_table(spark, medium_dir, "documents").collect()}
+    classes = dict(queries.near_duplicates(spark, medium_dir).select("doc_id", "class_id").collect())
+    bags, n_links = {doc_id: Counter(own) for doc_id, own in words.items()}, 0
+    for a, b in ((a, b) for a in words if a % 20 == 0 for b in words if a != b):
+        allowed = max(len(words[a]), len(words[b])) // 5
+        if abs(len(words[a]) - len(words[b])) <= allowed and (bags[a] - bags[b]).total() <= allowed:
+            n_links += classes[a] == classes[b]
+            assert classes[a] == classes[b] or levenshtein(words[a], words[b]) > allowed
+    assert classes.keys() == words.keys() and n_links
+
+
 @pytest.mark.parametrize("replaced, linked", [(20, True), (21, False)])
 def test_the_threshold_is_inclusive(spark, replaced, linked):
     words = [f"w{number}" for number in range(100)]

@@ -2,8 +2,11 @@ import random
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from plantilla.llm.corpus import tokenizer_file
+from plantilla.llm.queries import TOKENIZER
 from tests.llm.corpora import assert_columns_untouched, documents, numbered, odd_rows, prose, sentence
 
 ITEM = "which made up river runs through the seven valleys of the northern province"
@@ -49,3 +52,11 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 def test_nothing_to_keep_gives_an_empty_store(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.count() == 0
+
+
+def test_a_very_long_text_goes_through_every_stage_whole(spark, tmp_path):
+    text = sentence(random.Random(2), 60_000)
+    rows = numbered([text, f"{text} extra", f"{sentence(random.Random(3), 60_000)} {ITEM}"])
+    ids = Tokenizer.from_file(str(tokenizer_file(TOKENIZER))).encode(text, add_special_tokens=False).ids
+    result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows))
+    assert result.select("doc_id", "n_tokens").collect() == [(0, len(ids) + 1)]
