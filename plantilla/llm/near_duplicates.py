@@ -94,13 +94,18 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     """
     named = texts(docs).where(F.col("doc_id").isNotNull())
     with stored_steps(docs.sparkSession, "near_duplicates") as keep:
-        sketched = keep(_sketches(named, method).withColumn("row", F.monotonically_increasing_id()))
-        copies = keep(_copies(sketched))
-        members = _members_of_shared_buckets(among_ids(sketched, copies, "left_anti", "row"), method, keep)
-        pairs = keep(_pairs_with_pivots(members, method))
-        paired = keep(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
-        links = _linked(pairs, keep(_sequences(among_ids(named, paired))), method)
-        classes = lowest_connected(keep(copies.select("src", "dst").unionByName(links)), keep)
+        # The sketches and the words are the bulk of what is stored, so each goes as soon as it has been used.
+        with stored_steps(docs.sparkSession, "sketches") as keep_briefly:
+            sketched = keep_briefly(_sketches(named, method).withColumn("row", F.monotonically_increasing_id()))
+            copies = keep(_copies(sketched))
+            distinct = among_ids(sketched, copies, "left_anti", "row")
+            members = keep(_members_of_shared_buckets(distinct, method, keep_briefly))
+        with stored_steps(docs.sparkSession, "pivots") as keep_briefly:
+            pairs = keep_briefly(_pairs_with_pivots(members, method))
+            paired = keep_briefly(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
+            links = _linked(pairs, keep_briefly(_sequences(among_ids(named, paired))), method)
+            links = keep(copies.select("src", "dst").unionByName(links))
+        classes = lowest_connected(links, keep)
 
         unsettled = keep(_in_mixed_buckets(members, classes, method, keep))
         if not unsettled.isEmpty():
@@ -108,7 +113,7 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
             if not (links := keep(links_between_classes(crowds, method, keep))).isEmpty():
                 classes = lowest_connected(links.unionByName(classes.toDF("src", "dst")), keep)
 
-        everyone = _with_classes(sketched.select("doc_id").distinct(), classes)
+        everyone = _with_classes(named.select("doc_id").distinct(), classes)
         return materialize(everyone.withColumn("is_duplicate", F.col("class_id") != F.col("doc_id")), "classes")
 
 
@@ -178,7 +183,7 @@ def _members_of_shared_buckets(distinct: DataFrame, method: OrderMinHash, keep:
         F.min_by("doc_id", shortest_first).alias("pivot"),
         F.min("n_words").alias("pivot_words"),
     )
-    return keep(lookup_join(members, buckets.where("size > 1"), ["bucket"], ["doc_id"]))
+    return lookup_join(members, buckets.where("size > 1"), ["bucket"], ["doc_id"])
 
 
 def _sequences(docs: DataFrame) -> DataFrame:
