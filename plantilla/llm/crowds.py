@@ -83,7 +83,8 @@ def links_between_classes(crowds: DataFrame, threshold: Threshold, keep: Callabl
 
         return _merging_links(seats, carried("words", np.uint32), carried("earlier", np.uint64), threshold)
 
-    screened = reduce_buckets(_dealt(entries, counts, grids, with_words=False), screen, "hashes binary")
+    # Stored, since two Python steps in one task would double the workers that every executor keeps from then on.
+    screened = keep(reduce_buckets(_dealt(entries, counts, grids, with_words=False), screen, "hashes binary"))
     in_doubt = keep(count_packed(screened, "hashes", n_keys, min_count=1))
     return reduce_buckets(_dealt(entries, in_doubt, grids, with_words=True), align, "src long, dst long")
 
