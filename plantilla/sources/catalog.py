@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from plantilla.sources.files import CSV_DIALECT
 from plantilla.sources.footers import merged_schema
-from plantilla.sources.large_csv import scan_csv_as_text, splittable_above
+from plantilla.sources.large_csv import infer_csv_schema, is_set, parsed_as, scan_csv_as_text, splittable_above
 from plantilla.sources.storage import absolute, exists
 from plantilla.workspace import new_folder, unique_name
 
@@ -76,8 +76,7 @@ def create_external_table(
     """
     create_database(spark, database)
     name = qualified(database, table)
-    columns = ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in schema)
-    clauses = [f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({columns}) USING parquet"]
+    clauses = [f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({_columns(schema)}) USING parquet"]
     if by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quote, by))})")
     clauses.append(f"LOCATION {_literal(absolute(spark, path))}")
@@ -148,10 +147,14 @@ def register_csv(spark: SparkSession, path: str, database: str, table: str, **op
 
     Names come from the header and types from a pass over all rows. A file with another header fails the read, where
     Spark's default would put its values in the wrong columns. ``options`` go to Spark's CSV reader; with
-    ``inferSchema="false"`` every column is text.
+    ``inferSchema="false"`` every column is text. Many tasks share the pass over a large file, also with ``multiLine``.
     """
-    options = {**CSV_DIALECT, "inferSchema": "true", "enforceSchema": "false", **options, "path": absolute(spark, path)}
-    return register_source(spark, database, table, "csv", options)
+    options, path = {**CSV_DIALECT, "inferSchema": "true", "enforceSchema": "false", **options}, absolute(spark, path)
+    schema = None
+    if is_set(options, "inferSchema") and is_set(options, "multiLine") and not _has_partitions(spark, path):
+        limit = splittable_above(spark, path, options)
+        schema = None if limit is None else infer_csv_schema(spark, path, options, limit)
+    return register_source(spark, database, table, "csv", {**options, "path": path}, schema=schema)
 
 
 def register_source(
@@ -161,11 +164,16 @@ def register_source(
     source: str,
     options: Mapping[str, str],
     properties: Mapping[str, str] | None = None,
+    schema: StructType | None = None,
 ) -> str:
-    """Give any Spark data source, such as ``jdbc``, a name in the catalog, and return that name."""
+    """Give any Spark data source, such as ``jdbc``, a name in the catalog, and return that name.
+
+    Without ``schema``, the source is asked for its columns.
+    """
     _forget_external_table(spark, database, table)
     name, noted = qualified(database, table), f" TBLPROPERTIES ({_assignments(properties)})" if properties else ""
-    spark.sql(f"CREATE TABLE {name} USING {source} OPTIONS ({_assignments(options)}){noted}")
+    columns = f" ({_columns(schema)})" if schema else ""
+    spark.sql(f"CREATE TABLE {name}{columns} USING {source} OPTIONS ({_assignments(options)}){noted}")
     return name
 
 
@@ -185,16 +193,18 @@ def look_up(spark: SparkSession, name: str) -> Entry:
 def scan_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Read a catalogued table, be it CSV, Parquet or relational, as its storage holds it now.
 
-    Spark gives each file of a CSV table with quoted line breaks to one task. Here a large one is read by many.
+    Spark gives each file of a CSV table with quoted line breaks to one task. Here a large one is read by many, and
+    the line breaks in values stay as they were written.
     """
     name = qualified(database, table)
     spark.catalog.refreshTable(name)
     rows, entry = spark.table(name), look_up(spark, name)
-    has_line_breaks = ("multiline", "true") in ((key.lower(), value.lower()) for key, value in entry.options.items())
-    if entry.provider != "csv" or not has_line_breaks or (limit := _split_limit(spark, entry)) is None:
+    is_read_by_file = entry.provider == "csv" and is_set(entry.options, "multiLine")
+    if not is_read_by_file or (limit := _split_limit(spark, entry)) is None:
         return rows
     text = scan_csv_as_text(spark, entry.location, rows.columns, entry.options, limit)
-    return text.select(*(F.col(quote(field.name)).try_cast(field.dataType) for field in rows.schema))
+    values = (parsed_as(F.col(quote(field.name)), field.dataType).alias(field.name) for field in rows.schema)
+    return text.select(*values)
 
 
 def scan_as_written(spark: SparkSession, entry: Entry) -> DataFrame:
@@ -221,6 +231,14 @@ def _split_limit(spark: SparkSession, entry: Entry) -> int | None:
     return None if entry.partitioned_by else splittable_above(spark, entry.location, entry.options)
 
 
+def _has_partitions(spark: SparkSession, path: str) -> bool:
+    return len(spark.read.text(path).columns) > 1
+
+
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in schema)
+
+
 def _partition(entry: Entry, values: Sequence) -> tuple[str, str]:
     """A partition as SQL names it, and its folder."""
 

@@ -23,6 +23,10 @@ from plantilla.workspace import Scratch, materialize
 
 PLACE = ("file", "block", "row")
 
+# The encodings in which an ASCII byte is never part of another character, so that a file can be cut before decoding.
+UTF_8 = "utf-8"
+ENCODINGS = (UTF_8, "iso-8859-1")
+
 _BLOCK = ["file", "block"]
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _MIN_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
@@ -34,13 +38,14 @@ class Syntax(NamedTuple):
     """How a format nests. Its functions describe a token that starts outside double quotes, with its separator.
 
     ``outline`` reduces a token to what matters, ``ends_quoted`` says from that whether a quote is still open at the
-    separator, and ``nesting`` by how many levels the token goes down.
+    separator, and ``nesting`` by how many levels the token goes down. ``encoding`` is one of :data:`ENCODINGS`.
     """
 
     separator: str
     ends_quoted: Callable[[Column], Column]
     nesting: Callable[[Column], Column] = lambda outline: F.lit(0)
     outline: Callable[[Column], Column] = lambda token: token
+    encoding: str = UTF_8
 
 
 def large_file_limit(spark: SparkSession, path: str) -> int | None:
@@ -52,15 +57,27 @@ def large_file_limit(spark: SparkSession, path: str) -> int | None:
     return limit if (largest or 0) > limit else None
 
 
-def read_tokens(spark: SparkSession, path: str, separator: str, above_bytes: int = 0, **options: bool) -> DataFrame:
-    """The ``text`` between separators in the files of over ``above_bytes``; ``block`` and ``row`` give its order."""
-    tokens = spark.read.text(path, lineSep=separator, **options).where(F.col("_metadata.file_size") > above_bytes)
-    return tokens.select(
+def read_tokens(
+    spark: SparkSession,
+    path: str,
+    syntax: Syntax,
+    above_bytes: int = 0,
+    up_to_bytes: int | None = None,
+    **options: bool,
+) -> DataFrame:
+    """The ``text`` between separators in the files of a size within bounds; ``block`` and ``row`` give its order."""
+    if syntax.encoding not in ENCODINGS:
+        raise ValueError(f"Files in {syntax.encoding} cannot be split, only those in {' or '.join(ENCODINGS)}")
+    tokens, raw = spark.read.text(path, lineSep=syntax.separator, **options), F.col("value")
+    size = F.col("_metadata.file_size")
+    is_wanted = size > above_bytes if up_to_bytes is None else size.between(above_bytes + 1, up_to_bytes)
+    return tokens.where(is_wanted).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("value").alias("text"),
+        size.alias("file_size"),
+        (F.octet_length(raw) + 1).alias("bytes"),
+        (raw if syntax.encoding == UTF_8 else F.decode(raw.cast("binary"), syntax.encoding)).alias("text"),
     )
 
 
@@ -83,7 +100,7 @@ def split_records(
     if readers:
         block_bytes = min(block_bytes, max(1, storage.size_in_bytes(spark, path) // readers))
     with temporary_settings(spark, {_SPLIT_SETTING: str(block_bytes)}):
-        tokens = _scanned_by_block(read_tokens(spark, path, syntax.separator, above_bytes, **options), syntax)
+        tokens = _scanned_by_block(read_tokens(spark, path, syntax, above_bytes, **options), syntax)
         tokens = scratch.keep(tokens) if scratch else materialize(tokens, "tokens")
     blocks = _entered_blocks(tokens)
     blocks = scratch.keep(blocks) if scratch else materialize(blocks, "blocks")
@@ -151,7 +168,7 @@ def _scan(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 def _scanned_by_block(tokens: DataFrame, syntax: Syntax) -> DataFrame:
     """A token entered inside quotes behaves like one that has the opening quote in front."""
-    tokens = tokens.withColumns({"outline": syntax.outline(F.col("text")), "bytes": F.octet_length("text") + 1})
+    tokens = tokens.withColumn("outline", syntax.outline(F.col("text")))
     for entry, outline in zip(_ENTRIES, (F.col("outline"), F.concat(F.lit('"'), "outline"))):
         step = {f"quoted{entry}": syntax.ends_quoted(outline).cast("int"), f"depth{entry}": syntax.nesting(outline)}
         tokens = tokens.withColumns(step)

@@ -53,8 +53,12 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, label)
 
+    def new_path(self) -> str:
+        """An unused path that is removed with the rest."""
+        return f"{self._folder}/{unique_name('step')}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
-        return _store(rows, f"{self._folder}/{unique_name('step')}")
+        return _store(rows, self.new_path())
 
     def keep_and_measure(self, rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
         """Like :meth:`keep`, with some aggregates of the stored rows."""

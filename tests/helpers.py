@@ -9,6 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from plantilla.sources.tables import COLUMNS
+from plantilla.workspace import unique_name
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -71,6 +72,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def tasks_by_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of tasks of each stage that it ran, in order."""
+    context, group, tasks = spark.sparkContext, unique_name("test"), []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = sorted(stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    tasks.extend(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
 def files_under(folder: str | Path) -> dict[str, int]:
     """The data files below ``folder`` with their modification times."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

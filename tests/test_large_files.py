@@ -5,11 +5,13 @@ import gzip
 import io
 import json
 import random
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plantilla.cli import main
 from plantilla.plans.bulk import STAGED_COLUMNS, stage_exports
@@ -19,7 +21,7 @@ from plantilla.sources.landing import json_records_or_files, scan_json_landing_f
 from plantilla.sources.large_csv import MALFORMED_LINE, HeaderError, split_csv
 from plantilla.sources.large_json import BrokenArrayError, split_json_array
 from plantilla.workspace import Scratch
-from tests.helpers import assert_same_rows, files_under, physical_plan, rows_of, settings
+from tests.helpers import assert_same_rows, files_under, physical_plan, rows_of, settings, tasks_by_stage
 
 PIECES = [*'a ,;"\n\r\\{}[]#\uffff', '""', "\r\n", '\\"', "},{", "ñ😀"]
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000"}
@@ -90,6 +92,64 @@ def test_a_catalogued_file_with_line_breaks_is_read_by_many_tasks(spark, as_on_a
     assert max(count for _, count in table.groupBy(F.spark_partition_id()).count().collect()) < len(records) / 2
 
 
+def typed_records(n: int, note: str) -> list[list[str]]:
+    """Most columns owe their type to the last record alone."""
+    usual = [[i, i, i, i, i, "2025-01-02", "2025-01-02", "true", note, ""] for i in range(n)]
+    return [*usual, [7, 2**40, "1.5", 2**70, "n/d", "", "2025-01-02 03:04:05", "FALSE", note, ""]]
+
+
+@pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
+@pytest.mark.parametrize("note", ['año, "Ã©" ÿ', 'año,\r\n"Ã©"\n1,2 ÿ'])
+def test_a_large_file_has_the_types_and_values_that_one_task_would_find(spark, tmp_path, encoding, note):
+    header = ["int", "long", "double", "decimal", "word", "day", "time", "flag", "reseña.txt", "empty"]
+    (tmp_path / "large.csv").write_bytes(as_csv(header, typed_records(300, note)).decode().encode(encoding))
+    (tmp_path / "small.csv").write_bytes(as_csv(header, typed_records(1, note)[:1]).decode().encode(encoding))
+    database, options = catalog.new_database(spark), {"multiLine": "true", "encoding": encoding}
+    by_one_task = spark.read.options(**files.CSV_DIALECT | options).csv(str(tmp_path), inferSchema=True)
+    with settings(spark, SMALL_BLOCKS):
+        with tasks_by_stage(spark) as tasks:
+            catalog.register_csv(spark, str(tmp_path), database, "split", **options)
+        table = catalog.scan_catalog_table(spark, database, "split")
+        assert table.dtypes == by_one_task.dtypes
+        assert rows_of(table.drop("reseña.txt")) == rows_of(by_one_task.drop("reseña.txt"))
+    assert tasks[-1] > 5
+    assert len({kind for _, kind in table.dtypes}) == 8 and {row[8] for row in table.collect()} == {note}
+
+
+def test_a_small_file_keeps_the_line_breaks_in_its_values_like_a_large_one(spark, tmp_path):
+    records = [("1", "a\r\nb"), ("2", "a\nb\r\nc"), ("3", "a\rb")]
+    (tmp_path / "small.csv").write_bytes(as_csv(["n", "text"], records))
+    database = catalog.new_database(spark)
+    name = catalog.register_csv(spark, str(tmp_path), database, "t", multiLine="true", inferSchema="false")
+    assert rows_of(catalog.scan_catalog_table(spark, database, "t")) == records
+    assert rows_of(catalog.scan_as_written(spark, catalog.look_up(spark, name)).select("n", "text")) == records
+
+
+def test_a_declared_decimal_keeps_its_thousands_in_a_large_file(spark, tmp_path):
+    (tmp_path / "large.csv").write_bytes(as_csv(["pay"], [["31,250.50"]] * 300))
+    database, options = catalog.new_database(spark), {**files.CSV_DIALECT, "multiLine": "true", "path": str(tmp_path)}
+    name = catalog.register_source(spark, database, "t", "csv", options, schema=StructType.fromDDL("pay decimal(9, 2)"))
+    with settings(spark, SMALL_BLOCKS):
+        table = catalog.scan_catalog_table(spark, database, "t")
+    assert rows_of(table) == rows_of(spark.table(name)) == [(Decimal("31250.50"),)] * 300
+
+
+def test_a_line_break_counts_for_the_type_of_its_value(spark, tmp_path):
+    records = [["2025-01-02\n03:04:05", "1\n", "\n"]] * 200
+    (tmp_path / "large.csv").write_bytes(as_csv(["not\na time", "padded", "blank"], records, lineterminator="\n"))
+    database = catalog.new_database(spark)
+    by_one_task = spark.read.options(**files.CSV_DIALECT).csv(str(tmp_path), inferSchema=True, multiLine=True)
+    with settings(spark, SMALL_BLOCKS):
+        name = catalog.register_csv(spark, str(tmp_path), database, "split", multiLine="true")
+    assert spark.table(name).dtypes == by_one_task.dtypes
+
+
+def test_an_encoding_whose_characters_can_hold_a_line_end_is_not_split(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("a,b\n1,2\n", "utf-16")
+    with pytest.raises(ValueError, match="cannot be split"):
+        split_csv(spark, str(tmp_path), encoding="UTF-16")
+
+
 def test_a_file_without_line_breaks_in_values_is_split_without_a_shuffle(spark, tmp_path):
     (tmp_path / "plain.csv").write_bytes(as_csv(["n", "text"], [[f"{n:03}", 'a "b", c'] for n in range(900)] + [["1"]]))
     name = catalog.register_csv(spark, str(tmp_path), catalog.new_database(spark), "t")
