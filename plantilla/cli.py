@@ -60,6 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
     for source in ("employees", "assignments"):
         publish.add_argument(f"--{source}-from", metavar="LOCATION", help="first register this CSV folder or JDBC URL")
     publish.add_argument("--split-by", metavar="COLUMN", help="read JDBC tables in equal ranges of this column")
+    publish.add_argument("--csv-separator", default=",", metavar="CHARACTER", help="between the fields of CSV files")
+    publish.add_argument("--csv-encoding", default="UTF-8", metavar="NAME", help="of CSV files, such as ISO-8859-1")
     _add_publishing_options(publish)
 
     files = add_command("publish-files", _publish_files)
@@ -126,7 +128,8 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
         (arguments.assignments_from, job.assignments_database, job.assignments_table),
     ):
         if location:
-            register_location(spark, location, database, table, arguments.split_by)
+            dialect = {"sep": arguments.csv_separator, "encoding": arguments.csv_encoding}
+            register_location(spark, location, database, table, arguments.split_by, **dialect)
     rules = _rules(arguments)
     mart = run_mart_job(spark, job, rules, arguments.register_in, arguments.min_share)
     if arguments.register_in:

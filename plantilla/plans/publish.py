@@ -67,16 +67,17 @@ class MartJob:
 
 
 def register_location(
-    spark: SparkSession, location: str, database: str, table: str, split_by: str | None = None
+    spark: SparkSession, location: str, database: str, table: str, split_by: str | None = None, **dialect: str
 ) -> None:
     """Catalog a source for the job: a folder of CSV files, read as text, or the same-named table at a JDBC URL.
 
     A JDBC table is read in equal ranges of ``split_by``, or else of a column that is chosen at each read.
+    ``dialect`` holds options of Spark's CSV reader, such as ``sep`` and ``encoding``.
     """
     if location.startswith("jdbc:"):
         jdbc.register_jdbc(spark, jdbc.Database(location), table, database, split_by)
     else:
-        catalog.register_csv(spark, location, database, table, inferSchema="false", multiLine="true")
+        catalog.register_csv(spark, location, database, table, inferSchema="false", multiLine="true", **dialect)
 
 
 def read_sources(spark: SparkSession, job: MartJob) -> dict[str, DataFrame]:

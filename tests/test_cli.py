@@ -1,3 +1,4 @@
+import csv
 import json
 import os
 import shlex
@@ -8,7 +9,7 @@ import pytest
 from plantilla import cli, workspace
 from plantilla.plans.publish import ShrunkenMartError
 from plantilla.sources import jdbc
-from tests.helpers import files_under, rows_of
+from tests.helpers import files_under, rows_of, settings
 
 
 @pytest.fixture
@@ -52,6 +53,21 @@ def test_generated_sources_are_published_and_queried(spark, run, tmp_path, capsy
     assert len(counts) == 6 and sum(counts.values()) == 80
 
 
+def test_spreadsheet_exports_with_semicolons_in_latin_1_give_the_same_mart(spark, run, tmp_path):
+    usual, exported = tmp_path / "usual", tmp_path / "exported"
+    run(f"generate {usual} --employees 80")
+    for number, file in enumerate(usual.glob("*/part-*.csv")):
+        (folder := exported / file.parent.name).mkdir(parents=True, exist_ok=True)
+        with file.open(encoding="utf-8") as given, (folder / f"{number}.csv").open("w", encoding="latin-1") as copy:
+            csv.writer(copy, delimiter=";").writerows(csv.reader(given))
+    run(publish_command(usual, tmp_path / "expected"))
+    options = f"--reviews-connection {usual} --csv-separator ';' --csv-encoding ISO-8859-1"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        run(f"{publish_command(exported, tmp_path / 'mart')} {options}")
+    expected, mart = (rows_of(spark.read.parquet(str(tmp_path / name))) for name in ("expected", "mart"))
+    assert mart == expected and len(mart) == 80 and not str(mart).isascii()
+
+
 def test_generated_files_are_published_as_uploads_and_found_by_a_later_run(spark, run, tmp_path, capsys):
     def publish_files(sample: str) -> None:
         folders = f"--employees {sample}/empleados --assignments {sample}/proyectos_empleados"
