@@ -25,6 +25,7 @@ from plantilla.schemas import (
     typed_schema,
 )
 from plantilla.sources.batches import DELETED, BatchLog, KeyedTable, RunningTotals
+from plantilla.sources.landing import MAX_WHOLE_BYTES, with_csv_contents
 from plantilla.sources.tables import ASSIGNMENTS, CHANGES, EMPLOYEE_FILES, EMPLOYEES, REVIEWS, Tables
 from plantilla.streaming.inputs import DEFAULT_BATCHES, replay
 from plantilla.streaming.job import StreamJob, first_arrivals
@@ -34,25 +35,31 @@ LATE_AFTER = "168 HOURS"
 
 
 class EmployeeFileLoader(StreamJob):
-    """Appends the valid records of landed employee files to a table, and the others to ``quarantine``."""
+    """Appends the valid records of landed employee files to a table, and the others to ``quarantine``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    It takes landed rows or a watched folder. There, a file of over ``max_whole_bytes`` is read by many tasks.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_BYTES):
         super().__init__(spark, folder)
+        self.max_whole_bytes = max_whole_bytes
         self.records = BatchLog(spark, f"{folder}/records", typed_schema(EMPLOYEE_COLUMNS, archivo_id=LongType()))
         rejected = StructType.fromDDL("archivo_id long, ruta string, position int, line string, reason string")
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", rejected)
 
     def plan(self, files: DataFrame) -> DataFrame:
-        faults = F.when(is_blank(KEY), "blank_email"), number_fault(DEFAULT_RULES.employee_ranges)
-        return typed(employee_records(files)).withColumn("reason", F.coalesce("reason", *faults))
+        return files
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            self.quarantine.write(rejected_lines(rows), batch)
-            self.records.write(accepted(rows), batch)
-        finally:
-            rows.unpersist()
+        faults = F.when(is_blank(KEY), "blank_email"), number_fault(DEFAULT_RULES.employee_ranges)
+        with Scratch(self.spark, "uploads") as scratch:
+            records = typed(employee_records(with_csv_contents(rows, scratch, self.max_whole_bytes)))
+            judged = records.withColumn("reason", F.coalesce("reason", *faults)).persist()
+            try:
+                self.quarantine.write(rejected_lines(judged), batch)
+                self.records.write(accepted(judged), batch)
+            finally:
+                judged.unpersist()
 
     def read(self) -> DataFrame:
         return self.records.read()

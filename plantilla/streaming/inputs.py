@@ -6,7 +6,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from plantilla.sources import storage
-from plantilla.sources.landing import as_landed_files
 from plantilla.sources.tables import COLUMNS, Tables
 
 DEFAULT_BATCHES = 3
@@ -40,6 +39,11 @@ def replay(tables: Tables, name: str, folder: str, batches: int = DEFAULT_BATCHE
 
 
 def watch_landing_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that appear under ``path`` as a stream of landed rows. Spark takes each path only once."""
+    """The ``ruta`` of each file that appears under ``path``, as a stream. Spark takes each path only once.
+
+    The stream opens no file, since it would give each to one task and refuse those of over 2 GB. A job reads those of
+    a batch with :func:`~plantilla.sources.landing.with_csv_contents`.
+    """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return as_landed_files(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(path))
+    files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(path)
+    return files.selectExpr("path AS ruta")

@@ -21,7 +21,7 @@ from plantilla.streaming.projects import ProjectHours, stream_project_hours
 from plantilla.streaming.reviews import ExitsAfterLowRating
 from plantilla.workspace import Scratch
 from tests.datasets import assignment, change, employee, review, write_tables
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, rows_of, settings
 
 JOBS = find_jobs()
 RESUMABLE = [name for name in JOBS if name.startswith("stream_")] + ["upsert_employee_changes"]
@@ -78,6 +78,26 @@ def test_files_are_loaded_as_they_land(spark, tmp_path):
     assert rows_of(job.quarantine.read().groupBy("reason").count()) == expected
 
 
+def test_a_large_upload_is_streamed_in_pieces_with_the_result_of_a_whole_one(spark, tmp_path):
+    # A made-up upload in which every tenth line lacks its last fields.
+    header = "nombre,email,departamento,puesto,sueldo,antigüedad\r\n"
+    lines = [f'"Muñoz, {n}",e{n}@x' + (",D,P,20000,1" if n % 10 else "") for n in range(400)]
+    (tmp_path / "in" / "day=[1]").mkdir(parents=True)
+    (tmp_path / "in" / "day=[1]" / "a+b {100%}.csv").write_bytes((header + "\r\n".join(lines)).encode())
+    (tmp_path / "in" / "small*.csv").write_bytes((header + lines[1]).encode())
+    (tmp_path / "in" / "empty.csv").touch()
+    uploads = watch_landing_folder(spark, str(tmp_path / "in"), files_per_batch=1)
+    whole = EmployeeFileLoader(spark, str(tmp_path / "whole"))
+    split = EmployeeFileLoader(spark, str(tmp_path / "split"), max_whole_bytes=1_000)
+    expected = rows_of(whole.run(uploads))
+    # Spark now refuses to read the large file in one piece.
+    limits = {"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "2000"}
+    with settings(spark, limits):
+        assert rows_of(split.run(uploads)) == rows_of(split.run(uploads)) == expected
+    assert len(expected) == 361 and split.quarantine.read().count() == 40
+    assert rows_of(split.quarantine.read()) == rows_of(whole.quarantine.read())
+
+
 def test_a_late_change_is_set_aside_once(spark, tmp_path):
     on_time = change(1, "alta", "2025-01-01", received="2025-01-08")
     late = change(2, "alta", "2025-01-01", received="2025-01-08T00:00:00.000001")
