@@ -24,9 +24,9 @@ from plantilla.plans.mart import build_mart
 from plantilla.plans.publish import mart_table
 from plantilla.schemas import EMPLOYEE_COLUMNS, KEY, LOAD_ORDER, MART_PARTITION, TRACKED_COLUMNS, text_schema
 from plantilla.sources.batches import KeyedTable
-from plantilla.sources.partitioned import Partition, PartitionedTable
+from plantilla.sources.partitioned import PartitionedTable
 from plantilla.sources.tables import Tables
-from plantilla.workspace import Scratch, new_folder
+from plantilla.workspace import Scratch, materialize, new_folder
 
 PUBLISHED_UNTIL = datetime(2026, 1, 1)
 
@@ -79,7 +79,7 @@ def in_order_of_arrival(changes: DataFrame, batches: int) -> list[DataFrame]:
 
 def refresh_departments(
     table: PartitionedTable, assignments: DataFrame, reviews: DataFrame, changes: DataFrame, since: datetime
-) -> list[Partition]:
+) -> DataFrame:
     """Update a published mart with the changes received from ``since`` on; return the departments rewritten.
 
     Only people whose deciding change is that recent are rebuilt, and only the folders in which a row then differs
@@ -96,10 +96,10 @@ def refresh_departments(
 
         # Both tables hold an email at most once, so a row that is not in both has changed.
         differing = union_all([stale, fresh]).groupBy(*fresh.columns).count().where(F.col("count") == 1)
-        departments = [department for (department,) in differing.select(MART_PARTITION).distinct().collect()]
-        if departments:
+        departments = materialize(differing.select(MART_PARTITION).distinct(), "refreshed")
+        if not departments.isEmpty():
             rows = union_all([table.scan().join(touched, KEY, "left_anti"), fresh])
-            table.replace_partitions(departments, rows.where(table.within(departments)))
+            table.replace_partitions(departments, table.restrict(rows, departments))
     return departments
 
 

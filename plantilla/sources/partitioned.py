@@ -18,6 +18,9 @@ from plantilla.sources.files import scan_partitioned_parquet, write_parquet, wri
 
 Partition = str | int | date | None
 
+# A filter names at most this many partitions.
+MAX_NAMED_PARTITIONS = 1_000
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -81,6 +84,17 @@ class PartitionedTable:
         named = F.col(self.by).isin([value for value in partitions if value is not None])
         return named | F.col(self.by).isNull() if None in partitions else named
 
+    def restrict(self, rows: DataFrame, partitions: DataFrame) -> DataFrame:
+        """Those of ``rows`` that belong in ``partitions``, a one-column table of distinct values.
+
+        A few partitions become a filter that skips the other folders. Any more are joined, and never collected.
+        """
+        named = [value for (value,) in partitions.take(MAX_NAMED_PARTITIONS + 1)]
+        if len(named) <= MAX_NAMED_PARTITIONS:
+            return rows.where(self.within(named))
+        wanted = partitions.toDF(self.by)
+        return lookup_join(rows, wanted, [self.by], self.schema.names, "left_semi", nulls_match=True)
+
     def replace_partitions(self, partitions: Sequence[Partition] | DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, a list or a one-column table. Emptied folders vanish.
 

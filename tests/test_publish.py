@@ -16,7 +16,7 @@ from plantilla.plans.changes import refresh_departments
 from plantilla.plans.mart import employee_mart
 from plantilla.plans.privacy import erase, erase_leavers, pseudonymous_mart, stored_copy
 from plantilla.rules import Rules
-from plantilla.sources import catalog, files, jdbc
+from plantilla.sources import catalog, files, jdbc, partitioned
 from plantilla.sources.partitioned import PartitionedTable
 from plantilla.sources.storage import OccupiedOutputError
 from plantilla.sources.tables import Tables
@@ -274,15 +274,17 @@ def awaiting_refresh(spark, tmp_path):
     return table, lambda: refresh_departments(table, tables.assignments, tables.reviews, tables.changes, SINCE)
 
 
-def test_a_refresh_rewrites_only_the_departments_that_change(spark, awaiting_refresh):
+@pytest.mark.parametrize("max_named", [partitioned.MAX_NAMED_PARTITIONS, 2])
+def test_a_refresh_rewrites_only_the_departments_that_change(spark, awaiting_refresh, monkeypatch, max_named):
+    monkeypatch.setattr(partitioned, "MAX_NAMED_PARTITIONS", max_named)
     table, refresh = awaiting_refresh
     quiet = files_under(f"{table.path}/departamento=Quieto")
-    assert set(refresh()) == {"Uno", "Nuevo", "I+D/it's", None}
+    assert {name for (name,) in refresh().collect()} == {"Uno", "Nuevo", "I+D/it's", None}
     assert departments(table) == {"a": "Nuevo", "b": "Uno", "e": "Quieto"}
     assert folders(table.path) == catalog_partitions(spark, table) == {"Uno", "Nuevo", "Quieto"}
     assert files_under(f"{table.path}/departamento=Quieto") == quiet
     after = files_under(table.path)
-    assert refresh() == [] and files_under(table.path) == after
+    assert refresh().isEmpty() and files_under(table.path) == after
 
 
 def test_a_stopped_refresh_is_finished_by_the_next(awaiting_refresh, monkeypatch):
