@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plantilla.llm.batches import Columns, map_chunks
 from plantilla.llm.corpus import group_lookup, stored_steps, texts
-from plantilla.llm.trigram_index import find_candidates, index_trigrams
+from plantilla.llm.trigram_index import find_candidates, index_trigrams, unindexed
 from plantilla.llm.trigram_queries import TrigramQuery
 from plantilla.workspace import materialize
 
@@ -77,16 +77,18 @@ def scan_secrets(
     A span has a ``kind``, and the ``start`` and exclusive ``end`` of the whole match in code points from 0. Spans are
     ordered by start and then as their rules are; those of different kinds may overlap, and are redacted as one.
 
-    ``index`` is a stored result of :func:`~plantilla.llm.trigram_index.index_trigrams` that covers ``docs``; without
-    it, one is built. Null and empty texts have no spans, and a text of any length is searched whole. Rows with a null
-    or repeated id each get the spans of their own text. Other columns are ignored, and no rows give no rows.
+    ``index`` is a stored result of :func:`~plantilla.llm.trigram_index.index_trigrams`. Documents whose id it lacks
+    are indexed for this scan, as all are without it; a text that has changed under its old id must be appended to it.
+    Null and empty texts have no spans, and a text of any length is searched whole. Rows with a null or repeated id
+    each get the spans of their own text. Other columns are ignored, and no rows give no rows.
     """
     queries = {rule.kind: TrigramQuery.of_pattern(rule.pattern) for rule in rules}
     if len(queries) < len(rules):
         raise ValueError("Each rule needs a kind of its own")
     indexed = {kind: query for kind, query in queries.items() if not query.admits_everything}
+    index = index_trigrams(docs) if index is None else index.unionByName(index_trigrams(unindexed(docs, index)))
     with stored_steps(docs.sparkSession, "secrets") as keep:
-        found = keep(find_candidates(index_trigrams(docs) if index is None else index, indexed))
+        found = keep(find_candidates(index, indexed))
         counts = found.groupBy("query").agg(F.sum(F.size("doc_ids"))).collect()
         # To try a rule on all documents is cheaper than to join a list of most of them.
         n_docs = docs.count()

@@ -12,11 +12,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plantilla.llm.batches import Columns, chunks, map_tasks, run_starts, whole_groups
-from plantilla.llm.corpus import texts
+from plantilla.llm.corpus import among_ids, texts
 from plantilla.llm.ragged import Ragged
 from plantilla.llm.trigram_queries import SYMBOL_BITS, SYMBOLS, TrigramQuery, trigram
+from plantilla.workspace import materialize
 
 _SEGMENT_BYTES = 1 << 21
 _SEGMENT_DOCUMENTS = 1024
@@ -38,6 +40,12 @@ def index_trigrams(docs: DataFrame) -> DataFrame:
     return map_tasks(texts(docs).dropna(subset="doc_id"), index, "segment long, trigram int, postings binary")
 
 
+def unindexed(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is not in ``index``. Append their index to bring a stored one up to date."""
+    everything = find_candidates(index, {"all": TrigramQuery.of_pattern("")})
+    return among_ids(docs, materialize(everything.select(F.explode("doc_ids").alias("doc_id")), "indexed"), "left_anti")
+
+
 def find_candidates(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> DataFrame:
     """The ``doc_ids`` whose trigrams satisfy each named ``query``, as one row per query and segment that has any."""
     wanted = sorted({_MEMBERS}.union(*(query.trigrams() for query in queries.values())))
