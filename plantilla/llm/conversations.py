@@ -12,7 +12,7 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantilla.llm.batches import Columns, chunks, map_tasks
@@ -68,6 +68,18 @@ def repair_conversations(turns: DataFrame, grammar: DialogueGrammar = DialogueGr
     return _map_groups(rows, len(_PART), repair, schema, "text")
 
 
+def repaired_turns(parts: DataFrame) -> DataFrame:
+    """The messages of :func:`repair_conversations` as rows again, with ``turn`` counting from 0 without gaps.
+
+    Only the sizes of a conversation's parts meet in one task. A conversation that was deleted whole has no row.
+    """
+    parts = materialize(parts.select(*_PART, "messages", F.size("messages").alias("size")), "repaired")
+    before = F.sum("size").over(Window.partitionBy("conv_id").orderBy("part")) - F.col("size")
+    placed = join_null_safe(parts, parts.select(*_PART, before.alias("before")), _PART)
+    rows = placed.select("conv_id", "before", F.posexplode("messages").alias("place", "message"))
+    return rows.select("conv_id", (F.col("before") + F.col("place")).alias("turn"), "message.*")
+
+
 def summarize_repairs(parts: DataFrame) -> DataFrame:
     """One row per conversation of :func:`repair_conversations`, with its counts, ``audit`` and ``repaired_sha256``.
 

@@ -1,12 +1,14 @@
 """Conversation repair against a search through all edit scripts. Every message is made up for the tests."""
 
+import hashlib
 import random
+from collections import defaultdict
 from itertools import cycle, islice, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from plantilla.llm.conversations import repair_conversations, summarize_repairs
+from plantilla.llm.conversations import repair_conversations, repaired_turns, summarize_repairs
 from plantilla.llm.dialogue_grammar import DialogueGrammar
 from plantilla.llm.survivors import Move, Survivors
 from plantilla.operators.skew import ROWS_PER_SPLIT_SETTING
@@ -77,5 +79,17 @@ def test_the_repaired_messages_are_returned(spark):
     assert list(map(tuple, row.messages)) == [*said[:2], *said[3:], ("assistant", "")]
 
 
+def test_repaired_turns_are_numbered_through_all_parts(spark, as_on_a_cluster):
+    rows, lines = odd_conversations(), defaultdict(dict)
+    turns = repaired_turns(repair_conversations(conversations(spark, rows))).collect()
+    for conv_id, turn, role, text in turns:
+        lines[conv_id][turn] = f"{role}:{text}"
+    assert len(turns) == sum(map(len, lines.values()))
+    for conv_id, *_, digest in summaries(rows):
+        in_order = (lines[conv_id][turn] for turn in range(len(lines[conv_id])))
+        assert hashlib.sha256("\n".join(in_order).encode()).hexdigest() == digest
+
+
 def test_no_rows_give_no_rows(spark):
-    assert summarize_repairs(repair_conversations(conversations(spark, []))).collect() == []
+    parts = repair_conversations(conversations(spark, []))
+    assert summarize_repairs(parts).collect() == repaired_turns(parts).collect() == []
