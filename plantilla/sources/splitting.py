@@ -30,6 +30,8 @@ ENCODINGS = (UTF_8, "iso-8859-1")
 _BLOCK = ["file", "block"]
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _MIN_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
+# A block is sorted in one task, where it takes several times its size, and a task may be dealt a few of them.
+_MAX_BLOCK_BYTES = 32 << 20
 _BYTE_ORDER_MARK_SIZE = 3
 _ENTRIES = _OUTSIDE, _INSIDE = 0, 1
 
@@ -96,7 +98,7 @@ def split_records(
     at least that many tasks read the input, however small it is. The tokens are stored, in ``scratch`` if the result
     need not outlive that. ``options`` go to Spark's text reader.
     """
-    block_bytes = _bytes_setting(spark, _SPLIT_SETTING)
+    block_bytes = min(_bytes_setting(spark, _SPLIT_SETTING), _MAX_BLOCK_BYTES)
     if readers:
         block_bytes = min(block_bytes, max(1, storage.size_in_bytes(spark, path) // readers))
     with temporary_settings(spark, {_SPLIT_SETTING: str(block_bytes)}):

@@ -20,6 +20,7 @@ from plantilla.sources import catalog, files
 from plantilla.sources.landing import json_records_or_files, scan_json_landing_folder, scan_landing_folder
 from plantilla.sources.large_csv import MALFORMED_LINE, HeaderError, split_csv
 from plantilla.sources.large_json import BrokenArrayError, split_json_array
+from plantilla.sources.splitting import Syntax, split_records
 from plantilla.workspace import Scratch
 from tests.helpers import assert_same_rows, files_under, physical_plan, rows_of, settings, tasks_by_stage
 
@@ -224,3 +225,11 @@ def test_a_fault_inside_an_array_fails_the_read(spark, tmp_path, text):
     (tmp_path / "bad.json").write_text(text)
     with pytest.raises((PySparkException, Py4JJavaError)):
         rows_of(split_json_array(spark, str(tmp_path / "bad.json"), text_schema(("a",)), readers=2))
+
+
+def test_a_block_stays_small_however_much_spark_would_give_one_reader(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text(("x" * 1023 + "\n") * 40_000)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        records = split_records(spark, str(tmp_path / "lines.txt"), Syntax("\n", lambda _: F.lit(False)))
+    sizes = [size for _, size in records.groupBy("block").count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 32 * 1024 + 1
