@@ -18,6 +18,8 @@ _HUBS_PER_PROJECT = 3
 # Votes and scores are whole millionths, whose sums do not depend on the order of addition.
 _UNITS = 1_000_000
 
+_CANDIDATES_PER_TASK = 500_000
+
 
 def hold_out_newest(booked: DataFrame, scratch: Scratch) -> DataFrame:
     """The distinct email and project pairs, with ``held_out`` on the newest project of anyone who has several."""
@@ -60,8 +62,19 @@ def _best_projects(pairs: DataFrame, projects: DataFrame, n: int, scratch: Scrat
             own.select(KEY, "project", F.lit(True).alias("is_own")),
         ]
     )
-    scores = candidates.groupBy(KEY, "project").agg(F.max("score").alias("score"), F.count("is_own").alias("is_own"))
-    return top_per_group(scores.where("is_own = 0"), [KEY], [F.desc_nulls_last("score"), "project"], n, "choice_no")
+    return top_per_group(_new_projects(candidates), [KEY], [F.desc_nulls_last("score"), "project"], n, "choice_no")
+
+
+def _new_projects(candidates: DataFrame) -> DataFrame:
+    """The best ``score`` of each person for each candidate ``project`` that is not their own.
+
+    A small table of people makes many candidates, and few of them repeat. Grouped where they are made, they would pile
+    up in a few tasks; so they are first counted, and dealt out to as many tasks as they need.
+    """
+    n_cores = candidates.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, candidates.count() // _CANDIDATES_PER_TASK + 1)
+    groups = candidates.repartition(n_tasks, KEY, "project").groupBy(KEY, "project")
+    return groups.agg(F.max("score").alias("score"), F.count("is_own").alias("is_own")).where("is_own = 0")
 
 
 def _association_rules(voters: DataFrame, hubs: DataFrame, scratch: Scratch) -> DataFrame:

@@ -13,6 +13,7 @@ from plantilla.models.ratings import rating_from_feedback, suggest_ratings
 from plantilla.models.recommendations import project_recommendations, recommend
 from plantilla.models.segments import segment_people, workforce_segments
 from plantilla.models.topics import discover_themes, feedback_topics
+from plantilla.operators.ranking import top_per_group
 from plantilla.schemas import RATINGS
 from plantilla.sources.tables import Tables
 from plantilla.specifications import expand
@@ -184,6 +185,23 @@ def test_someone_on_nearly_every_project_gets_the_rest(spark, as_on_a_cluster, a
     check_recommendations(spark, write_tables(tmp_path, proyectos_empleados=rows))
 
 
+def test_more_candidates_go_to_more_tasks_and_give_the_same_choices(spark, monkeypatch):
+    draw, loads = random.Random(5), Counter()
+    pairs = [(f"p{person}", f"P{number}") for person in range(400) for number in draw.sample(range(100), 3)]
+    pairs = spark.createDataFrame(pairs, "email string, proyecto string")
+    expected = rows_of(recommend(pairs))
+
+    def weigh_and_rank(rows, keys, *arguments):
+        if keys == ["email"]:
+            loads.update(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+        return top_per_group(rows, keys, *arguments)
+
+    monkeypatch.setattr("plantilla.models.recommendations.top_per_group", weigh_and_rank)
+    monkeypatch.setattr("plantilla.models.recommendations._CANDIDATES_PER_TASK", 1_000, raising=False)
+    assert rows_of(recommend(pairs)) == expected
+    assert loads.total() > 10_000 and max(loads.values()) <= 1_000
+
+
 def themes_of(reviews) -> list[set]:
     return [set(row[1]) for row in discover_themes(reviews).groupBy("topic").agg(F.collect_set("word")).collect()]
 
