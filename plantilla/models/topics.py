@@ -8,7 +8,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantilla.functions.text import row_digest, words
+from plantilla.functions.text import words
 from plantilla.operators.graphs import separated_groups
 from plantilla.operators.ranking import number_rows, top_per_group
 from plantilla.operators.skew import HotKeys, lookup_join
@@ -35,12 +35,9 @@ def discover_themes(reviews: DataFrame, language: str = "spanish") -> DataFrame:
     texts = reviews.select(KEY, _TEXT, F.when(is_rated(), F.col("rendimiento")).alias("rating")).distinct()
     stop_words = StopWordsRemover.loadDefaultStopWords(language)
     with Scratch(reviews.sparkSession, "themes") as scratch:
-        review, length = row_digest(*texts.columns).alias("review"), F.length(_TEXT).alias("length")
-        mentions = texts.select(review, length, "rating", _placed_words().alias("placed"))
-        mentions = mentions.select("review", "length", "rating", F.inline("placed"))
-        mentions = scratch.keep(mentions.where(~F.col("word").isin(*stop_words)))
-        subjects = scratch.keep(_subject_words(mentions))
-        spans = scratch.keep(_spans(mentions, subjects))
+        uses = scratch.keep(_uses(texts).where(~F.col("word").isin(*stop_words)))
+        subjects = scratch.keep(_subject_words(uses))
+        spans = scratch.keep(_spans_by_review(uses, subjects))
         groups = separated_groups(_associations(spans, scratch), _MAX_OUTSIDE, scratch)
         members = scratch.keep(subjects.join(groups.withColumnRenamed("node", "word"), "word"))
 
@@ -81,30 +78,52 @@ def _placed_words() -> Column:
     """Every ``word`` of the feedback with its ``sentence``."""
 
     def placed(sentence: Column, number: Column) -> Column:
-        return F.transform(words(sentence), lambda word: F.struct(number.alias("sentence"), word.alias("word")))
+        return F.transform(words(sentence), lambda word: F.struct(word.alias("word"), number.alias("sentence")))
 
     return F.flatten(F.transform(F.split(_body(), r"[.!?\n]+"), placed))
 
 
-def _subject_words(mentions: DataFrame) -> DataFrame:
+def _uses(texts: DataFrame) -> DataFrame:
+    """Each ``word`` once per review, with its ``first`` and ``last`` sentence there, found without a shuffle.
+
+    Every word carries its ``review``, so that is a short number. It is fixed only once the result is stored.
+    """
+
+    def ends(step: int) -> Column:
+        return F.filter("placed", lambda use, at: ~use["word"].eqNullSafe(F.get("placed", at + step)["word"]))
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first["word"].alias("word"), first["sentence"].alias("first"), last["sentence"].alias("last"))
+
+    review, length = F.monotonically_increasing_id().alias("review"), F.length(_TEXT).alias("length")
+    placed = texts.select(review, length, "rating", F.sort_array(_placed_words()).alias("placed"))
+    return placed.select("review", "length", "rating", F.inline(F.zip_with(ends(-1), ends(1), span)))
+
+
+def _subject_words(uses: DataFrame) -> DataFrame:
     """Each ``word`` that is used about as much with every rating, how many reviews use it, and the ``longest``."""
-    uses = mentions.drop("sentence").distinct()
     by_rating = [F.count_if(F.col("rating") == label) for label in RATINGS]
     overall = uses.agg(*by_rating).first()
     rated = F.count("rating")
     expected = [rated * (count / max(sum(overall), 1)) for count in overall]
     # What chance alone could shift is allowed on top, which matters for rare words.
     excess = [seen - mean - _MAX_RATING_SHIFT * rated - 2 * F.sqrt(mean) for seen, mean in zip(by_rating, expected)]
-    longest = F.max(F.struct("length", "review"))["review"].alias("longest")
+    longest = F.max_by("review", "length").alias("longest")
     counts = uses.groupBy("word").agg(F.count("*").alias("n"), longest, F.greatest(*excess).alias("excess"))
     return counts.where("excess <= 0").drop("excess")
 
 
-def _spans(mentions: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Each subject word once per review, with its ``first`` and ``last`` sentence there."""
-    said = lookup_join(mentions, subjects.drop("n"), ["word"], ["review"])
-    said = said.groupBy("review", "word", (F.col("review") == F.col("longest")).alias("is_longest"))
-    return said.agg(F.min("sentence").alias("first"), F.max("sentence").alias("last"))
+def _spans_by_review(uses: DataFrame, subjects: DataFrame) -> DataFrame:
+    """One row per review, with the subject words ``said`` there in alphabetical order. Only this step shuffles words.
+
+    ``n_beside`` counts a word itself and, if it stands in one sentence only, the others that stand only there.
+    """
+    said = lookup_join(uses, subjects.drop("n"), ["word"], ["review"])
+    said = said.select("review", "word", "first", "last", (F.col("review") == F.col("longest")).alias("is_longest"))
+    n_alike = F.count("*").over(Window.partitionBy("review", "first", "last"))
+    said = said.repartition("review").withColumn("n_beside", F.when(F.expr("first = last"), n_alike).otherwise(1))
+    span = F.struct("word", "first", "last", "is_longest", "n_beside")
+    return said.groupBy("review").agg(F.sort_array(F.collect_list(span)).alias("said"))
 
 
 def _meetings(spans: DataFrame, scratch: Scratch) -> DataFrame:
@@ -113,8 +132,7 @@ def _meetings(spans: DataFrame, scratch: Scratch) -> DataFrame:
     Such a pair also meets outside the longest review of its first word. So no word is paired off in that review; it is
     only checked there for the partners found elsewhere. One very long review thus makes no pairs of its own.
     """
-    said = F.sort_array(F.collect_list(F.struct("word", "first", "last", "is_longest"))).alias("said")
-    firsts = spans.groupBy("review").agg(said).select("said", F.posexplode("said").alias("at", "a"))
+    firsts = spans.select("said", F.posexplode("said").alias("at", "a"))
     later = F.explode(F.slice("said", F.col("at") + 2, F.size("said"))).alias("b")
     pairs = firsts.where("NOT a.is_longest").select("a", later)
     apart = F.least("a.first", "b.first") < F.greatest("a.last", "b.last")
@@ -122,9 +140,10 @@ def _meetings(spans: DataFrame, scratch: Scratch) -> DataFrame:
     counts = scratch.keep(counts.agg(F.count("*").alias("n"), F.count_if(apart).alias("apart")))
 
     span, is_there = F.struct("first", "last"), F.col("b").isNotNull()
-    longest = spans.where("is_longest").select(F.col("word").alias("src"), "review", span.alias("a"))
+    spared = spans.where(F.array_contains("said.is_longest", True)).select("review", F.inline("said"))
+    longest = spared.where("is_longest").select(F.col("word").alias("src"), "review", span.alias("a"))
     both = lookup_join(counts, longest, ["src"], ["dst"])
-    both = both.join(spans.select("review", F.col("word").alias("dst"), span.alias("b")), ["review", "dst"], "left")
+    both = both.join(spared.select("review", F.col("word").alias("dst"), span.alias("b")), ["review", "dst"], "left")
     totals = {"n": F.col("n") + is_there.cast("int"), "apart": F.col("apart") + (is_there & apart).cast("int")}
     return scratch.keep(both.withColumns(totals).where("n > 1").select("src", "dst", *totals))
 
@@ -137,10 +156,8 @@ def _associations(spans: DataFrame, scratch: Scratch) -> DataFrame:
     """
     counts = _meetings(spans, scratch)
     hubs = HotKeys.measure(counts.select(F.explode(F.array("src", "dst")).alias("word")), ["word"])
-    n_said, n_beside = (F.count("*").over(Window.partitionBy("review", *place)) for place in ((), ("first", "last")))
-    n_elsewhere = n_said - F.when(F.col("first") == F.col("last"), n_beside).otherwise(1)
-    ends = spans.repartition("review").select("word", (n_said - 1).alias("n"), n_elsewhere.alias("apart"))
-    totals = ends.groupBy("word").agg(F.sum("n").alias("n"), F.sum("apart").alias("apart"))
+    ends = spans.select(F.size("said").alias("n_said"), F.inline("said"))
+    totals = ends.groupBy("word").agg(F.expr("sum(n_said - 1) AS n"), F.expr("sum(n_said - n_beside) AS apart"))
     totals, (n_all, n_apart) = scratch.keep_and_measure(totals, F.sum("n"), F.sum("apart"))
     for end, other in (("src", "dst"), ("dst", "src")):
         counts = lookup_join(counts, totals.toDF(end, f"{end}_n", f"{end}_apart"), [end], [other], hot=hubs)
